@@ -17,3 +17,8 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
     shifted = numerator.cast("decimal(32,0)") * (2 * scale) + divisor
     units = ((shifted - shifted % (2 * divisor)) / (2 * divisor)).cast("decimal(25,0)")
     return (units / scale).cast("double")
+
+
+def rounded_mean(column: str, places: int) -> Column:
+    """An aggregate: the mean of non-negative whole numbers, rounded half up. It cannot overflow."""
+    return rounded_ratio(F.sum(F.col(column).cast("decimal(19,0)")), F.count(column), places)

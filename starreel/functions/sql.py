@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from starreel.functions.text import ACCENTED, UNACCENTED, fold_value
+from starreel.functions.text import fold_sql, fold_value
 from starreel.functions.titles import LEADING_DIGITS, MINUTE_UNIT
 from starreel.schema import FILM, SERIES
 
@@ -21,29 +21,21 @@ NO_SEGMENT = "Desconocido"
 SHORTEST_STANDARD = 90
 LONGEST_STANDARD = 120
 
-
-def _fold(text: str) -> str:
-    return (
-        f"if(octet_length({text}) = length({text}), lower({text}), "
-        f"translate(lower({text}), '{ACCENTED}', '{UNACCENTED}'))"
-    )
-
-
 _MINUTES = f"double('0' || regexp_extract(duration, '{LEADING_DIGITS}', 1))"
 
 _FOLD_DEFINITION = f"""
     CREATE OR REPLACE TEMPORARY FUNCTION {FOLD_FUNCTION}(text STRING)
     RETURNS STRING
-    RETURN {_fold("text")}
+    RETURN {fold_sql("text")}
 """
 
 _SEGMENT_DEFINITION = f"""
     CREATE OR REPLACE TEMPORARY FUNCTION {SEGMENT_FUNCTION}(tipo STRING, duration STRING)
     RETURNS STRING
     RETURN CASE
-        WHEN {_fold("tipo")} = '{fold_value(SERIES)}' THEN '{SERIES_SEGMENT}'
-        WHEN ({_fold("tipo")} = '{fold_value(FILM)}'
-              AND contains({_fold("duration")}, '{MINUTE_UNIT}')) IS NOT TRUE THEN '{NO_SEGMENT}'
+        WHEN {fold_sql("tipo")} = '{fold_value(SERIES)}' THEN '{SERIES_SEGMENT}'
+        WHEN ({fold_sql("tipo")} = '{fold_value(FILM)}'
+              AND contains({fold_sql("duration")}, '{MINUTE_UNIT}')) IS NOT TRUE THEN '{NO_SEGMENT}'
         WHEN {_MINUTES} < {SHORTEST_STANDARD} THEN '{SHORT_FILM}'
         WHEN {_MINUTES} <= {LONGEST_STANDARD} THEN '{STANDARD_FILM}'
         ELSE '{LONG_FILM}'

@@ -37,11 +37,19 @@ def as_column(column: str | Column) -> Column:
 
 def fold(text: str | Column) -> Column:
     """The comparison key of a text: lower case, without accents. ASCII skips the translation."""
+    if isinstance(text, str):
+        return F.expr(fold_sql(f"`{text}`"))
     lowered = F.lower(text)
     is_ascii = F.octet_length(text) == F.length(text)
     return F.when(is_ascii, lowered).otherwise(F.translate(lowered, ACCENTED, UNACCENTED))
 
 
+def fold_sql(text: str) -> str:
+    """:func:`fold` of a SQL expression, in SQL."""
+    stripped = f"translate(lower({text}), '{ACCENTED}', '{UNACCENTED}')"
+    return f"if(octet_length({text}) = length({text}), lower({text}), {stripped})"
+
+
 def fold_value(value: str) -> str:
     """The key that :func:`fold` gives a constant."""
     return value.lower().translate(_STRIP_ACCENTS)

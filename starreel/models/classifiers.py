@@ -1,13 +1,17 @@
 """Proposing an audience for unrated titles and a genre for facts that have none.
 
-Both are multinomial naive Bayes over hashed words. It trains in one aggregation, and its size is
-fixed by the number of hash buckets however many titles and words there are.
+Both are multinomial naive Bayes, which trains in one aggregation. It reads only the words whose
+use depends on the label: names and filler would drown them, and would make the model grow with
+the catalog.
 """
 
 from __future__ import annotations
 
+from math import sqrt
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +21,15 @@ from starreel.functions.titles import audience
 from starreel.models.training import is_held_out, report_score, save_and_load
 from starreel.schema import CONTENT, FACTS, GENRES
 from starreel.sources.scratch import materialize
-from starreel.sources.tables import write_table
+from starreel.sources.tables import literal_table, write_table
 from starreel.warehouse import Warehouse
 
-WORD_BUCKETS = 2**14
-SMOOTHING = 0.1
+VOCABULARY_SIZE = 5000
+MIN_TERM_ROWS = 5
+SMOOTHING = 0.5
+
+# A term is telling if its chi-squared statistic is this many standard deviations above chance.
+TELLING_DEVIATIONS = 3
 
 # With nothing to learn from, the cautious proposal is the most restrictive audience.
 DEFAULT_AUDIENCE = "adult"
@@ -29,10 +37,8 @@ DEFAULT_AUDIENCE = "adult"
 
 def title_terms(*attributes: str) -> Column:
     """What a saved model reads: the words of description and title, and one term per attribute."""
-    text = F.lower(F.concat_ws(" ", "description", "title"))
-    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
-    tags = [F.concat_ws("=", F.lit(name), F.lower(name)) for name in attributes]
-    return F.concat(words, F.array(*tags)).alias("terms")
+    tags = [F.concat(F.lit(f"{name}="), F.translate(name, " ", "_")) for name in attributes]
+    return F.split(F.lower(F.concat_ws(" ", "description", "title", *tags)), " ").alias("terms")
 
 
 def predict_audience(warehouse: Warehouse, output_dir: str) -> DataFrame:
@@ -44,7 +50,7 @@ def predict_audience(warehouse: Warehouse, output_dir: str) -> DataFrame:
 
 
 def predict_genre(warehouse: Warehouse, output_dir: str) -> DataFrame:
-    """Every fact that has content, with its first listed ``genre``, if any, and a ``predicted`` one."""
+    """Every fact with content, its first listed ``genre``, if any, and a ``predicted`` one."""
     label = F.get(F.array_remove(pieces(fold(GENRES.natural_key)), ""), 0).alias("label")
     columns = {CONTENT: ["description", "title", "tipo", "rating"], GENRES: [label]}
     facts = materialize(warehouse.facts_with(columns, optional=[GENRES]))
@@ -57,16 +63,12 @@ def _classify(examples: DataFrame, key: str, output_dir: str, default: str | Non
     examples = examples.withColumn("held_out", held_out)
     training = examples.where("label IS NOT NULL AND NOT held_out")
 
-    labels = StringIndexer(inputCol="label", outputCol="class").fit(training)
-    if labels.labels:
-        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=WORD_BUCKETS)
-        hashing.setBinary(True)
-        learner = NaiveBayes(labelCol="class", smoothing=SMOOTHING)
-        model = learner.fit(hashing.transform(labels.transform(training)))
-        naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
-        predicted = save_and_load(output_dir, hashing, model, naming).transform(examples)
+    label_rows = dict(sorted(training.groupBy("label").count().collect()))
+    if vocabulary := _telling_terms(training, label_rows):
+        predicted = _train(training, list(label_rows), vocabulary, output_dir).transform(examples)
     else:
-        predicted = examples.withColumn("predicted", F.lit(default).cast("string"))
+        commonest = max(label_rows, key=label_rows.get, default=default)
+        predicted = examples.withColumn("predicted", F.lit(commonest).cast("string"))
 
     predicted = predicted.select(key, "label", "held_out", "predicted")
     predictions = write_table(predicted, f"{output_dir}/predictions")
@@ -74,6 +76,44 @@ def _classify(examples: DataFrame, key: str, output_dir: str, default: str | Non
     return predictions
 
 
+def _telling_terms(training: DataFrame, label_rows: dict[str, int]) -> list[str]:
+    """The terms that are spread over the labels least like the rows are, by chi-squared."""
+    freedom = len(label_rows) - 1
+    if freedom < 1:
+        return []
+    total = sum(label_rows.values())
+    shares = literal_table(
+        training.sparkSession,
+        ({"label": label, "share": rows / total} for label, rows in label_rows.items()),
+        "label string, share double",
+    )
+    uses = F.col("count")
+    statistic = F.sum(F.pow(uses, 2) / F.col("share")) / F.sum(uses) - F.sum(uses)
+    telling = (
+        training.select("label", F.explode(F.array_distinct("terms")).alias("term"))
+        .groupBy("term", "label")
+        .count()
+        .join(shares, "label")
+        .groupBy("term")
+        .agg(F.sum(uses).alias("uses"), statistic.alias("statistic"))
+        .where(F.col("uses") >= MIN_TERM_ROWS)
+        .where(F.col("statistic") > freedom + TELLING_DEVIATIONS * sqrt(2 * freedom))
+        .orderBy(F.desc("statistic"), "term")
+        .limit(VOCABULARY_SIZE)
+    )
+    return sorted(row.term for row in telling.collect())
+
+
+def _train(
+    training: DataFrame, labels: list[str], vocabulary: list[str], output_dir: str
+) -> PipelineModel:
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
+    classes = StringIndexerModel.from_labels(labels, "label", "class").transform(training)
+    model = NaiveBayes(labelCol="class", smoothing=SMOOTHING).fit(counter.transform(classes))
+    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
+    return save_and_load(output_dir, counter, model, naming)
+
+
 def _accuracy(held_out: DataFrame) -> DataFrame:
     """The baseline always guesses the commonest held-out label."""
     per_label = held_out.groupBy("label").agg(

@@ -48,7 +48,7 @@ def disallowed_values(rows: DataFrame, field: Field) -> DataFrame:
 
 
 def broken_row_rules(rows: DataFrame, table: Table) -> DataFrame:
-    """Each row once per ``column_name`` and ``rule`` it breaks: required, width or allowed."""
+    """One row per value that breaks a ``rule`` of its column: required, width or allowed."""
     tests = []
     for field in table.fields:
         conditions = {}
@@ -59,35 +59,33 @@ def broken_row_rules(rows: DataFrame, table: Table) -> DataFrame:
         if field.allowed:
             conditions["allowed"] = ~is_one_of(field.name, field.allowed)
         for rule, condition in conditions.items():
-            tests.append((condition, {"column_name": field.name, "rule": rule}))
-    return findings(rows, tests)
+            details = {"table_name": table.name, "column_name": field.name, "rule": rule}
+            tests.append((condition, details))
+    return findings(rows, tests).select("table_name", "column_name", "rule")
 
 
-def key_values(rows: DataFrame, keys: Iterable[tuple[Table, str]], *keep: Column) -> DataFrame:
-    """Stack key columns as text, so that the keys of many tables can share one shuffle.
+def key_values(rows: DataFrame, table: Table, column: str, *keep: Column) -> DataFrame:
+    """A key column in a common shape, so that the keys of many tables can share one shuffle.
 
-    Gives one row per non-null value: ``table_name``, ``column_name``, ``key_value`` as spelled,
-    ``match_key`` as compared, and the ``keep`` columns.
+    Gives one row per non-null value: ``table_name``, ``column_name``, ``key_value`` as stored,
+    ``match_key`` as compared, and the ``keep`` columns. Ids stay numbers; other keys become text.
     """
-    stacked = []
-    for table, column in keys:
-        text = F.col(column).cast("string")
-        stacked.append(
-            F.struct(
-                F.lit(table.name).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                text.alias("key_value"),
-                (fold(column) if table.field(column).type == "string" else text).alias("match_key"),
-            )
-        )
-    return rows.select(F.inline(F.array(*stacked)), *keep).dropna(subset="key_value")
+    is_id = table.field(column).type == "bigint"
+    value = F.col(column) if is_id else F.col(column).cast("string")
+    return rows.dropna(subset=column).select(
+        F.lit(table.name).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        value.alias("key_value"),
+        (value if is_id else fold(value)).alias("match_key"),
+        *keep,
+    )
 
 
 def repeated_values(values: DataFrame) -> DataFrame:
     """The :func:`key_values` that several rows hold, in their least spelling, with a count."""
     return (
         values.groupBy("table_name", "column_name", "match_key")
-        .agg(F.min("key_value").alias("key_value"), F.count("*").alias("occurrences"))
+        .agg(F.min("key_value").cast("string").alias("key_value"), F.count("*").alias("occurrences"))
         .where("occurrences > 1")
         .drop("match_key")
     )

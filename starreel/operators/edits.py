@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starreel.operators.joins import lookup
+from starreel.sources.scratch import materialize
+
 
 def one_edit_pairs(rows: DataFrame, row_id: str, text: str, within: Sequence[str] = ()) -> DataFrame:
     """All pairs of rows whose texts differ by one inserted, deleted or replaced code point.
@@ -20,12 +23,12 @@ def one_edit_pairs(rows: DataFrame, row_id: str, text: str, within: Sequence[str
     texts that meet under one variant are bounded by its length and the alphabet, however large
     their group is. Variants travel as hashes, and each pair is confirmed on the texts.
     """
+    comparable = _with_company(rows, row_id, within) if within else rows
     cut = F.col("cut")
     variant = F.concat(F.substr(text, F.lit(1), cut - 1), F.substr(text, cut + 1))
-    variants = rows.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
-        F.xxhash64(*within, variant), row_id, "cut"
-    )
-    candidates = (
+    cuts = comparable.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text))))
+    variants = cuts.select(F.xxhash64(*within, variant), row_id, "cut")
+    candidates = materialize(
         variants.toDF("variant", "left_id", "left_cut")
         .join(variants.toDF("variant", "right_id", "right_cut").hint("merge"), "variant")
         .where("left_id < right_id AND (left_cut = right_cut OR least(left_cut, right_cut) = 0)")
@@ -39,3 +42,10 @@ def one_edit_pairs(rows: DataFrame, row_id: str, text: str, within: Sequence[str
         .where("left_group <=> right_group AND levenshtein(left_text, right_text) = 1")
         .select("left_id", "right_id")
     )
+
+
+def _with_company(rows: DataFrame, row_id: str, within: Sequence[str]) -> DataFrame:
+    """Leave out rows that are alone in their group, as most are, before they are multiplied."""
+    grouped = rows.withColumn("_group", F.xxhash64(*within))
+    shared = grouped.groupBy("_group").count().where("count > 1").select("_group")
+    return lookup(grouped, materialize(shared), "_group", row_id=row_id, how="left_semi")

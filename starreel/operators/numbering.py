@@ -14,8 +14,11 @@ BLOCK_BITS = 25
 
 
 def block_of(position: str) -> Column:
-    """The run of neighbouring positions that a position belongs to."""
-    return F.shiftright(position, PLACE_BITS)
+    """The run of neighbouring positions that a position belongs to.
+
+    It is never null, so joins on it add no filters that would keep Spark from reusing a shuffle.
+    """
+    return F.expr(f"shiftright(coalesce(`{position}`, 0), {PLACE_BITS})")
 
 
 def total_before(amount: str | Column, within: Sequence[str], order: Sequence[str]) -> Column:
@@ -41,6 +44,7 @@ def number_rows(
     sections = (
         blocks.groupBy("_section")
         .agg(F.sum("count").alias("count"))
+        .coalesce(1)
         .select("_section", total_before("count", [], ["_section"]).alias("_section_offset"))
     )
     in_section = total_before("count", ["_section"], ["_block"])

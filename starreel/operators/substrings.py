@@ -1,68 +1,67 @@
 """Joining comma lists to the names that they contain as substrings, as an equi-join.
 
-``cells.join(names, cell.contains(name))`` compares every cell with every name. Here each piece of
-a cell lists its substrings, only of the lengths that some name has, and those are joined to the
-names. The work grows with the cells, not with cells times names.
+``cells.join(names, cell.contains(name))`` compares every cell with every name. Here a cell lists
+the few substrings that could be a name, and those are joined to the names. The work grows with
+the cells, not with cells times names.
+
+A substring could be a name if some name of its length starts with the same few bytes, its
+*anchor*. Anchors are hashed to a fixed number of slots, so the table of lengths per slot can be
+broadcast however many names there are. Everything is done on UTF-8 bytes, which match exactly
+when the characters do and can be sliced without scanning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starreel.operators.joins import KeySkew, broadcast_threshold
+from starreel.operators.joins import lookup
+
+ANCHOR_SLOTS = 2**16
 
-# A generous bound on what a name takes in a broadcast, besides its text.
-ROW_OVERHEAD_BYTES = 32
+# A name's anchor has the largest of these widths that fits in it.
+ANCHOR_WIDTHS = (0, 1, 4)
 
 
-class SubstringIndex:
-    """Names to look for: a DataFrame whose column ``needle`` is text without commas.
+def contained_names(
+    cells: DataFrame, cell_id: str, text: str, names: DataFrame, needle: str
+) -> DataFrame:
+    """One row per cell and name in its ``text``: ``cell_id`` and the columns of ``names``.
 
-    Short names are few, yet most substrings are short. So the names of the rarest lengths are
-    broadcast, as many as measurably fit, and their substrings are tested where they are made.
-    Only the substrings of the crowded lengths are shuffled.
+    ``needle`` is the column of ``names`` to look for, and must be free of commas. A name counts
+    once however often it occurs in a cell, and the empty name is in every cell.
     """
+    names = names.withColumn("_bytes", F.col(needle).cast("binary"))
+    candidates = (
+        _anchored_starts(cells, cell_id, text)
+        .join(F.broadcast(_lengths_per_slot(names)), "_slot")
+        .withColumn("_length", F.explode("_lengths"))
+        .where("_start + _length <= length(_piece) + 1")
+        .select(cell_id, F.substr("_piece", "_start", "_length").alias("_bytes"))
+    )
+    found = lookup(candidates, names, "_bytes", row_id=cell_id, how="inner")
+    return found.drop("_bytes").distinct()
+
+
+def _slot(anchor: Column) -> Column:
+    return F.pmod(F.hash(anchor), F.lit(ANCHOR_SLOTS)).alias("_slot")
+
+
+def _lengths_per_slot(names: DataFrame) -> DataFrame:
+    length = F.length("_bytes")
+    width = F.greatest(*(F.when(length >= width, width) for width in ANCHOR_WIDTHS))
+    slots = names.groupBy(_slot(F.substr("_bytes", F.lit(1), width)))
+    return slots.agg(F.collect_set(length).alias("_lengths"))
+
 
-    def __init__(self, names: DataFrame, needle: str):
-        self._names = names
-        self._needle = needle
-        self._rare: list[int] = []
-        self._crowded: list[int] = []
-        row_bytes = F.octet_length(F.concat_ws("", *names.columns)) + ROW_OVERHEAD_BYTES
-        sizes = names.groupBy(F.length(needle)).agg(F.sum(row_bytes)).dropna().collect()
-        room = broadcast_threshold(names.sparkSession)
-        for length, size in sorted(sizes, key=lambda row: (row[1], row[0])):
-            room -= size
-            (self._rare if room >= 0 else self._crowded).append(length)
-
-    def matches(self, cells: DataFrame, cell_id: str, text: str) -> DataFrame:
-        """One row per cell and name in its ``text``: ``cell_id`` and the columns of the name.
-
-        A name counts once however often it occurs, and the empty name is in every cell.
-        """
-        pieces = cells.select(cell_id, F.explode(F.split(text, ",")).alias("_piece"))
-        rare_names = F.broadcast(self._names_of(self._rare))
-        found = self._substrings(pieces, cell_id, self._rare).join(rare_names, self._needle)
-        if self._crowded:
-            substrings = self._substrings(pieces, cell_id, self._crowded)
-            skew = KeySkew(substrings, [self._needle])
-            names = self._names_of(self._crowded)
-            found = found.unionByName(
-                skew.join(substrings, names, self._needle, row_id=cell_id, how="inner")
-            )
-        return found.distinct()
-
-    def _names_of(self, lengths: list[int]) -> DataFrame:
-        return self._names.where(F.length(self._needle).isin(lengths))
-
-    def _substrings(self, pieces: DataFrame, cell_id: str, lengths: list[int]) -> DataFrame:
-        length = F.col("_length")
-        starts = F.when(length == 0, 1).otherwise(F.col("_piece_length") - length + 1)
-        return (
-            pieces.withColumn("_piece_length", F.length("_piece"))
-            .withColumn("_length", F.explode(F.from_json(F.lit(str(lengths)), "array<int>")))
-            .where(length <= F.col("_piece_length"))
-            .withColumn("_start", F.explode(F.sequence(F.lit(1), starts)))
-            .select(cell_id, F.substr("_piece", "_start", "_length").alias(self._needle))
-        )
+def _anchored_starts(cells: DataFrame, cell_id: str, text: str) -> DataFrame:
+    """Each piece of each cell, once per position and anchor width, with that anchor's slot."""
+    width, length = F.col("_width"), F.length("_piece")
+    last_start = F.when(width == 0, 1).otherwise(length - width + 1)
+    return (
+        cells.select(cell_id, F.explode(F.split(text, ",").cast("array<binary>")).alias("_piece"))
+        .withColumn("_width", F.explode(F.lit(list(ANCHOR_WIDTHS))))
+        .where(width <= length)
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
+        .select(cell_id, "_piece", "_start", _slot(F.substr("_piece", "_start", "_width")))
+    )

@@ -26,7 +26,7 @@ from starreel.functions.lists import NON_ITEMS, item_key, item_keys, pieces
 from starreel.functions.text import fold
 from starreel.operators.groups import union_all
 from starreel.operators.joins import lookup
-from starreel.operators.substrings import SubstringIndex
+from starreel.operators.substrings import contained_names
 from starreel.schema import FACTS, LIST_DIMENSIONS, Table
 from starreel.session import concurrently
 from starreel.sources.scratch import materialize
@@ -120,11 +120,16 @@ def credited_names(
         if keep:
             bridge = bridge.where(keep(F.col("item_key")))
         return bridge.select(dimension.key, F.col("item").alias(name))
-    index = SubstringIndex(single_names(warehouse, dimension, keep), "name_key")
-    bridge = index.matches(folded_cells(warehouse, dimension), dimension.key, "name_key")
+    bridge = substring_bridge(warehouse, dimension, keep)
     return bridge.select(dimension.key, F.col("name").alias(name))
 
 
+def substring_bridge(warehouse: Warehouse, dimension: Table, keep: NameFilter | None) -> DataFrame:
+    """One row per list and single name in its text: the id, ``name_key`` and ``name``."""
+    cells, names = folded_cells(warehouse, dimension), single_names(warehouse, dimension, keep)
+    return contained_names(cells, dimension.key, "name_key", names, "name_key")
+
+
 def item_bridge(warehouse: Warehouse, dimension: Table) -> DataFrame:
     """One row per list and item: the id, ``item_key``, ``item``, ``item_no`` and ``weight``."""
     items = Items(warehouse, dimension)
@@ -143,7 +148,7 @@ def contained_members(warehouse: Warehouse) -> DataFrame:
     def pairs(dimension: Table) -> DataFrame:
         cells = folded_cells(warehouse, dimension)
         members = cells.where(~F.col("name").contains(",")).toDF("member_id", "member_name", "needle")
-        found = SubstringIndex(members, "needle").matches(cells, dimension.key, "name_key")
+        found = contained_names(cells, dimension.key, "name_key", members, "needle")
         return found.select(F.col(dimension.key).alias("cell_id"), "member_id", "member_name")
 
     return _for_each_list_dimension(warehouse, pairs)
@@ -176,12 +181,10 @@ def credit_audit(warehouse: Warehouse) -> DataFrame:
             .groupBy("item_key")
             .agg(F.sum("facts").alias("listed_facts"))
         )
-        names = single_names(warehouse, dimension, lambda key: ~key.isin(NON_ITEMS))
         credited = (
-            SubstringIndex(names.select(F.col("name_key").alias("item_key")), "item_key")
-            .matches(folded_cells(warehouse, dimension), dimension.key, "name_key")
+            substring_bridge(warehouse, dimension, keep=lambda key: ~key.isin(NON_ITEMS))
             .join(warehouse.fact_counts(dimension.key), dimension.key, "left")
-            .groupBy("item_key")
+            .groupBy(F.col("name_key").alias("item_key"))
             .agg(F.lit(True).alias("reportable"), F.sum("facts").alias("credited_facts"))
         )
         return (

@@ -20,7 +20,7 @@ from starreel.functions.text import as_column, fold, strip_leading_commas
 from starreel.operators.groups import first_per_key
 from starreel.operators.joins import Lookup, lookup, lookup_each
 from starreel.operators.numbering import number_rows
-from starreel.plans.cleaning import CONTENT_REQUIRED, clean, quarantine, screen
+from starreel.plans.cleaning import CONTENT_REQUIRED, clean, fill_missing, quarantine, screen
 from starreel.schema import CONTENT, COUNTRIES, DATES, DIMENSIONS, DIRECTORS, GENRES, Table
 from starreel.session import concurrently
 from starreel.sources.store import Draft, Store
@@ -102,6 +102,11 @@ def unseen_titles(rows: DataFrame, content: DataFrame, row_id: str = "src_ord")
     return lookup(keyed, key_table(CONTENT, content), key, row_id=row_id, how="left_anti").drop(key)
 
 
+def new_titles(screened: DataFrame, content: DataFrame) -> DataFrame:
+    """One cleaned row for each title of screened staging that the content dimension lacks."""
+    return unseen_titles(fill_missing(screened.where("opens_title")), content)
+
+
 def content_rows(titles: DataFrame, after: int, position: str = "src_ord") -> DataFrame:
     """Turn one cleaned row per new title into rows of the content dimension."""
     return number_rows(titles, position, CONTENT.key, after).withColumnsRenamed(CONTENT_NAMES)
@@ -130,8 +135,8 @@ def extend_dimension(draft: Draft, dimension: Table, cleaned: DataFrame, after:
     draft.append(dimension, missing_rows(dimension, cleaned, draft.read(dimension), after))
 
 
-def load_dimension(store: Store, dimension: Table, staging: DataFrame) -> int:
-    """Extend one stored dimension from staging, and return the key after which its new rows start.
+def load_dimension(store: Store, dimension: Table, staging: DataFrame) -> DataFrame:
+    """Extend one stored dimension from staging, and return it with its new rows marked ``added``.
 
     A second run with the same staging adds nothing.
     """
@@ -141,12 +146,12 @@ def load_dimension(store: Store, dimension: Table, staging: DataFrame) -> int:
             _extend_content(draft, staging, after)
         else:
             extend_dimension(draft, dimension, clean(staging), after)
-    return after
+    return store.read(dimension).withColumn("added", F.col(dimension.key) > after)
 
 
 def _extend_content(draft: Draft, staging: DataFrame, after: int) -> None:
     screened = screen(staging, CONTENT_REQUIRED)
-    titles = unseen_titles(clean(screened.where("opens_title")), draft.read(CONTENT))
+    titles = new_titles(screened, draft.read(CONTENT))
     concurrently(
         draft.spark,
         [

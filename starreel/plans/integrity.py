@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from starreel.functions.bitsets import id_bit, id_word
 from starreel.operators.constraints import (
     broken_row_rules,
     dangling_keys,
@@ -25,6 +27,7 @@ from starreel.schema import (
     STAR,
     Table,
 )
+from starreel.session import concurrently
 from starreel.warehouse import Warehouse
 
 
@@ -37,14 +40,12 @@ class IntegrityError(RuntimeError):
         super().__init__("; ".join(sorted(listed)))
 
 
-def _unique_keys(table: Table) -> list[tuple[Table, str]]:
-    return [(table, column) for column in (table.key, table.natural_key) if column]
-
-
 def repeated_key_values(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     """Primary and natural key values that more than one row holds, in the star or in staging."""
-    values = [key_values(warehouse[table], _unique_keys(table)) for table in STAR]
-    return repeated_values(union_all([*values, key_values(staging, [(STAGING, "show_id")])]))
+    ids = [key_values(warehouse[table], table, table.key) for table in STAR]
+    names = [key_values(warehouse[table], table, table.natural_key) for table in DIMENSIONS]
+    names.append(key_values(staging, STAGING, "show_id"))
+    return union_all(repeated_values(union_all(values)) for values in (ids, names))
 
 
 def broken_links(warehouse: Warehouse) -> DataFrame:
@@ -85,35 +86,67 @@ def audit_new_rows(warehouse: Warehouse, after: Mapping[Table, int]) -> None:
 
     ``after`` gives each changed table's highest key before the change. Flaws among older rows
     alone do not block a load; the other checks of this module report them.
+    """
+    new = {table: warehouse[table].where(F.col(table.key) > after[table]) for table in after}
+
+    def count(check: Callable[[], DataFrame]) -> list[Row]:
+        return check().groupBy("table_name", "column_name", "rule").count().collect()
+
+    checks = [
+        lambda: union_all(broken_row_rules(rows, table) for table, rows in new.items()),
+        lambda: _broken_surrogate_keys(warehouse, new),
+    ]
+    if dimensions := [table for table in after if table.natural_key]:
+        checks.append(lambda: _repeated_natural_keys(warehouse, dimensions, after))
+    spark = warehouse[FACTS].sparkSession
+    counted = concurrently(spark, [partial(count, check) for check in checks])
+    if violations := [row for rows in counted for row in rows]:
+        raise IntegrityError(violations)
+
+
+def _repeated_natural_keys(
+    warehouse: Warehouse, dimensions: list[Table], after: Mapping[Table, int]
+) -> DataFrame:
+    def values(table: Table) -> DataFrame:
+        is_new = (F.col(table.key) > after[table]).alias("is_new")
+        return key_values(warehouse[table], table, table.natural_key, is_new)
+
+    return (
+        union_all(map(values, dimensions))
+        .groupBy("table_name", "column_name", "match_key")
+        .agg((F.bool_or("is_new") & (F.count("*") > 1)).alias("broken"))
+        .where("broken")
+        .withColumn("rule", F.lit("unique"))
+    )
+
+
+def _broken_surrogate_keys(warehouse: Warehouse, new: Mapping[Table, DataFrame]) -> DataFrame:
+    """New ids that repeat, and ids that new facts point to but no dimension row holds.
 
-    Uniqueness and links are settled in one aggregate: each key value that a new row holds or
-    points to must have exactly one holder.
+    Ids are gathered in bit sets, so both questions take one small shuffle instead of five joins.
     """
-    broken, values = [], []
-    for table in STAR if FACTS in after else after:
-        rows = warehouse[table]
-        is_new = F.col(table.key) > after[table] if table in after else F.lit(False)
-        broken.append(
-            broken_row_rules(rows.where(is_new), table).select(
-                F.lit(table.name).alias("table_name"), "column_name", "rule"
-            )
+
+    def ids(rows: DataFrame, tables: Sequence[Table], held: bool) -> DataFrame:
+        stacked = ", ".join(f"'{table.name}', '{table.key}', {table.key}" for table in tables)
+        return rows.selectExpr(
+            f"stack({len(tables)}, {stacked}) AS (table_name, column_name, id)", f"{held} AS held"
+        )
+
+    holders = {**new, **{table: warehouse[table] for table in DIMENSIONS if FACTS in new}}
+    uses = [ids(rows, [table], held=True) for table, rows in holders.items()]
+    if FACTS in new:
+        uses.append(ids(new[FACTS], DIMENSIONS, held=False))
+    held = F.bit_count(F.bit_or(F.when(F.col("held"), id_bit("id")).otherwise(0)))
+    return (
+        union_all(uses)
+        .groupBy("table_name", "column_name", id_word("id"))
+        .agg(
+            (F.count_if("held") - held).cast("int").alias("repeated"),
+            (F.bit_count(F.bit_or(id_bit("id"))) - held).alias("dangling"),
+        )
+        .selectExpr(
+            "table_name",
+            "column_name",
+            "explode(array_repeat('unique', repeated) || array_repeat('link', dangling)) AS rule",
         )
-        roles = [(_unique_keys(table), 1)]
-        if table == FACTS:
-            roles.append(([(dimension, dimension.key) for dimension in DIMENSIONS], 0))
-        for keys, holders in roles:
-            values.append(
-                key_values(rows, keys, is_new.alias("is_new"), F.lit(holders).alias("holders"))
-            )
-
-    rule = F.when(F.col("holders") == 0, "foreign_key").otherwise("unique")
-    broken_keys = (
-        union_all(values)
-        .groupBy("table_name", "column_name", "match_key")
-        .agg(F.bool_or("is_new").alias("is_new"), F.sum("holders").alias("holders"))
-        .where("is_new AND holders != 1")
-        .select("table_name", "column_name", rule.alias("rule"))
     )
-    summary = union_all([*broken, broken_keys]).groupBy("table_name", "column_name", "rule").count()
-    if violations := summary.collect():
-        raise IntegrityError(violations)

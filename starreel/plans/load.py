@@ -88,15 +88,17 @@ def load_exports(spark: SparkSession, exports_dir: str, warehouse_dir: str) -> W
     return warehouse
 
 
-def insert_rows(store: Store, table: Table, rows: DataFrame, position: str) -> None:
+def insert_rows(store: Store, table: Table, rows: DataFrame, position: str) -> DataFrame:
     """Append prepared rows to one table of the star, with new keys in order of ``position``.
 
-    Nothing is cleaned or skipped: if any row breaks a rule, none is inserted.
+    Nothing is cleaned or skipped: if any row breaks a rule, none is inserted. Returns the rows as
+    stored.
     """
     with store.transaction() as draft:
         after = draft.warehouse().highest_ids(table)
-        draft.append(table, number_rows(rows, position, table.key, after[table]))
+        inserted = draft.append(table, number_rows(rows, position, table.key, after[table]))
         audit_new_rows(draft.warehouse(), after)
+    return inserted
 
 
 def _load(draft: Draft, staging: DataFrame, on_step: StepListener) -> None:

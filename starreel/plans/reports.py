@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starreel.functions.numbers import rounded_ratio
+from starreel.functions.numbers import rounded_mean, rounded_ratio
 from starreel.functions.sql import duration_segment, register_functions
 from starreel.functions.text import contains, equals, fold, fold_value
 from starreel.functions.titles import format_counts, minutes, title_format
@@ -118,11 +118,10 @@ def timed_films(warehouse: Warehouse) -> DataFrame:
 
 def runtime_by_year(warehouse: Warehouse) -> DataFrame:
     """The mean running time of films per release year, newest first, to one decimal place."""
-    mean = rounded_ratio(F.sum(F.col("minutes").cast("decimal(19,0)")), F.count("*"), places=1)
     return (
         timed_films(warehouse)
         .groupBy(F.col("release_year").alias("anio_estreno"))
-        .agg(mean.alias("duracion_media"))
+        .agg(rounded_mean("minutes", places=1).alias("duracion_media"))
         .orderBy(F.desc("anio_estreno"))
     )
 

@@ -128,7 +128,21 @@ def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved(facts.facts_from_staging(read_table(spark, data_dir, STAGING)), FACTS.name)
 
 
+def insert_new_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the sound new titles into the content dimension, all or none; return their rows."""
+    store = store_with_copies(spark, data_dir, CONTENT)
+    screened = cleaning.screen(read_table(spark, data_dir, STAGING), cleaning.CONTENT_REQUIRED)
+    titles = dimensions.new_titles(screened, store.read(CONTENT))
+    rows = titles.withColumnsRenamed(dimensions.CONTENT_NAMES)
+    return load.insert_rows(store, CONTENT, rows, "src_ord")
+
+
+def add_delivered_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genre dimension after adding the feed's genre lists, ignoring those that it has."""
+    store = store_with_copies(spark, data_dir, GENRES)
+    return dimensions.load_dimension(store, GENRES, as_staging(read_table(spark, data_dir, FEED)))
+
+
 def _extended_dimension(spark: SparkSession, data_dir: str, dimension: Table) -> DataFrame:
     store = store_with_copies(spark, data_dir, dimension)
-    after = dimensions.load_dimension(store, dimension, read_table(spark, data_dir, STAGING))
-    return store.read(dimension).withColumn("added", F.col(dimension.key) > after)
+    return dimensions.load_dimension(store, dimension, read_table(spark, data_dir, STAGING))

@@ -56,7 +56,7 @@ def _numbered_names(rows: str, value: str, where: str = "true") -> str:
         WHERE name IS NOT NULL AND {where} GROUP BY name_key)"""
 
 
-def extended_dimension(table: str, id_column: str, name: str, rows: str, value: str) -> str:
+def _extended(table: str, id_column: str, name: str, rows: str, value: str) -> str:
     unseen = f"name_key NOT IN (SELECT {key(name)} FROM {table})"
     return f"""
         SELECT {id_column}, {name}, false AS added FROM {table}
@@ -116,11 +116,13 @@ SIZES_AROUND_RESTART = _full_load("catalog_raw") + union_all(
 def _lookup(table: str, id_column: str, name: str, value: str) -> str:
     return f"""(
         SELECT {key(name)} AS name_key, min({id_column}) AS id, arg_min({name}, {id_column}) AS name
-        FROM ({extended_dimension(table, id_column, name, "accepted", value)}) GROUP BY 1)"""
+        FROM ({_extended(table, id_column, name, "accepted", value)}) GROUP BY 1)"""
 
 
+_FEED_AS_STAGING = f"(SELECT feed_id AS src_ord, * FROM {DISTINCT_FEED})"
+
 _UNSEEN_RECORDS = f"""(
-    SELECT feed_id AS src_ord, * FROM {DISTINCT_FEED}
+    SELECT * FROM {_FEED_AS_STAGING}
     ANTI JOIN dim_contenido ON {key("show_id")} = {key("show_id_original")})"""
 
 APPENDED_FACTS = f"""
@@ -161,15 +163,15 @@ FROM (SELECT * FROM {_CLEANED}
       QUALIFY src_ord = min(src_ord) OVER (PARTITION BY {key("show_id")}))
 """
 
-EXTENDED_DIRECTORS = extended_dimension(
+EXTENDED_DIRECTORS = _extended(
     "dim_directores", "director_id", "director_name", _CLEANED, DIRECTOR_NAME
 )
 
-EXTENDED_COUNTRIES = extended_dimension(
+EXTENDED_COUNTRIES = _extended(
     "dim_paises", "pais_id", "country_name", _CLEANED, COUNTRY_NAME
 )
 
-EXTENDED_GENRES = extended_dimension(
+EXTENDED_GENRES = _extended(
     "dim_categorias", "categoria_id", "categoria_name", _CLEANED, GENRE_NAME
 )
 
@@ -195,3 +197,9 @@ LEFT JOIN {_numbered_names("staged", COUNTRY_NAME)} c ON c.name_key = {key("coun
 LEFT JOIN {_numbered_names("staged", GENRE_NAME)} g ON g.name_key = {key("listed_in")}
 LEFT JOIN {_numbered_names("staged", "fecha")} f ON f.name_key = fecha
 """
+
+INSERTED_TITLES = f"SELECT * EXCLUDE (added) FROM ({EXTENDED_CONTENT}) WHERE added"
+
+GENRES_WITH_DELIVERED = _extended(
+    "dim_categorias", "categoria_id", "categoria_name", cleaned(_FEED_AS_STAGING), GENRE_NAME
+)

@@ -49,7 +49,8 @@ def read_exports(spark: SparkSession, folder: str, whole_files: bool = False) ->
 def stream_exports(spark: SparkSession, folder: str, whole_files: bool = False) -> DataFrame:
     """The records of exports as they arrive in a folder: ``file_name`` and the source columns."""
     records = _by_position(spark.readStream, folder, whole_files)
-    return records.select(_export_name().alias("file_name"), *_positional_fields())
+    file_name = _export_name("_metadata.file_path").alias("file_name")
+    return records.select(file_name, *_positional_fields())
 
 
 def read_exports_by_header(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -77,7 +78,7 @@ def read_exports_by_header(spark: SparkSession, folder: str) -> tuple[DataFrame,
     ]
     return (
         records.select("src_ord", "file_name", "record_no", *_typed(values)),
-        headers.select("file_name", "header").distinct(),
+        headers.select(_export_name("_path").alias("file_name"), "header").distinct(),
     )
 
 
@@ -157,23 +158,22 @@ def _typed(values: Sequence[Column]) -> list[Column]:
     return columns
 
 
-def _export_name() -> Column:
-    """The name of the file being read, or of the export that it is a part of."""
-    own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    folder = F.regexp_extract("_metadata.file_path", "/export=([^/]*)/part=[0-9]+/[^/]*$", 1)
-    # Encoded by write_exports, again as a partition folder, and again as a URI.
-    export = F.url_decode(F.url_decode(F.url_decode(folder)))
+def _export_name(path: str) -> Column:
+    """The name of the file at a URI, or of the export that the file is a part of."""
+    own_name = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
+    tail = F.substring_index(path, "/", -3)
+    folder = F.substring_index(F.substring_index(tail, "/", 1), "=", -1)
     return (
-        F.when(folder == "", own_name)
+        F.when(~tail.startswith("export="), F.url_decode(own_name))
         .when(folder == "__HIVE_DEFAULT_PARTITION__", "")
-        .otherwise(export)
+        # Encoded by write_exports, again as a partition folder, and again as a URI.
+        .otherwise(F.url_decode(F.url_decode(F.url_decode(folder))))
     )
 
 
 def _place_in_folder() -> list[Column]:
     """Where a line was read. ``_line`` depends on how files were split, so store it at once."""
     return [
-        _export_name().alias("file_name"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split_start"),
         F.monotonically_increasing_id().alias("_line"),
@@ -181,20 +181,23 @@ def _place_in_folder() -> list[Column]:
 
 
 def _numbered(records: DataFrame) -> DataFrame:
-    """Add ``record_no`` and ``src_ord``. Only one row per file split is sorted; records stay put."""
-    records = records.withColumn("_split", F.concat_ws(" ", "_path", "_split_start"))
+    """Add ``file_name``, ``record_no`` and ``src_ord``, sorting only one row per file split."""
     order = ["file_name", "_path", "_split_start"]
-    splits = records.groupBy("_split", *order).agg(
-        F.count("*").alias("records"), (1 - F.min("_line")).alias("shift")
+    split = F.struct("_path", "_split_start").alias("_split")
+    splits = (
+        records.groupBy("_path", "_split_start")
+        .agg(F.count("*").alias("records"), (1 - F.min("_line")).alias("shift"))
+        .withColumn("file_name", _export_name("_path"))
     )
     shifts = splits.select(
-        "_split",
+        split,
+        "file_name",
         (F.col("shift") + total_before("records", ["file_name"], order)).alias("_in_file"),
         (F.col("shift") + total_before("records", [], order)).alias("_in_folder"),
     )
+    line = F.col("_line")
     return (
-        lookup(records, materialize(shifts), "_split", row_id="_line")
-        .withColumn("record_no", F.col("_line") + F.col("_in_file"))
-        .withColumn("src_ord", F.col("_line") + F.col("_in_folder"))
+        lookup(records.select("*", split), materialize(shifts), "_split", row_id="_line")
+        .withColumns({"record_no": line + F.col("_in_file"), "src_ord": line + F.col("_in_folder")})
         .drop("_split", "_path", "_split_start", "_line", "_in_file", "_in_folder")
     )

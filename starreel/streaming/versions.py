@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starreel.functions.text import fold
 from starreel.functions.titles import title_format
 from starreel.operators.joins import lookup
-from starreel.operators.substrings import SubstringIndex
+from starreel.operators.substrings import contained_names
 from starreel.plans.cleaning import drop_misplaced_durations
 from starreel.plans.credits import single_names
 from starreel.plans.deliveries import (
@@ -67,7 +67,7 @@ def start_country_summary(
 
     The summary is never recounted: a batch adds its new versions and subtracts those they replace.
     """
-    countries = SubstringIndex(single_names(warehouse, COUNTRIES, is_country), "name_key")
+    countries = single_names(warehouse, COUNTRIES, is_country)
     identified = drop_misplaced_durations(feed).dropna(subset="show_id")
     records = identified.select("show_id", "exported_at", "feed_id", "type", "country")
 
@@ -99,7 +99,7 @@ def _newer_versions(latest: DataFrame, draft: Draft, table: Table, *replaced: st
     return materialize(paired.where(F.isnull("old") | (recency() > F.col("old.recency"))))
 
 
-def _summary_changes(changes: DataFrame, countries: SubstringIndex) -> DataFrame:
+def _summary_changes(changes: DataFrame, countries: DataFrame) -> DataFrame:
     titles, films, series = COUNTRY_TOTALS
     sign, kind = F.col("sign"), title_format("type")
     per_cell = (
@@ -112,5 +112,5 @@ def _summary_changes(changes: DataFrame, countries: SubstringIndex) -> DataFrame
             F.sum(F.when(kind == SERIES, sign).otherwise(0)).alias(series),
         )
     )
-    credited = countries.matches(per_cell, "cell", "cell").join(per_cell, "cell")
-    return credited.select(F.col("name").alias("pais"), *COUNTRY_TOTALS)
+    credited = contained_names(per_cell, "cell", "cell", countries, "name_key")
+    return credited.join(per_cell, "cell").select(F.col("name").alias("pais"), *COUNTRY_TOTALS)
