@@ -59,7 +59,7 @@ def predict_genre(warehouse: Warehouse, output_dir: str) -> DataFrame:
 
 
 def _classify(examples: DataFrame, key: str, output_dir: str, default: str | None) -> DataFrame:
-    held_out = F.isnotnull("label") & is_held_out(examples, CONTENT.key)
+    held_out = F.isnotnull("label") & is_held_out(examples.dropna(subset="label"), CONTENT.key)
     examples = examples.withColumn("held_out", held_out)
     training = examples.where("label IS NOT NULL AND NOT held_out")
 

@@ -53,7 +53,7 @@ def predict_runtime(warehouse: Warehouse, output_dir: str) -> DataFrame:
     stops a mistyped running time from pulling the fit.
     """
     examples = materialize(film_examples(warehouse))
-    held_out = F.isnotnull("minutes") & is_held_out(examples, CONTENT.key)
+    held_out = F.isnotnull("minutes") & is_held_out(examples.dropna(subset="minutes"), CONTENT.key)
     examples = examples.withColumns({"held_out": held_out, "label": F.log("minutes")})
     training = examples.where("minutes IS NOT NULL AND NOT held_out")
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,28 +17,32 @@ from starreel.sources.tables import write_table
 logger = logging.getLogger(__name__)
 
 HELD_OUT_SHARE = 0.2
+SHARE_TOLERANCE = 0.08
 SPLIT_SLOTS = 4096
 
 
-def is_held_out(rows: DataFrame, group: str) -> Column:
+def is_held_out(labelled: DataFrame, group: str) -> Column:
     """Mark about a fifth of the rows, by a hash of ``group`` alone, so that no group is split.
 
-    Groups are hashed to a fixed number of slots, which are taken in order until the share is
-    reached. A slot that alone would fill half of the held-out set stays in training: a score
-    should not be the score of one title.
+    Groups are hashed to a fixed number of slots. The first fifth of the slots is held out, so a
+    title stays on its side as the catalog grows. Only if a few rows or a very large group make
+    that miss the share is the cut moved. A slot that alone would fill half of the held-out set
+    stays in training: a score should not be the score of one title.
     """
     slot = F.pmod(F.xxhash64(group), F.lit(SPLIT_SLOTS))
-    sizes = dict(rows.groupBy(slot).count().collect())
-    largest = max(sum(sizes.values()) * HELD_OUT_SHARE / 2, 1)
-    outsized = [number for number, size in sizes.items() if size > largest]
-    usable = sorted(sizes.keys() - outsized)
-
-    wanted, last = HELD_OUT_SHARE * sum(sizes[number] for number in usable), -1
-    for number in usable:
-        if sizes[number] > 2 * wanted:
-            break
-        wanted, last = wanted - sizes[number], number
-    return (slot <= last) & ~slot.isin(outsized)
+    sizes = np.zeros(SPLIT_SLOTS)
+    for number, size in labelled.groupBy(slot).count().collect():
+        sizes[number] = size
+    total = max(sizes.sum(), 1)
+    outsized = np.flatnonzero(sizes > max(total * HELD_OUT_SHARE / 2, 1))
+    sizes[outsized] = 0
+
+    # misses[n] is how far holding out the first n slots would be from the wanted share.
+    misses = abs(np.append(0, sizes.cumsum()) / total - HELD_OUT_SHARE)
+    cut = int(SPLIT_SLOTS * HELD_OUT_SHARE)
+    if misses[cut] > SHARE_TOLERANCE:
+        cut = int(misses.argmin())
+    return (slot < cut) & ~slot.isin(outsized.tolist())
 
 
 def save_and_load(output_dir: str, *stages: Transformer) -> PipelineModel:

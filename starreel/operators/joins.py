@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Key frequencies are counted in a fixed number of hash slots, which bounds what is collected.
@@ -34,15 +34,14 @@ class Lookup(NamedTuple):
     how: str = "left"
 
 
-def broadcast_threshold(spark: SparkSession) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's size, as the optimizer knows it, is within the broadcast threshold."""
+    """Whether the frame's size is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The size is the optimizer's: from the files for a stored table, and far too high after a join.
+    """
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
     size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= broadcast_threshold(frame.sparkSession)
+    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
 
 
 def lookup(

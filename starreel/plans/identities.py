@@ -56,7 +56,7 @@ def resolve_directors(warehouse: Warehouse) -> DataFrame:
         .join(Items(warehouse, DIRECTORS).spellings().toDF("name", "director"), "name")
     )
     proposals = materialize(_proposals(names))
-    links = materialize(_accepted(proposals, _related(proposals, listed, warehouse)))
+    links = materialize(_links(proposals, _related(proposals, listed, warehouse)))
 
     groups = connected_components(links.selectExpr("variant AS source", "full AS target"))
     groups = groups.toDF("name", "group")
@@ -180,9 +180,20 @@ def _related(proposals: DataFrame, listed: DataFrame, warehouse: Warehouse) -> D
     )
 
 
-def _accepted(proposals: DataFrame, related: DataFrame) -> DataFrame:
-    weighed = proposals.join(related.withColumn("related", F.lit(1)), ["variant", "full"], "left")
-    per_variant = weighed.fillna({"related": 0}).groupBy("variant").agg(
+def _links(proposals: DataFrame, related: DataFrame) -> DataFrame:
+    """Decide twice: two proposed names that the first decision merges are no longer rivals."""
+    marked = proposals.join(related.withColumn("related", F.lit(1)), ["variant", "full"], "left")
+    weighed = materialize(marked.fillna({"related": 0}))
+    merged_into = _accepted(weighed).selectExpr("variant AS full", "full AS target")
+    return _accepted(
+        weighed.join(merged_into, "full", "left")
+        .groupBy("variant", F.coalesce("target", "full").alias("full"))
+        .agg(F.min("rule").alias("rule"), F.max("related").alias("related"))
+    )
+
+
+def _accepted(weighed: DataFrame) -> DataFrame:
+    per_variant = weighed.groupBy("variant").agg(
         F.count("*").alias("proposed"),
         F.sum("related").alias("related"),
         F.max_by(F.struct("full", "rule"), "related").alias("best"),

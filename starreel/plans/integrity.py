@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starreel.functions.bitsets import id_bit, id_word
@@ -40,11 +40,12 @@ class IntegrityError(RuntimeError):
         super().__init__("; ".join(sorted(listed)))
 
 
-def repeated_key_values(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
+def repeated_key_values(warehouse: Warehouse, staging: DataFrame | None = None) -> DataFrame:
     """Primary and natural key values that more than one row holds, in the star or in staging."""
     ids = [key_values(warehouse[table], table, table.key) for table in STAR]
     names = [key_values(warehouse[table], table, table.natural_key) for table in DIMENSIONS]
-    names.append(key_values(staging, STAGING, "show_id"))
+    if staging is not None:
+        names.append(key_values(staging, STAGING, "show_id"))
     return union_all(repeated_values(union_all(values)) for values in (ids, names))
 
 
@@ -126,27 +127,25 @@ def _broken_surrogate_keys(warehouse: Warehouse, new: Mapping[Table, DataFrame])
     Ids are gathered in bit sets, so both questions take one small shuffle instead of five joins.
     """
 
-    def ids(rows: DataFrame, tables: Sequence[Table], held: bool) -> DataFrame:
-        stacked = ", ".join(f"'{table.name}', '{table.key}', {table.key}" for table in tables)
-        return rows.selectExpr(
-            f"stack({len(tables)}, {stacked}) AS (table_name, column_name, id)", f"{held} AS held"
-        )
+    def ids(rows: DataFrame, tables: Sequence[Table], role: str) -> DataFrame:
+        stacked = ", ".join(f"'{t.name}', '{t.key}', '{role}', {t.key}" for t in tables)
+        return rows.selectExpr(f"stack({len(tables)}, {stacked}) AS (table_name, column_name, role, id)")
+
+    def bits(role: str) -> Column:
+        return F.bit_or(F.when(F.col("role") == role, id_bit("id")).otherwise(0))
 
-    holders = {**new, **{table: warehouse[table] for table in DIMENSIONS if FACTS in new}}
-    uses = [ids(rows, [table], held=True) for table, rows in holders.items()]
+    uses = [ids(rows, [table], "new") for table, rows in new.items()]
     if FACTS in new:
-        uses.append(ids(new[FACTS], DIMENSIONS, held=False))
-    held = F.bit_count(F.bit_or(F.when(F.col("held"), id_bit("id")).otherwise(0)))
+        uses += [ids(warehouse[table], [table], "held") for table in DIMENSIONS]
+        uses.append(ids(new[FACTS], DIMENSIONS, "wanted"))
+    repeated = F.count_if(F.col("role") == "new") - F.bit_count(bits("new"))
+    dangling = F.bit_count(bits("wanted").bitwiseAND(F.bitwise_not(bits("held"))))
+    rules = F.concat(
+        F.array_repeat(F.lit("unique"), repeated.cast("int")), F.array_repeat(F.lit("link"), dangling)
+    )
     return (
         union_all(uses)
         .groupBy("table_name", "column_name", id_word("id"))
-        .agg(
-            (F.count_if("held") - held).cast("int").alias("repeated"),
-            (F.bit_count(F.bit_or(id_bit("id"))) - held).alias("dangling"),
-        )
-        .selectExpr(
-            "table_name",
-            "column_name",
-            "explode(array_repeat('unique', repeated) || array_repeat('link', dangling)) AS rule",
-        )
+        .agg(rules.alias("rules"))
+        .withColumn("rule", F.explode("rules"))
     )

@@ -5,16 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starreel.functions.sql import register_functions
 from starreel.functions.text import fold_value, is_blank
 from starreel.functions.titles import format_counts, title_format
 from starreel.operators.joins import Lookup, lookup_each
 from starreel.plans.credits import Match, NameFilter, credited_names
-from starreel.schema import CONTENT, COUNTRIES, DATES, FACTS, LIST_DIMENSIONS, UNKNOWN
+from starreel.schema import CONTENT, COUNTRIES, DATES, FACTS, LIST_DIMENSIONS, STAGING, STAR, UNKNOWN
 from starreel.warehouse import Warehouse
 
 FULL_CATALOG_VIEW = "v_catalogo_completo"
 COUNTRY_SUMMARY_VIEW = "v_resumen_paises"
 
+# The views' column headings for Spanish-speaking readers, in column order.
+HEADINGS = {
+    FULL_CATALOG_VIEW: (
+        "fact_id",
+        "Título",
+        "Tipo",
+        "Director",
+        "País",
+        "Género/Categoría",
+        "Clasificación",
+        "Duración",
+        "Fecha Incorporación",
+    ),
+    COUNTRY_SUMMARY_VIEW: ("País", "Total Títulos", "Total Películas", "Total Series"),
+}
+
 COUNTRY_TOTALS = ("total_titulos", "total_peliculas", "total_series")
 
 # What the value behind each optional fact key is called in readable output.
@@ -74,7 +91,25 @@ def country_summary(
     )
 
 
-def define_views(warehouse: Warehouse, match: Match = Match.SUBSTRING) -> None:
+def define_views(
+    warehouse: Warehouse, match: Match = Match.SUBSTRING, headings: bool = False
+) -> None:
     """Define both views over this state of the warehouse, replacing earlier definitions."""
-    full_catalog(warehouse).createOrReplaceTempView(FULL_CATALOG_VIEW)
-    country_summary(warehouse, match).createOrReplaceTempView(COUNTRY_SUMMARY_VIEW)
+    views = {
+        FULL_CATALOG_VIEW: full_catalog(warehouse),
+        COUNTRY_SUMMARY_VIEW: country_summary(warehouse, match),
+    }
+    for name, rows in views.items():
+        (rows.toDF(*HEADINGS[name]) if headings else rows).createOrReplaceTempView(name)
+
+
+def open_for_sql(warehouse: Warehouse, headings: bool = False) -> None:
+    """Make the tables, both views and the SQL functions available to ``spark.sql``.
+
+    With ``headings``, the views' columns carry their Spanish headings instead of plain names.
+    """
+    spark = warehouse[FACTS].sparkSession
+    for table in (STAGING, *STAR):
+        warehouse[table].createOrReplaceTempView(table.name)
+    register_functions(spark)
+    define_views(warehouse, headings=headings)

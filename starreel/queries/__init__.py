@@ -1,7 +1,8 @@
-"""Every job as a function of ``(spark, data_dir)``, ready to run on a folder of Parquet tables.
+"""Every job as a function of ``(spark, data_dir)``, with its default parameters.
 
-The folder is only read. A job that writes or changes tables works on a copy in the session's
-shared scratch folder, and returns the rows as it stored them.
+``data_dir`` is a published warehouse or a folder of ``<table>.parquet``, and is only read. A job
+that changes tables works on a copy in the session's shared scratch folder, and returns the rows as
+it stored them.
 
 Beside each module, a ``*_sql`` module states the same results in DuckDB SQL. The tests compare the
 two, so each result is defined twice, independently.

@@ -15,36 +15,35 @@ from starreel.plans import reports, views
 from starreel.plans.credits import Match
 from starreel.plans.report_run import catalog_preview
 from starreel.queries.reporting import view_full_catalog
+from starreel.queries.workspace import open_tables
 from starreel.schema import CONTENT, DATES, FACTS, LAST_PLAUSIBLE_YEAR, SERIES
-from starreel.sources.tables import read_table
-from starreel.warehouse import Warehouse
 
 INCOMPLETE_VIEW = "v_incomplete_listings"
 
 
 def title_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title with its two ids. The descriptions, most of the table, are not read."""
-    content = read_table(spark, data_dir, CONTENT)
+    content = open_tables(spark, data_dir)[CONTENT]
     return content.select("contenido_id", "show_id_original", "tipo", "title")
 
 
 def listing_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A label like ``Title (2019)`` for each fact, which tells remakes apart."""
     label = F.concat("title", F.lit(" ("), F.col("release_year").cast("string"), F.lit(")"))
-    facts = Warehouse.from_folder(spark, data_dir).facts_with_content("title")
+    facts = open_tables(spark, data_dir).facts_with_content("title")
     return facts.select("fact_id", label.alias("label"))
 
 
 def fact_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The director, country, genre and date of every fact, even one that has lost its content."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
+    warehouse = open_tables(spark, data_dir)
     named = views.with_names(warehouse[FACTS], warehouse)
     return named.select("fact_id", "director", "pais", "genero", "fecha")
 
 
 def dated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the reports by year and month count, with their date."""
-    facts = Warehouse.from_folder(spark, data_dir).facts_with({DATES: DATES.columns[1:]})
+    facts = open_tables(spark, data_dir).facts_with({DATES: DATES.columns[1:]})
     return facts.select("fact_id", "release_year", *DATES.columns[1:])
 
 
@@ -58,7 +57,7 @@ def added_before_release(spark: SparkSession, data_dir: str) -> DataFrame:
 def childrens_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles that are rated for children."""
     for_children = is_one_of("rating", AUDIENCE_RATINGS["children"])
-    titles = read_table(spark, data_dir, CONTENT).where(for_children)
+    titles = open_tables(spark, data_dir)[CONTENT].where(for_children)
     return titles.select("contenido_id", "tipo", "title", "rating")
 
 
@@ -70,13 +69,13 @@ def first_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable catalog from its latest addition backwards, undated facts last."""
-    catalog = views.full_catalog(Warehouse.from_folder(spark, data_dir))
+    catalog = views.full_catalog(open_tables(spark, data_dir))
     return catalog.orderBy(F.desc("fecha_incorporacion"), "fact_id")
 
 
 def incomplete_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define a view of the listings that lack a director, country, genre or date, and read it."""
-    incomplete = views.full_catalog(Warehouse.from_folder(spark, data_dir)).where(
+    incomplete = views.full_catalog(open_tables(spark, data_dir)).where(
         "director IS NULL OR pais IS NULL OR genero IS NULL OR fecha_incorporacion IS NULL"
     )
     incomplete.createOrReplaceTempView(INCOMPLETE_VIEW)
@@ -87,7 +86,7 @@ def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the number of facts, and how many of them have each optional key."""
     keys = ("director_id", "pais_id", "categoria_id", "date_id")
     filled = [F.count(key).alias(f"with_{key}") for key in keys]
-    return read_table(spark, data_dir, FACTS).agg(F.count("*").alias("facts"), *filled)
+    return open_tables(spark, data_dir)[FACTS].agg(F.count("*").alias("facts"), *filled)
 
 
 def added_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +113,7 @@ def busiest_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formats_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films and series per release decade. Implausible years form a decade of null."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
+    warehouse = open_tables(spark, data_dir)
     facts = warehouse.facts_with_content(title_format("tipo").alias("format"))
     return facts.groupBy(decade("release_year").alias("decade")).agg(*format_counts())
 
@@ -123,7 +122,7 @@ def seasons_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean number of seasons of the series of each release year."""
     has_seasons = equals("tipo", SERIES) & contains("duration", "season")
     seasons = F.when(has_seasons, leading_number("duration")).alias("seasons")
-    facts = Warehouse.from_folder(spark, data_dir).facts_with_content(seasons)
+    facts = open_tables(spark, data_dir).facts_with_content(seasons)
     years = facts.dropna(subset="seasons").groupBy("release_year")
     return years.agg(rounded_mean("seasons", places=2).alias("mean_seasons"))
 
@@ -160,7 +159,7 @@ def viewing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genres_of_leading_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's share in the three countries that are largest now, rather than a fixed list."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
+    warehouse = open_tables(spark, data_dir)
     return spark.sql(
         """
         WITH markets AS (SELECT pais, total_producciones FROM {leaders}),
@@ -174,7 +173,7 @@ def genres_of_leading_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credited_country_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts per country and genre as the standard reports credit them, for all countries."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
+    warehouse = open_tables(spark, data_dir)
     return reports.country_genre_counts(warehouse, Match.SUBSTRING, views.is_country)
 
 
@@ -183,5 +182,5 @@ def _additions(spark: SparkSession, data_dir: str, *period: str) -> DataFrame:
 
 
 def _films(spark: SparkSession, data_dir: str) -> DataFrame:
-    films = reports.timed_films(Warehouse.from_folder(spark, data_dir))
+    films = reports.timed_films(open_tables(spark, data_dir))
     return films.select("fact_id", "contenido_id", "release_year", "minutes")

@@ -5,62 +5,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starreel.plans import credits, directors, identities, markets
-from starreel.queries.workspace import saved
-from starreel.warehouse import Warehouse
+from starreel.queries.workspace import open_tables, saved
 
 
 def substring_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bridge behind the standard reports: each list with every single name in its text."""
-    bridge = credits.contained_members(Warehouse.from_folder(spark, data_dir))
+    bridge = credits.contained_members(open_tables(spark, data_dir))
     return saved(bridge, "substring_bridge")
 
 
 def item_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bridge from each fact to exactly the directors, countries and genres that it lists."""
-    return saved(credits.fact_items(Warehouse.from_folder(spark, data_dir)), "item_bridge")
+    return saved(credits.fact_items(open_tables(spark, data_dir)), "item_bridge")
 
 
 def substring_credit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which names substring matching over-credits or never sees."""
-    return credits.credit_audit(Warehouse.from_folder(spark, data_dir))
+    return credits.credit_audit(open_tables(spark, data_dir))
 
 
 def country_genre_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country's genres, with their share and rank."""
-    return markets.country_genre_matrix(Warehouse.from_folder(spark, data_dir))
+    return markets.country_genre_matrix(open_tables(spark, data_dir))
 
 
 def coproduction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every country produces alone and with partners."""
-    return markets.coproduction_rates(Warehouse.from_folder(spark, data_dir))
+    return markets.coproduction_rates(open_tables(spark, data_dir))
 
 
 def genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which genres are listed together more often than by chance."""
-    return markets.genre_affinity(Warehouse.from_folder(spark, data_dir))
+    return markets.genre_affinity(open_tables(spark, data_dir))
 
 
 def top_directors_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most prolific directors of every country."""
-    return markets.top_directors_by_country(Warehouse.from_folder(spark, data_dir))
+    return markets.top_directors_by_country(open_tables(spark, data_dir))
 
 
 def director_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every director's volume, formats, active years and longest pause."""
-    return directors.careers(Warehouse.from_folder(spark, data_dir))
+    return directors.careers(open_tables(spark, data_dir))
 
 
 def director_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The circles of directors that co-directed titles connect."""
-    return directors.networks(Warehouse.from_folder(spark, data_dir))
+    return directors.networks(open_tables(spark, data_dir))
 
 
 def director_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directors scored by their place in the co-directing network."""
-    return directors.influence(Warehouse.from_folder(spark, data_dir))
+    return directors.influence(open_tables(spark, data_dir))
 
 
 def resolve_director_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every director name with the person that it stands for, and that person's works."""
-    people = identities.resolve_directors(Warehouse.from_folder(spark, data_dir))
+    people = identities.resolve_directors(open_tables(spark, data_dir))
     return saved(people, "director_identities")

@@ -7,53 +7,51 @@ from pyspark.sql import DataFrame, SparkSession
 from starreel.models import classifiers, forecast, runtime
 from starreel.models.market_types import market_types
 from starreel.plans import estimates
-from starreel.queries.workspace import saved
+from starreel.queries.workspace import open_tables, saved
 from starreel.schema import STAGING
 from starreel.sources.scratch import new_location
-from starreel.sources.tables import read_table
-from starreel.warehouse import Warehouse
 
 
 def approx_directors_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct directors per country, by year added and over all years, from stored sketches."""
-    sketches = estimates.director_sketches(Warehouse.from_folder(spark, data_dir))
+    sketches = estimates.director_sketches(open_tables(spark, data_dir))
     return estimates.director_estimates(saved(sketches, "director_sketches"))
 
 
 def approx_runtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of film running times per release decade."""
-    return estimates.runtime_quantiles(Warehouse.from_folder(spark, data_dir))
+    return estimates.runtime_quantiles(open_tables(spark, data_dir))
 
 
 def approx_frequent_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dominant directors, countries and genres of the staged export."""
-    return estimates.frequent_names(read_table(spark, data_dir, STAGING))
+    return estimates.frequent_names(open_tables(spark, data_dir)[STAGING])
 
 
 def predict_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed audience for every title, learned from descriptions."""
     output_dir = new_location(spark, "audience_model")
-    return classifiers.predict_audience(Warehouse.from_folder(spark, data_dir), output_dir)
+    return classifiers.predict_audience(open_tables(spark, data_dir), output_dir)
 
 
 def predict_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed main genre for every fact, learned from descriptions."""
     output_dir = new_location(spark, "genre_model")
-    return classifiers.predict_genre(Warehouse.from_folder(spark, data_dir), output_dir)
+    return classifiers.predict_genre(open_tables(spark, data_dir), output_dir)
 
 
 def predict_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated running time for every film fact."""
     output_dir = new_location(spark, "runtime_model")
-    return runtime.predict_runtime(Warehouse.from_folder(spark, data_dir), output_dir)
+    return runtime.predict_runtime(open_tables(spark, data_dir), output_dir)
 
 
 def forecast_additions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's monthly additions of films and series, with a backtest."""
     output_dir = new_location(spark, "forecast")
-    return forecast.forecast_additions(Warehouse.from_folder(spark, data_dir), output_dir)
+    return forecast.forecast_additions(open_tables(spark, data_dir), output_dir)
 
 
 def market_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries grouped into five market types by their mix of genres."""
-    return market_types(Warehouse.from_folder(spark, data_dir), new_location(spark, "market_types"))
+    return market_types(open_tables(spark, data_dir), new_location(spark, "market_types"))

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starreel.plans.staging import import_exports, import_exports_by_header
-from starreel.queries.workspace import new_store, restored_exports, store_with_copies
+from starreel.queries.workspace import new_store, open_tables, restored_exports, store_with_copies
 from starreel.schema import SOURCE_COLUMNS, STAGING
 from starreel.sources.csv_exports import IMPORTED_STAGING
 from starreel.sources.namespace import TABLES, Namespace
 from starreel.sources.scratch import new_location
-from starreel.warehouse import Warehouse
 
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +28,7 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     namespace.reset()
     widths = namespace.columns().groupBy("table_name").agg(F.max("ordinal").alias("columns_after"))
     return (
-        Warehouse.from_folder(spark, data_dir)
+        open_tables(spark, data_dir)
         .row_counts(*TABLES, name="rows_before")
         .join(namespace.warehouse().row_counts(*TABLES, name="rows_after"), "table_name")
         .join(widths, "table_name")
@@ -62,5 +61,5 @@ def staging_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def _filled_namespace(spark: SparkSession, data_dir: str) -> Namespace:
     namespace = Namespace(spark, f"catalog_{uuid4().hex}", new_location(spark, "namespace"))
     namespace.create()
-    namespace.append_all(Warehouse.from_folder(spark, data_dir))
+    namespace.append_all(open_tables(spark, data_dir))
     return namespace

@@ -11,7 +11,13 @@ from starreel.plans import cleaning, dimensions, facts, load
 from starreel.plans.deliveries import as_staging
 from starreel.plans.report_run import country_preview
 from starreel.plans.views import define_views, with_names
-from starreel.queries.workspace import new_store, restored_exports, saved, store_with_copies
+from starreel.queries.workspace import (
+    new_store,
+    open_tables,
+    restored_exports,
+    saved,
+    store_with_copies,
+)
 from starreel.schema import (
     CONTENT,
     COUNTRIES,
@@ -26,7 +32,6 @@ from starreel.schema import (
     Table,
 )
 from starreel.sources.scratch import new_location
-from starreel.sources.tables import read_table
 
 _NAMES = ("director", "pais", "genero", "fecha")
 
@@ -38,7 +43,7 @@ class LoadStopped(Exception):
 def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load staging into an empty warehouse; return the published facts with their values."""
     store = new_store(spark)
-    load.full_load(store, read_table(spark, data_dir, STAGING))
+    load.full_load(store, open_tables(spark, data_dir)[STAGING])
     warehouse = store.warehouse()
     define_views(warehouse)
     show_id = F.col(CONTENT.natural_key).alias("show_id")
@@ -56,7 +61,7 @@ def csv_to_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's new titles to the warehouse; return the new facts that are no duplicates."""
     store = store_with_copies(spark, data_dir, *STAR)
-    load.incremental_load(store, as_staging(read_table(spark, data_dir, FEED)))
+    load.incremental_load(store, as_staging(open_tables(spark, data_dir)[FEED]))
     warehouse = store.warehouse()
     named = with_names(warehouse[load.LOADED_ROWS], warehouse)
     return named.join(warehouse[FACTS], FACTS.key, "left_semi").select(
@@ -70,7 +75,7 @@ def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the rows that readers find in each table after each of the three runs.
     """
     store = store_with_copies(spark, data_dir, *STAR)
-    staging = read_table(spark, data_dir, STAGING)
+    staging = open_tables(spark, data_dir)[STAGING]
 
     def stop_before_facts(step: str) -> None:
         if step == "dimensions":
@@ -87,13 +92,13 @@ def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging without slipped rows, and with defaults for missing ratings, directors, countries."""
-    return saved(cleaning.clean(read_table(spark, data_dir, STAGING)), "catalog_clean")
+    return saved(cleaning.clean(open_tables(spark, data_dir)[STAGING]), "catalog_clean")
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split staging into accepted and quarantined rows; return every row's outcome."""
     store = new_store(spark)
-    cleaning.split_staging(store, read_table(spark, data_dir, STAGING))
+    cleaning.split_staging(store, open_tables(spark, data_dir)[STAGING])
     accepted = store.read(cleaning.ACCEPTED_STAGING).withColumn("outcome", F.lit(cleaning.ACCEPTED))
     return accepted.unionByName(store.read(QUARANTINE)).select("src_ord", "show_id", "outcome")
 
@@ -125,13 +130,13 @@ def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned staging row as a fact, with the keys that an empty warehouse would give."""
-    return saved(facts.facts_from_staging(read_table(spark, data_dir, STAGING)), FACTS.name)
+    return saved(facts.facts_from_staging(open_tables(spark, data_dir)[STAGING]), FACTS.name)
 
 
 def insert_new_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the sound new titles into the content dimension, all or none; return their rows."""
     store = store_with_copies(spark, data_dir, CONTENT)
-    screened = cleaning.screen(read_table(spark, data_dir, STAGING), cleaning.CONTENT_REQUIRED)
+    screened = cleaning.screen(open_tables(spark, data_dir)[STAGING], cleaning.CONTENT_REQUIRED)
     titles = dimensions.new_titles(screened, store.read(CONTENT))
     rows = titles.withColumnsRenamed(dimensions.CONTENT_NAMES)
     return load.insert_rows(store, CONTENT, rows, "src_ord")
@@ -140,9 +145,9 @@ def insert_new_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_delivered_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre dimension after adding the feed's genre lists, ignoring those that it has."""
     store = store_with_copies(spark, data_dir, GENRES)
-    return dimensions.load_dimension(store, GENRES, as_staging(read_table(spark, data_dir, FEED)))
+    return dimensions.load_dimension(store, GENRES, as_staging(open_tables(spark, data_dir)[FEED]))
 
 
 def _extended_dimension(spark: SparkSession, data_dir: str, dimension: Table) -> DataFrame:
     store = store_with_copies(spark, data_dir, dimension)
-    return dimensions.load_dimension(store, dimension, read_table(spark, data_dir, STAGING))
+    return dimensions.load_dimension(store, dimension, open_tables(spark, data_dir)[STAGING])

@@ -7,71 +7,70 @@ from pyspark.sql import DataFrame, SparkSession
 from starreel.operators import constraints
 from starreel.plans import duplicates, integrity, profiling
 from starreel.plans.cleaning import FACT_REQUIRED
+from starreel.queries.workspace import open_tables
 from starreel.schema import STAGING
-from starreel.sources.tables import read_table
-from starreel.warehouse import Warehouse
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows that lack a value which cleaning cannot supply, once per such column."""
-    missing = constraints.missing_values(read_table(spark, data_dir, STAGING), FACT_REQUIRED)
+    missing = constraints.missing_values(open_tables(spark, data_dir)[STAGING], FACT_REQUIRED)
     return missing.select("src_ord", "column_name", "show_id")
 
 
 def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows whose type is neither film nor series."""
-    staging = read_table(spark, data_dir, STAGING)
+    staging = open_tables(spark, data_dir)[STAGING]
     mistyped = constraints.disallowed_values(staging, STAGING.field("type"))
     return mistyped.select("src_ord", "show_id", "type")
 
 
 def check_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged text that is wider than its warehouse column, and would be refused or cut."""
-    overlong = constraints.overlong_values(read_table(spark, data_dir, STAGING), STAGING.fields)
+    overlong = constraints.overlong_values(open_tables(spark, data_dir)[STAGING], STAGING.fields)
     return overlong.select("src_ord", "column_name", "actual_length", "max_length")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated primary and natural keys in the warehouse, and repeated show_ids in staging."""
-    staging = read_table(spark, data_dir, STAGING)
-    return integrity.repeated_key_values(Warehouse.from_folder(spark, data_dir), staging)
+    staging = open_tables(spark, data_dir)[STAGING]
+    return integrity.repeated_key_values(open_tables(spark, data_dir), staging)
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact keys that point to no dimension row."""
-    return integrity.broken_links(Warehouse.from_folder(spark, data_dir))
+    return integrity.broken_links(open_tables(spark, data_dir))
 
 
 def check_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts whose release year is implausible."""
-    return integrity.implausible_years(Warehouse.from_folder(spark, data_dir))
+    return integrity.implausible_years(open_tables(spark, data_dir))
 
 
 def unused_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dimension rows that no fact uses."""
-    return integrity.unused_rows(Warehouse.from_folder(spark, data_dir))
+    return integrity.unused_rows(open_tables(spark, data_dir))
 
 
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, padding, lists, variety and width of each staged text column."""
-    return profiling.text_profile(read_table(spark, data_dir, STAGING))
+    return profiling.text_profile(open_tables(spark, data_dir)[STAGING])
 
 
 def lookup_miss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that would lose a dimension key in a load, counted by cause."""
-    return profiling.lookup_misses(read_table(spark, data_dir, STAGING))
+    return profiling.lookup_misses(open_tables(spark, data_dir)[STAGING])
 
 
 def find_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts that repeat an earlier fact's title, director and release year."""
-    return duplicates.duplicate_facts(Warehouse.from_folder(spark, data_dir))
+    return duplicates.duplicate_facts(open_tables(spark, data_dir))
 
 
 def misspelled_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely duplicates whose titles differ by one character."""
-    return duplicates.misspelled_listings(Warehouse.from_folder(spark, data_dir))
+    return duplicates.misspelled_listings(open_tables(spark, data_dir))
 
 
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows grouped into works, through chains of renamed and renumbered titles."""
-    return duplicates.staged_works(read_table(spark, data_dir, STAGING))
+    return duplicates.staged_works(open_tables(spark, data_dir)[STAGING])

@@ -12,14 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starreel.queries.workspace import new_store, store_with_copies
+from starreel.queries.workspace import new_store, open_tables, store_with_copies
 from starreel.schema import DIRECTORS, EXPORT_LINES, FEED
 from starreel.sources.csv_exports import write_exports
 from starreel.sources.scratch import new_location
-from starreel.sources.tables import read_table
 from starreel.streaming import exports, loading, monitoring, versions
 from starreel.streaming.runner import in_turns, read_feed
-from starreel.warehouse import Warehouse
 
 TURNS = 2
 
@@ -27,7 +25,7 @@ TURNS = 2
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned records of all exports, staged as their files arrive."""
     inbox, location = new_location(spark, "inbox"), new_location(spark, "staging")
-    lines = read_table(spark, data_dir, EXPORT_LINES)
+    lines = open_tables(spark, data_dir)[EXPORT_LINES]
     for files in in_turns(lines, F.hash("file_name"), TURNS):
         write_exports(files, inbox)
         exports.start_export_staging(spark, inbox, location).awaitTermination()
@@ -50,7 +48,7 @@ def stream_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered record resolved to warehouse keys; ``pending`` if its title is not loaded."""
-    store, warehouse = new_store(spark), Warehouse.from_folder(spark, data_dir)
+    store, warehouse = new_store(spark), open_tables(spark, data_dir)
     _replay_feed(spark, data_dir, lambda feed: loading.start_fact_lookup(feed, store, warehouse))
     return store.read(loading.RESOLVED_RECORDS)
 
@@ -64,7 +62,7 @@ def stream_content_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles, films and series per country, by each delivered title's current version."""
-    store, warehouse = new_store(spark), Warehouse.from_folder(spark, data_dir)
+    store, warehouse = new_store(spark), open_tables(spark, data_dir)
     _replay_feed(spark, data_dir, lambda feed: versions.start_country_summary(feed, store, warehouse))
     return store.read(versions.LIVE_COUNTRY_SUMMARY)
 
@@ -80,6 +78,6 @@ def _replay_feed(
     spark: SparkSession, data_dir: str, start: Callable[[DataFrame], StreamingQuery]
 ) -> None:
     inbox = new_location(spark, "inbox")
-    for records in in_turns(read_table(spark, data_dir, FEED), F.col(FEED.key), TURNS):
+    for records in in_turns(open_tables(spark, data_dir)[FEED], F.col(FEED.key), TURNS):
         records.write.mode("append").parquet(inbox)
         start(read_feed(spark, inbox)).awaitTermination()

@@ -8,94 +8,93 @@ from pyspark.sql import functions as F
 from starreel.functions.sql import SEGMENT_FUNCTION, register_functions
 from starreel.plans import reports, views
 from starreel.plans.report_run import write_reports
+from starreel.queries.workspace import open_tables
 from starreel.schema import CONTENT
 from starreel.sources.scratch import new_location
-from starreel.sources.tables import read_table
-from starreel.warehouse import Warehouse
 
 
 def view_full_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the readable catalog view, and return its rows."""
-    catalog = views.full_catalog(Warehouse.from_folder(spark, data_dir))
+    catalog = views.full_catalog(open_tables(spark, data_dir))
     catalog.createOrReplaceTempView(views.FULL_CATALOG_VIEW)
     return spark.table(views.FULL_CATALOG_VIEW)
 
 
 def view_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the country summary view, and return its rows, largest first."""
-    summary = views.country_summary(Warehouse.from_folder(spark, data_dir))
+    summary = views.country_summary(open_tables(spark, data_dir))
     summary.createOrReplaceTempView(views.COUNTRY_SUMMARY_VIEW)
     return spark.table(views.COUNTRY_SUMMARY_VIEW).orderBy(F.desc("total_titulos"), "pais")
 
 
 def type_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the catalog divides into films and series."""
-    return reports.type_share(Warehouse.from_folder(spark, data_dir))
+    return reports.type_share(open_tables(spark, data_dir))
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries with most productions."""
-    return reports.top_countries(Warehouse.from_folder(spark, data_dir))
+    return reports.top_countries(open_tables(spark, data_dir))
 
 
 def coproductions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of its titles Spain made alone, and how many with other countries."""
-    return reports.coproductions(Warehouse.from_folder(spark, data_dir))
+    return reports.coproductions(open_tables(spark, data_dir))
 
 
 def added_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles added in each year."""
-    return reports.added_by_year(Warehouse.from_folder(spark, data_dir))
+    return reports.added_by_year(open_tables(spark, data_dir))
 
 
 def month_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar months ranked by titles added."""
-    return reports.month_seasonality(Warehouse.from_folder(spark, data_dir))
+    return reports.month_seasonality(open_tables(spark, data_dir))
 
 
 def top_directors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten directors credited with most works."""
-    return reports.top_directors(Warehouse.from_folder(spark, data_dir))
+    return reports.top_directors(open_tables(spark, data_dir))
 
 
 def top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen most frequent genres."""
-    return reports.top_genres(Warehouse.from_folder(spark, data_dir))
+    return reports.top_genres(open_tables(spark, data_dir))
 
 
 def runtime_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean running time of films per release year."""
-    return reports.runtime_by_year(Warehouse.from_folder(spark, data_dir))
+    return reports.runtime_by_year(open_tables(spark, data_dir))
 
 
 def rating_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films, series and all titles per age rating."""
-    return reports.rating_mix(Warehouse.from_folder(spark, data_dir))
+    return reports.rating_mix(open_tables(spark, data_dir))
 
 
 def market_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films against series in the five strategic markets."""
-    return reports.market_formats(Warehouse.from_folder(spark, data_dir))
+    return reports.market_formats(open_tables(spark, data_dir))
 
 
 def duration_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles per duration segment, with each segment's server priority."""
-    return reports.duration_segments(Warehouse.from_folder(spark, data_dir))
+    return reports.duration_segments(open_tables(spark, data_dir))
 
 
 def top_genres_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three leading genres in each of the three largest markets."""
-    return reports.top_genres_by_country(Warehouse.from_folder(spark, data_dir))
+    return reports.top_genres_by_country(open_tables(spark, data_dir))
 
 
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both previews and all twelve reports; return the size of each."""
-    return write_reports(Warehouse.from_folder(spark, data_dir), new_location(spark, "reports"))
+    return write_reports(open_tables(spark, data_dir), new_location(spark, "reports"))
 
 
 def classify_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title with its duration segment, through the function that SQL users call."""
     register_functions(spark)
     segment = f"{SEGMENT_FUNCTION}(tipo, duration) AS segmento"
-    content = read_table(spark, data_dir, CONTENT)
+    content = open_tables(spark, data_dir)[CONTENT]
     return content.selectExpr("contenido_id", "tipo", "duration", segment)

@@ -14,26 +14,24 @@ from starreel.operators.groups import first_per_key, later_copies
 from starreel.operators.joins import lookup
 from starreel.operators.numbering import number_rows
 from starreel.plans import cleaning, dimensions
-from starreel.queries.workspace import saved
+from starreel.queries.workspace import open_tables, saved
 from starreel.schema import CONTENT, COUNTRIES, DATES, FACTS, GENRES, STAGING
-from starreel.sources.tables import read_table
-from starreel.warehouse import Warehouse
 
 
 def slipped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that cleaning drops, because their rating holds a duration."""
-    slipped = read_table(spark, data_dir, STAGING).where(cleaning.has_misplaced_duration())
+    slipped = open_tables(spark, data_dir)[STAGING].where(cleaning.has_misplaced_duration())
     return slipped.select("src_ord", "show_id", "rating", "duration")
 
 
 def without_slipped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of staging after the first cleaning step. Rows without a rating stay."""
-    return saved(cleaning.drop_misplaced_durations(read_table(spark, data_dir, STAGING)), "staging")
+    return saved(cleaning.drop_misplaced_durations(open_tables(spark, data_dir)[STAGING]), "staging")
 
 
 def with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of staging with only its missing ratings, directors and countries filled in."""
-    return saved(cleaning.fill_missing(read_table(spark, data_dir, STAGING)), "staging")
+    return saved(cleaning.fill_missing(open_tables(spark, data_dir)[STAGING]), "staging")
 
 
 def broken_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +41,13 @@ def broken_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose date added is null, empty or only spaces."""
-    undated = read_table(spark, data_dir, STAGING).where(is_blank("date_added"))
+    undated = open_tables(spark, data_dir)[STAGING].where(is_blank("date_added"))
     return undated.select("src_ord", "show_id", "title", "date_added")
 
 
 def as_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row under the column names of the content dimension, to be compared with it."""
-    renamed = read_table(spark, data_dir, STAGING).withColumnsRenamed(dimensions.CONTENT_NAMES)
+    renamed = open_tables(spark, data_dir)[STAGING].withColumnsRenamed(dimensions.CONTENT_NAMES)
     return renamed.select("src_ord", *CONTENT.columns[1:])
 
 
@@ -95,15 +93,15 @@ def calendar_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def known_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's key in the date dimension as it stands; null if the load has yet to add it."""
-    keys = {DATES: dimensions.key_table(DATES, read_table(spark, data_dir, DATES))}
-    staging = read_table(spark, data_dir, STAGING)
+    keys = {DATES: dimensions.key_table(DATES, open_tables(spark, data_dir)[DATES])}
+    staging = open_tables(spark, data_dir)[STAGING]
     return dimensions.resolve_keys(staging, keys, "src_ord", ["date_added"])
 
 
 def known_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that an incremental load skips, because their show_id is already loaded."""
     staged = _per_row(spark, data_dir, "show_id", "title", dimensions.wanted_key(CONTENT))
-    loaded = dimensions.key_table(CONTENT, read_table(spark, data_dir, CONTENT))
+    loaded = dimensions.key_table(CONTENT, open_tables(spark, data_dir)[CONTENT])
     key = dimensions.match_column(CONTENT)
     return lookup(staged, loaded, key, row_id="src_ord", how="left_semi").drop(key)
 
@@ -111,7 +109,7 @@ def known_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that an incremental load takes up, because their show_id is not loaded."""
     staged = _per_row(spark, data_dir, "show_id", "title")
-    return dimensions.unseen_titles(staged, read_table(spark, data_dir, CONTENT))
+    return dimensions.unseen_titles(staged, open_tables(spark, data_dir)[CONTENT])
 
 
 def repeated_show_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +120,7 @@ def repeated_show_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_fact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact_id that each row would get if all were appended to the standing facts."""
-    after = Warehouse.from_folder(spark, data_dir).highest_ids(FACTS)[FACTS]
+    after = open_tables(spark, data_dir).highest_ids(FACTS)[FACTS]
     return number_rows(_per_row(spark, data_dir, "show_id"), "src_ord", FACTS.key, after)
 
 
@@ -140,18 +138,18 @@ def staged_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     segment = f"{SEGMENT_FUNCTION}(type, duration)"
     return spark.sql(
         f"SELECT {segment} AS segmento, count(*) AS staged_rows FROM {{rows}} GROUP BY {segment}",
-        rows=read_table(spark, data_dir, STAGING),
+        rows=open_tables(spark, data_dir)[STAGING],
     )
 
 
 def export_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows per format, and as a percentage of the facts that the warehouse now holds."""
-    formats = read_table(spark, data_dir, STAGING).groupBy(title_format("type").alias("format"))
-    facts = read_table(spark, data_dir, FACTS).agg(F.count("*")).scalar()
+    formats = open_tables(spark, data_dir)[STAGING].groupBy(title_format("type").alias("format"))
+    facts = open_tables(spark, data_dir)[FACTS].agg(F.count("*")).scalar()
     percent = rounded_ratio(F.col("staged_rows") * 100, F.col("facts"), places=2)
     sizes = formats.agg(F.count("*").alias("staged_rows")).withColumn("facts", facts)
     return sizes.select("format", "staged_rows", percent.alias("percent_of_facts"))
 
 
 def _per_row(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:
-    return read_table(spark, data_dir, STAGING).select("src_ord", *columns)
+    return open_tables(spark, data_dir)[STAGING].select("src_ord", *columns)

@@ -5,25 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starreel.plans import trends
-from starreel.queries.workspace import saved
-from starreel.warehouse import Warehouse
+from starreel.queries.workspace import open_tables, saved
 
 
 def catalog_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's size month by month, with the change on the year before."""
-    return trends.catalog_growth(Warehouse.from_folder(spark, data_dir))
+    return trends.catalog_growth(open_tables(spark, data_dir))
 
 
 def audience_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adult, teen and children's shares of each year's additions."""
-    return trends.audience_groups(Warehouse.from_folder(spark, data_dir))
+    return trends.audience_groups(open_tables(spark, data_dir))
 
 
 def additions_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary table for dashboards: additions by year, quarter, weekday and format."""
-    return saved(trends.additions_cube(Warehouse.from_folder(spark, data_dir)), "additions_cube")
+    return saved(trends.additions_cube(open_tables(spark, data_dir)), "additions_cube")
 
 
 def release_to_add_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old films and series are when they join the catalog."""
-    return trends.release_to_add_lag(Warehouse.from_folder(spark, data_dir))
+    return trends.release_to_add_lag(open_tables(spark, data_dir))

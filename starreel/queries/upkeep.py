@@ -5,54 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starreel.plans import deliveries, duplicates, facts, removals
-from starreel.queries.workspace import new_store, saved, store_with_copies
+from starreel.queries.workspace import new_store, open_tables, saved, store_with_copies
 from starreel.schema import CONTENT, FACTS, FEED, REMOVAL_REQUESTS
 from starreel.sources.scratch import new_location
-from starreel.sources.tables import read_table
 
 
 def publish_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish or refuse each delivery as a whole; return the verdicts and the visible rows."""
     store = new_store(spark)
-    deliveries.publish_deliveries(store, read_table(spark, data_dir, FEED))
+    deliveries.publish_deliveries(store, open_tables(spark, data_dir)[FEED])
     return deliveries.delivery_report(store.snapshot())
 
 
 def content_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content dimension after merging the feed into it, with the action taken on each row."""
     store = store_with_copies(spark, data_dir, CONTENT)
-    deliveries.merge_content(store, read_table(spark, data_dir, FEED))
+    deliveries.merge_content(store, open_tables(spark, data_dir)[FEED])
     return deliveries.merged_content(store.snapshot())
 
 
 def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each delivered title carried each age rating."""
-    return saved(deliveries.rating_periods(read_table(spark, data_dir, FEED)), "rating_history")
+    return saved(deliveries.rating_periods(open_tables(spark, data_dir)[FEED]), "rating_history")
 
 
 def dedupe_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after deleting all but the first fact of each listing."""
     store = store_with_copies(spark, data_dir, FACTS)
-    duplicates.remove_duplicate_facts(store, read_table(spark, data_dir, CONTENT))
+    duplicates.remove_duplicate_facts(store, open_tables(spark, data_dir)[CONTENT])
     return store.read(FACTS)
 
 
 def delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after withdrawing the titles that the removal requests name."""
     store = store_with_copies(spark, data_dir, CONTENT, FACTS)
-    removals.withdraw_titles(store, read_table(spark, data_dir, REMOVAL_REQUESTS))
+    removals.withdraw_titles(store, open_tables(spark, data_dir)[REMOVAL_REQUESTS])
     return store.read(FACTS)
 
 
 def delete_set_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after deleting the requested directors, countries, genres and dates."""
     store = store_with_copies(spark, data_dir, *removals.OPTIONAL_DIMENSIONS, FACTS)
-    removals.remove_optional_rows(store, read_table(spark, data_dir, REMOVAL_REQUESTS))
+    removals.remove_optional_rows(store, open_tables(spark, data_dir)[REMOVAL_REQUESTS])
     return store.read(FACTS)
 
 
 def cluster_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the facts by release year and content; describe each year as stored."""
     location = new_location(spark, FACTS.name)
-    facts.write_clustered(read_table(spark, data_dir, FACTS), location)
+    facts.write_clustered(open_tables(spark, data_dir)[FACTS], location)
     return facts.layout_by_year(facts.read_clustered(spark, location))

@@ -1,4 +1,4 @@
-"""Where queries put what they write, so that their input folder stays untouched."""
+"""Where queries find their tables, and where they write so as to leave those untouched."""
 
 from __future__ import annotations
 
@@ -8,7 +8,14 @@ from starreel.schema import EXPORT_LINES, Table
 from starreel.sources.csv_exports import write_exports
 from starreel.sources.scratch import new_location
 from starreel.sources.store import Store
-from starreel.sources.tables import read_table, write_table
+from starreel.sources.tables import write_table
+from starreel.warehouse import Warehouse
+
+
+def open_tables(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The latest version of a published warehouse, or else a folder of ``<table>.parquet``."""
+    published = Store(spark, data_dir).snapshot()
+    return published.warehouse() if published.version else Warehouse.from_folder(spark, data_dir)
 
 
 def new_store(spark: SparkSession) -> Store:
@@ -17,8 +24,8 @@ def new_store(spark: SparkSession) -> Store:
 
 def store_with_copies(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     """A new store whose published version holds copies of some tables."""
-    store = new_store(spark)
-    store.replace({table: read_table(spark, data_dir, table) for table in tables})
+    source, store = open_tables(spark, data_dir), new_store(spark)
+    store.replace({table: source[table] for table in tables})
     return store
 
 
@@ -30,5 +37,5 @@ def saved(rows: DataFrame, name: str) -> DataFrame:
 def restored_exports(spark: SparkSession, data_dir: str) -> str:
     """A new folder with the archived exports as CSV files."""
     folder = new_location(spark, "exports")
-    write_exports(read_table(spark, data_dir, EXPORT_LINES), folder)
+    write_exports(open_tables(spark, data_dir)[EXPORT_LINES], folder)
     return folder

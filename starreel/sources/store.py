@@ -30,7 +30,7 @@ from starreel.schema import Table
 from starreel.session import concurrently
 from starreel.sources.filesystem import Folder
 from starreel.sources.scratch import scratch_scope
-from starreel.sources.tables import empty_table
+from starreel.sources.tables import empty_table, table_like
 from starreel.warehouse import Warehouse
 
 # A data file's path inside the store is tables/<table>/<write id>/<file>.
@@ -68,6 +68,12 @@ class Snapshot:
         """A table's rows; none if it has never been written."""
         return self._read(table, self._paths.get(table.name, []))
 
+    def read_as_written(self, table_name: str) -> DataFrame:
+        """A table with whatever columns its files have, such as a report."""
+        if not self._paths.get(table_name):
+            raise LookupError(f"{self._folder.location} has no data for {table_name}")
+        return self.spark.read.parquet(*self.locations(table_name), mergeSchema=True)
+
     def warehouse(self) -> Warehouse:
         """The star schema as it stands now, unaffected by later changes."""
         paths = dict(self._paths)
@@ -203,10 +209,11 @@ class Store:
             writes = [partial(draft.replace, table, rows) for table, rows in tables.items()]
             concurrently(self.spark, writes)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that many small appends have scattered, in files sorted by its key."""
-        rows = self.read(table)
-        self.replace({table: rows.orderBy(table.key) if table.key else rows.hint("rebalance")})
+    def compact(self, table_name: str) -> None:
+        """Rewrite a table that many small writes have scattered, sorted by its first column."""
+        with self.transaction() as draft:
+            rows = draft.read_as_written(table_name)
+            draft.replace(table_like(table_name, rows), rows.orderBy(rows.columns[0]))
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Folders that none of the last versions uses: old data, and that of stopped jobs.

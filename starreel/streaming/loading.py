@@ -17,7 +17,7 @@ from starreel.plans.cleaning import clean, drop_misplaced_durations, fill_missin
 from starreel.plans.deliveries import distinct_records
 from starreel.plans.dimensions import SOURCE_COLUMN, key_tables, missing_rows, resolve_keys
 from starreel.plans.duplicates import staged_listing
-from starreel.schema import CONTENT, FACTS, FEED, Field, Table
+from starreel.schema import CONTENT, DIRECTORS, FACTS, FEED, Field, Table
 from starreel.sources.scratch import materialize
 from starreel.sources.store import Draft, Store
 from starreel.streaming.runner import start_into_store
@@ -57,7 +57,7 @@ def start_first_listings(feed: DataFrame, store: Store, every: str | None = None
 
 
 def start_dimension_load(
-    feed: DataFrame, store: Store, dimension: Table, every: str | None = None
+    feed: DataFrame, store: Store, dimension: Table = DIRECTORS, every: str | None = None
 ) -> StreamingQuery:
     """Extend a list or date dimension batch by batch. A key, once given, never changes."""
     records = clean(feed).select(F.col("feed_id").alias("src_ord"), SOURCE_COLUMN[dimension])
