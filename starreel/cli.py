@@ -13,12 +13,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 import starreel.queries
-from starreel.plans import deliveries, integrity, load, removals, staging
+from starreel.models import classifiers, forecast, market_types, runtime
+from starreel.plans import deliveries, duplicates, integrity, load, removals, staging
 from starreel.plans.credits import Match
 from starreel.plans.report_run import country_preview, write_reports
 from starreel.plans.views import open_for_sql
 from starreel.queries.workspace import open_tables
-from starreel.schema import FEED, QUARANTINE, REMOVAL_REQUESTS, STAGING, STAR
+from starreel.schema import CONTENT, FEED, QUARANTINE, REMOVAL_REQUESTS, STAGING, STAR
 from starreel.session import build_session
 from starreel.sources.store import Store
 from starreel.streaming import exports, loading, monitoring, versions
@@ -36,6 +37,14 @@ FEED_JOBS = {
     "daily-quality": (monitoring.start_daily_quality, False),
 }
 
+MODELS = {
+    "audience": classifiers.predict_audience,
+    "genre": classifiers.predict_genre,
+    "runtime": runtime.predict_runtime,
+    "additions": forecast.forecast_additions,
+    "market-types": market_types.market_types,
+}
+
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of :mod:`starreel.queries`, by ``module.function``."""
@@ -66,10 +75,17 @@ def _show_sizes(store: Store) -> None:
 
 def _build(spark: SparkSession, arguments: Arguments) -> None:
     """Go from a folder of CSV exports to a published warehouse, and show its top countries."""
-    load.load_exports(spark, arguments.exports, arguments.warehouse)
+    load.load_exports(spark, arguments.exports, arguments.warehouse, arguments.whole_files)
     _show(country_preview(spark, rows=10))
 
 
+def _adopt(spark: SparkSession, arguments: Arguments) -> None:
+    """Publish copies of an existing star schema, given as a folder of <table>.parquet."""
+    source, store = open_tables(spark, arguments.tables), Store(spark, arguments.warehouse)
+    store.replace({table: source[table] for table in STAR})
+    _show_sizes(store)
+
+
 def _import(spark: SparkSession, arguments: Arguments) -> None:
     """Replace staging with a folder of CSV exports."""
     store = Store(spark, arguments.warehouse)
@@ -100,6 +116,13 @@ def _apply_feed(spark: SparkSession, arguments: Arguments) -> None:
     _show_sizes(store)
 
 
+def _publish_deliveries(spark: SparkSession, arguments: Arguments) -> None:
+    """Publish each new delivery of the feed whole or not at all, and show the refused ones."""
+    store = Store(spark, arguments.output)
+    deliveries.publish_deliveries(store, spark.read.schema(FEED.ddl).parquet(arguments.feed))
+    _show(store.read(deliveries.DELIVERY_LOG).where("NOT published"))
+
+
 def _remove(spark: SparkSession, arguments: Arguments) -> None:
     """Carry out removal requests: withdraw titles, and delete other dimension rows."""
     store = Store(spark, arguments.warehouse)
@@ -125,6 +148,19 @@ def _check(spark: SparkSession, arguments: Arguments) -> int:
     return int(any(errors.values()))
 
 
+def _repair(spark: SparkSession, arguments: Arguments) -> None:
+    """Remove facts without content, empty other dangling keys, and remove duplicate facts."""
+    store = Store(spark, arguments.warehouse)
+    removals.repair_links(store)
+    duplicates.remove_duplicate_facts(store, store.read(CONTENT))
+    _show_sizes(store)
+
+
+def _train(spark: SparkSession, arguments: Arguments) -> None:
+    """Fit a model, and write it with its results to a new folder."""
+    _show(MODELS[arguments.model](open_tables(spark, arguments.warehouse), arguments.output))
+
+
 def _report(spark: SparkSession, arguments: Arguments) -> None:
     """Write both view previews and the twelve standard reports."""
     warehouse = open_tables(spark, arguments.warehouse)
@@ -150,8 +186,9 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
 
 def _watch_exports(spark: SparkSession, arguments: Arguments) -> None:
     """Stage the cleaned records of CSV exports as they arrive."""
-    query = exports.start_export_staging(spark, arguments.inbox, arguments.output, arguments.every)
-    query.awaitTermination()
+    exports.start_export_staging(
+        spark, arguments.inbox, arguments.output, arguments.every, arguments.whole_files
+    ).awaitTermination()
 
 
 def _watch_feed(spark: SparkSession, arguments: Arguments) -> None:
@@ -165,8 +202,8 @@ def _watch_feed(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
-    """Rewrite a table that many small writes have scattered."""
-    Store(spark, arguments.warehouse).compact(arguments.table)
+    """Merge the small files that many small writes leave behind."""
+    Store(spark, arguments.warehouse).compact()
 
 
 def _unused(spark: SparkSession, arguments: Arguments) -> None:
@@ -178,22 +215,26 @@ def _unused(spark: SparkSession, arguments: Arguments) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starreel", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
+    choices = {"job": FEED_JOBS, "model": MODELS}
 
     def add(name: str, run: Callable, *positionals: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for positional in positionals:
-            command.add_argument(positional, choices=FEED_JOBS if positional == "job" else None)
+            command.add_argument(positional, choices=choices.get(positional))
         return command
 
-    add("build", _build, "exports", "warehouse")
+    build = add("build", _build, "exports", "warehouse")
     reading = add("import", _import, "exports", "warehouse").add_mutually_exclusive_group()
     reading.add_argument("--by-header", action="store_true", help="bind fields by header name")
-    reading.add_argument("--whole-files", action="store_true", help="accept any line ends")
     add("load", _load, "warehouse").add_argument("--incremental", action="store_true")
     add("apply-feed", _apply_feed, "feed", "warehouse")
+    add("adopt", _adopt, "tables", "warehouse")
+    add("publish-deliveries", _publish_deliveries, "feed", "output")
     add("remove", _remove, "requests", "warehouse")
     add("check", _check, "warehouse")
+    add("repair", _repair, "warehouse")
+    add("train", _train, "model", "warehouse", "output")
 
     report = add("report", _report, "warehouse", "output")
     report.add_argument("--match", choices=[m.value for m in Match], default=Match.SUBSTRING.value)
@@ -205,10 +246,13 @@ def _parser() -> argparse.ArgumentParser:
 
     watch_feed = add("watch-feed", _watch_feed, "job", "inbox", "output")
     watch_feed.add_argument("--warehouse", help="where keys and names are looked up")
-    for command in (watch_feed, add("watch-exports", _watch_exports, "inbox", "output")):
+    watch_exports = add("watch-exports", _watch_exports, "inbox", "output")
+    for command in (watch_feed, watch_exports):
         command.add_argument("--every", help="keep running, at an interval such as '1 minute'")
+    for command in (build, reading, watch_exports):
+        command.add_argument("--whole-files", action="store_true", help="accept any line ends")
 
-    add("compact", _compact, "warehouse", "table")
+    add("compact", _compact, "warehouse")
     add("unused", _unused, "warehouse").add_argument("--keep-versions", type=int, default=2)
     return parser
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starreel.functions.text import as_column
+from starreel.functions.columns import as_column
 from starreel.schema import FIRST_PLAUSIBLE_YEAR, LAST_PLAUSIBLE_YEAR
 
 # Exports write dates like "March 4, 2019".

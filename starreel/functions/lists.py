@@ -14,7 +14,7 @@ NON_ITEMS = ["", fold_value(UNKNOWN)]
 
 def pieces(cell: str | Column) -> Column:
     """All the comma-separated pieces of a cell, space-trimmed."""
-    return F.split(F.trim(cell), " *, *")
+    return F.transform(F.split(cell, ","), lambda piece: F.trim(piece))
 
 
 def item_key(piece: str | Column) -> Column:

@@ -12,6 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starreel.functions.columns import as_column
+
 
 def _accent_translation() -> tuple[str, str]:
     """Arguments for ``translate`` that strip accents from lower-case Latin, Greek and Cyrillic.
@@ -31,10 +33,6 @@ ACCENTED, UNACCENTED = _accent_translation()
 _STRIP_ACCENTS = str.maketrans(ACCENTED[: len(UNACCENTED)], UNACCENTED, ACCENTED[len(UNACCENTED) :])
 
 
-def as_column(column: str | Column) -> Column:
-    return F.col(column) if isinstance(column, str) else column
-
-
 def fold(text: str | Column) -> Column:
     """The comparison key of a text: lower case, without accents. ASCII skips the translation."""
     if isinstance(text, str):

@@ -24,8 +24,8 @@ def market_types(
     """Each country of at least ``min_titles`` facts, its ``cluster`` and its ``distance`` from
     that cluster's mean profile.
 
-    A profile gives, for every genre, the share of the country's facts that list it. The mean
-    profiles are written to ``cluster_profiles`` in ``output_dir``.
+    A profile gives, for every genre, the share of the country's facts that list it. The result
+    is written to ``predictions`` in ``output_dir``, and the mean profiles to ``cluster_profiles``.
     """
     shares = genre_profiles(warehouse).where(F.col("country_titles") >= min_titles)
     profiles = materialize(_dense_profiles(materialize(shares)))
@@ -37,14 +37,15 @@ def market_types(
     else:
         assigned = points.withColumn("cluster", F.lit(0))
 
-    cells = assigned.select("country", "titles", "cluster", F.inline(F.arrays_zip("genre", "share")))
+    cells = assigned.selectExpr("country", "titles", "cluster", "inline(arrays_zip(genre, share))")
     means = cells.groupBy("cluster", "genre").agg(F.avg("share").alias("mean_share"))
     deviation = F.col("share") - F.col("mean_share")
-    return (
+    countries = (
         cells.join(write_table(means, f"{output_dir}/cluster_profiles"), ["cluster", "genre"])
         .groupBy("country", "titles", "cluster")
         .agg(F.sqrt(F.sum(deviation * deviation)).alias("distance"))
     )
+    return write_table(countries, f"{output_dir}/predictions")
 
 
 def _dense_profiles(shares: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ DEFAULT_MINUTES = 100.0
 
 
 def film_examples(warehouse: Warehouse) -> DataFrame:
-    """The facts of films with their ``minutes``, if known, and the ``terms`` that the model reads."""
+    """The facts of films with their ``minutes``, if known, and the ``terms`` to learn from."""
     known_minutes = F.nullif(minutes("duration"), F.lit(0)).alias("minutes")
     columns = {
         CONTENT: [equals("tipo", FILM).alias("is_film"), known_minutes, "rating"],

@@ -37,8 +37,8 @@ def overlong_values(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
     for field in fields:
         if field.width:
             length = F.length(field.name)
-            details = {"column_name": field.name, "actual_length": length, "max_length": field.width}
-            tests.append((length > field.width, details))
+            lengths = {"actual_length": length, "max_length": field.width}
+            tests.append((length > field.width, {"column_name": field.name, **lengths}))
     return findings(rows, tests)
 
 
@@ -83,9 +83,10 @@ def key_values(rows: DataFrame, table: Table, column: str, *keep: Column) -> Dat
 
 def repeated_values(values: DataFrame) -> DataFrame:
     """The :func:`key_values` that several rows hold, in their least spelling, with a count."""
+    least_spelling = F.min("key_value").cast("string")
     return (
         values.groupBy("table_name", "column_name", "match_key")
-        .agg(F.min("key_value").cast("string").alias("key_value"), F.count("*").alias("occurrences"))
+        .agg(least_spelling.alias("key_value"), F.count("*").alias("occurrences"))
         .where("occurrences > 1")
         .drop("match_key")
     )

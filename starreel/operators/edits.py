@@ -11,7 +11,9 @@ from starreel.operators.joins import lookup
 from starreel.sources.scratch import materialize
 
 
-def one_edit_pairs(rows: DataFrame, row_id: str, text: str, within: Sequence[str] = ()) -> DataFrame:
+def one_edit_pairs(
+    rows: DataFrame, row_id: str, text: str, within: Sequence[str] = ()
+) -> DataFrame:
     """All pairs of rows whose texts differ by one inserted, deleted or replaced code point.
 
     Only rows that agree in ``within`` are paired (nulls are equal), and among those no two may

@@ -49,7 +49,7 @@ def _components(edges: DataFrame, small_graph: int, step: int) -> DataFrame:
     ).selectExpr("merged_source AS source", "merged_target AS target")
     components = _components(contracted, small_graph, step + 1).toDF("merged", "component")
     labelled = lookup(merged, components, "merged", row_id="node")
-    return materialize(labelled.select("node", F.coalesce("component", "merged").alias("component")))
+    return materialize(labelled.selectExpr("node", "coalesce(component, merged) AS component"))
 
 
 def _components_of_small_graph(edges: DataFrame) -> DataFrame:
@@ -86,14 +86,13 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     edges = materialize(edges)
     skew = KeySkew(edges, ["source"])
-    scores = edges.groupBy("source").agg(
-        F.sum("weight").alias("total_weight"), F.lit(1.0).alias("score")
-    )
+    total_weight = F.sum("weight").alias("total_weight")
+    scores = edges.groupBy("source").agg(total_weight, F.lit(1.0).alias("score"))
     inflow = F.sum(F.col("score") * F.col("weight") / F.col("total_weight"))
-    update = [F.sum("weight").alias("total_weight"), (1 - damping + damping * inflow).alias("score")]
+    next_score = (1 - damping + damping * inflow).alias("score")
     for iteration in range(iterations):
         if iteration and iteration % ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
         flows = skew.join(edges, scores, "source", row_id="target", how="inner")
-        scores = flows.groupBy(F.col("target").alias("source")).agg(*update)
+        scores = flows.groupBy(F.col("target").alias("source")).agg(total_weight, next_score)
     return scores.withColumnRenamed("source", "node")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starreel.operators.joins import lookup
+from starreel.operators.joins import KeySkew, fits_broadcast
 
 ANCHOR_SLOTS = 2**16
 
@@ -31,26 +31,32 @@ def contained_names(
     ``needle`` is the column of ``names`` to look for, and must be free of commas. A name counts
     once however often it occurs in a cell, and the empty name is in every cell.
     """
-    names = names.withColumn("_bytes", F.col(needle).cast("binary"))
+    # Cells multiply below. Shuffling them first shares that work out, and if the names are
+    # broadcast, a cell's matches are already together.
+    cells = cells.repartition(cell_id)
     candidates = (
         _anchored_starts(cells, cell_id, text)
-        .join(F.broadcast(_lengths_per_slot(names)), "_slot")
+        .join(F.broadcast(_lengths_per_slot(names, needle)), "_slot")
         .withColumn("_length", F.explode("_lengths"))
         .where("_start + _length <= length(_piece) + 1")
-        .select(cell_id, F.substr("_piece", "_start", "_length").alias("_bytes"))
+        .select(cell_id, F.substr("_piece", "_start", "_length").cast("string").alias(needle))
     )
-    found = lookup(candidates, names, "_bytes", row_id=cell_id, how="inner")
-    return found.drop("_bytes").distinct()
+    if fits_broadcast(names):
+        return candidates.join(F.broadcast(names), needle).distinct()
+    # The optimizer takes the candidates to be as few as the cells, and might broadcast them.
+    names = names.hint("merge")
+    skew = KeySkew(candidates, [needle])
+    return skew.join(candidates, names, needle, row_id=cell_id, how="inner").distinct()
 
 
 def _slot(anchor: Column) -> Column:
     return F.pmod(F.hash(anchor), F.lit(ANCHOR_SLOTS)).alias("_slot")
 
 
-def _lengths_per_slot(names: DataFrame) -> DataFrame:
-    length = F.length("_bytes")
+def _lengths_per_slot(names: DataFrame, needle: str) -> DataFrame:
+    length = F.octet_length(needle)
     width = F.greatest(*(F.when(length >= width, width) for width in ANCHOR_WIDTHS))
-    slots = names.groupBy(_slot(F.substr("_bytes", F.lit(1), width)))
+    slots = names.groupBy(_slot(F.substr(F.col(needle).cast("binary"), F.lit(1), width)))
     return slots.agg(F.collect_set(length).alias("_lengths"))
 
 

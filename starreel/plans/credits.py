@@ -22,6 +22,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starreel.functions.columns import computed_once
 from starreel.functions.lists import NON_ITEMS, item_key, item_keys, pieces
 from starreel.functions.text import fold
 from starreel.operators.groups import union_all
@@ -52,10 +53,13 @@ class Items:
         self._dimension = dimension
         self._rows = warehouse[dimension]
 
+    def keys(self, name: str) -> Column:
+        """A dimension row's item keys, as the array ``name``."""
+        return computed_once(item_keys(self._dimension.natural_key)).alias(name)
+
     def lists(self, name: str) -> DataFrame:
-        """The id of each dimension row that has items, with their keys as the array ``name``."""
-        keys = item_keys(self._dimension.natural_key).alias(name)
-        return self._rows.select(self._dimension.key, keys).where(F.size(name) > 0)
+        """The id and the :meth:`keys` of each dimension row that has items."""
+        return self._rows.select(self._dimension.key, self.keys(name)).where(F.size(name) > 0)
 
     def counted_lists(self, name: str) -> DataFrame:
         """The :meth:`lists` that some fact points to, each with its number of ``facts``."""
@@ -95,11 +99,13 @@ class Items:
 
 def folded_cells(warehouse: Warehouse, dimension: Table) -> DataFrame:
     """Each row of a list dimension as its id, its ``name`` and that name's ``name_key``."""
-    name = F.col(dimension.natural_key)
-    return warehouse[dimension].select(dimension.key, name.alias("name"), fold(name).alias("name_key"))
+    cells = warehouse[dimension].select(dimension.key, F.col(dimension.natural_key).alias("name"))
+    return cells.withColumn("name_key", fold("name"))
 
 
-def single_names(warehouse: Warehouse, dimension: Table, keep: NameFilter | None = None) -> DataFrame:
+def single_names(
+    warehouse: Warehouse, dimension: Table, keep: NameFilter | None = None
+) -> DataFrame:
     """The names that stand alone in a dimension: ``name_key``, and ``name`` as first spelled."""
     singles = folded_cells(warehouse, dimension).where(~F.col("name").contains(","))
     if keep:
@@ -147,7 +153,8 @@ def contained_members(warehouse: Warehouse) -> DataFrame:
 
     def pairs(dimension: Table) -> DataFrame:
         cells = folded_cells(warehouse, dimension)
-        members = cells.where(~F.col("name").contains(",")).toDF("member_id", "member_name", "needle")
+        singles = cells.where(~F.col("name").contains(","))
+        members = singles.toDF("member_id", "member_name", "needle")
         found = contained_names(cells, dimension.key, "name_key", members, "needle")
         return found.select(F.col(dimension.key).alias("cell_id"), "member_id", "member_name")
 
@@ -160,7 +167,8 @@ def fact_items(warehouse: Warehouse) -> DataFrame:
     def credited(dimension: Table) -> DataFrame:
         facts = warehouse[FACTS].select(FACTS.key, dimension.key)
         bridge = materialize(item_bridge(warehouse, dimension).drop("item_key"))
-        return lookup(facts, bridge, dimension.key, row_id=FACTS.key, how="inner").drop(dimension.key)
+        items = lookup(facts, bridge, dimension.key, row_id=FACTS.key, how="inner")
+        return items.drop(dimension.key)
 
     stacked = _for_each_list_dimension(warehouse, credited)
     return stacked.select("fact_id", "table_name", "item", "item_no", "weight")
@@ -198,7 +206,9 @@ def credit_audit(warehouse: Warehouse) -> DataFrame:
     return _for_each_list_dimension(warehouse, audit)
 
 
-def _for_each_list_dimension(warehouse: Warehouse, build: Callable[[Table], DataFrame]) -> DataFrame:
+def _for_each_list_dimension(
+    warehouse: Warehouse, build: Callable[[Table], DataFrame]
+) -> DataFrame:
     spark = warehouse[LIST_DIMENSIONS[0]].sparkSession
     parts = concurrently(spark, [partial(build, dimension) for dimension in LIST_DIMENSIONS])
     return union_all(

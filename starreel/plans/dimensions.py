@@ -15,8 +15,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starreel.functions.columns import as_column
 from starreel.functions.dates import calendar_attributes, parse_date
-from starreel.functions.text import as_column, fold, strip_leading_commas
+from starreel.functions.text import fold, strip_leading_commas
 from starreel.operators.groups import first_per_key
 from starreel.operators.joins import Lookup, lookup, lookup_each
 from starreel.operators.numbering import number_rows
@@ -70,7 +71,7 @@ def wanted_key(dimension: Table) -> Column:
 
 
 def key_table(dimension: Table, rows: DataFrame) -> DataFrame:
-    """Each match key of a stored dimension with its surrogate key; the lowest, if it has several."""
+    """Each match key of a stored dimension with the lowest surrogate key that has it."""
     by_value = rows.groupBy(match_key(dimension, dimension.natural_key))
     return by_value.agg(F.min(dimension.key).alias(dimension.key))
 

@@ -22,19 +22,20 @@ RUNTIME_PERCENTILES = (10, 50, 90, 99)
 
 
 def director_sketches(warehouse: Warehouse) -> DataFrame:
-    """Per country and year added: the exact ``titles``, and a HyperLogLog ``sketch`` of directors."""
+    """Per country and year added: exact ``titles``, and a HyperLogLog ``sketch`` of directors."""
     countries = Items(warehouse, COUNTRIES)
+    columns = {
+        DIRECTORS: [Items(warehouse, DIRECTORS).keys("directors")],
+        COUNTRIES: [countries.keys("countries")],
+        DATES: ["anio_added"],
+    }
     sketches = (
-        warehouse.facts_with({DATES: ["anio_added"]})
-        .groupBy(DIRECTORS.key, COUNTRIES.key, "anio_added")
-        .count()
-        .join(Items(warehouse, DIRECTORS).lists("directors"), DIRECTORS.key)
-        .join(countries.lists("countries"), COUNTRIES.key)
+        warehouse.facts_with(columns)
         .withColumn("country", F.explode("countries"))
         .select("*", F.posexplode("directors").alias("position", "director"))
         .groupBy("country", "anio_added")
         .agg(
-            F.sum(F.when(F.col("position") == 0, F.col("count"))).alias("titles"),
+            F.count_if(F.col("position") == 0).alias("titles"),
             F.hll_sketch_agg("director", SKETCH_PRECISION).alias("sketch"),
         )
     )
@@ -74,9 +75,11 @@ def runtime_quantiles(warehouse: Warehouse) -> DataFrame:
 def frequent_names(staging: DataFrame, min_share: float = 0.0075) -> DataFrame:
     """The directors, countries and genres that at least ``min_share`` of the staged rows list."""
     columns = [SOURCE_COLUMN[dimension] for dimension in LIST_DIMENSIONS]
-    cells = staging.unpivot([], columns, "column_name", "cell").groupBy("column_name", "cell").count()
+    cells = staging.unpivot([], columns, "column_name", "cell")
     return (
-        cells.withColumn("item", F.explode(item_keys("cell")))
+        cells.groupBy("column_name", "cell")
+        .count()
+        .withColumn("item", F.explode(item_keys("cell")))
         .groupBy("column_name", "item")
         .agg(F.sum("count").alias("estimated_rows"))
         .where(F.col("estimated_rows") >= staging.agg(F.count("*") * min_share).scalar())

@@ -158,7 +158,7 @@ def _cut(fragments: DataFrame, whole: DataFrame) -> DataFrame:
 
 
 def _related(proposals: DataFrame, listed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The proposals whose two names share a country and genre. Other names' facts are not expanded."""
+    """The proposals whose two names have worked in the same genre in the same country."""
     involved = proposals.select(F.explode(F.array("variant", "full")).alias("name")).distinct()
     their_lists = lookup(listed, involved, "name", row_id=DIRECTORS.key, how="left_semi")
     fields = (

@@ -129,7 +129,8 @@ def _broken_surrogate_keys(warehouse: Warehouse, new: Mapping[Table, DataFrame])
 
     def ids(rows: DataFrame, tables: Sequence[Table], role: str) -> DataFrame:
         stacked = ", ".join(f"'{t.name}', '{t.key}', '{role}', {t.key}" for t in tables)
-        return rows.selectExpr(f"stack({len(tables)}, {stacked}) AS (table_name, column_name, role, id)")
+        columns = ("table_name", "column_name", "role", "id")
+        return rows.selectExpr(f"stack({len(tables)}, {stacked})").toDF(*columns)
 
     def bits(role: str) -> Column:
         return F.bit_or(F.when(F.col("role") == role, id_bit("id")).otherwise(0))
@@ -141,7 +142,8 @@ def _broken_surrogate_keys(warehouse: Warehouse, new: Mapping[Table, DataFrame])
     repeated = F.count_if(F.col("role") == "new") - F.bit_count(bits("new"))
     dangling = F.bit_count(bits("wanted").bitwiseAND(F.bitwise_not(bits("held"))))
     rules = F.concat(
-        F.array_repeat(F.lit("unique"), repeated.cast("int")), F.array_repeat(F.lit("link"), dangling)
+        F.array_repeat(F.lit("unique"), repeated.cast("int")),
+        F.array_repeat(F.lit("link"), dangling),
     )
     return (
         union_all(uses)

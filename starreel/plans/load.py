@@ -1,7 +1,7 @@
 """Loading staged rows into the star schema.
 
 A load screens and cleans its rows, extends the five dimensions side by side, resolves each row to
-a fact, removes duplicate listings, audits what it wrote, and only then publishes all tables at once.
+a fact, removes duplicate listings, audits what it wrote, and only then publishes everything.
 """
 
 from __future__ import annotations
@@ -21,9 +21,8 @@ from starreel.plans.staging import import_exports
 from starreel.plans.views import define_views
 from starreel.schema import (
     CONTENT,
-    DATES,
     FACTS,
-    LIST_DIMENSIONS,
+    OPTIONAL_DIMENSIONS,
     QUARANTINE,
     STAGING,
     STAR,
@@ -77,11 +76,13 @@ def incremental_load(store: Store, staging: DataFrame, on_step: StepListener = _
         _load(draft, materialize(unseen), on_step)
 
 
-def load_exports(spark: SparkSession, exports_dir: str, warehouse_dir: str) -> Warehouse:
+def load_exports(
+    spark: SparkSession, exports_dir: str, warehouse_dir: str, whole_files: bool = False
+) -> Warehouse:
     """Go from a folder of CSV exports to a published warehouse with both views defined."""
     store = Store(spark, warehouse_dir)
     create_tables(store)
-    import_exports(store, exports_dir)
+    import_exports(store, exports_dir, whole_files)
     full_load(store, store.read(STAGING))
     warehouse = store.warehouse()
     define_views(warehouse)
@@ -111,7 +112,7 @@ def _load(draft: Draft, staging: DataFrame, on_step: StepListener) -> None:
     writes = [partial(draft.append, CONTENT, titles), partial(quarantine, draft, screened)]
     writes += [
         partial(dimensions.extend_dimension, draft, dimension, accepted, after[dimension])
-        for dimension in (*LIST_DIMENSIONS, DATES)
+        for dimension in OPTIONAL_DIMENSIONS
     ]
     concurrently(draft.spark, writes)
     on_step("dimensions")

@@ -75,7 +75,7 @@ def coproduction_rates(warehouse: Warehouse) -> DataFrame:
 
 
 def genre_affinity(warehouse: Warehouse) -> DataFrame:
-    """Association rules between genres. A ``lift`` above 1 means more often together than chance."""
+    """Association rules between genres. A ``lift`` of 1 is what chance would give."""
     genres = Items(warehouse, GENRES)
     lists = genres.counted_lists("genres")
     totals = lists.withColumn("genre", F.explode("genres")).groupBy("genre").sum("facts")
@@ -99,14 +99,13 @@ def genre_affinity(warehouse: Warehouse) -> DataFrame:
 def top_directors_by_country(warehouse: Warehouse, count: int = 3) -> DataFrame:
     """The most prolific directors of every country, ties by name."""
     countries, directors = Items(warehouse, COUNTRIES), Items(warehouse, DIRECTORS)
+    lists = {DIRECTORS: [directors.keys("directors")], COUNTRIES: [countries.keys("countries")]}
     pairs = (
-        warehouse.fact_counts(COUNTRIES.key, DIRECTORS.key)
-        .join(directors.lists("directors"), DIRECTORS.key)
-        .join(countries.lists("countries"), COUNTRIES.key)
+        warehouse.facts_with(lists)
         .withColumn("country", F.explode("countries"))
         .withColumn("director", F.explode("directors"))
         .groupBy("country", "director")
-        .agg(F.sum("facts").alias("works"))
+        .agg(F.count("*").alias("works"))
     )
     order = [F.desc("works"), "director"]
     leading = top_per_group(directors.spell(pairs, "director"), ["country"], order, count)

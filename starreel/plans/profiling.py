@@ -1,7 +1,4 @@
-"""Looking at an export before it is loaded.
-
-Each profile counts equal cells first, so that its text functions run once per distinct cell.
-"""
+"""Looking at an export before it is loaded. Each profile reads it once."""
 
 from __future__ import annotations
 
@@ -9,16 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starreel.functions.text import fold, is_blank
-from starreel.operators.groups import union_all
-from starreel.plans.cleaning import clean
+from starreel.operators.groups import first_per_key, union_all
+from starreel.plans.cleaning import broken_rule, clean, content_version
 from starreel.plans.dimensions import (
+    CONTENT_NAMES,
     SOURCE_COLUMN,
     match_column,
     match_key,
     supplied_value,
     wanted_key,
 )
-from starreel.schema import COUNTRIES, DATES, LIST_DIMENSIONS, STAGING, Table
+from starreel.schema import CONTENT, COUNTRIES, DATES, OPTIONAL_DIMENSIONS, STAGING, Table
+from starreel.sources.scratch import materialize
 
 TEXT_COLUMNS = [field.name for field in STAGING.fields if field.type == "string"]
 
@@ -56,20 +55,58 @@ def text_profile(staging: DataFrame) -> DataFrame:
     )
 
 
+def reload_changes(staging: DataFrame, content: DataFrame) -> DataFrame:
+    """What a full load of ``staging`` would do to the titles that are now in ``content``.
+
+    One row per title that would be ``added``, ``changed`` or ``dropped``. Descriptions are compared
+    by digest, so they are not shuffled.
+    """
+    staged = _first_versions(staging.where(F.isnull(broken_rule())), STAGING.key, "staged")
+    as_staged = content.withColumnsRenamed({new: old for old, new in CONTENT_NAMES.items()})
+    change = (
+        F.when(F.isnull("stored"), "added")
+        .when(F.isnull("staged"), "dropped")
+        .when(F.col("staged.version") != F.col("stored.version"), "changed")
+    )
+    return (
+        staged.join(_first_versions(as_staged, CONTENT.key, "stored"), "show_key", "full")
+        .select(
+            F.coalesce("stored.show_id", "staged.show_id").alias("show_id"),
+            "stored.contenido_id",
+            "staged.src_ord",
+            change.alias("change"),
+        )
+        .dropna(subset="change")
+    )
+
+
+def _first_versions(rows: DataFrame, position: str, name: str) -> DataFrame:
+    version = F.struct(position, "show_id", content_version().alias("version")).alias(name)
+    versions = rows.select(fold("show_id").alias("show_key"), version)
+    return first_per_key(versions, ["show_key"], f"{name}.{position}")
+
+
 def lookup_misses(staging: DataFrame) -> DataFrame:
     """How many rows a load would leave without a director, country, genre or date key, and why."""
-    cleaned = clean(staging)
-    missed = union_all(_missed_cells(cleaned, dimension) for dimension in (*LIST_DIMENSIONS, DATES))
+    columns = [SOURCE_COLUMN[dimension] for dimension in OPTIONAL_DIMENSIONS]
+    distinct_cells = materialize(
+        clean(staging)
+        .unpivot("src_ord", columns, "column_name", "cell")
+        .groupBy("column_name", "cell")
+        .agg(F.count("*").alias("rows"), F.min("src_ord").alias("src_ord"))
+    )
+    missed = union_all(_missed(distinct_cells, dimension) for dimension in OPTIONAL_DIMENSIONS)
     return missed.groupBy("column_name", "cause").agg(
         F.sum("rows").alias("missed_rows"), F.min("src_ord").alias("first_src_ord")
     )
 
 
-def _missed_cells(cleaned: DataFrame, dimension: Table) -> DataFrame:
+def _missed(distinct_cells: DataFrame, dimension: Table) -> DataFrame:
     column = SOURCE_COLUMN[dimension]
-    cells = cleaned.groupBy(column).agg(F.count("*").alias("rows"), F.min("src_ord").alias("src_ord"))
+    cells = distinct_cells.where(F.col("column_name") == column).withColumnRenamed("cell", column)
     names = cells.select(match_key(dimension, supplied_value(dimension)))
-    missed = cells.select("*", wanted_key(dimension)).join(names, match_column(dimension), "left_anti")
+    wanted = cells.select("*", wanted_key(dimension))
+    missed = wanted.join(names, match_column(dimension), "left_anti")
 
     cause = F.when(is_blank(column), "missing")
     if dimension == DATES:
@@ -79,4 +116,4 @@ def _missed_cells(cleaned: DataFrame, dimension: Table) -> DataFrame:
             cause = cause.when(F.col(column).startswith(","), "leading_comma")
         too_long = F.length(column) > STAGING.field(column).width
         cause = cause.when(too_long, "too_long").otherwise("padded")
-    return missed.select(F.lit(column).alias("column_name"), cause.alias("cause"), "rows", "src_ord")
+    return missed.select("column_name", cause.alias("cause"), "rows", "src_ord")

@@ -12,13 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starreel.operators.joins import Lookup, lookup_each
-from starreel.schema import CONTENT, DATES, FACTS, LIST_DIMENSIONS, Table
+from starreel.schema import CONTENT, FACTS, OPTIONAL_DIMENSIONS, Table
 from starreel.session import concurrently
 from starreel.sources.scratch import materialize
 from starreel.sources.store import Draft, Store
 
-OPTIONAL_DIMENSIONS = (*LIST_DIMENSIONS, DATES)
-
 
 def withdraw_titles(store: Store, requests: DataFrame) -> None:
     """Delete the content rows named in ``requests.contenido_id``, and their facts with them."""
@@ -29,7 +27,7 @@ def withdraw_titles(store: Store, requests: DataFrame) -> None:
 
 
 def remove_optional_rows(store: Store, requests: DataFrame) -> None:
-    """Delete the named directors, countries, genres and dates. Their facts stay, without that key."""
+    """Delete the named directors, countries, genres and dates. Their facts lose only that key."""
     with store.transaction() as draft:
 
         def delete(dimension: Table) -> Lookup:
@@ -44,6 +42,18 @@ def remove_optional_rows(store: Store, requests: DataFrame) -> None:
         draft.replace(FACTS, facts.withColumns(kept))
 
 
+def repair_links(store: Store) -> None:
+    """Treat every row that a fact points to in vain as deleted, under the same two rules.
+
+    A fact without content is removed, and any other dangling key is emptied.
+    """
+    with store.transaction() as draft:
+        found = {d: [F.col(d.key).alias(f"found_{d.key}")] for d in OPTIONAL_DIMENSIONS}
+        facts = draft.warehouse().facts_with({CONTENT: [], **found}, optional=OPTIONAL_DIMENSIONS)
+        repaired = {d.key: F.col(f"found_{d.key}") for d in OPTIONAL_DIMENSIONS}
+        draft.replace(FACTS, facts.withColumns(repaired))
+
+
 def _requested_keys(draft: Draft, dimension: Table, requests: DataFrame) -> DataFrame:
     named = requests.select(dimension.key).distinct()
     existing = draft.read(dimension).select(dimension.key)

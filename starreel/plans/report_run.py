@@ -33,7 +33,7 @@ def country_preview(spark: SparkSession, rows: int = PREVIEW_ROWS) -> DataFrame:
 def write_reports(
     warehouse: Warehouse, output_dir: str, match: Match = Match.SUBSTRING
 ) -> DataFrame:
-    """Write each output to its own folder of the store at ``output_dir``, and list what was written.
+    """Write each output to its own folder of the store at ``output_dir``, and list their sizes.
 
     All outputs describe the same state of the warehouse. They replace those of an earlier run at
     once, so a dashboard never shows figures of two runs side by side.

@@ -18,7 +18,17 @@ from starreel.functions.titles import format_counts, minutes, title_format
 from starreel.operators.groups import top_per_group
 from starreel.plans.credits import Match, NameFilter, credited_names
 from starreel.plans.views import country_summary
-from starreel.schema import CONTENT, COUNTRIES, DATES, DIRECTORS, FACTS, FILM, GENRES, UNKNOWN, Table
+from starreel.schema import (
+    CONTENT,
+    COUNTRIES,
+    DATES,
+    DIRECTORS,
+    FACTS,
+    FILM,
+    GENRES,
+    UNKNOWN,
+    Table,
+)
 from starreel.warehouse import Warehouse
 
 # The markets that the two market reports cover by default.
@@ -51,7 +61,9 @@ def type_share(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def top_countries(warehouse: Warehouse, count: int = 10, match: Match = Match.SUBSTRING) -> DataFrame:
+def top_countries(
+    warehouse: Warehouse, count: int = 10, match: Match = Match.SUBSTRING
+) -> DataFrame:
     """The countries with most productions: the head of the country summary."""
     leading = country_summary(warehouse, match).limit(count)
     return leading.select("pais", F.col("total_titulos").alias("total_producciones"))
@@ -96,7 +108,9 @@ def month_seasonality(warehouse: Warehouse) -> DataFrame:
     return months.withColumn("ranking", rank.cast("bigint")).orderBy("mes_numero", "mes")
 
 
-def top_directors(warehouse: Warehouse, count: int = 10, match: Match = Match.SUBSTRING) -> DataFrame:
+def top_directors(
+    warehouse: Warehouse, count: int = 10, match: Match = Match.SUBSTRING
+) -> DataFrame:
     """The directors credited with most works, shared works included."""
     bridge = credited_names(
         warehouse, DIRECTORS, "director", match, keep=lambda key: key != fold_value(UNKNOWN)

@@ -10,7 +10,17 @@ from starreel.functions.text import fold_value, is_blank
 from starreel.functions.titles import format_counts, title_format
 from starreel.operators.joins import Lookup, lookup_each
 from starreel.plans.credits import Match, NameFilter, credited_names
-from starreel.schema import CONTENT, COUNTRIES, DATES, FACTS, LIST_DIMENSIONS, STAGING, STAR, UNKNOWN
+from starreel.schema import (
+    CONTENT,
+    COUNTRIES,
+    DATES,
+    DIRECTORS,
+    FACTS,
+    GENRES,
+    STAGING,
+    STAR,
+    UNKNOWN,
+)
 from starreel.warehouse import Warehouse
 
 FULL_CATALOG_VIEW = "v_catalogo_completo"
@@ -35,7 +45,7 @@ HEADINGS = {
 COUNTRY_TOTALS = ("total_titulos", "total_peliculas", "total_series")
 
 # What the value behind each optional fact key is called in readable output.
-_READABLE_NAMES = dict(zip((*LIST_DIMENSIONS, DATES), ("director", "pais", "genero", "fecha")))
+_READABLE_NAMES = {DIRECTORS: "director", COUNTRIES: "pais", GENRES: "genero", DATES: "fecha"}
 
 
 def with_names(facts: DataFrame, warehouse: Warehouse, *content_columns: str | Column) -> DataFrame:
@@ -48,8 +58,8 @@ def with_names(facts: DataFrame, warehouse: Warehouse, *content_columns: str | C
         content = warehouse[CONTENT].select(CONTENT.key, *content_columns)
         lookups.append(Lookup(content, CONTENT.key, "inner"))
     for dimension, name in _READABLE_NAMES.items():
-        values = warehouse[dimension].select(dimension.key, F.col(dimension.natural_key).alias(name))
-        lookups.append(Lookup(values, dimension.key))
+        value = F.col(dimension.natural_key).alias(name)
+        lookups.append(Lookup(warehouse[dimension].select(dimension.key, value), dimension.key))
     return lookup_each(facts, lookups, row_id=FACTS.key)
 
 

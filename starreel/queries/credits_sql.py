@@ -47,7 +47,8 @@ CREDIT_AUDIT = union_all(
 COUNTRY_GENRE_MATRIX = f"""
 WITH credits AS (
     SELECT fact_id, c.item AS country, g.item AS genre
-    FROM fact_catalogo JOIN {COUNTRY_ITEMS} c USING (pais_id) JOIN {GENRE_ITEMS} g USING (categoria_id)),
+    FROM fact_catalogo JOIN {COUNTRY_ITEMS} c USING (pais_id)
+    JOIN {GENRE_ITEMS} g USING (categoria_id)),
 countries AS (SELECT country, count(DISTINCT fact_id) AS facts FROM credits GROUP BY 1)
 SELECT country, genre, count(*) AS titles, count(*) / facts AS share,
        rank() OVER (PARTITION BY country ORDER BY count(*) DESC) AS genre_rank
@@ -88,7 +89,8 @@ FROM pairs JOIN totals a ON a.item = pairs.item JOIN totals b ON b.item = other
 TOP_DIRECTORS_BY_COUNTRY = f"""
 SELECT c.item AS country, d.item AS director, count(*) AS works,
        (row_number() OVER (PARTITION BY c.item ORDER BY count(*) DESC, d.item))::INT AS place
-FROM fact_catalogo JOIN {COUNTRY_ITEMS} c USING (pais_id) JOIN {DIRECTOR_ITEMS} d USING (director_id)
+FROM fact_catalogo JOIN {COUNTRY_ITEMS} c USING (pais_id)
+JOIN {DIRECTOR_ITEMS} d USING (director_id)
 GROUP BY c.item, d.item QUALIFY place <= 3
 """
 
@@ -96,7 +98,8 @@ DIRECTOR_CAREERS = f"""
 SELECT item AS director, count(*) AS works, {FILMS} AS films, {SERIES} AS series,
        count(*) FILTER (item_count > 1) AS shared_works, min(release_year) AS first_year,
        max(release_year) AS last_year, nullif(max(gap), 0) AS longest_gap
-FROM (SELECT *, release_year - lag(release_year) OVER (PARTITION BY item ORDER BY release_year) AS gap
+FROM (SELECT *,
+             release_year - lag(release_year) OVER (PARTITION BY item ORDER BY release_year) AS gap
       FROM fact_catalogo JOIN dim_contenido USING (contenido_id)
       JOIN {DIRECTOR_ITEMS} USING (director_id)
       WHERE release_year BETWEEN 1895 AND 2026)

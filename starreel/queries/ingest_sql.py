@@ -46,7 +46,9 @@ _RECORDS = """(
 
 
 def _bound_records(position: Callable[[str], object]) -> str:
-    values = ", ".join(f"nullif(fields[{position(name)}], '\\N') AS {name}" for name in SOURCE_COLUMNS)
+    values = ", ".join(
+        f"nullif(fields[{position(name)}], '\\N') AS {name}" for name in SOURCE_COLUMNS
+    )
     return f"""
         SELECT * REPLACE (CASE WHEN regexp_full_match(release_year, '[+-]?[0-9]+')
                                THEN try_cast(release_year AS INT) END AS release_year)

@@ -59,7 +59,7 @@ def csv_to_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the feed's new titles to the warehouse; return the new facts that are no duplicates."""
+    """Append the feed's new titles to the warehouse; return the new facts that stay."""
     store = store_with_copies(spark, data_dir, *STAR)
     load.incremental_load(store, as_staging(open_tables(spark, data_dir)[FEED]))
     warehouse = store.warehouse()

@@ -44,7 +44,8 @@ def _accepted(staging: str) -> str:
     return f"""(
         SELECT * FROM (SELECT *, {VERSION} AS version, {DATE_ADDED} AS fecha
                        FROM {cleaned(staging)} WHERE NOT {UNFIT_FACT})
-        QUALIFY version = first_value(version) OVER (PARTITION BY {key("show_id")} ORDER BY src_ord))"""
+        QUALIFY version = first_value(version)
+                          OVER (PARTITION BY {key("show_id")} ORDER BY src_ord))"""
 
 
 def _numbered_names(rows: str, value: str, where: str = "true") -> str:
@@ -178,7 +179,8 @@ EXTENDED_GENRES = _extended(
 EXTENDED_DATES = f"""
 SELECT *, false AS added FROM dim_dates
 UNION ALL
-SELECT row_number() OVER (ORDER BY min(src_ord)) + (SELECT coalesce(max(date_id), 0) FROM dim_dates),
+SELECT row_number() OVER (ORDER BY min(src_ord))
+           + (SELECT coalesce(max(date_id), 0) FROM dim_dates),
        fecha, year(fecha)::INT, month(fecha)::INT, monthname(fecha), quarter(fecha)::INT,
        dayname(fecha), true
 FROM (SELECT src_ord, {DATE_ADDED} AS fecha FROM {_CLEANED})

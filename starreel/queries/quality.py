@@ -8,7 +8,7 @@ from starreel.operators import constraints
 from starreel.plans import duplicates, integrity, profiling
 from starreel.plans.cleaning import FACT_REQUIRED
 from starreel.queries.workspace import open_tables
-from starreel.schema import STAGING
+from starreel.schema import CONTENT, STAGING
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +61,12 @@ def lookup_miss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.lookup_misses(open_tables(spark, data_dir)[STAGING])
 
 
+def reload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titles that a full load of staging would add to, change in or drop from the warehouse."""
+    tables = open_tables(spark, data_dir)
+    return profiling.reload_changes(tables[STAGING], tables[CONTENT])
+
+
 def find_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts that repeat an earlier fact's title, director and release year."""
     return duplicates.duplicate_facts(open_tables(spark, data_dir))

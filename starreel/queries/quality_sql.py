@@ -9,6 +9,8 @@ from starreel.queries.shared_sql import (
     DIMENSIONS,
     DIRECTOR_NAME,
     GENRE_NAME,
+    UNFIT_FACT,
+    VERSION,
     cleaned,
     key,
     union_all,
@@ -106,6 +108,21 @@ FROM ({_MISSED_NAMES}
 GROUP BY 1, 2
 """
 
+RELOAD_CHANGES = f"""
+WITH staged AS (
+    SELECT show_id, src_ord, {key("show_id")} AS show_key, {VERSION} AS version
+    FROM {cleaned("catalog_raw")} WHERE NOT {UNFIT_FACT}
+    QUALIFY src_ord = min(src_ord) OVER (PARTITION BY show_key)),
+stored AS (
+    SELECT show_id, contenido_id, {key("show_id")} AS show_key, {VERSION} AS version
+    FROM (SELECT *, show_id_original AS show_id, tipo AS type FROM dim_contenido)
+    QUALIFY contenido_id = min(contenido_id) OVER (PARTITION BY show_key))
+SELECT coalesce(stored.show_id, staged.show_id) AS show_id, contenido_id, src_ord,
+       CASE WHEN contenido_id IS NULL THEN 'added' WHEN src_ord IS NULL THEN 'dropped'
+            ELSE 'changed' END AS change
+FROM staged FULL JOIN stored USING (show_key) WHERE staged.version IS DISTINCT FROM stored.version
+"""
+
 DUPLICATE_FACTS = f"""
 SELECT fact_id, title,
        count(*) OVER (PARTITION BY {key("title")}, director_id, release_year

@@ -35,49 +35,49 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivered record of each title, director and release year."""
     store = new_store(spark)
-    _replay_feed(spark, data_dir, lambda feed: loading.start_first_listings(feed, store))
+    _replay_feed(spark, data_dir, loading.start_first_listings, store)
     return store.read(loading.FIRST_LISTINGS).drop("listing")
 
 
 def stream_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The director lists that the feed adds to the dimension, with their keys."""
     store = store_with_copies(spark, data_dir, DIRECTORS)
-    _replay_feed(spark, data_dir, lambda feed: loading.start_dimension_load(feed, store, DIRECTORS))
+    _replay_feed(spark, data_dir, loading.start_dimension_load, store, DIRECTORS)
     return store.read(loading.with_first_feed_id(DIRECTORS)).dropna(subset="first_feed_id")
 
 
 def stream_fact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered record resolved to warehouse keys; ``pending`` if its title is not loaded."""
     store, warehouse = new_store(spark), open_tables(spark, data_dir)
-    _replay_feed(spark, data_dir, lambda feed: loading.start_fact_lookup(feed, store, warehouse))
+    _replay_feed(spark, data_dir, loading.start_fact_lookup, store, warehouse)
     return store.read(loading.RESOLVED_RECORDS)
 
 
 def stream_content_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each delivered title."""
     store = new_store(spark)
-    _replay_feed(spark, data_dir, lambda feed: versions.start_current_titles(feed, store))
+    _replay_feed(spark, data_dir, versions.start_current_titles, store)
     return store.read(versions.CURRENT_TITLES).drop("show_key", "exported_at")
 
 
 def stream_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles, films and series per country, by each delivered title's current version."""
     store, warehouse = new_store(spark), open_tables(spark, data_dir)
-    _replay_feed(spark, data_dir, lambda feed: versions.start_country_summary(feed, store, warehouse))
+    _replay_feed(spark, data_dir, versions.start_country_summary, store, warehouse)
     return store.read(versions.LIVE_COUNTRY_SUMMARY)
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's volume, late records and common flaws per day of export."""
     store = new_store(spark)
-    _replay_feed(spark, data_dir, lambda feed: monitoring.start_daily_quality(feed, store))
+    _replay_feed(spark, data_dir, monitoring.start_daily_quality, store)
     return store.read(monitoring.DAILY_QUALITY)
 
 
 def _replay_feed(
-    spark: SparkSession, data_dir: str, start: Callable[[DataFrame], StreamingQuery]
+    spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *arguments
 ) -> None:
     inbox = new_location(spark, "inbox")
     for records in in_turns(open_tables(spark, data_dir)[FEED], F.col(FEED.key), TURNS):
         records.write.mode("append").parquet(inbox)
-        start(read_feed(spark, inbox)).awaitTermination()
+        start(read_feed(spark, inbox), *arguments).awaitTermination()

@@ -50,7 +50,8 @@ ORDER BY 2 DESC, 1 LIMIT 10
 SPANISH_COPRODUCTIONS = f"""
 SELECT count(*) AS total, sum((cell = 'spain')::INT)::BIGINT AS produccion_propia,
        sum(contains(cell, ',')::INT)::BIGINT AS coproduccion
-FROM fact_catalogo JOIN (SELECT pais_id, {key("country_name")} AS cell FROM dim_paises) USING (pais_id)
+FROM fact_catalogo
+JOIN (SELECT pais_id, {key("country_name")} AS cell FROM dim_paises) USING (pais_id)
 WHERE contains(cell, 'spain')
 """
 

@@ -47,7 +47,8 @@ TOO_LONG = """coalesce(length(show_id) > 20 OR length(title) > 250
                        OR length(rating) > 20 OR length(duration) > 50, false)"""
 UNFIT_CONTENT = f"(show_id IS NULL OR type IS NULL OR title IS NULL OR {BAD_TYPE} OR {TOO_LONG})"
 UNFIT_FACT = f"({UNFIT_CONTENT} OR release_year IS NULL)"
-VERSION = "to_json([" + ", ".join(map(key, ("type", "title", "rating", "duration", "description"))) + "])"
+VERSION = f"""to_json([{key("type")}, {key("title")}, {key("rating")}, {key("duration")},
+                       {key("description")}])"""
 
 SEGMENT = f"""
     CASE WHEN {IS_SERIES} THEN 'Serie de TV'

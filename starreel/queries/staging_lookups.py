@@ -26,7 +26,8 @@ def slipped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_slipped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of staging after the first cleaning step. Rows without a rating stay."""
-    return saved(cleaning.drop_misplaced_durations(open_tables(spark, data_dir)[STAGING]), "staging")
+    staging = open_tables(spark, data_dir)[STAGING]
+    return saved(cleaning.drop_misplaced_durations(staging), "staging")
 
 
 def with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starreel.plans import deliveries, duplicates, facts, removals
 from starreel.queries.workspace import new_store, open_tables, saved, store_with_copies
-from starreel.schema import CONTENT, FACTS, FEED, REMOVAL_REQUESTS
+from starreel.schema import CONTENT, FACTS, FEED, OPTIONAL_DIMENSIONS, REMOVAL_REQUESTS, STAR
 from starreel.sources.scratch import new_location
 
 
@@ -45,11 +45,18 @@ def delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_set_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after deleting the requested directors, countries, genres and dates."""
-    store = store_with_copies(spark, data_dir, *removals.OPTIONAL_DIMENSIONS, FACTS)
+    store = store_with_copies(spark, data_dir, *OPTIONAL_DIMENSIONS, FACTS)
     removals.remove_optional_rows(store, open_tables(spark, data_dir)[REMOVAL_REQUESTS])
     return store.read(FACTS)
 
 
+def repair_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table without facts that lack content, and with other dangling keys emptied."""
+    store = store_with_copies(spark, data_dir, *STAR)
+    removals.repair_links(store)
+    return store.read(FACTS)
+
+
 def cluster_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the facts by release year and content; describe each year as stored."""
     location = new_location(spark, FACTS.name)

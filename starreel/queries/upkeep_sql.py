@@ -87,6 +87,15 @@ SELECT * REPLACE ({_emptied("dim_directores", "director_id")},
 FROM fact_catalogo
 """
 
+REPAIRED_FACTS = """
+SELECT fact_id, contenido_id, d.director_id, c.pais_id, g.categoria_id, t.date_id, release_year
+FROM fact_catalogo f JOIN dim_contenido USING (contenido_id)
+LEFT JOIN dim_directores d ON d.director_id = f.director_id
+LEFT JOIN dim_paises c ON c.pais_id = f.pais_id
+LEFT JOIN dim_categorias g ON g.categoria_id = f.categoria_id
+LEFT JOIN dim_dates t ON t.date_id = f.date_id
+"""
+
 # The number of files per year depends on the cluster, so it is not stated.
 FACTS_PER_RELEASE_YEAR = """
 SELECT release_year, count(*) AS facts, count(DISTINCT contenido_id) AS contents,

@@ -33,7 +33,7 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table. ``key`` identifies a row; ``natural_key`` is the value a dimension row stands for."""
+    """A table. ``key`` identifies a row; ``natural_key`` is what a dimension row stands for."""
 
     name: str
     fields: tuple[Field, ...]
@@ -151,7 +151,11 @@ FACTS = Table(
 
 # A row of these three dimensions is a whole comma list, such as "Spain, France".
 LIST_DIMENSIONS = (DIRECTORS, COUNTRIES, GENRES)
-DIMENSIONS = (CONTENT, *LIST_DIMENSIONS, DATES)
+
+# A fact may lack a row in these; it cannot be without its content.
+OPTIONAL_DIMENSIONS = (*LIST_DIMENSIONS, DATES)
+
+DIMENSIONS = (CONTENT, *OPTIONAL_DIMENSIONS)
 STAR = (*DIMENSIONS, FACTS)
 
 # Staged rows that a load refused, with the reason.

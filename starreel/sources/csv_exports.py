@@ -11,17 +11,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from starreel.operators.joins import lookup
+from starreel.functions.columns import computed_once
+from starreel.operators.joins import Lookup, lookup, lookup_each
 from starreel.operators.numbering import total_before
 from starreel.schema import SOURCE_COLUMNS, SOURCE_FIELDS, STAGING, Field, Table
 from starreel.sources.scratch import materialize
 
 RECORD_END = "\r\n"
-NULL_MARKER = "\\N"
-LINES_PER_PART = 100_000
+LINES_PER_PART = 50_000
+
+# A file that is larger than this and yet has only one line does not end its records in CRLF.
+LONGEST_HEADER_BYTES = 4096
 
 # Staging as an import writes it: each record also says which file and line it came from.
 IMPORTED_STAGING = Table(
@@ -42,15 +46,16 @@ def read_exports(spark: SparkSession, folder: str, whole_files: bool = False) ->
     ``whole_files`` for exports that end records in a bare line feed or have CRLF inside a field;
     each file is then read by one task.
     """
-    records = _by_position(spark.read, folder, whole_files)
-    return _numbered(materialize(records.select(*_place_in_folder(), *_positional_fields())))
+    lines = _with_place(_scan_by_position(spark.read, folder, whole_files))
+    lines = materialize(_typed(_restore_empty(lines, SOURCE_COLUMNS)))
+    return _numbered_records(lines, _splits(lines)).select(IMPORTED_STAGING.columns)
 
 
 def stream_exports(spark: SparkSession, folder: str, whole_files: bool = False) -> DataFrame:
     """The records of exports as they arrive in a folder: ``file_name`` and the source columns."""
-    records = _by_position(spark.readStream, folder, whole_files)
-    file_name = _export_name("_metadata.file_path").alias("file_name")
-    return records.select(file_name, *_positional_fields())
+    records = _scan_by_position(spark.readStream.option("header", True), folder, whole_files)
+    records = records.select(_export_name("_metadata.file_path").alias("file_name"), "*")
+    return _typed(_restore_empty(records, SOURCE_COLUMNS))
 
 
 def read_exports_by_header(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -60,26 +65,24 @@ def read_exports_by_header(spark: SparkSession, folder: str) -> tuple[DataFrame,
     layouts are read in one scan: each record is joined to the field positions of its file.
     """
     text = spark.read.text(folder, lineSep=RECORD_END, recursiveFileLookup=True)
-    lines = materialize(text.select(*_place_in_folder(), "value"))
-    first_lines = lines.where("_split_start = 0").groupBy("_path").agg(F.min("_line").alias("_line"))
-    headers = materialize(lines.join(materialize(first_lines.select("_line")), "_line"))
+    lines = materialize(_with_place(text))
+    splits = _splits(lines)
+    first_lines = splits.where("_split._start = 0").select("file_name", "_first_line")
+    headers = materialize(lines.join(first_lines, F.col("_line") == F.col("_first_line")))
     width = headers.agg(F.max(_field_count("value"))).first()[0] or 1
 
-    names = F.transform(_fields(width), lambda name: F.lower(name))
-    headers = _parsed(headers, width).withColumn("header", F.array_compact(names))
+    names = F.array_compact(F.transform("_fields", lambda name: F.lower(name)))
+    headers = _with_fields(headers, width).select("_path", "file_name", names.alias("header"))
     positions = F.array(*(F.array_position("header", name) - 1 for name in SOURCE_COLUMNS))
-    layouts = headers.select("_path", F.col("_line").alias("_header"), positions.alias("_positions"))
-
-    records = lookup(lines, layouts, "_path", row_id="_line").where("_line != _header")
-    records = _parsed(_numbered(records), width).withColumn("_fields", _fields(width))
-    values = [
-        F.get("_fields", F.col("_positions")[index].cast("int"))
-        for index in range(len(SOURCE_FIELDS))
-    ]
-    return (
-        records.select("src_ord", "file_name", "record_no", *_typed(values)),
-        headers.select(_export_name("_path").alias("file_name"), "header").distinct(),
-    )
+    layouts = headers.select("_path", positions.cast("array<int>").alias("_positions"))
+
+    records = _numbered_records(lines, splits, Lookup(layouts, "_path"))
+    bound = {
+        name: F.expr(f"get(_fields, _positions[{index}])")
+        for index, name in enumerate(SOURCE_COLUMNS)
+    }
+    records = _typed(_with_fields(records, width).withColumns(bound))
+    return records.select(IMPORTED_STAGING.columns), headers.drop("_path").distinct()
 
 
 def write_exports(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
@@ -111,51 +114,48 @@ def write_exports(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER
 
 
 def _text_schema(names: Sequence[str]) -> str:
-    return ", ".join(f"`{name}` string" for name in (*names, _IRREGULAR))
+    return ", ".join(f"{name} string" for name in (*names, _IRREGULAR))
 
 
-def _by_position(reader, folder: str, whole_files: bool) -> DataFrame:
+def _scan_by_position(
+    reader: DataFrameReader | DataStreamReader, folder: str, whole_files: bool
+) -> DataFrame:
     framing = {"multiLine": True} if whole_files else {"lineSep": RECORD_END}
-    return (
-        reader.schema(_text_schema(SOURCE_COLUMNS))
-        .options(header=True, recursiveFileLookup=True, **framing, **_PARSER_OPTIONS)
-        .csv(folder)
-    )
-
-
-def _positional_fields() -> list[Column]:
-    return _typed(_restore_empty([F.col(name) for name in SOURCE_COLUMNS], F.col(_IRREGULAR)))
-
+    reader = reader.options(recursiveFileLookup=True, **framing, **_PARSER_OPTIONS)
+    return reader.schema(_text_schema(SOURCE_COLUMNS)).csv(folder)
 
-def _parsed(lines: DataFrame, width: int) -> DataFrame:
-    schema = _text_schema([str(index) for index in range(width)])
-    return lines.withColumn("_record", F.from_csv("value", schema, _PARSER_OPTIONS))
 
+def _with_fields(lines: DataFrame, width: int) -> DataFrame:
+    """Parse each line's ``value`` into the array ``_fields``, which has ``width`` elements."""
+    names = [f"_field_{index}" for index in range(width)]
+    parsed = lines.withColumn("_record", F.from_csv("value", _text_schema(names), _PARSER_OPTIONS))
+    fields = _restore_empty(parsed.select("*", "_record.*"), names)
+    return fields.select(*lines.columns, computed_once(F.array(names)).alias("_fields"))
 
-def _fields(width: int) -> Column:
-    record = F.col("_record")
-    return F.array(_restore_empty([record[str(index)] for index in range(width)], record[_IRREGULAR]))
 
-
-def _field_count(record: str | Column) -> Column:
+def _field_count(record: str) -> Column:
     return F.regexp_count(F.regexp_replace(record, '"[^"]*"', ""), F.lit(",")) + 1
 
 
-def _restore_empty(values: Sequence[Column], irregular: Column) -> list[Column]:
+def _restore_empty(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Spark reads empty and missing fields alike as null; only a short record lacks any."""
-    present = F.coalesce(_field_count(irregular), F.lit(len(values)))
-    return [F.coalesce(value, F.when(present > index, "")) for index, value in enumerate(values)]
-
-
-def _typed(values: Sequence[Column]) -> list[Column]:
-    columns = []
-    for field, value in zip(SOURCE_FIELDS, values):
-        if field.type == "int":
-            typed = F.when(value.rlike(r"\A[+-]?[0-9]+\z"), value.try_cast("int"))
-        else:
-            typed = F.when(value != NULL_MARKER, value)
-        columns.append(typed.alias(field.name))
-    return columns
+    present = F.coalesce(_field_count(_IRREGULAR), F.lit(len(names)))
+    restored = {
+        name: F.expr(f"coalesce({name}, if(_present > {index}, '', NULL))")
+        for index, name in enumerate(names)
+    }
+    counted = records.withColumn("_present", present)
+    return counted.withColumns(restored).drop("_present", _IRREGULAR)
+
+
+def _typed(records: DataFrame) -> DataFrame:
+    conversions = {
+        "string": r"if({0} = r'\N', NULL, {0})",
+        "int": r"if({0} RLIKE r'\A[+-]?[0-9]+\z', try_cast({0} AS int), NULL)",
+    }
+    return records.withColumns(
+        {field.name: F.expr(conversions[field.type].format(field.name)) for field in SOURCE_FIELDS}
+    )
 
 
 def _export_name(path: str) -> Column:
@@ -171,33 +171,48 @@ def _export_name(path: str) -> Column:
     )
 
 
-def _place_in_folder() -> list[Column]:
-    """Where a line was read. ``_line`` depends on how files were split, so store it at once."""
-    return [
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_split_start"),
-        F.monotonically_increasing_id().alias("_line"),
-    ]
+def _with_place(lines: DataFrame) -> DataFrame:
+    """Add where each line was read. ``_line`` depends on how files are split, so store it now."""
+    return lines.selectExpr(
+        "*",
+        "_metadata.file_path AS _path",
+        "_metadata.file_block_start AS _start",
+        "_metadata.file_size AS _file_size",
+        "monotonically_increasing_id() AS _line",
+    )
 
 
-def _numbered(records: DataFrame) -> DataFrame:
-    """Add ``file_name``, ``record_no`` and ``src_ord``, sorting only one row per file split."""
-    order = ["file_name", "_path", "_split_start"]
-    split = F.struct("_path", "_split_start").alias("_split")
-    splits = (
-        records.groupBy("_path", "_split_start")
-        .agg(F.count("*").alias("records"), (1 - F.min("_line")).alias("shift"))
-        .withColumn("file_name", _export_name("_path"))
+def _splits(lines: DataFrame) -> DataFrame:
+    """One row per file split, with the shifts that turn its ``_line`` values into record numbers.
+
+    Only these few rows are sorted; the records themselves are numbered where they lie.
+    """
+    headers = (F.col("_start") == 0).cast("int")
+    records = F.count("*") - headers
+    is_one_long_line = (records == 0) & (F.max("_file_size") > LONGEST_HEADER_BYTES)
+    complaint = F.concat("_path", F.lit(" has no CRLF line ends; read it as a whole file"))
+    splits = lines.groupBy("_path", "_start").agg(
+        F.min("_line").alias("_first_line"),
+        F.when(is_one_long_line, F.raise_error(complaint)).otherwise(records).alias("records"),
     )
-    shifts = splits.select(
-        split,
-        "file_name",
-        (F.col("shift") + total_before("records", ["file_name"], order)).alias("_in_file"),
-        (F.col("shift") + total_before("records", [], order)).alias("_in_folder"),
+    order = ["file_name", "_path", "_start"]
+    shift = 1 - headers - F.col("_first_line")
+    return materialize(
+        splits.withColumn("file_name", _export_name("_path")).select(
+            F.struct("_path", "_start").alias("_split"),
+            "file_name",
+            "_first_line",
+            (shift + total_before("records", ["file_name"], order)).alias("_in_file"),
+            (shift + total_before("records", [], order)).alias("_in_folder"),
+        )
     )
-    line = F.col("_line")
+
+
+def _numbered_records(lines: DataFrame, splits: DataFrame, *others: Lookup) -> DataFrame:
+    """The lines that are not headers, with ``file_name``, ``record_no`` and ``src_ord``."""
+    placed = lines.withColumn("_split", F.struct("_path", "_start"))
     return (
-        lookup(records.select("*", split), materialize(shifts), "_split", row_id="_line")
-        .withColumns({"record_no": line + F.col("_in_file"), "src_ord": line + F.col("_in_folder")})
-        .drop("_split", "_path", "_split_start", "_line", "_in_file", "_in_folder")
+        lookup_each(placed, [Lookup(splits, "_split"), *others], row_id="_line")
+        .where("_start > 0 OR _line > _first_line")
+        .selectExpr("*", "_line + _in_file AS record_no", "_line + _in_folder AS src_ord")
     )

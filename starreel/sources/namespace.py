@@ -63,7 +63,8 @@ class Namespace:
         return literal_table(
             self.spark,
             (column for columns in described for column in columns),
-            "table_name string, column_name string, ordinal int, data_type string, required boolean",
+            "table_name string, column_name string, ordinal int, "
+            "data_type string, required boolean",
         )
 
     def _create_table(self, table: Table) -> None:

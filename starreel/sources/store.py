@@ -22,7 +22,7 @@ from contextlib import contextmanager
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starreel.operators.joins import lookup
@@ -36,6 +36,8 @@ from starreel.warehouse import Warehouse
 # A data file's path inside the store is tables/<table>/<write id>/<file>.
 _FILE_DEPTH = 4
 
+SMALL_FILE_BYTES = 16 * 2**20
+
 
 class ConcurrentPublishError(RuntimeError):
     """Another job published while this one was writing. Nothing changed; run the job again."""
@@ -124,6 +126,19 @@ class Draft(Snapshot):
         """Add stored ``rows``, each in place of the row with the same key if there is one."""
         self._rewrite(table, rows.select(table.key), rows.select(table.columns))
 
+    def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> None:
+        """Merge the small files that many writes leave in each table. Large ones stay."""
+        for name in self.table_names:
+            if len(self._paths[name]) < 2:
+                continue
+            listing = self.spark.read.format("binaryFile").load(self.locations(name))
+            sizes = dict(listing.select(_inside_store("path"), "length").collect())
+            small = sorted(file for file, size in sizes.items() if size < small_bytes)
+            if len(small) > 1:
+                rows = self.spark.read.parquet(*self._absolute(small), mergeSchema=True)
+                merged = self._write(table_like(name, rows), rows.hint("rebalance"))
+                self._paths[name] = [*sorted(sizes.keys() - small), merged]
+
     def mark_batch(self, stream: str, batch_id: int) -> None:
         """Record a streaming batch with its data, so that a replay of it can be recognized."""
         self._batches[stream] = batch_id
@@ -158,9 +173,13 @@ class Draft(Snapshot):
         self._paths[table.name] = [*sorted(files - affected), self._write(table, rows)]
 
 
+def _inside_store(file_uri: str) -> Column:
+    return F.substring_index(file_uri, "/", -_FILE_DEPTH)
+
+
 def _files_holding(stored: DataFrame, keys: DataFrame, row_id: str) -> set[str]:
     (column,) = keys.columns
-    located = stored.withColumn("_file", F.substring_index("_metadata.file_path", "/", -_FILE_DEPTH))
+    located = stored.withColumn("_file", _inside_store("_metadata.file_path"))
     matches = lookup(located, keys, column, row_id=row_id, how="left_semi")
     return {file for (file,) in matches.select("_file").distinct().collect()}
 
@@ -209,11 +228,10 @@ class Store:
             writes = [partial(draft.replace, table, rows) for table, rows in tables.items()]
             concurrently(self.spark, writes)
 
-    def compact(self, table_name: str) -> None:
-        """Rewrite a table that many small writes have scattered, sorted by its first column."""
+    def compact(self) -> None:
+        """Merge the small files of every table."""
         with self.transaction() as draft:
-            rows = draft.read_as_written(table_name)
-            draft.replace(table_like(table_name, rows), rows.orderBy(rows.columns[0]))
+            draft.compact()
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Folders that none of the last versions uses: old data, and that of stopped jobs.

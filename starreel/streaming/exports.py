@@ -14,13 +14,17 @@ STREAMED_STAGING = Table("streamed_staging", (Field("file_name"), *SOURCE_FIELDS
 
 
 def start_export_staging(
-    spark: SparkSession, exports_dir: str, location: str, every: str | None = None
+    spark: SparkSession,
+    exports_dir: str,
+    location: str,
+    every: str | None = None,
+    whole_files: bool = False,
 ) -> StreamingQuery:
     """Append the cleaned records of each new export to a staging table at ``location``.
 
     Spark's file sink logs the files that it commits, so each record is staged exactly once.
     """
-    records = clean(stream_exports(spark, exports_dir))
+    records = clean(stream_exports(spark, exports_dir, whole_files))
     writer = triggered(records, f"{location}/streams/{STREAMED_STAGING.name}", every)
     return writer.format("parquet").start(f"{location}/{STREAMED_STAGING.name}")
 

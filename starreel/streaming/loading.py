@@ -65,7 +65,8 @@ def start_dimension_load(
     def extend(batch: DataFrame, draft: Draft) -> None:
         after = draft.warehouse().highest_ids(dimension)[dimension]
         rows = missing_rows(dimension, batch, draft.read(dimension), after)
-        draft.append(with_first_feed_id(dimension), rows.withColumnRenamed("src_ord", "first_feed_id"))
+        traced = rows.withColumnRenamed("src_ord", "first_feed_id")
+        draft.append(with_first_feed_id(dimension), traced)
 
     return start_into_store(records, store, dimension.name, extend, every)
 

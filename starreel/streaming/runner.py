@@ -18,6 +18,9 @@ from starreel.sources.store import Draft, Store
 
 BatchJob = Callable[[DataFrame, Draft], None]
 
+# Every batch adds files, and every later batch opens them, so they are merged now and then.
+BATCHES_PER_COMPACTION = 25
+
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The feed records in the Parquet files that arrive in ``folder``.
@@ -58,6 +61,8 @@ def start_into_store(
         with store.transaction() as draft:
             job(batch, draft)
             draft.mark_batch(name, batch_id)
+            if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+                draft.compact()
 
     writer = triggered(stream, f"{store.location}/streams/{name}", every)
     return writer.outputMode(output_mode).foreachBatch(apply_once).start()

@@ -53,7 +53,8 @@ def start_current_titles(feed: DataFrame, store: Store, every: str | None = None
 
     def merge(batch: DataFrame, draft: Draft) -> None:
         def upsert() -> None:
-            draft.upsert(CURRENT_TITLES, _newer_versions(latest_content(batch), draft, CURRENT_TITLES))
+            changes = _newer_versions(latest_content(batch), draft, CURRENT_TITLES)
+            draft.upsert(CURRENT_TITLES, changes)
 
         concurrently(draft.spark, [upsert, partial(refuse_unfit_content, draft, batch)])
 

@@ -17,24 +17,29 @@ from tests.support.tables import title
 
 ROWS = 3600
 
-DIRECTORS = ["Ana Ramos", "Ram", "A", "Íñigo Paz", "Inigo Paz", "Жанна Ли", "50% Crew", "A_a", "x\\y"]
-DIRECTORS += ["Unknown", "unknówn", "", "Zoë Lee", "Zoë Lee", *(f"Crew {n}" for n in range(90))]
+DIRECTORS = ["Ana Ramos", "Ram", "A", "Íñigo Paz", "Inigo Paz", "Жанна Ли", "50% Crew"]
+DIRECTORS += ["A_a", "x\\y", "Unknown", "unknówn", ""]
+DIRECTORS += ["Zoe\u0308 Lee", "Zoë Lee", *(f"Crew {n}" for n in range(90))]
 COUNTRIES = ["Spain", "SPÁIN", "India", "Indiara", "United States", "united kingdom", "Japan"]
 COUNTRIES += ["Niger", "Nigeria", "Unknown", "", " ", "Côte d'Or", "\tChad", "星島"]
-GENRES = ["Sagas", "Serial Sagas", "Crónicas", "cronicas", "Song & Dance", "", "unknown", "a.*", "🎬"]
+GENRES = ["Sagas", "Serial Sagas", "Crónicas", "cronicas", "Song & Dance"]
+GENRES += ["", "unknown", "a.*", "🎬"]
 TYPES = ["Movie"] * 12 + ["TV Show"] * 6 + ["MÓVIE", "tv show", "Movie ", "", "Short"]
 RATINGS = ["TV-MA", "tv-ma", "R", "PG", "PG ", "TV-Y", "G", "UR", "ur", "", " "] * 3
 RATINGS += ["74 min", "74 MÍN", "r" * 20, "r" * 21]
 DURATIONS = ["89 min", "90 min", "120 MIN", "121min", " 95 mín", "about 95 min", "95", "", "0 min"]
-DURATIONS += ["2 Seasons", "1 Season", "-5 min", "\t80 min", "007 min", "3000000000 min", "9" * 5 + "m" * 46]
+DURATIONS += ["2 Seasons", "1 Season", "-5 min", "\t80 min", "007 min"]
+DURATIONS += ["3000000000 min", "9" * 5 + "m" * 46]
 DATES = ["March 4, 2019", " march 04, 2019 ", "JULY 15, 2020", "February 29, 2020", "May 1, 1500"]
 DATES += ["February 29, 2019", "Mar 4, 2019", "March 4,2019", "March 4, 19", "March 004, 2019", ""]
 DATES += ["  ", "2019-03-04", "March 4, 2019\n", "\tMarch 4, 2019", "March 0, 2019", "June 9, 2031"]
-TITLES = ["Río Rojo", "RIO ROJO", "Rio Roja", "Rio Rojos", "io Rojo", "Río Rojo ", "", "Luz", "Luza"]
-TITLES += ["Luzan", "Luzam", "Cine 🎬", "Cine 星", 'Say "Hi", Bo', "aaaaa", "aaaaaa", "é" * 250, "t" * 251]
+TITLES = ["Río Rojo", "RIO ROJO", "Rio Roja", "Rio Rojos", "io Rojo", "Río Rojo ", ""]
+TITLES += ["Luz", "Luza", "Luzan", "Luzam", "Cine 🎬", "Cine 星", 'Say "Hi", Bo']
+TITLES += ["aaaaa", "aaaaaa", "é" * 250, "t" * 251]
 DESCRIPTIONS = ["x", "X", "", "a, b", 'one\n"two"', "café", "CAFE", "long " * 400]
 YEARS = [1894, 1895, 1999, 2018, 2018, 2018, 2019, 2026, 2027, 0, -40]
-FILE_NAMES = ["b.csv", "B.csv", "a b+c%20.csv", "_hidden.csv", "año=1/x*.csv", "a.csv", "a.csv.gz", ""]
+FILE_NAMES = ["b.csv", "B.csv", "a b+c%20.csv", "_hidden.csv"]
+FILE_NAMES += ["año=1/x*.csv", "a.csv", "a.csv.gz", ""]
 
 HOT_TITLE = {name: title(0)[name] for name in schema.SOURCE_COLUMNS}
 
@@ -155,10 +160,10 @@ def awkward_tables(seed: int) -> dict:
         if make.random() < 1 / 3:
             listing = (dimensions[schema.CONTENT][0][0], dimensions[schema.DIRECTORS][0][0], 2018)
         facts.append((fact_id, *listing[:2], *map(make.nullable, others), listing[2]))
-    requests = [
-        (key, datetime(2025, 1, 1), *(make.nullable(make.pointer(r), 0.7) for r in dimensions.values()))
-        for key in make.ids(60)
-    ]
+    requests = []
+    for request_id in make.ids(60):
+        named = [make.nullable(make.pointer(rows), 0.7) for rows in dimensions.values()]
+        requests.append((request_id, datetime(2025, 1, 1), *named))
     return {
         **dimensions,
         schema.FACTS: facts,

@@ -38,7 +38,7 @@ def test_build_maintain_and_query(spark, run, data_root, tmp_path):
     run("remove", tables / "removal_requests.parquet", warehouse)
     assert 0 < by_position < by_header < facts() < with_feed
 
-    run("compact", warehouse, "dim_contenido")
+    run("compact", warehouse)
     assert "tables/dim_contenido" in run("unused", warehouse)
     assert "broken links: 0" in run("check", warehouse)
     assert f"|{facts()}" in run("sql", warehouse, "SELECT count(*) FROM v_catalogo_completo")
@@ -46,13 +46,25 @@ def test_build_maintain_and_query(spark, run, data_root, tmp_path):
     run("query", warehouse, "reporting.type_share", "--output", tmp_path / "shares")
     assert spark.read.parquet(str(tmp_path / "shares")).count() == 2
 
-    read_table(spark, tables, FEED).write.parquet(str(tmp_path / "inbox"))
-    run("watch-feed", "fact-lookup", tmp_path / "inbox", tmp_path / "live", "--warehouse", warehouse)
-    assert not Store(spark, tmp_path / "live").read(RESOLVED_RECORDS).where("NOT pending").isEmpty()
+    inbox, live = tmp_path / "inbox", tmp_path / "live"
+    read_table(spark, tables, FEED).write.parquet(str(inbox))
+    run("watch-feed", "fact-lookup", inbox, live, "--warehouse", warehouse)
+    assert not Store(spark, live).read(RESOLVED_RECORDS).where("NOT pending").isEmpty()
 
 
-def test_check_fails_on_broken_links(run, data_root):
-    assert "broken links: 0" not in run("check", data_root / "sf0.001", status=1)
+def test_an_adopted_warehouse_fails_the_check_until_it_is_repaired(run, data_root, tmp_path):
+    run("adopt", data_root / "sf0.001", tmp_path)
+    assert "broken links: 0" not in run("check", tmp_path, status=1)
+    run("repair", tmp_path)
+    assert "broken links: 0" in run("check", tmp_path)
+
+
+def test_models_and_deliveries_write_to_their_output(run, data_root, tmp_path):
+    tables = data_root / "sf0.001"
+    run("train", "market-types", tables, tmp_path / "markets")
+    assert (tmp_path / "markets" / "predictions").is_dir()
+    run("publish-deliveries", tables / "catalog_feed.parquet", tmp_path / "deliveries")
+    assert (tmp_path / "deliveries" / "tables" / "published_records").is_dir()
 
 
 def test_queries_are_listed_with_their_purpose(run):

@@ -31,7 +31,7 @@ def export(folder, name: str, *lines: str, end: str = "\r\n") -> str:
 @pytest.mark.parametrize("reader", READERS)
 def test_empty_null_missing_and_surplus_fields(spark, tmp_path, reader):
     lines = ['s1,,"",\\N,"\\N", a ,2019,,,,', "s2,,", 's3,a,"b,c",d,e,f,20x9,g,h,i,,k,l']
-    records = READERS[reader](spark, export(tmp_path, "a.csv", "﻿" + HEADER, *lines))
+    records = READERS[reader](spark, export(tmp_path, "a.csv", "\ufeff" + HEADER, *lines))
     assert sorted_rows(records, *SOURCE_COLUMNS) == [
         ("s1", "", "", None, None, " a ", 2019, "", "", "", ""),
         ("s2", "", "", *[None] * 8),
@@ -73,13 +73,20 @@ def test_whole_files_may_have_other_line_ends(spark, tmp_path):
     assert titles == [(1, "One"), (2, "Two"), (3, "Th\nree")]
 
 
+@pytest.mark.parametrize("reader", ["by position", "by header"])
+def test_other_line_ends_are_refused_instead_of_read_as_one_header(spark, tmp_path, reader):
+    folder = export(tmp_path, "unix.csv", HEADER, *["s1,Movie,One"] * 500, end="\n")
+    with pytest.raises(Exception, match="unix.csv has no CRLF"):
+        READERS[reader](spark, folder)
+
+
 @pytest.mark.parametrize("reader", READERS)
 def test_a_large_export_is_restored_in_parts_and_read_as_one(spark, tmp_path, reader):
     lines = [(0, "big one.csv", HEADER)] + [(n * n, "big one.csv", f"s{n}") for n in range(1, 120)]
     write_exports(frame(spark, EXPORT_LINES, lines[::-1]), str(tmp_path), lines_per_part=10)
     assert len(list(tmp_path.glob("export=*/part=*"))) == 12
-    records = sorted_rows(READERS[reader](spark, str(tmp_path)), "record_no", "file_name", "show_id")
-    assert records == [(n, "big one.csv", f"s{n}") for n in range(1, 120)]
+    records = READERS[reader](spark, str(tmp_path)).select("record_no", "file_name", "show_id")
+    assert sorted_rows(records) == [(n, "big one.csv", f"s{n}") for n in range(1, 120)]
 
 
 def test_drifting_columns_are_bound_by_name_and_reported(store, tmp_path):

@@ -66,7 +66,8 @@ def test_frequent_names_include_all_dominant_and_no_rare_ones(spark, data_dir):
         for column, cell in zip(columns, row)
         for item in {piece.strip(" ") for piece in plain(cell or "").split(",")} - {"", "unknown"}
     )
-    reported = {row[:2]: row[2] for row in rows_of(estimation.approx_frequent_names(spark, data_dir))}
+    estimated = rows_of(estimation.approx_frequent_names(spark, data_dir))
+    reported = {row[:2]: row[2] for row in estimated}
     assert {name for name, rows in exact.items() if rows >= 0.01 * len(staged)} <= reported.keys()
     for name, estimate in reported.items():
         assert exact[name] >= 0.005 * len(staged)

@@ -32,7 +32,7 @@ CASES = {
         "ЖЁЛТЫЙ": "желтыи",
         "ΟΔΌΣ": "οδοσ",
         "İzmir": "izmir",
-        "Zoë": "zoe",
+        "Zoe\u0308": "zoe",
         "Nguyễn": "nguyen",
         " 星 🎬 ": " 星 🎬 ",
         "": "",

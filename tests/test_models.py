@@ -26,7 +26,8 @@ from tests.support.duck import run_sql
 from tests.support.tables import rows_of, sorted_rows, warehouse_of
 
 LABELS = {
-    estimation.predict_audience: f"SELECT contenido_id, nullif({AUDIENCE}, 'other') FROM dim_contenido",
+    estimation.predict_audience: f"""
+        SELECT contenido_id, nullif({AUDIENCE}, 'other') FROM dim_contenido""",
     estimation.predict_genre: f"""
         SELECT fact_id, [trim(piece, ' ') FOR piece IN string_split({key("categoria_name")}, ',')
                          IF trim(piece, ' ') <> ''][1]
@@ -85,7 +86,8 @@ def test_held_out_labels_do_not_influence_predictions(sample, tmp_path):
 
 
 def test_one_label_is_proposed_for_all_titles(spark, tmp_path):
-    warehouse = warehouse_of(spark, {CONTENT: [(1, "a", "Movie", "A", "G"), (2, "b", "Movie", "B", "UR")]})
+    titles = [(1, "a", "Movie", "A", "G"), (2, "b", "Movie", "B", "UR")]
+    warehouse = warehouse_of(spark, {CONTENT: titles})
     predictions = classifiers.predict_audience(warehouse, str(tmp_path))
     assert rows_of(predictions, "predicted") == [("children",)] * 2
 
@@ -114,8 +116,8 @@ def test_the_backtest_keeps_up_with_repeating_last_year(spark, data_root, tmp_pa
     counted = run_sql(
         data_dir,
         f"""SELECT {key("tipo")}, year(fecha_real), month(fecha_real), count(*)
-            FROM fact_catalogo JOIN dim_contenido USING (contenido_id) JOIN dim_dates USING (date_id)
-            GROUP BY ALL""",
+            FROM fact_catalogo JOIN dim_contenido USING (contenido_id)
+            JOIN dim_dates USING (date_id) GROUP BY ALL""",
     )
     added = Counter({row[:3]: row[3] for row in counted})
     rows = rows_of(forecast_additions(Warehouse.from_folder(spark, data_dir), str(tmp_path)))
@@ -176,7 +178,7 @@ def test_few_distinct_profiles_get_a_cluster_each(spark, tmp_path, profiles):
     tables = {
         COUNTRIES: [(n, f"Country {n}") for n in range(30)],
         GENRES: [(n, f"Genre {n}") for n in range(profiles)],
-        FACTS: [{"fact_id": n, "pais_id": n, "categoria_id": min(n, profiles - 1)} for n in range(30)],
+        FACTS: [{"pais_id": n, "categoria_id": min(n, profiles - 1)} for n in range(30)],
     }
     rows = market_types(warehouse_of(spark, tables), str(tmp_path), min_titles=1)
     assert set(rows_of(rows, "cluster", "distance")) == {(n, 0.0) for n in range(profiles)}

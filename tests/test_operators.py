@@ -68,7 +68,8 @@ def test_numbering_is_spread_over_tasks(shuffling_spark):
 
 
 def test_later_copies_are_numbered_across_blocks(shuffling_spark, rng):
-    rows = [(p, rng.choice(["hot", "hot", None, str(p % 40)])) for p in rng.sample(range(10**5), 300)]
+    positions = rng.sample(range(10**5), 300)
+    rows = [(p, rng.choice(["hot", "hot", None, str(p % 40)])) for p in positions]
     seen, expected = Counter(), []
     for position, key in sorted(rows):
         seen[key] += 1
@@ -134,7 +135,7 @@ def least_reachable(edges) -> list[tuple]:
     return sorted(labels.items())
 
 
-@pytest.mark.parametrize("small_graph", [0, 40, 10**6], ids=["contract", "both", "one task"])
+@pytest.mark.parametrize("small_graph", [0, 40, 10**6], ids=["contraction", "both", "one task"])
 def test_components_of_chains_stars_and_loops(spark, rng, small_graph):
     chain = rng.sample(range(1000, 2000), 60)
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(400, 480)), (7, 7)]

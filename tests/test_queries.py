@@ -93,6 +93,7 @@ STATEMENTS = {
     quality.unused_dimension_rows: quality_sql.UNUSED_ROWS,
     quality.staging_profile: quality_sql.TEXT_PROFILE,
     quality.lookup_miss_audit: quality_sql.LOOKUP_MISSES,
+    quality.reload_changes: quality_sql.RELOAD_CHANGES,
     quality.find_duplicates: quality_sql.DUPLICATE_FACTS,
     quality.misspelled_duplicates: quality_sql.MISSPELLED_LISTINGS,
     quality.duplicate_clusters: quality_sql.STAGED_WORKS,
@@ -150,6 +151,7 @@ STATEMENTS = {
     upkeep.dedupe_fact: upkeep_sql.FACTS_WITHOUT_DUPLICATES,
     upkeep.delete_cascade: upkeep_sql.FACTS_AFTER_WITHDRAWALS,
     upkeep.delete_set_null: upkeep_sql.FACTS_AFTER_REMOVALS,
+    upkeep.repair_links: upkeep_sql.REPAIRED_FACTS,
 }
 
 # Queries that promise an order of rows.

@@ -1,4 +1,4 @@
-"""A made-up catalog of twelve edge cases, loaded and reported on, with answers worked out by hand."""
+"""A made-up catalog of twelve edge cases, with its reports worked out by hand."""
 
 from __future__ import annotations
 
@@ -20,7 +20,9 @@ EDGE_CASES = [
     title(6, rating="74 min", duration=None),
     title(7, rating=None, director="", country=None),
     title(8, title="t1", director="ANA RÁMOS"),
-    title(9, type="TV Show", duration="2 Seasons", listed_in="TV Dramas", date_added=" July 15, 2020"),
+    title(
+        9, type="TV Show", duration="2 Seasons", listed_in="TV Dramas", date_added=" July 15, 2020"
+    ),
     title(10, date_added="", duration=None),
     title(11, country="Niger", listed_in=" Dramas"),
     title(12, country="Nigeria", director="x" * 151),

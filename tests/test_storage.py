@@ -64,16 +64,20 @@ def test_only_files_that_hold_a_changed_row_are_rewritten(store, countries):
     stored = store.read(COUNTRIES)
     assert sorted_rows(stored) == [(1, "Spain"), (2, "Chad"), (3, "Perú"), (5, "Fiji")]
     assert set(stored.inputFiles()) & {*untouched, *touched} == set(untouched)
-    assert not any(folder in file for folder in store.unused_folders() for file in stored.inputFiles())
+    for folder in store.unused_folders():
+        assert not any(folder in file for file in stored.inputFiles())
 
 
-def test_compaction_keeps_rows_and_earlier_versions(store, countries):
+def test_compaction_merges_small_files_and_keeps_earlier_versions(store, countries):
     with store.transaction() as draft:
+        large = draft.append(COUNTRIES, countries(*((key, str(key)) for key in range(3, 3000))))
         for key in range(3):
             draft.append(COUNTRIES, countries((key, "Spain")))
-    store.compact(COUNTRIES.name)
-    assert len(store.read(COUNTRIES).inputFiles()) == 1
-    assert rows_of(store.read(COUNTRIES)) == sorted_rows(store.snapshot(1).read(COUNTRIES))
+    with store.transaction() as draft:
+        draft.compact(small_bytes=5000)
+    files = store.read(COUNTRIES).inputFiles()
+    assert len(files) == 2 and large.inputFiles()[0] in files
+    assert sorted_rows(store.read(COUNTRIES)) == sorted_rows(store.snapshot(1).read(COUNTRIES))
     assert (len(store.unused_folders()), store.unused_folders(keep_versions=2)) == (3, [])
 
 

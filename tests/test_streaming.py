@@ -54,7 +54,8 @@ def test_a_duplicate_is_held_back_however_late(store, deliver):
     assert sorted_rows(store.read(loading.FIRST_LISTINGS), "feed_id") == [(1,), (4,)]
 
 
-def test_dimension_keys_are_stable_across_batches(spark, store, deliver):
+def test_dimension_keys_survive_batches_and_compaction(spark, store, deliver, monkeypatch):
+    monkeypatch.setattr("starreel.streaming.runner.BATCHES_PER_COMPACTION", 2)
     store.replace({DIRECTORS: frame(spark, DIRECTORS, [(7, "ANA RAMOS")])})
     job = loading.start_dimension_load
     deliver(job, [title(1), title(3, director="Bo"), title(2, director="")], crash="after")
@@ -65,6 +66,7 @@ def test_dimension_keys_are_stable_across_batches(spark, store, deliver):
         (9, "Bo", 3),
         (10, "Li", 5),
     ]
+    assert len(store.snapshot().locations(DIRECTORS.name)) == 1
 
 
 def test_pending_records_are_kept_whole_and_once(spark, store, deliver):

@@ -90,7 +90,7 @@ def test_removals_change_dimensions_and_facts_in_one_version_and_only_once(spark
 
 
 def test_removing_duplicates_again_deletes_nothing(spark, store):
-    rows = [(key, content, None, None, None, None, 2000) for key, content in enumerate([1, 1, 9, 9])]
+    rows = [(key, content, *[None] * 4, 2000) for key, content in enumerate([1, 1, 9, 9])]
     store.replace({FACTS: frame(spark, FACTS, rows)})
     for _ in range(2):
         duplicates.remove_duplicate_facts(store, frame(spark, CONTENT, TITLES))
