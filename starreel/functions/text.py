@@ -79,7 +79,7 @@ def or_default(text: str | Column, default: str) -> Column:
 
 def strip_leading_commas(text: str | Column) -> Column:
     """Trim a list whose first items are missing, as in ``", Spain"``. Trailing commas stay."""
-    return F.ltrim(F.ltrim(F.trim(text), F.lit(",")))
+    return F.regexp_replace(F.trim(text), "^,+ *", "")
 
 
 def fingerprint(*values: str | Column) -> Column:

@@ -25,8 +25,13 @@ from starreel.warehouse import Warehouse
 
 HISTORY_YEARS = 4
 
-# A change is sustained if it is at least this share of each of the two before it.
+# The last year always keeps at least half of its say.
+PATTERN_WEIGHT = 0.5
+
+# A change is sustained if it is at least this share of each of the two before it, and at least
+# this many standard deviations of counting noise.
 SUSTAINED_SHARE = 0.8
+SUSTAINED_DEVIATIONS = 3
 GROWTH_DAMPING = 0.7
 
 
@@ -77,25 +82,35 @@ def _years_ago(years: int) -> Column:
     return F.coalesce(F.try_element_at("added", month), F.lit(0))
 
 
+def _over_year(value: Column) -> Column:
+    """A sum over the twelve months that are forecast together."""
+    return F.sum(value).over(Window.partitionBy("tipo", "is_backtest"))
+
+
 def _forecast() -> Column:
-    forecast_year = Window.partitionBy("tipo", "is_backtest")
+    """``counts`` are a month's additions one, two, ... years earlier; ``totals`` their years'."""
     counts = [_years_ago(years).cast("double") for years in range(1, HISTORY_YEARS + 1)]
-    totals = [F.sum(count).over(forecast_year) for count in counts]
-    latest, level = counts[0], totals[0]
+    totals = [_over_year(count) for count in counts]
+    return F.greatest(_seasonal_count(counts, totals) * (1 + _growth_rate(totals)), F.lit(0.0))
 
-    # The squared distance between the last year and the pattern, expanded into plain sums.
-    pooled = sum(counts)
-    weight = F.try_divide(level, sum(totals))
+
+def _seasonal_count(counts: list[Column], totals: list[Column]) -> Column:
+    latest, pooled = counts[0], sum(counts)
+    scale = F.try_divide(totals[0], sum(totals))
+    # The squared distance between the last year and the scaled pattern, expanded into plain sums.
     distance = (
-        F.sum(latest * latest).over(forecast_year)
-        - 2 * weight * F.sum(latest * pooled).over(forecast_year)
-        + weight * weight * F.sum(pooled * pooled).over(forecast_year)
+        _over_year(latest * latest)
+        - 2 * scale * _over_year(latest * pooled)
+        + scale * scale * _over_year(pooled * pooled)
     )
-    counting_noise = level * (1 - weight)
-    blend = F.when(distance > counting_noise, counting_noise / distance).otherwise(1)
-    seasonal = latest + blend * (weight * pooled - latest)
+    counting_noise = totals[0] * (1 - scale)
+    share_of_noise = F.when(distance > counting_noise, counting_noise / distance).otherwise(1)
+    return latest + PATTERN_WEIGHT * share_of_noise * (scale * pooled - latest)
+
 
+def _growth_rate(totals: list[Column]) -> Column:
     change, *earlier = (later - before for later, before in zip(totals, totals[1:]))
     persistence = F.least(*(F.coalesce(F.try_divide(change, e), F.lit(0)) for e in earlier))
-    growth = F.when(persistence >= SUSTAINED_SHARE, GROWTH_DAMPING * change).otherwise(0)
-    return F.greatest(seasonal * (1 + F.try_divide(growth, level)), F.lit(0.0))
+    is_clear = F.abs(change) >= SUSTAINED_DEVIATIONS * F.sqrt(totals[0] + totals[1])
+    rate = GROWTH_DAMPING * F.try_divide(change, totals[0])
+    return F.when(is_clear & (persistence >= SUSTAINED_SHARE), rate).otherwise(0)

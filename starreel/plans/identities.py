@@ -7,7 +7,8 @@ Four rules propose that a *variant* stands for a *full* name:
 ``double_barrelled``
     ``Ana Ruiz-Soto`` for ``Ana Ruiz`` or ``Ana Soto``.
 ``shortened``
-    ``Ana Ruiz``, ``A. Ruiz``, ``Ruiz`` or ``Ana`` for ``Ana Maria Ruiz``.
+    ``Ana Ruiz``, ``A. Ruiz``, ``Ruiz`` or ``Ana`` for ``Ana Maria Ruiz``. A short name with more
+    works than the long one is taken for a name of its own.
 ``cut``
     The name occurs only at the end of lists that fill their column, and the full name starts
     with it.
@@ -140,9 +141,10 @@ def _shortened(whole: DataFrame) -> DataFrame:
     initial = F.substring("name", 1, 1)
     forms = [first, last, F.concat_ws(" ", first, last), F.concat_ws(". ", initial, last)]
     return (
-        whole.select(F.explode(F.array(*forms)).alias("variant"), F.col("name").alias("full"))
-        .where("variant != full")
-        .join(whole.selectExpr("name AS variant"), "variant")
+        whole.withColumn("variant", F.explode(F.array_remove(F.array(*forms), F.col("name"))))
+        .join(whole.selectExpr("name AS variant", "works AS variant_works"), "variant")
+        .where("variant_works <= works")
+        .withColumnRenamed("name", "full")
     )
 
 

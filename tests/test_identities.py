@@ -33,6 +33,7 @@ LISTS = [
     ("Hana Ishikawa", 2, JAPAN),
     ("Hugo Ishikawa", 2, SPAIN),
     ("Ishikawa", 1, JAPAN),
+    ("Pablo", 8, SPAIN),
     ("Second Unit Crew 1", 2, SPAIN),
     ("Second Unit Crew 2", 1, SPAIN),
     ("Unknown", 4, SPAIN),

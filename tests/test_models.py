@@ -143,10 +143,17 @@ def film_forecasts(spark, folder, added_each_december: list[int]) -> list[float]
     return [forecast for (forecast,) in rows_of(forecasts.where("forecast > 0"), "forecast")]
 
 
-def test_only_sustained_growth_is_carried_forward_and_the_backtest_is_blind(spark, tmp_path):
-    steady = film_forecasts(spark, tmp_path / "steady", [10, 20, 30, 40, 50])
-    slowing = film_forecasts(spark, tmp_path / "slowing", [10, 20, 30, 40, 42])
-    assert (steady, slowing) == (pytest.approx([47, 57]), pytest.approx([47, 42]))
+@pytest.mark.parametrize(
+    ("added", "forecasts"),
+    [
+        ([100, 200, 300, 400, 500], [470, 570]),
+        ([100, 200, 300, 400, 420], [470, 420]),
+        ([1, 2, 3, 4, 5], [4, 5]),
+    ],
+    ids=["steady", "slowing after the backtest", "within noise"],
+)
+def test_only_sustained_growth_is_carried_forward(spark, tmp_path, added, forecasts):
+    assert film_forecasts(spark, tmp_path, added) == pytest.approx(forecasts)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
