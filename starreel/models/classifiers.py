@@ -93,7 +93,7 @@ def _telling_terms(training: DataFrame, label_rows: dict[str, int]) -> list[str]
         training.select("label", F.explode(F.array_distinct("terms")).alias("term"))
         .groupBy("term", "label")
         .count()
-        .join(shares, "label")
+        .join(F.broadcast(shares), "label")
         .groupBy("term")
         .agg(F.sum(uses).alias("uses"), statistic.alias("statistic"))
         .where(F.col("uses") >= MIN_TERM_ROWS)

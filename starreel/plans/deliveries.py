@@ -191,8 +191,9 @@ def _merge_latest(draft: Draft, feed: DataFrame) -> None:
 
     after = draft.warehouse().highest_ids(CONTENT)[CONTENT]
     inserted = content_rows(unseen_titles(latest, content, FEED.key), after, FEED.key)
-    inserted = inserted.select(*CONTENT.columns, F.lit("inserted").alias("action"))
-    draft.upsert(CONTENT, draft.replace(CONTENT_CHANGES, updated.unionByName(inserted)))
+    draft.replace(CONTENT_CHANGES, updated)
+    draft.append(CONTENT_CHANGES, inserted.withColumn("action", F.lit("inserted")))
+    draft.upsert(CONTENT, draft.read(CONTENT_CHANGES))
 
 
 def rating_periods(feed: DataFrame) -> DataFrame:

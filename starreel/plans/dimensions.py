@@ -15,15 +15,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starreel.functions.columns import as_column
+from starreel.functions.columns import as_column, computed_once
 from starreel.functions.dates import calendar_attributes, parse_date
 from starreel.functions.text import fold, strip_leading_commas
 from starreel.operators.groups import first_per_key
-from starreel.operators.joins import Lookup, lookup, lookup_each
+from starreel.operators.joins import Lookup, fits_broadcast, lookup, lookup_each
 from starreel.operators.numbering import number_rows
 from starreel.plans.cleaning import CONTENT_REQUIRED, clean, fill_missing, quarantine, screen
 from starreel.schema import CONTENT, COUNTRIES, DATES, DIMENSIONS, DIRECTORS, GENRES, Table
 from starreel.session import concurrently
+from starreel.sources.scratch import materialize
 from starreel.sources.store import Draft, Store
 from starreel.warehouse import Warehouse
 
@@ -82,8 +83,8 @@ def key_tables(warehouse: Warehouse) -> dict[Table, DataFrame]:
 
 def fresh_key_table(dimension: Table, cleaned: DataFrame) -> DataFrame:
     """The key table that loading ``cleaned`` into an empty dimension would give."""
-    values = cleaned.groupBy(match_key(dimension, supplied_value(dimension)))
-    firsts = values.agg(F.min("src_ord").alias("src_ord")).dropna()
+    values = _supplied_values(dimension, cleaned).groupBy(match_column(dimension))
+    firsts = values.agg(F.min("src_ord").alias("src_ord"))
     return number_rows(firsts, "src_ord", dimension.key).drop("src_ord")
 
 
@@ -97,10 +98,16 @@ def resolve_keys(
 
 
 def unseen_titles(rows: DataFrame, content: DataFrame, row_id: str = "src_ord") -> DataFrame:
-    """The rows whose show_id is not in the content dimension."""
+    """The rows whose show_id is not in the content dimension.
+
+    A large dimension is first matched on the ids alone. If few of them are known, those can be
+    broadcast and the descriptions need not be shuffled.
+    """
     key = match_column(CONTENT)
-    keyed = rows.select("*", wanted_key(CONTENT))
-    return lookup(keyed, key_table(CONTENT, content), key, row_id=row_id, how="left_anti").drop(key)
+    keyed, known = rows.select("*", wanted_key(CONTENT)), key_table(CONTENT, content).select(key)
+    if not fits_broadcast(known) and not fits_broadcast(keyed):
+        known = materialize(known.join(keyed.select(key).distinct(), key, "left_semi"))
+    return lookup(keyed, known, key, row_id=row_id, how="left_anti").drop(key)
 
 
 def new_titles(screened: DataFrame, content: DataFrame) -> DataFrame:
@@ -114,18 +121,9 @@ def content_rows(titles: DataFrame, after: int, position: str = "src_ord") -> Da
 
 
 def missing_rows(dimension: Table, cleaned: DataFrame, stored: DataFrame, after: int) -> DataFrame:
-    """The rows that a list or date dimension lacks, each with the ``src_ord`` that supplied it.
-
-    Equal cells are merged first, so each spelling is tidied, parsed and folded only once.
-    """
+    """The rows that a list or date dimension lacks, each with the ``src_ord`` that supplied it."""
     key = match_column(dimension)
-    spellings = (
-        cleaned.groupBy(SOURCE_COLUMN[dimension])
-        .agg(F.min("src_ord").alias("src_ord"))
-        .select("src_ord", supplied_value(dimension).alias(dimension.natural_key))
-        .select("*", match_key(dimension, dimension.natural_key))
-    )
-    values = first_per_key(spellings, [key], "src_ord").dropna(subset=dimension.natural_key)
+    values = first_per_key(_supplied_values(dimension, cleaned), [key], "src_ord")
     missing = lookup(values, key_table(dimension, stored), key, row_id=key, how="left_anti")
     rows = number_rows(missing.drop(key), "src_ord", dimension.key, after)
     return rows.withColumns(calendar_attributes(DATES.natural_key)) if dimension == DATES else rows
@@ -150,6 +148,18 @@ def load_dimension(store: Store, dimension: Table, staging: DataFrame) -> DataFr
     return store.read(dimension).withColumn("added", F.col(dimension.key) > after)
 
 
+def _supplied_values(dimension: Table, cleaned: DataFrame) -> DataFrame:
+    """The natural keys that rows supply, with their match key and a ``src_ord`` to rank them by.
+
+    Lists and dates recur, so equal cells are merged before they are tidied, parsed and folded.
+    """
+    if dimension != CONTENT:
+        cleaned = cleaned.groupBy(SOURCE_COLUMN[dimension]).agg(F.min("src_ord").alias("src_ord"))
+    value = computed_once(supplied_value(dimension)).alias(dimension.natural_key)
+    values = cleaned.select("src_ord", value).dropna()
+    return values.select("*", match_key(dimension, dimension.natural_key))
+
+
 def _extend_content(draft: Draft, staging: DataFrame, after: int) -> None:
     screened = screen(staging, CONTENT_REQUIRED)
     titles = new_titles(screened, draft.read(CONTENT))

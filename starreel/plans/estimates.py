@@ -1,4 +1,4 @@
-"""Quick figures from mergeable summaries, whose size does not grow with the catalog."""
+"""Quick figures for which an estimate is good enough."""
 
 from __future__ import annotations
 
@@ -73,7 +73,11 @@ def runtime_quantiles(warehouse: Warehouse) -> DataFrame:
 
 
 def frequent_names(staging: DataFrame, min_share: float = 0.0075) -> DataFrame:
-    """The directors, countries and genres that at least ``min_share`` of the staged rows list."""
+    """The directors, countries and genres that at least ``min_share`` of the staged rows list.
+
+    The estimates are exact counts. Dominant names collapse in each task anyway, and a
+    frequent-items sketch from every task would have to be merged in a single one.
+    """
     columns = [SOURCE_COLUMN[dimension] for dimension in LIST_DIMENSIONS]
     cells = staging.unpivot([], columns, "column_name", "cell")
     return (

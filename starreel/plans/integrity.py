@@ -128,26 +128,26 @@ def _broken_surrogate_keys(warehouse: Warehouse, new: Mapping[Table, DataFrame])
     """
 
     def ids(rows: DataFrame, tables: Sequence[Table], role: str) -> DataFrame:
-        stacked = ", ".join(f"'{t.name}', '{t.key}', '{role}', {t.key}" for t in tables)
-        columns = ("table_name", "column_name", "role", "id")
-        return rows.selectExpr(f"stack({len(tables)}, {stacked})").toDF(*columns)
+        stacked = ", ".join(f"{STAR.index(table)}, {table.key}" for table in tables)
+        roles = [f"{other == role} AS is_{other}" for other in ("new", "held", "wanted")]
+        return rows.selectExpr(f"stack({len(tables)}, {stacked}) AS (table_no, id)", *roles)
 
     def bits(role: str) -> Column:
-        return F.bit_or(F.when(F.col("role") == role, id_bit("id")).otherwise(0))
+        return F.bit_or(F.when(F.col(role), id_bit("id")).otherwise(0))
 
     uses = [ids(rows, [table], "new") for table, rows in new.items()]
     if FACTS in new:
         uses += [ids(warehouse[table], [table], "held") for table in DIMENSIONS]
         uses.append(ids(new[FACTS], DIMENSIONS, "wanted"))
-    repeated = F.count_if(F.col("role") == "new") - F.bit_count(bits("new"))
-    dangling = F.bit_count(bits("wanted").bitwiseAND(F.bitwise_not(bits("held"))))
+    repeated = F.count_if("is_new") - F.bit_count(bits("is_new"))
+    dangling = F.bit_count(bits("is_wanted").bitwiseAND(F.bitwise_not(bits("is_held"))))
     rules = F.concat(
         F.array_repeat(F.lit("unique"), repeated.cast("int")),
         F.array_repeat(F.lit("link"), dangling),
     )
-    return (
-        union_all(uses)
-        .groupBy("table_name", "column_name", id_word("id"))
-        .agg(rules.alias("rules"))
-        .withColumn("rule", F.explode("rules"))
+    words = union_all(uses).groupBy("table_no", id_word("id")).agg(rules.alias("rules"))
+    return words.select(
+        F.get(F.lit([table.name for table in STAR]), "table_no").alias("table_name"),
+        F.get(F.lit([table.key for table in STAR]), "table_no").alias("column_name"),
+        F.explode("rules").alias("rule"),
     )

@@ -131,4 +131,6 @@ def _add_facts(draft: Draft, accepted: DataFrame, after: int) -> None:
     numbered = number_rows(resolved, "src_ord", FACTS.key, after, positions=accepted)
     new_facts = draft.replace(LOADED_ROWS, numbered).select(*FACTS.columns, "title_key")
     old_facts = titled_facts(warehouse[FACTS], warehouse[CONTENT])
-    draft.replace(FACTS, first_listings(old_facts.unionByName(new_facts)))
+    facts = first_listings(old_facts.unionByName(new_facts))
+    # Sorted files let readers skip pages by year and content, at the cost of no further shuffle.
+    draft.replace(FACTS, facts.sortWithinPartitions("release_year", CONTENT.key))

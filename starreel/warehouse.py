@@ -15,7 +15,7 @@ from starreel.sources.tables import read_table
 
 
 class Warehouse:
-    """Gives the fact and the dimensions as DataFrames: ``warehouse[FACTS]``.
+    """Gives the star schema and the tables beside it as DataFrames: ``warehouse[FACTS]``.
 
     Tables are opened on first use, so a report touches only those it needs.
     """
