@@ -170,6 +170,16 @@ def _report(spark: SparkSession, arguments: Arguments) -> None:
         print(name, *published.locations(name))
 
 
+def _register(spark: SparkSession, arguments: Arguments) -> None:
+    """Copy the warehouse into a new database of the session's catalog, for SQL tools."""
+    if spark.catalog.databaseExists(arguments.database):
+        raise SystemExit(f"The database {arguments.database} exists already.")
+    namespace = Namespace(spark, arguments.database, buckets=arguments.buckets)
+    namespace.create()
+    namespace.append_all(open_tables(spark, arguments.warehouse))
+    _show(namespace.columns())
+
+
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
     """Run a SQL query over the tables, views and functions of a warehouse."""
     open_for_sql(open_tables(spark, arguments.warehouse), arguments.headings)
@@ -238,6 +248,8 @@ def _parser() -> argparse.ArgumentParser:
 
     report = add("report", _report, "warehouse", "output")
     report.add_argument("--match", choices=[m.value for m in Match], default=Match.SUBSTRING.value)
+    register = add("register", _register, "warehouse", "database")
+    register.add_argument("--buckets", type=int, default=0, help="bucket facts with their content")
     sql = add("sql", _sql, "warehouse", "statement")
     sql.add_argument("--headings", action="store_true", help="give the views Spanish headings")
     for command in (sql, add("query", _query, "warehouse", "name")):

@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 from starreel.functions.columns import as_column
 from starreel.schema import FIRST_PLAUSIBLE_YEAR, LAST_PLAUSIBLE_YEAR
 
-# Exports write dates like "March 4, 2019".
-DATE_FORMAT = "MMMM d, yyyy"
-
-# Spark's parser alone would also accept signed years, the year 0 and days such as "004".
+# Exports write dates like "March 4, 2019", with these month names in any case.
 _DATE_SHAPE = r"\A[A-Za-z]+ [0-9]{1,2}, (?!0000)[0-9]{4}\z"
+_MONTHS = "january,february,march,april,may,june,july,august,september,october,november,december"
 
 
 def parse_date(text: str | Column) -> Column:
-    """The date in a space-padded text; null for any other form and for impossible dates."""
+    """The date in a space-padded text; null for any other form and for impossible dates.
+
+    The parts are rearranged and cast, since what ``to_date`` accepts depends on session settings.
+    """
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_DATE_SHAPE), F.try_to_date(trimmed, DATE_FORMAT))
+    year = F.substring_index(trimmed, " ", -1)
+    month = F.find_in_set(F.lower(F.substring_index(trimmed, " ", 1)), F.lit(_MONTHS))
+    day = F.substring_index(F.substring_index(trimmed, ",", 1), " ", -1)
+    return F.when(trimmed.rlike(_DATE_SHAPE), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def calendar_attributes(date: str | Column) -> dict[str, Column]:

@@ -41,6 +41,7 @@ def number_rows(
     counted = rows if positions is None else positions
     blocks = counted.groupBy(block_of(position).alias("_block")).count()
     blocks = blocks.withColumn("_section", F.shiftright("_block", BLOCK_BITS))
+    # Sequential positions fill one section per 2^39 rows, so this is normally a single row.
     sections = (
         blocks.groupBy("_section")
         .agg(F.sum("count").alias("count"))

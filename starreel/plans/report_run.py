@@ -15,10 +15,13 @@ from starreel.schema import FACTS, Table
 from starreel.session import concurrently
 from starreel.sources.store import Store
 from starreel.sources.tables import table_like
-from starreel.warehouse import Warehouse
+from starreel.warehouse import PrejoinedWarehouse, Warehouse
 
 PREVIEW_ROWS = 5
 
+# The content columns that the twelve reports read.
+REPORTED_CONTENT = ("tipo", "rating", "duration")
+
 
 def catalog_preview(spark: SparkSession, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first facts of the full-catalog view, which must be defined."""
@@ -40,7 +43,26 @@ def write_reports(
     """
     spark = warehouse[FACTS].sparkSession
     define_views(warehouse, match)
-    outputs: dict[str, Callable[[], DataFrame]] = {
+    store = Store(spark, output_dir)
+    with store.transaction() as draft:
+        outputs = _outputs(PrejoinedWarehouse(warehouse, REPORTED_CONTENT), match)
+
+        def write(name: str) -> Table:
+            rows = outputs[name]()
+            table = table_like(name, rows)
+            draft.replace(table, rows)
+            return table
+
+        tables = concurrently(spark, [partial(write, name) for name in outputs])
+
+    widths = F.create_map(*(F.lit(value) for t in tables for value in (t.name, len(t.fields))))
+    written = store.warehouse().row_counts(*tables, name="row_count").toDF("report", "row_count")
+    return written.withColumn("column_count", widths[F.col("report")])
+
+
+def _outputs(warehouse: Warehouse, match: Match) -> dict[str, Callable[[], DataFrame]]:
+    spark = warehouse[FACTS].sparkSession
+    return {
         "view_full_catalog": partial(catalog_preview, spark),
         "view_country_summary": partial(country_preview, spark),
         "q01_type_share": partial(reports.type_share, warehouse),
@@ -56,17 +78,3 @@ def write_reports(
         "q11_duration_segments": partial(reports.duration_segments, warehouse),
         "q12_top_genres_by_country": partial(reports.top_genres_by_country, warehouse, match=match),
     }
-    store = Store(spark, output_dir)
-    with store.transaction() as draft:
-
-        def write(name: str) -> Table:
-            rows = outputs[name]()
-            table = table_like(name, rows)
-            draft.replace(table, rows)
-            return table
-
-        tables = concurrently(spark, [partial(write, name) for name in outputs])
-
-    widths = F.create_map(*(F.lit(value) for t in tables for value in (t.name, len(t.fields))))
-    written = store.warehouse().row_counts(*tables, name="row_count").toDF("report", "row_count")
-    return written.withColumn("column_count", widths[F.col("report")])

@@ -6,8 +6,9 @@ import json
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starreel.schema import STAGING, STAR, Table
+from starreel.schema import CONTENT, STAGING, STAR, Table
 from starreel.session import concurrently
 from starreel.sources.tables import literal_table
 from starreel.warehouse import Warehouse
@@ -23,12 +24,19 @@ def _quoted(text: str) -> str:
 
 
 class Namespace:
-    """A catalog database with staging, the five dimensions and the fact as managed tables."""
+    """A catalog database with staging, the five dimensions and the fact as managed tables.
 
-    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
+    With ``buckets``, the fact and the content dimension are created bucketed by their common key.
+    The join between them, which most reports make, then needs no shuffle.
+    """
+
+    def __init__(
+        self, spark: SparkSession, name: str, location: str | None = None, buckets: int = 0
+    ):
         self.spark = spark
         self._name = "`" + name.replace("`", "``") + "`"
         self._location = location
+        self._buckets = buckets
 
     def qualified(self, table: Table) -> str:
         return f"{self._name}.{table.name}"
@@ -47,7 +55,12 @@ class Namespace:
         """Append every row of the seven tables of ``source``, unchanged."""
 
         def append(table: Table) -> None:
-            source[table].select(table.columns).write.insertInto(self.qualified(table))
+            rows = source[table].select(table.columns)
+            if self._is_bucketed(table):
+                # Ranges keep a task to a few buckets, yet split a bucket that one title fills.
+                bucket = F.pmod(F.hash(CONTENT.key), F.lit(self._buckets))
+                rows = rows.repartitionByRange(bucket, table.key)
+            rows.write.insertInto(self.qualified(table))
 
         concurrently(self.spark, [partial(append, table) for table in TABLES])
 
@@ -67,6 +80,9 @@ class Namespace:
             "data_type string, required boolean",
         )
 
+    def _is_bucketed(self, table: Table) -> bool:
+        return self._buckets > 0 and CONTENT.key in table.columns
+
     def _create_table(self, table: Table) -> None:
         rules = {
             "key": table.key,
@@ -80,8 +96,10 @@ class Namespace:
             "widths": {field.name: field.width for field in table.fields if field.width},
             "allowed": {field.name: field.allowed for field in table.fields if field.allowed},
         }
+        bucketing = f"CLUSTERED BY ({CONTENT.key}) INTO {self._buckets} BUCKETS"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({table.ddl}) USING parquet "
+            f"{bucketing if self._is_bucketed(table) else ''} "
             f"TBLPROPERTIES ('{RULES_PROPERTY}' = {_quoted(json.dumps(rules))})"
         )
 

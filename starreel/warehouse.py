@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starreel.operators.groups import union_all
 from starreel.operators.joins import Lookup, lookup_each
 from starreel.schema import CONTENT, FACTS, Table
+from starreel.sources.scratch import materialize
 from starreel.sources.tables import read_table
 
 
@@ -75,3 +76,17 @@ class Warehouse:
             self[table].select(F.lit(table.name).alias("table_name"), F.count("*").alias(name))
             for table in tables
         )
+
+
+class PrejoinedWarehouse(Warehouse):
+    """A warehouse whose facts have been joined to some content columns once, for many reports.
+
+    Both tables grow with the catalog, so that join is most of what a report costs.
+    """
+
+    def __init__(self, warehouse: Warehouse, content_columns: Sequence[str]):
+        super().__init__(warehouse.__getitem__)
+        self._joined = materialize(warehouse.facts_with_content(*content_columns))
+
+    def facts_with_content(self, *columns: str | Column) -> DataFrame:
+        return self._joined.select(*FACTS.columns, *columns)

@@ -57,6 +57,7 @@ def test_an_adopted_warehouse_fails_the_check_until_it_is_repaired(run, data_roo
     assert "broken links: 0" not in run("check", tmp_path, status=1)
     run("repair", tmp_path)
     assert "broken links: 0" in run("check", tmp_path)
+    assert "fact_catalogo" in run("register", tmp_path, "adopted", "--buckets", 2)
 
 
 def test_models_and_deliveries_write_to_their_output(run, data_root, tmp_path):
@@ -75,6 +76,7 @@ def test_queries_are_listed_with_their_purpose(run):
     ("arguments", "complaint"),
     [
         (["query", "{}", "no.such"], "no query"),
+        (["register", "{}", "default"], "exists already"),
         (["load", "{}"], "Staging is empty"),
         (["watch-feed", "fact-lookup", "{}", "{}"], "needs --warehouse"),
     ],

@@ -7,7 +7,9 @@ import pytest
 from starreel.plans import facts
 from starreel.queries import catalog_lookups, credits, quality, reporting, trends
 from starreel.schema import FACTS
-from tests.support.tables import frame
+from starreel.sources.namespace import Namespace
+from starreel.warehouse import Warehouse
+from tests.support.tables import frame, sorted_rows
 
 ANALYSES = [
     reporting.view_full_catalog,
@@ -72,3 +74,13 @@ def test_clustered_facts_are_pruned_by_year_and_content(spark, tmp_path, plan_of
     wanted = facts.read_clustered(spark, location).where("release_year = 2020 AND contenido_id = 7")
     plan = plan_of(wanted)
     assert "PartitionFilters: [isnotnull(release_year" in plan and "EqualTo(contenido_id,7)" in plan
+
+
+def test_bucketed_facts_meet_their_content_unshuffled(shuffling_spark, sample_dir, plan_of):
+    source = Warehouse.from_folder(shuffling_spark, sample_dir)
+    namespace = Namespace(shuffling_spark, "bucketed_catalog", buckets=4)
+    namespace.create()
+    namespace.append_all(source)
+    joined = namespace.warehouse().facts_with_content("title")
+    assert "Exchange" not in plan_of(joined)
+    assert sorted_rows(joined) == sorted_rows(source.facts_with_content("title"))

@@ -172,7 +172,7 @@ ORDERED = {
     reporting.duration_segments,
 }
 
-# The awkward tables get the plans of large ones, in a time zone with daylight saving.
+# The awkward tables get the plans of large ones, and time settings that must not matter.
 SETTINGS = {
     "sample_dir": {},
     "empty_dir": {},
@@ -181,6 +181,7 @@ SETTINGS = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.legacy.timeParserPolicy": "EXCEPTION",
     },
 }
 
