@@ -21,6 +21,7 @@ from starreel.plans.views import open_for_sql
 from starreel.queries.workspace import open_tables
 from starreel.schema import CONTENT, FEED, QUARANTINE, REMOVAL_REQUESTS, STAGING, STAR
 from starreel.session import build_session
+from starreel.sources.namespace import Namespace
 from starreel.sources.store import Store
 from starreel.streaming import exports, loading, monitoring, versions
 from starreel.streaming.runner import read_feed
@@ -70,7 +71,9 @@ def _deliver(rows: DataFrame, arguments: Arguments) -> None:
 
 
 def _show_sizes(store: Store) -> None:
-    _show(store.warehouse().row_counts(STAGING, *STAR, QUARANTINE, name="rows"))
+    published = store.snapshot()
+    print(f"Version {published.version} of {store.location}")
+    _show(published.warehouse().row_counts(STAGING, *STAR, QUARANTINE, name="rows"))
 
 
 def _build(spark: SparkSession, arguments: Arguments) -> None:
@@ -157,7 +160,7 @@ def _repair(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _train(spark: SparkSession, arguments: Arguments) -> None:
-    """Fit a model, and write it with its results to a new folder."""
+    """Fit a model, and write its results to a new folder."""
     _show(MODELS[arguments.model](open_tables(spark, arguments.warehouse), arguments.output))
 
 
@@ -211,6 +214,13 @@ def _watch_feed(spark: SparkSession, arguments: Arguments) -> None:
     start(feed, store, *lookups, every=arguments.every).awaitTermination()
 
 
+def _restore(spark: SparkSession, arguments: Arguments) -> None:
+    """Undo a load or any other change, by publishing an earlier version again."""
+    store = Store(spark, arguments.warehouse)
+    store.restore(arguments.version)
+    _show_sizes(store)
+
+
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
     """Merge the small files that many small writes leave behind."""
     Store(spark, arguments.warehouse).compact()
@@ -264,6 +274,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (build, reading, watch_exports):
         command.add_argument("--whole-files", action="store_true", help="accept any line ends")
 
+    add("restore", _restore, "warehouse").add_argument("version", type=int)
     add("compact", _compact, "warehouse")
     add("unused", _unused, "warehouse").add_argument("--keep-versions", type=int, default=2)
     return parser

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 # Key frequencies are counted in a fixed number of hash slots, which bounds what is collected.
 MIN_SLOTS = 1024
-MAX_SLOTS = 65536
+MAX_SLOTS = 16384
 SLOTS_PER_PARTITION = 16
 
 # A slot is split into pieces of this many times the mean slot, but never into tiny ones.

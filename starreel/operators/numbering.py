@@ -38,25 +38,27 @@ def number_rows(
     Counting the blocks reads the positions a second time. If ``rows`` are costly to compute, pass
     a cheaper DataFrame with the same ``positions``.
     """
-    counted = rows if positions is None else positions
-    blocks = counted.groupBy(block_of(position).alias("_block")).count()
-    blocks = blocks.withColumn("_section", F.shiftright("_block", BLOCK_BITS))
+    block = block_of(position).alias("_block")
+    blocks = (
+        (rows if positions is None else positions)
+        .groupBy(block)
+        .count()
+        .selectExpr("*", f"shiftright(_block, {BLOCK_BITS}) AS _section")
+    )
     # Sequential positions fill one section per 2^39 rows, so this is normally a single row.
     sections = (
         blocks.groupBy("_section")
         .agg(F.sum("count").alias("count"))
         .coalesce(1)
-        .select("_section", total_before("count", [], ["_section"]).alias("_section_offset"))
+        .selectExpr("_section", "sum(count) OVER (ORDER BY _section) - count AS earlier")
     )
-    in_section = total_before("count", ["_section"], ["_block"])
-    offsets = blocks.join(sections, "_section").select(
-        "_block", (F.col("_section_offset") + in_section).alias("_offset")
+    offsets = blocks.join(sections, "_section").selectExpr(
+        "_block",
+        "earlier + sum(count) OVER (PARTITION BY _section ORDER BY _block) - count AS _offset",
     )
-    in_block = F.row_number().over(Window.partitionBy("_block").orderBy(position))
     return (
-        rows.withColumn("_block", block_of(position))
-        .withColumn(name, in_block)
+        rows.select("*", block)
+        .selectExpr("*", f"row_number() OVER (PARTITION BY _block ORDER BY `{position}`) AS _place")
         .join(offsets, "_block")
-        .withColumn(name, F.col("_offset") + F.col(name) + after)
-        .drop("_block", "_offset")
+        .selectExpr("* EXCEPT (_block, _offset, _place)", f"_offset + _place + {after} AS `{name}`")
     )

@@ -5,22 +5,22 @@ the few substrings that could be a name, and those are joined to the names. The
 the cells, not with cells times names.
 
 A substring could be a name if some name of its length starts with the same few bytes, its
-*anchor*. Anchors are hashed to a fixed number of slots, so the table of lengths per slot can be
-broadcast however many names there are. Everything is done on UTF-8 bytes, which match exactly
-when the characters do and can be sliced without scanning.
+*anchor*. Anchors are hashed to a fixed number of slots, and a column's width limits the lengths,
+so the table of lengths per slot can be broadcast however many names there are. Everything is done
+on UTF-8 bytes, which match exactly when the characters do and can be sliced without scanning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starreel.operators.joins import KeySkew, fits_broadcast
 
-ANCHOR_SLOTS = 2**16
+ANCHOR_SLOTS = 2**14
 
-# A name's anchor has the largest of these widths that fits in it.
-ANCHOR_WIDTHS = (0, 1, 4)
+# A name that is shorter than this is anchored by its first byte, and the empty name by none.
+ANCHOR_BYTES = 4
 
 
 def contained_names(
@@ -37,7 +37,6 @@ def contained_names(
     candidates = (
         _anchored_starts(cells, cell_id, text)
         .join(F.broadcast(_lengths_per_slot(names, needle)), "_slot")
-        .withColumn("_length", F.explode("_lengths"))
         .where("_start + _length <= length(_piece) + 1")
         .select(cell_id, F.substr("_piece", "_start", "_length").cast("string").alias(needle))
     )
@@ -49,25 +48,24 @@ def contained_names(
     return skew.join(candidates, names, needle, row_id=cell_id, how="inner").distinct()
 
 
-def _slot(anchor: Column) -> Column:
-    return F.pmod(F.hash(anchor), F.lit(ANCHOR_SLOTS)).alias("_slot")
+def _slot(anchor: str) -> str:
+    return f"pmod(hash({anchor}), {ANCHOR_SLOTS}) AS _slot"
 
 
 def _lengths_per_slot(names: DataFrame, needle: str) -> DataFrame:
-    length = F.octet_length(needle)
-    width = F.greatest(*(F.when(length >= width, width) for width in ANCHOR_WIDTHS))
-    slots = names.groupBy(_slot(F.substr(F.col(needle).cast("binary"), F.lit(1), width)))
-    return slots.agg(F.collect_set(length).alias("_lengths"))
+    name = f"binary(`{needle}`)"
+    width = f"if(length({name}) >= {ANCHOR_BYTES}, {ANCHOR_BYTES}, 1)"
+    slot = _slot(f"substr({name}, 1, {width})")
+    return names.selectExpr(slot, f"length({name}) AS _length").distinct()
 
 
 def _anchored_starts(cells: DataFrame, cell_id: str, text: str) -> DataFrame:
     """Each piece of each cell, once per position and anchor width, with that anchor's slot."""
-    width, length = F.col("_width"), F.length("_piece")
-    last_start = F.when(width == 0, 1).otherwise(length - width + 1)
+    last_start = "if(_width = 0, 1, length(_piece) - _width + 1)"
     return (
         cells.select(cell_id, F.explode(F.split(text, ",").cast("array<binary>")).alias("_piece"))
-        .withColumn("_width", F.explode(F.lit(list(ANCHOR_WIDTHS))))
-        .where(width <= length)
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
-        .select(cell_id, "_piece", "_start", _slot(F.substr("_piece", "_start", "_width")))
+        .selectExpr("*", f"explode(array(0, 1, {ANCHOR_BYTES})) AS _width")
+        .where("_width <= length(_piece)")
+        .selectExpr("*", f"explode(sequence(1, {last_start})) AS _start")
+        .selectExpr(cell_id, "_piece", "_start", _slot("substr(_piece, _start, _width)"))
     )

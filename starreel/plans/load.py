@@ -68,8 +68,10 @@ def full_load(store: Store, staging: DataFrame, on_step: StepListener = _log_ste
 
 
 def incremental_load(store: Store, staging: DataFrame, on_step: StepListener = _log_step) -> None:
-    """Add the titles that the warehouse lacks. Rows of known show_ids are skipped, so loading the
-    same rows again changes nothing; corrections go through :mod:`starreel.plans.deliveries`.
+    """Add the titles that the warehouse lacks, keeping all of its keys.
+
+    Rows of known show_ids are skipped, so loading the same rows again changes nothing. Corrections
+    go through :func:`starreel.plans.deliveries.merge_content`.
     """
     with store.transaction() as draft:
         unseen = dimensions.unseen_titles(staging, draft.read(CONTENT))

@@ -139,6 +139,10 @@ class Draft(Snapshot):
                 merged = self._write(table_like(name, rows), rows.hint("rebalance"))
                 self._paths[name] = [*sorted(sizes.keys() - small), merged]
 
+    def restore(self, version: int) -> None:
+        """Take all tables as an earlier version lists them. No data is copied."""
+        self._paths = Snapshot(self.spark, self._folder, version)._paths
+
     def mark_batch(self, stream: str, batch_id: int) -> None:
         """Record a streaming batch with its data, so that a replay of it can be recognized."""
         self._batches[stream] = batch_id
@@ -233,6 +237,16 @@ class Store:
         with self.transaction() as draft:
             draft.compact()
 
+    def restore(self, version: int) -> None:
+        """Undo what was published after ``version``, by publishing its tables again.
+
+        A stream does not apply the undone batches a second time.
+        """
+        if not 1 <= version <= self.latest_version():
+            raise LookupError(f"{self.location} has no version {version}")
+        with self.transaction() as draft:
+            draft.restore(version)
+
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Folders that none of the last versions uses: old data, and that of stopped jobs.
 

@@ -51,7 +51,7 @@ def start_first_listings(feed: DataFrame, store: Store, every: str | None = None
 
     def append_first(batch: DataFrame, draft: Draft) -> None:
         firsts = first_per_key(batch, ["listing"], "feed_id")
-        draft.append(FIRST_LISTINGS, _not_stored(firsts, draft, FIRST_LISTINGS))
+        draft.append(FIRST_LISTINGS, _not_stored(firsts, draft.read(FIRST_LISTINGS), "listing"))
 
     return start_into_store(records, store, FIRST_LISTINGS.name, append_first, every)
 
@@ -78,7 +78,10 @@ def start_fact_lookup(
     keys = key_tables(warehouse)
 
     def resolve(batch: DataFrame, draft: Draft) -> None:
-        fresh = materialize(_not_stored(distinct_records(batch), draft, RESOLVED_RECORDS))
+        # Feed ids mostly rise, so this lets Parquet statistics skip nearly all stored ones.
+        lowest = batch.agg(F.min(FEED.key)).first()[0]
+        recent = draft.read(RESOLVED_RECORDS).where(F.col(FEED.key) >= lowest)
+        fresh = materialize(_not_stored(distinct_records(batch), recent, FEED.key))
         facts = resolve_keys(fill_missing(fresh), keys, FEED.key, ["release_year"])
         facts = draft.append(RESOLVED_RECORDS, facts.withColumn("pending", F.isnull(CONTENT.key)))
         pending = facts.where("pending").select(FEED.key)
@@ -88,6 +91,5 @@ def start_fact_lookup(
     return start_into_store(records, store, RESOLVED_RECORDS.name, resolve, every)
 
 
-def _not_stored(rows: DataFrame, draft: Draft, table: Table) -> DataFrame:
-    stored = draft.read(table).select(table.key)
-    return lookup(rows, stored, table.key, row_id=table.key, how="left_anti")
+def _not_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    return lookup(rows, stored.select(key), key, row_id=key, how="left_anti")

@@ -58,6 +58,8 @@ def test_an_adopted_warehouse_fails_the_check_until_it_is_repaired(run, data_roo
     run("repair", tmp_path)
     assert "broken links: 0" in run("check", tmp_path)
     assert "fact_catalogo" in run("register", tmp_path, "adopted", "--buckets", 2)
+    assert "Version 4" in run("restore", tmp_path, 1)
+    run("check", tmp_path, status=1)
 
 
 def test_models_and_deliveries_write_to_their_output(run, data_root, tmp_path):

@@ -47,6 +47,15 @@ def test_the_second_of_two_writers_is_refused(store, countries):
     assert rows_of(store.read(COUNTRIES)) == [(2, "Chad")]
 
 
+def test_an_earlier_version_can_be_restored(spark, store, countries):
+    store.replace({COUNTRIES: countries((1, "Spain"))})
+    store.replace({COUNTRIES: countries(), GENRES: frame(spark, GENRES, [(1, "Dramas")])})
+    store.restore(1)
+    assert (rows_of(store.read(COUNTRIES)), rows_of(store.read(GENRES))) == ([(1, "Spain")], [])
+    with pytest.raises(LookupError, match="no version 4"):
+        store.restore(4)
+
+
 def test_the_latest_version_is_found(store):
     for version in range(20):
         assert store.latest_version() == version
