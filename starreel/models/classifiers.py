@@ -109,7 +109,8 @@ def _train(
 ) -> PipelineModel:
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
     classes = StringIndexerModel.from_labels(labels, "label", "class").transform(training)
-    model = NaiveBayes(labelCol="class", smoothing=SMOOTHING).fit(counter.transform(classes))
+    bayes = NaiveBayes(labelCol="class", smoothing=SMOOTHING)
+    model = bayes.fit(counter.transform(classes)).setRawPredictionCol("").setProbabilityCol("")
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     return save_and_load(output_dir, counter, model, naming)
 

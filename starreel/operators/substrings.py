@@ -38,7 +38,9 @@ def contained_names(
         _anchored_starts(cells, cell_id, text)
         .join(F.broadcast(_lengths_per_slot(names, needle)), "_slot")
         .where("_start + _length <= length(_piece) + 1")
-        .select(cell_id, F.substr("_piece", "_start", "_length").cast("string").alias(needle))
+        .withColumn("_bytes", F.substr("_piece", "_start", "_length"))
+        .where(f"(_name_bits & {_hash_bit('_bytes')}) != 0")
+        .select(cell_id, F.col("_bytes").cast("string").alias(needle))
     )
     if fits_broadcast(names):
         return candidates.join(F.broadcast(names), needle).distinct()
@@ -52,11 +54,23 @@ def _slot(anchor: str) -> str:
     return f"pmod(hash({anchor}), {ANCHOR_SLOTS}) AS _slot"
 
 
+def _hash_bit(value: str) -> str:
+    return f"shiftleft(1L, hash({value}) & 63)"
+
+
 def _lengths_per_slot(names: DataFrame, needle: str) -> DataFrame:
+    """Each slot and length, with a one-word Bloom filter of its names.
+
+    Short names are few but have common anchors, and the filter spares the shuffle most of those.
+    """
     name = f"binary(`{needle}`)"
     width = f"if(length({name}) >= {ANCHOR_BYTES}, {ANCHOR_BYTES}, 1)"
     slot = _slot(f"substr({name}, 1, {width})")
-    return names.selectExpr(slot, f"length({name}) AS _length").distinct()
+    return (
+        names.selectExpr(slot, f"length({name}) AS _length", f"{_hash_bit(name)} AS bit")
+        .groupBy("_slot", "_length")
+        .agg(F.bit_or("bit").alias("_name_bits"))
+    )
 
 
 def _anchored_starts(cells: DataFrame, cell_id: str, text: str) -> DataFrame:

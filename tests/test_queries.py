@@ -199,7 +199,7 @@ def comparisons(request, spark):
             session.conf.set(name, value)
         assert_matches_sql(query(session, data_dir), data_dir, STATEMENTS[query], query in ORDERED)
 
-    pool, started = ThreadPoolExecutor(4), {}
+    pool, started = ThreadPoolExecutor(6), {}
     for item in request.session.items:
         if "comparisons" in item.fixturenames:
             query, tables = item.callspec.params["query"], item.callspec.params["tables"]
