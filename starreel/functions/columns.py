@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +15,8 @@ def as_column(column: str | Column) -> Column:
 def computed_once(costly: Column) -> Column:
     """The same value as a generated column, which Spark does not inline into each later use."""
     return F.explode(F.array(costly))
+
+
+def number_array(numbers: list[float], element_type: str) -> Column:
+    """A long constant array, passed to the JVM in one call instead of one per element."""
+    return F.from_json(F.lit(json.dumps(numbers)), f"array<{element_type}>")

@@ -16,6 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starreel.functions.columns import number_array
+
 # Key frequencies are counted in a fixed number of hash slots, which bounds what is collected.
 MIN_SLOTS = 1024
 MAX_SLOTS = 16384
@@ -104,7 +106,7 @@ class KeySkew:
         if key not in self._pieces:
             return rows.join(table, key, how)
         per_slot = self._pieces[key]
-        pieces = F.from_json(F.lit(str(per_slot)), "array<int>")[_slot(key, len(per_slot))]
+        pieces = number_array(per_slot, "int")[_slot(key, len(per_slot))]
         salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), pieces))
         replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return salted.join(replicated, [key, "_salt"], how).drop("_salt")

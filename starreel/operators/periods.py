@@ -5,39 +5,63 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starreel.functions.columns import computed_once, number_array
 from starreel.operators.numbering import total_before
+from starreel.sources.scratch import materialize
+
+# Time is cut into 2^10 slices.
+SLICE_BITS = 10
 
 
 def value_periods(rows: DataFrame, key: str, time: str, value: Column) -> DataFrame:
     """The rows at which a key's ``value`` changes, with ``version``, ``valid_from``, ``valid_to``.
 
-    ``time`` is a timestamp that is unique within a key, and none of the three may be null. A key's
-    first row starts version 1, and its last period is open.
+    ``time`` is a timestamp without zone that is unique within a key, and none of the three may be
+    null. A key's first row starts version 1, and its last period is open.
 
-    A plain window would put a busy key's whole history in one task. Here the history is cut into
-    hours. Changes are found within each hour, and only one summary row per hour meets the others
-    of its key, to tell each hour what came before it and what comes after.
+    A plain window would put a busy key's whole history in one task. Here time is cut into slices
+    of about equally many rows. Changes are found within each slice, and only one summary row per
+    slice meets the others of its key, to tell each what came before it and what comes after.
     """
-    hour = [key, "_hour"]
-    in_hour = Window.partitionBy(*hour).orderBy(time)
-    observed = rows.withColumns(
-        {"_value": value, "_hour": F.unix_date(F.to_date(time)) * 24 + F.hour(time)}
-    ).withColumn("_differs", F.col("_value") != F.lag("_value").over(in_hour))
-
-    # ``_differs`` is null on an hour's first row, which is compared with the hour before.
-    starts = observed.join(_hour_context(observed, key, time), hour).where(
+    # Not timestampdiff, which goes through the session's time zone and so can reorder times.
+    since_epoch = F.col(time) - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    moment = (since_epoch.cast("decimal(19,6)") * 1_000_000).cast("bigint")
+    stored = materialize(rows.withColumns({"_value": value, "_moment": moment}))
+    in_slice = Window.partitionBy(key, "_slice").orderBy(time)
+    differs = F.col("_value") != F.lag("_value").over(in_slice)
+    observed = stored.withColumn("_slice", _slice_of(stored)).withColumn("_differs", differs)
+
+    # ``_differs`` is null on a slice's first row, which is compared with the slice before.
+    starts = observed.join(_slice_context(observed, key, time), [key, "_slice"]).where(
         F.coalesce("_differs", "_opens_with_change")
     )
     return starts.select(
         *rows.columns,
-        (F.col("_earlier_periods") + F.row_number().over(in_hour)).cast("int").alias("version"),
+        (F.col("_earlier_periods") + F.row_number().over(in_slice)).cast("int").alias("version"),
         F.col(time).alias("valid_from"),
-        F.coalesce(F.lead(time).over(in_hour), "_next_start").alias("valid_to"),
+        F.coalesce(F.lead(time).over(in_slice), "_next_start").alias("valid_to"),
     )
 
 
-def _hour_context(observed: DataFrame, key: str, time: str) -> DataFrame:
-    hours = observed.groupBy(key, "_hour").agg(
+def _slice_of(rows: DataFrame) -> Column:
+    """How many quantiles of ``_moment`` lie before a row, found by bisection.
+
+    The quantiles only balance the work: any ascending cuts give the same periods.
+    """
+    moment, slices = F.col("_moment"), 2**SLICE_BITS
+    fractions = number_array([cut / slices for cut in range(1, slices)], "double")
+    quantiles = rows.agg(F.percentile_approx(moment, fractions, slices)).first()[0]
+    cuts = number_array(quantiles or [], "bigint")
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) < moment, passed + step).otherwise(passed)
+
+    steps = F.lit([2**bit for bit in reversed(range(SLICE_BITS))])
+    return computed_once(F.aggregate(steps, F.lit(0), advance))
+
+
+def _slice_context(observed: DataFrame, key: str, time: str) -> DataFrame:
+    slices = observed.groupBy(key, "_slice").agg(
         F.min(time).alias("first_time"),
         F.min_by("_value", time).alias("first_value"),
         F.max_by("_value", time).alias("last_value"),
@@ -45,17 +69,17 @@ def _hour_context(observed: DataFrame, key: str, time: str) -> DataFrame:
         F.min(F.when(F.col("_differs"), F.col(time))).alias("first_change"),
     )
     of_key = Window.partitionBy(key)
-    previous_value = F.lag("last_value").over(of_key.orderBy("_hour"))
-    hours = hours.withColumn("_opens_with_change", ~previous_value.eqNullSafe(F.col("first_value")))
+    value_before = F.lag("last_value").over(of_key.orderBy("_slice"))
+    slices = slices.withColumn("_opens_with_change", ~value_before.eqNullSafe(F.col("first_value")))
 
     opens = F.col("_opens_with_change")
     first_start = F.when(opens, F.col("first_time")).otherwise(F.col("first_change"))
-    later_hours = of_key.orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    later_slices = of_key.orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
     periods = F.col("changes") + opens.cast("int")
-    return hours.select(
+    return slices.select(
         key,
-        "_hour",
+        "_slice",
         opens,
-        total_before(periods, [key], ["_hour"]).alias("_earlier_periods"),
-        F.min(first_start).over(later_hours).alias("_next_start"),
+        total_before(periods, [key], ["_slice"]).alias("_earlier_periods"),
+        F.min(first_start).over(later_slices).alias("_next_start"),
     )

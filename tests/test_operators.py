@@ -164,7 +164,15 @@ def test_page_rank_with_a_hub(shuffling_spark, rng):
     assert {node: score for node, _, score in ranked} == pytest.approx(scores)
 
 
-def test_periods_across_hours(shuffling_spark, rng):
+def test_a_burst_of_one_key_is_spread_over_tasks(shuffling_spark):
+    at = "timestampadd(MICROSECOND, id, TIMESTAMP_NTZ '2025-01-01') AS at"
+    burst = shuffling_spark.range(50_000).selectExpr("id", "'hot' AS key", at)
+    assert largest_task_share(value_periods(burst, "key", "at", F.col("id"))) < 1 / 4
+
+
+@pytest.mark.parametrize("slice_bits", [1, 5, 10])
+def test_periods_across_slices(shuffling_spark, rng, monkeypatch, slice_bits):
+    monkeypatch.setattr("starreel.operators.periods.SLICE_BITS", slice_bits)
     start = datetime(1969, 12, 31, 12)
     rows = sorted(
         (key, start + timedelta(minutes=minute), rng.choice(values))
