@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starreel.operators.joins import KeySkew, Lookup, lookup, lookup_each
 from starreel.sources.scratch import materialize
 
-# Contraction stops once the graph is this small, because one task then ends it in under a second.
+# Contraction stops once the graph is this small, because one task then ends it in seconds.
 SMALL_GRAPH_EDGES = 200_000
 
 ITERATIONS_PER_PLAN = 5
@@ -33,6 +33,7 @@ def _components(edges: DataFrame, small_graph: int, step: int) -> DataFrame:
     if edges.count() <= small_graph:
         return materialize(_components_of_small_graph(edges))
 
+    # An edge gives four rows, which make each of its ends a neighbour of the other and of itself.
     ends = F.explode(F.array("source", "target"))
     neighbours = edges.withColumn("node", ends).select("node", ends.alias("neighbour"))
     least_hash = F.min_by("neighbour", F.xxhash64(F.lit(step), "neighbour"))

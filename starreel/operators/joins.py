@@ -39,7 +39,8 @@ class Lookup(NamedTuple):
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's size is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The size is the optimizer's: from the files for a stored table, and far too high after a join.
+    The size is the optimizer's. It comes from the files of a stored table but is only a guess
+    after a join or an explode, so materialize such frames first.
     """
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
     size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
