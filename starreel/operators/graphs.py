@@ -8,74 +8,56 @@ from pyspark.sql import functions as F
 from starreel.operators.joins import KeySkew, Lookup, lookup, lookup_each
 from starreel.sources.scratch import materialize
 
-# Contraction stops once the graph is this small, because one task then ends it in seconds.
-SMALL_GRAPH_EDGES = 200_000
+# The first contraction steps go by the nodes' own order, which ends stars and cliques at once.
+ORDERED_STEPS = 3
 
 ITERATIONS_PER_PLAN = 5
 
 
-def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the least node that it is connected to as ``component``.
 
     Edges are undirected, and nodes that are linked only to themselves are left out.
 
-    The graph is shrunk by randomized contraction (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020): every node merges into its neighbour of least hash.
-    Each step is expected to remove a fixed share of the nodes, so the number of steps grows with
-    the logarithm of the graph's size and not with the length of its chains.
+    The graph is contracted until no edge is left (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020): every node merges into its least neighbour, by a random
+    order after the first steps. Such a step is expected to remove a fixed share of the nodes, so
+    the number of steps grows with the logarithm of the graph's size and not with its chains.
     """
-    return _components(edges, small_graph, step=0)
+    return _components(edges, step=0)
 
 
-def _components(edges: DataFrame, small_graph: int, step: int) -> DataFrame:
+def _components(edges: DataFrame, step: int) -> DataFrame:
     ordered = edges.selectExpr("least(source, target) source", "greatest(source, target) target")
     edges = materialize(ordered.where("source != target").distinct())
-    if edges.count() <= small_graph:
-        return materialize(_components_of_small_graph(edges))
+    if edges.isEmpty():
+        return edges.toDF("node", "component").limit(0)
 
     # An edge gives four rows, which make each of its ends a neighbour of the other and of itself.
     ends = F.explode(F.array("source", "target"))
     neighbours = edges.withColumn("node", ends).select("node", ends.alias("neighbour"))
-    least_hash = F.min_by("neighbour", F.xxhash64(F.lit(step), "neighbour"))
-    leaders = materialize(neighbours.groupBy("node").agg(least_hash.alias("leader")))
-
-    # A merged node takes the name of its least member, which so survives every step.
-    names = materialize(leaders.groupBy("leader").agg(F.min("node").alias("merged")))
-    merged = materialize(lookup(leaders, names, "leader", row_id="node").select("node", "merged"))
+    # Each random order serves twice, because its second step ends the stars that the first began.
+    seed = F.lit((step - ORDERED_STEPS) // 2)
+    rank = F.col("neighbour") if step < ORDERED_STEPS else F.xxhash64(seed, "neighbour")
+    leaders = neighbours.groupBy("node").agg(F.min_by("neighbour", rank).alias("leader"))
+    leaders = materialize(leaders)
 
     contracted = lookup_each(
         edges.withColumn("edge", F.xxhash64("source", "target")),
-        [Lookup(merged.toDF(end, f"merged_{end}"), end) for end in ("source", "target")],
+        [Lookup(leaders.toDF(end, f"{end}_leader"), end) for end in ("source", "target")],
         row_id="edge",
-    ).selectExpr("merged_source AS source", "merged_target AS target")
-    components = _components(contracted, small_graph, step + 1).toDF("merged", "component")
-    labelled = lookup(merged, components, "merged", row_id="node")
-    return materialize(labelled.selectExpr("node", "coalesce(component, merged) AS component"))
-
-
-def _components_of_small_graph(edges: DataFrame) -> DataFrame:
-    # Nested so that it is shipped by value: executors need not have this package installed.
-    def union_find(batches):
-        import pyarrow as pa
-
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            node_type = batch["source"].type
-            for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist()):
-                least, other = sorted((root(source), root(target)))
-                parents[other] = least
-        if parents:
-            columns = {"node": list(parents), "component": [root(node) for node in parents]}
-            yield pa.record_batch({name: pa.array(v, node_type) for name, v in columns.items()})
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.toDF("node", "component").schema)
+    ).selectExpr("source_leader AS source", "target_leader AS target")
+    merged = _components(contracted, step + 1).toDF("leader", "component")
+    labelled = lookup(leaders, merged, "leader", row_id="node")
+    labelled = materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
+    return _named_by_least_node(labelled) if step == ORDERED_STEPS else labelled
+
+
+def _named_by_least_node(labelled: DataFrame) -> DataFrame:
+    """Undo the random steps' choice of names. The ordered steps always keep the least node."""
+    names = materialize(labelled.groupBy("component").agg(F.min("node").alias("least")))
+    named = lookup(labelled, names, "component", row_id="node")
+    return materialize(named.selectExpr("node", "least AS component"))
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A 64-bit position is read as section, block and place. Positions are unique, so whatever their
-# distribution a block has at most 2^14 rows and no window sees more than 2^25 counters.
+# A position is read as a place in a block, and a block as a path through levels. Positions are
+# unique, so a block has at most 2^14 rows and no window sees more than 2^17 counters.
 PLACE_BITS = 14
-BLOCK_BITS = 25
+LEVEL_BITS = 17
 
 
 def block_of(position: str) -> Column:
@@ -27,6 +27,22 @@ def total_before(amount: str | Column, within: Sequence[str], order: Sequence[st
     return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
 
+def running_offsets(amounts: DataFrame, key: str, amount: str, name: str, bits: int) -> DataFrame:
+    """Each ``key``, a unique integer of at most ``bits`` bits, with the total of all lower keys.
+
+    Neighbouring keys are summed in one window, and the totals of those windows in the same way.
+    """
+    running = f"sum(`{amount}`) OVER ({{}} ORDER BY `{key}`) - `{amount}`"
+    if bits <= LEVEL_BITS:
+        return amounts.coalesce(1).selectExpr(f"`{key}`", f"{running.format('')} AS `{name}`")
+    parent, earlier = f"_parent_{bits}", f"_earlier_{bits}"
+    nested = amounts.withColumn(parent, F.shiftright(key, LEVEL_BITS))
+    totals = nested.groupBy(parent).agg(F.sum(amount).alias(amount))
+    above = running_offsets(totals, parent, amount, earlier, bits - LEVEL_BITS)
+    within = running.format(f"PARTITION BY {parent}")
+    return nested.join(above, parent).selectExpr(f"`{key}`", f"{earlier} + {within} AS `{name}`")
+
+
 def number_rows(
     rows: DataFrame, position: str, name: str, after: int = 0, positions: DataFrame | None = None
 ) -> DataFrame:
@@ -39,23 +55,8 @@ def number_rows(
     a cheaper DataFrame with the same ``positions``.
     """
     block = block_of(position).alias("_block")
-    blocks = (
-        (rows if positions is None else positions)
-        .groupBy(block)
-        .count()
-        .selectExpr("*", f"shiftright(_block, {BLOCK_BITS}) AS _section")
-    )
-    # Sequential positions fill one section per 2^39 rows, so this is normally a single row.
-    sections = (
-        blocks.groupBy("_section")
-        .agg(F.sum("count").alias("count"))
-        .coalesce(1)
-        .selectExpr("_section", "sum(count) OVER (ORDER BY _section) - count AS earlier")
-    )
-    offsets = blocks.join(sections, "_section").selectExpr(
-        "_block",
-        "earlier + sum(count) OVER (PARTITION BY _section ORDER BY _block) - count AS _offset",
-    )
+    blocks = (rows if positions is None else positions).groupBy(block).count()
+    offsets = running_offsets(blocks, "_block", "count", "_offset", bits=64 - PLACE_BITS)
     return (
         rows.select("*", block)
         .selectExpr("*", f"row_number() OVER (PARTITION BY _block ORDER BY `{position}`) AS _place")

@@ -18,6 +18,14 @@ class Folder:
     def _path(self, *names: str):
         return self._new_path("/".join((self.location, *names)))
 
+    @property
+    def uri(self) -> str:
+        """The location in full, with its scheme, for libraries other than Hadoop."""
+        return self._files.makeQualified(self._path()).toUri().toASCIIString()
+
+    def create(self) -> None:
+        self._files.mkdirs(self._path())
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
@@ -35,12 +43,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all. Refuses to replace one."""
         pending = self._path(f"{name}.{uuid4().hex}.pending")
         stream = self._files.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(pending, self._path(name)):
@@ -53,7 +61,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent.rstrip('/')}/starreel-{uuid4().hex}")
-        self._files.mkdirs(self._path())
+        self.create()
 
     def remove(self) -> None:
         self._files.delete(self._path(), True)

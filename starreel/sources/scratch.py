@@ -7,7 +7,7 @@ steps read single columns, and tells the optimizer its true size.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -21,6 +21,7 @@ from starreel.sources.filesystem import TemporaryFolder
 from starreel.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _application_folders_lock = Lock()
@@ -28,16 +29,17 @@ _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", d
 
 
 def shared_location(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach. Only a one-process session may leave it unset."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     return tempfile.gettempdir()
 
 
-def _application_folder(spark: SparkSession) -> TemporaryFolder:
+def application_folder(spark: SparkSession) -> TemporaryFolder:
+    """This application's own part of the shared folder, which is removed when it ends."""
     parent = shared_location(spark)
     owner = (spark.sparkContext.applicationId, parent)
     with _application_folders_lock:
@@ -49,14 +51,14 @@ def _application_folder(spark: SparkSession) -> TemporaryFolder:
 
 def new_location(spark: SparkSession, label: str) -> str:
     """An unused path, which lasts until the enclosing scope or else the application ends."""
-    folder = _scope_folder.get() or _application_folder(spark)
+    folder = _scope_folder.get() or application_folder(spark)
     return f"{folder.location}/{label}-{uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables made inside the block when it ends."""
-    folder = TemporaryFolder(spark, _application_folder(spark).location)
+    folder = TemporaryFolder(spark, application_folder(spark).location)
     token = _scope_folder.set(folder)
     try:
         yield
@@ -73,3 +75,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent DataFrames side by side."""
     return concurrently(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the outcome of several steps, and keep nothing else of them on disk.
+
+    A step's shuffle files go as soon as its table is written, and those tables go at the end.
+    """
+    location = new_location(spark, "table")
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with scratch_scope(spark):
+            return write_table(steps(), location)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)

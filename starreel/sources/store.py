@@ -150,7 +150,7 @@ class Draft(Snapshot):
     def publish(self) -> None:
         listing = json.dumps({"tables": self._paths, "batches": self._batches}, indent=1)
         try:
-            self._folder.create_text(_version_file(self.version + 1), listing)
+            self._folder.create_file(_version_file(self.version + 1), listing.encode())
         except FileExistsError as error:
             raise ConcurrentPublishError(f"{error} was published by another job") from error
 

@@ -135,13 +135,13 @@ def least_reachable(edges) -> list[tuple]:
     return sorted(labels.items())
 
 
-@pytest.mark.parametrize("small_graph", [0, 40, 10**6], ids=["contraction", "both", "one task"])
-def test_components_of_chains_stars_and_loops(spark, rng, small_graph):
+def test_components_of_chains_stars_and_loops(spark, rng):
     chain = rng.sample(range(1000, 2000), 60)
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(400, 480)), (7, 7)]
+    edges += [(node, node + 1) for node in range(3000, 3060)]
     edges += [(rng.randrange(100, 160), rng.randrange(100, 160)) for _ in range(40)] * 2
     frame = spark.createDataFrame(edges, "source bigint, target bigint")
-    assert sorted_rows(connected_components(frame, small_graph)) == least_reachable(edges)
+    assert sorted_rows(connected_components(frame)) == least_reachable(edges)
 
 
 def test_page_rank_with_a_hub(shuffling_spark, rng):
