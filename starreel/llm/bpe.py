@@ -16,7 +16,7 @@ from starreel.llm.vocabularies import (
     ids_per_text,
     load_tokenizer,
     read_definition,
-    split_before_spaces,
+    split_for_encoding,
 )
 from starreel.llm.word_table import WordTable
 
@@ -44,7 +44,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def assemble(rows: pa.StructArray, ids: pa.ListArray, offsets: np.ndarray) -> Columns:
         return {"doc_id": rows.field("doc_id"), "ids": ids_per_text(ids, offsets)}
 
-    words = WordTable(docs.select(F.col("doc_id").cast("long"), "text"), split_before_spaces)
+    words = WordTable(docs.select(F.col("doc_id").cast("long"), "text"), split_for_encoding)
     return words.join_back(encode, assemble, "doc_id long, ids array<int>")
 
 

@@ -23,6 +23,8 @@ WORDS_PER_CALL = 4096
 MEMO_BYTES = 64 * 2**20
 
 _IS_SPACE = bytes(code in WHITE_SPACE for code in range(256))
+_IS_LETTER = bytes(bytes([code]).isalpha() for code in range(256))
+_IS_STOP = bytes(code in b".,;:!?" for code in range(256))
 # The last but one byte of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 
@@ -39,8 +41,10 @@ def read_definition(path: str) -> str:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    by_word = encode_words(tokenizer, split_before_spaces([_PROBE.encode()])[0])
-    if by_word.flatten().to_pylist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = " ".join((_PROBE, *added, _PROBE))
+    by_word = encode_words(tokenizer, split_for_encoding([probe.encode()])[0])
+    if by_word.flatten().to_pylist() != tokenizer.encode(probe, add_special_tokens=False).ids:
         raise ValueError(f"{path} does not encode words independently of each other.")
     return tokenizer.to_str()
 
@@ -52,15 +56,18 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
-def split_before_spaces(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+def split_for_encoding(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
     """Words with the white space before them, and each text's offsets. No byte is lost.
 
-    A cut is made only where white space certainly follows something else, which no token spans.
+    Cuts are made only where no token spans: where white space certainly follows something else,
+    and where a stop follows an ASCII letter.
     """
     data = b"".join(texts)
     codes = np.frombuffer(data, np.uint8)
+    kinds = (_IS_SPACE, _IS_LETTER, _IS_STOP)
+    is_space, is_letter, is_stop = (np.frombuffer(data.translate(kind), bool) for kind in kinds)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = np.frombuffer(data.translate(_IS_SPACE), bool)[1:] & (codes[:-1] > 32)
+    is_cut[1:-1] = (is_space[1:] & (codes[:-1] > 32)) | (is_stop[1:] & is_letter[:-1])
     after_wide = 2 + np.flatnonzero(is_cut[2:] & (codes[1:] > 127))
     is_cut[after_wide] = ~np.isin(codes[after_wide - 2], _WIDE_SPACE_BYTES)
     text_offsets = offsets_of([*map(len, texts)])
@@ -94,7 +101,7 @@ class TextEncoder:
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
-        words, offsets = split_before_spaces(texts)
+        words, offsets = split_for_encoding(texts)
         encoded = words.dictionary_encode()
         return ids_per_text(self._ids_of(encoded.dictionary).take(encoded.indices), offsets)
 

@@ -54,9 +54,10 @@ Assembler = Callable[[pa.StructArray, pa.ListArray, np.ndarray], Columns]
 
 LAYOUT_BYTES = 24 * 2**20
 STORED_BYTES_PER_SHARD = 32 * 2**20
+WORD_LIST_LEVEL = 9
 
 _LISTS = "array<struct<shard: long, sizes: binary, letters: binary, counts: binary>>"
-_ANSWERS = "block long, shard long, sizes binary, numbers binary"
+_ANSWERS = "block long, shard long, sizes binary, values binary, ranks binary"
 
 
 class WordTable:
@@ -114,13 +115,12 @@ def _split_blocks(
     split: Splitter, counted: str | None, shard_count: int, batches: Batches
 ) -> Iterator[Columns]:
     for block in text_blocks(batches, LAYOUT_BYTES):
-        words, layout, sizes = _encode_block(block, split)
+        words, shards, layout, sizes = _encode_block(block, split, shard_count)
         counts = np.zeros(len(words), np.int64)
         if counted:
             is_counted = block["row"].field(counted).to_numpy(zero_copy_only=False)
             counts = np.bincount(layout[np.repeat(is_counted, sizes)], minlength=len(words))
 
-        shards = (hash_values(words) % np.uint64(shard_count)).view(np.int64)
         order = np.argsort(shards, kind="stable")
         words, counts, bounds = words.take(order), counts[order], run_offsets(shards[order])
         word_sizes = byte_sizes(words)
@@ -128,7 +128,7 @@ def _split_blocks(
             {
                 "shard": shards[order[start]],
                 "sizes": pack_numbers(word_sizes[start:end]),
-                "letters": zstandard.compress(letters),
+                "letters": zstandard.compress(letters, WORD_LIST_LEVEL),
                 "counts": pack_numbers(counts[start:end]),
             }
             for (start, end), letters in zip(pairwise(bounds), concatenated(words, bounds))
@@ -143,15 +143,20 @@ def _split_blocks(
 
 
 def _encode_block(
-    block: pa.RecordBatch, split: Splitter
-) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """A block's distinct words, most frequent first, its layout, and the words per document."""
+    block: pa.RecordBatch, split: Splitter, shard_count: int
+) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct words, their shards, its layout, and the words per document.
+
+    Frequent words get the small numbers, and equally frequent ones are sorted. Both compress well.
+    """
     words, offsets = zip(*(split(utf8(part["text"])) for part in text_blocks([block])))
     encoded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-    layout = encoded.indices.to_numpy()
-    order = np.argsort(-np.bincount(layout), kind="stable")
+    words, layout = encoded.dictionary, encoded.indices.to_numpy()
+    shards = (hash_values(words) % np.uint64(shard_count)).view(np.int64)
+    keys = {"rarity": -np.bincount(layout), "shard": shards, "word": words}
+    order = pc.sort_indices(pa.record_batch(keys), [(key, "ascending") for key in keys]).to_numpy()
     ranks = np.argsort(order).astype(np.int32)
-    return encoded.dictionary.take(order), ranks[layout], np.concatenate([*map(np.diff, offsets)])
+    return words.take(order), shards[order], ranks[layout], np.concatenate([*map(np.diff, offsets)])
 
 
 def _distinct_words(lists: pa.Table) -> tuple[pa.Array, np.ndarray, list[np.ndarray]]:
@@ -167,20 +172,31 @@ def _distinct_words(lists: pa.Table) -> tuple[pa.Array, np.ndarray, list[np.ndar
 def _answer_lists(lists: pa.Table, answer: Answerer) -> Columns:
     words, counts, asked = _distinct_words(lists)
     answers = answer(words, counts)
-    sizes, numbers = [], []
-    for reply in map(answers.take, asked):
-        sizes.append(pack_numbers(reply.value_lengths().to_numpy()))
-        numbers.append(pack_numbers(reply.flatten().to_numpy()))
-    return {"block": lists["block"], "shard": lists["shard"], "sizes": sizes, "numbers": numbers}
+    sizes, values, ranks = zip(*(_pack_answers(answers.take(numbers)) for numbers in asked))
+    packed = {"sizes": sizes, "values": values, "ranks": ranks}
+    return {"block": lists["block"], "shard": lists["shard"], **packed}
+
+
+def _pack_answers(answers: pa.ListArray) -> tuple[bytes, bytes, bytes]:
+    """The answers' sizes, their distinct values by frequency, and the rank of each value."""
+    encoded = answers.flatten().dictionary_encode()
+    codes = encoded.indices.to_numpy()
+    order = np.argsort(-np.bincount(codes))
+    return (
+        pack_numbers(answers.value_lengths().to_numpy()),
+        pack_numbers(encoded.dictionary.to_numpy()[order]),
+        pack_numbers(np.argsort(order)[codes]),
+    )
 
 
 def _joined_by_position(
     block: pa.Table, answers: pa.Table
 ) -> Iterator[tuple[pa.StructArray, pa.ListArray, np.ndarray]]:
     answers = answers.sort_by("shard")
-    by_shard = list_array(
-        _unpack_column(answers["numbers"]), offsets_of(_unpack_column(answers["sizes"]))
-    )
+    packed = zip(utf8(answers["values"]), utf8(answers["ranks"]))
+    numbers = (unpack_numbers(values)[unpack_numbers(ranks)] for values, ranks in packed)
+    numbers = np.concatenate([np.empty(0, np.int64), *numbers])
+    by_shard = list_array(numbers, offsets_of(_unpack_column(answers["sizes"])))
     by_rank = by_shard.take(np.argsort(np.argsort(_unpack_column(block["shards"]), kind="stable")))
     rows = pc.list_flatten(block["rows"]).combine_chunks()
     layout, sizes = _unpack_column(block["layout"]), _unpack_column(block["sizes"])
