@@ -29,26 +29,40 @@ MIN_PIECE_ROWS = 1000
 
 
 class Lookup(NamedTuple):
-    """A join to ``table`` on the column ``key``: left, inner, left_semi or left_anti."""
+    """A join to ``table`` on the column ``key``: left, inner, left_semi or left_anti.
+
+    A table is ``wide`` if it holds text of unlimited length.
+    """
 
     table: DataFrame
     key: str
     how: str = "left"
+    wide: bool = False
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
+def fits_broadcast(frame: DataFrame, wide: bool = False) -> bool:
     """Whether the frame's size is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The size is the optimizer's. It comes from the files of a stored table but is only a guess
-    after a join or an explode, so materialize such frames first.
+    The size is the optimizer's, which comes from compressed files. It says nothing after an
+    explode, so such a frame never fits; materialize it first. Long text may compress to almost
+    nothing, so a ``wide`` frame that seems to fit is also measured.
     """
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    if int(str(plan.stats().sizeInBytes())) > limit or "Generate " in plan.treeString():
+        return False
+    measured = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
+    return not wide or frame.selectExpr(measured).first()[0] <= limit
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, *, row_id: str, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    *,
+    row_id: str,
+    how: str = "left",
+    wide: bool = False,
 ) -> DataFrame:
     """``rows.join(table, key, how)``, for a ``table`` with few rows per key.
 
@@ -57,23 +71,24 @@ def lookup(
     is unique in ``rows`` and needs no salt. Unless the table is broadcast, the key column of
     ``rows`` may be read twice; pass rows that are cheap to read.
     """
-    return lookup_each(rows, [Lookup(table, key, how)], row_id=row_id)
+    return lookup_each(rows, [Lookup(table, key, how, wide)], row_id=row_id)
 
 
 def lookup_each(rows: DataFrame, lookups: Sequence[Lookup], *, row_id: str) -> DataFrame:
     """Apply several lookups on different columns of ``rows``, measuring skew in one pass."""
-    large = [key for table, key, _ in lookups if not fits_broadcast(table)]
+    large = [key for table, key, _, wide in lookups if not fits_broadcast(table, wide)]
     few_rows = bool(large) and fits_broadcast(rows)
     skew = KeySkew(rows, [] if few_rows else [key for key in large if key != row_id])
     joined = rows
-    for table, key, how in lookups:
+    for table, key, how, wide in lookups:
         if key not in large:
             joined = joined.join(F.broadcast(table), key, how)
-        elif few_rows:
-            wanted = table.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
-            joined = joined.join(wanted, key, how)
-        else:
-            joined = skew.join(joined, table, key, row_id=row_id, how=how)
+            continue
+        if few_rows:
+            table = table.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
+        # Without the hint, Spark would still broadcast a wide table by its compressed size.
+        table = table.hint("merge") if wide else table
+        joined = skew.join(joined, table, key, row_id=row_id, how=how)
     return joined
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starreel.operators.joins import KeySkew, fits_broadcast
+from starreel.sources.scratch import materialize
 
 ANCHOR_SLOTS = 2**14
 
@@ -44,8 +45,7 @@ def contained_names(
     )
     if fits_broadcast(names):
         return candidates.join(F.broadcast(names), needle).distinct()
-    # The optimizer takes the candidates to be as few as the cells, and might broadcast them.
-    names = names.hint("merge")
+    candidates = materialize(candidates)
     skew = KeySkew(candidates, [needle])
     return skew.join(candidates, names, needle, row_id=cell_id, how="inner").distinct()
 

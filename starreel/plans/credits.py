@@ -144,7 +144,7 @@ def item_bridge(warehouse: Warehouse, dimension: Table) -> DataFrame:
         F.posexplode("keys").alias("position", "item_key"),
         (1 / F.size("keys")).alias("weight"),
     )
-    spelled = lookup(listed, items.spellings(), "item_key", row_id=dimension.key)
+    spelled = lookup(listed, materialize(items.spellings()), "item_key", row_id=dimension.key)
     return spelled.withColumn("item_no", F.col("position") + 1).drop("position")
 
 

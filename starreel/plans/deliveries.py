@@ -184,7 +184,7 @@ def _merge_latest(draft: Draft, feed: DataFrame) -> None:
     keyed = content.withColumn("show_key", fold(CONTENT.natural_key))
     corrections = latest.select("show_key", F.struct(*CORRECTABLE).alias("new"))
     updated = (
-        lookup(keyed, corrections, "show_key", row_id=CONTENT.key, how="inner")
+        lookup(keyed, corrections, "show_key", row_id=CONTENT.key, how="inner", wide=True)
         .where(F.col("new") != F.struct(*CORRECTABLE))
         .select(CONTENT.key, CONTENT.natural_key, "new.*", F.lit("updated").alias("action"))
     )

@@ -44,6 +44,7 @@ class Warehouse:
                 self[dimension].select(dimension.key, *wanted),
                 dimension.key,
                 "left" if dimension in optional else "inner",
+                wide=any(isinstance(column, str) and column == "description" for column in wanted),
             )
             for dimension, wanted in columns.items()
         ]
