@@ -26,26 +26,33 @@ DECODED_IDS = 2**18
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and the token ``ids`` of its whole ``text``.
 
     The ids are those of the ``tokenizers`` library without added special tokens, but each distinct
-    word of the corpus is encoded only once.
+    word of the corpus is encoded only once. With ``decode``, the task that assembles the ids also
+    adds the ``text`` that :func:`decode_documents` would give for them.
 
     A null or empty text has no ids, and a long one is never truncated. Ids may be null or repeat,
     and a repeated row comes back repeated. Other columns are ignored, and an empty table gives an
     empty result.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
+    context = docs.sparkSession.sparkContext
+    definition = context.broadcast(read_definition(tokenizer_path))
+    pieces = context.broadcast(piece_table(tokenizer_path)) if decode else None
 
     def encode(words: pa.Array, _counts: np.ndarray) -> pa.ListArray:
         return encode_words(load_tokenizer(definition.value), words)
 
     def assemble(rows: pa.StructArray, ids: pa.ListArray, offsets: np.ndarray) -> Columns:
-        return {"doc_id": rows.field("doc_id"), "ids": ids_per_text(ids, offsets)}
+        columns = {"doc_id": rows.field("doc_id"), "ids": ids_per_text(ids, offsets)}
+        if decode:
+            columns["text"] = _join_pieces(columns["ids"], pieces.value)
+        return columns
 
     words = WordTable(docs.select(F.col("doc_id").cast("long"), "text"), split_for_encoding)
-    return words.join_back(encode, assemble, "doc_id long, ids array<int>")
+    ddl = "doc_id long, ids array<int>"
+    return words.join_back(encode, assemble, f"{ddl}, text string" if decode else ddl)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -61,18 +68,22 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     pieces = encoded.sparkSession.sparkContext.broadcast(piece_table(tokenizer_path))
 
     def decode(lists: pa.Array) -> pa.Array:
-        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-        unknown, texts = len(pieces.value) - 1, []
-        for rows in bounded_slices(sizes, DECODED_IDS):
-            ids = pc.list_flatten(lists[rows]).fill_null(-1).to_numpy()
-            joined = pieces.value.take(np.where((0 <= ids) & (ids < unknown), ids, unknown))
-            spelled = concatenated(joined, offsets_of(sizes[rows]))
-            texts.append(pa.array([text.decode(errors="replace") for text in spelled], pa.string()))
-        return pa.concat_arrays(texts)
+        return _join_pieces(lists, pieces.value)
 
     return encoded.withColumn("text", F.arrow_udf(decode, "string")("ids"))
 
 
+def _join_pieces(lists: pa.ListArray, pieces: pa.Array) -> pa.Array:
+    sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+    unknown, texts = len(pieces) - 1, []
+    for rows in bounded_slices(sizes, DECODED_IDS):
+        ids = pc.list_flatten(lists[rows]).fill_null(-1).to_numpy()
+        joined = pieces.take(np.where((0 <= ids) & (ids < unknown), ids, unknown))
+        spelled = concatenated(joined, offsets_of(sizes[rows]))
+        texts.append(pa.array([text.decode(errors="replace") for text in spelled], pa.string()))
+    return pa.concat_arrays(texts)
+
+
 def piece_table(tokenizer_path: str) -> pa.Array:
     """The bytes of each token at the row of its id, and a last empty row for unknown ids."""
     tokenizer = Tokenizer.from_file(tokenizer_path)

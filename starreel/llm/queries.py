@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starreel.llm.bpe import decode_documents, encode_documents
+from starreel.llm.bpe import encode_documents
 from starreel.llm.decontamination import find_contamination
 from starreel.llm.language_model import score_documents
 from starreel.llm.near_duplicates import find_near_duplicates
@@ -77,8 +77,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
     vocabulary = tokenizer_file(BYTE_VOCABULARY)
-    encoded = encode_documents(read_corpus(spark, data_dir), vocabulary)
-    return decode_documents(encoded, vocabulary).selectExpr(
+    return encode_documents(read_corpus(spark, data_dir), vocabulary, decode=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(trim(BOTH '[]' FROM to_json(ids)), 256) AS ids_sha256",

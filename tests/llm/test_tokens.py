@@ -61,10 +61,10 @@ def test_documents_are_encoded_and_decoded_exactly(spark, rng):
     path = tokenizer_file(BYTE_VOCABULARY)
     tokenizer = Tokenizer.from_file(path)
     rows = with_odd_rows([prose(rng, 500) * 400, *(prose(rng, 50) for _ in range(30))])
-    encoded = encode_documents(documents(spark, rows, "ids", "row", "block"), path)
-    assert sorted_rows(decode_documents(encoded, path)) == in_order(
-        (doc_id, ids_of(tokenizer, text), text or "") for doc_id, text in rows
-    )
+    encoded = encode_documents(documents(spark, rows, "ids", "row", "block"), path, decode=True)
+    expected = in_order((doc_id, ids_of(tokenizer, text), text or "") for doc_id, text in rows)
+    assert sorted_rows(encoded) == expected
+    assert sorted_rows(decode_documents(encoded.drop("text"), path)) == expected
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no rows", "no words"])
