@@ -4,7 +4,8 @@ An export is UTF-8 with one header line. Commas separate fields, and double quot
 line feeds and doubled quotes. An empty field is empty text; ``\\N`` and a missing field are null.
 
 Records end in CRLF while line breaks inside a field are bare line feeds. Splitting on CRLF thus
-lets many tasks share one large file, which Spark's multi-line mode cannot.
+lets many tasks share one large file, which Spark's multi-line mode cannot. A line feed outside
+quotes shows that a file is framed otherwise. Such a file is refused unless it is read whole.
 """
 
 from __future__ import annotations
@@ -16,17 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starreel.functions.columns import computed_once
+from starreel.operators.groups import union_all
 from starreel.operators.joins import Lookup, lookup, lookup_each
-from starreel.operators.numbering import total_before
+from starreel.operators.numbering import number_rows, total_before
 from starreel.schema import SOURCE_COLUMNS, SOURCE_FIELDS, STAGING, Field, Table
 from starreel.sources.scratch import materialize
 
 RECORD_END = "\r\n"
 LINES_PER_PART = 50_000
 
-# A file that is larger than this and yet has only one line does not end its records in CRLF.
-LONGEST_HEADER_BYTES = 4096
-
 # Staging as an import writes it: each record also says which file and line it came from.
 IMPORTED_STAGING = Table(
     STAGING.name,
@@ -46,15 +45,26 @@ def read_exports(spark: SparkSession, folder: str, whole_files: bool = False) ->
     ``whole_files`` for exports that end records in a bare line feed or have CRLF inside a field;
     each file is then read by one task.
     """
-    lines = _with_place(_scan_by_position(spark.read, folder, whole_files))
+    if whole_files:
+        lines = _with_place(_scan_records(spark.read.option("multiLine", True), folder))
+    else:
+        lines = _parsed(_with_place(_scan_lines(spark.read, folder)), SOURCE_COLUMNS).drop("value")
     lines = materialize(_typed(_restore_empty(lines, SOURCE_COLUMNS)))
     return _numbered_records(lines, _splits(lines)).select(IMPORTED_STAGING.columns)
 
 
 def stream_exports(spark: SparkSession, folder: str, whole_files: bool = False) -> DataFrame:
     """The records of exports as they arrive in a folder: ``file_name`` and the source columns."""
-    records = _scan_by_position(spark.readStream.option("header", True), folder, whole_files)
+    framing = {"multiLine": True} if whole_files else {"lineSep": RECORD_END}
+    records = _scan_records(spark.readStream.options(header=True, **framing), folder)
     records = records.select(_export_name("_metadata.file_path").alias("file_name"), "*")
+    if not whole_files:
+        # The CSV source hides a header, and with it any records that it swallowed. This scan of
+        # the same files adds no row, but fails the batch before it is committed.
+        lines = spark.readStream.text(folder, lineSep=RECORD_END, recursiveFileLookup=True)
+        refusals = lines.where(F.when(_is_misframed(), _refusal().cast("boolean")))
+        unread = refusals.select(F.col("value").alias("file_name"), "value")
+        records = records.unionByName(_parsed(unread, SOURCE_COLUMNS).drop("value"))
     return _typed(_restore_empty(records, SOURCE_COLUMNS))
 
 
@@ -64,8 +74,7 @@ def read_exports_by_header(spark: SparkSession, folder: str) -> tuple[DataFrame,
     Returns the staging rows, and each ``file_name`` with its lower-case ``header``. Files of all
     layouts are read in one scan: each record is joined to the field positions of its file.
     """
-    text = spark.read.text(folder, lineSep=RECORD_END, recursiveFileLookup=True)
-    lines = materialize(_with_place(text))
+    lines = materialize(_with_place(_scan_lines(spark.read, folder)))
     splits = _splits(lines)
     first_lines = splits.where("_split._start = 0").select("file_name", "_first_line")
     headers = materialize(lines.join(first_lines, F.col("_line") == F.col("_first_line")))
@@ -92,17 +101,8 @@ def write_exports(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER
     whole CSV file with the header, so that no task writes it alone. The readers of this module
     treat the parts as the one file they came from.
     """
-    extents = lines.groupBy("file_name").agg(
-        F.min("line_id").alias("first_line"),
-        F.max("line_id").alias("last_line"),
-        F.ceil(F.count("*") / lines_per_part).alias("parts"),
-    )
-    own_part = F.least(F.width_bucket("line_id", "first_line", "last_line", "parts"), "parts")
-    is_header = F.col("line_id") == F.col("first_line")
-    parts = F.when(is_header, F.sequence(F.lit(1), "parts")).otherwise(F.array(own_part))
     (
-        lookup(lines, materialize(extents), "file_name", row_id="line_id")
-        .withColumn("part", F.explode(parts))
+        _in_parts(lines, lines_per_part)
         .withColumns({"export": F.url_encode("file_name"), "part": F.lpad("part", 9, "0")})
         .repartition("export", "part")
         .sortWithinPartitions("export", "part", "line_id")
@@ -113,28 +113,67 @@ def write_exports(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER
     )
 
 
+def _in_parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
+    """The lines with their ``part``, cut by count, and each header once for each of its parts."""
+    extents = lines.groupBy("file_name").agg(
+        F.min("line_id").alias("header_id"), F.count("*").alias("lines")
+    )
+    large = materialize(extents.where(F.col("lines") > lines_per_part).drop("lines"))
+    if large.isEmpty():
+        return lines.withColumn("part", F.lit(0))
+    placed = lookup(lines, large, "file_name", row_id="line_id")
+    numbered = number_rows(placed.where("header_id IS NOT NULL"), "line_id", "part", after=-1)
+    cut = materialize(numbered.withColumn("part", F.expr(f"part div {lines_per_part}")))
+    parts = cut.select("file_name", "part").distinct()
+    headers = cut.where("line_id = header_id").drop("part").join(parts, "file_name")
+    whole = placed.where("header_id IS NULL").withColumn("part", F.lit(0))
+    return union_all([whole, headers, cut.where("line_id != header_id")])
+
+
 def _text_schema(names: Sequence[str]) -> str:
     return ", ".join(f"{name} string" for name in (*names, _IRREGULAR))
 
 
-def _scan_by_position(
-    reader: DataFrameReader | DataStreamReader, folder: str, whole_files: bool
-) -> DataFrame:
-    framing = {"multiLine": True} if whole_files else {"lineSep": RECORD_END}
-    reader = reader.options(recursiveFileLookup=True, **framing, **_PARSER_OPTIONS)
+def _scan_records(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    reader = reader.options(recursiveFileLookup=True, **_PARSER_OPTIONS)
     return reader.schema(_text_schema(SOURCE_COLUMNS)).csv(folder)
 
 
+def _scan_lines(reader: DataFrameReader, folder: str) -> DataFrame:
+    """The ``value`` of each line that is not blank."""
+    lines = reader.text(folder, lineSep=RECORD_END, recursiveFileLookup=True)
+    is_filled = F.trim("value", F.lit(" \t\n")) != ""
+    return lines.where(F.when(_is_misframed(), _refusal()).otherwise(is_filled))
+
+
+def _is_misframed() -> Column:
+    """Whether a line goes on after a line feed outside quotes."""
+    return F.col("value").contains("\n") & _unquoted("value").rlike("\n[^\n]")
+
+
+def _refusal() -> Column:
+    advice = F.lit(" has no CRLF between some records; read it as a whole file")
+    return F.raise_error(F.concat("_metadata.file_path", advice))
+
+
+def _parsed(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    parsed = lines.withColumn("_record", F.from_csv("value", _text_schema(names), _PARSER_OPTIONS))
+    return parsed.select(*lines.columns, "_record.*")
+
+
 def _with_fields(lines: DataFrame, width: int) -> DataFrame:
     """Parse each line's ``value`` into the array ``_fields``, which has ``width`` elements."""
     names = [f"_field_{index}" for index in range(width)]
-    parsed = lines.withColumn("_record", F.from_csv("value", _text_schema(names), _PARSER_OPTIONS))
-    fields = _restore_empty(parsed.select("*", "_record.*"), names)
+    fields = _restore_empty(_parsed(lines, names), names)
     return fields.select(*lines.columns, computed_once(F.array(names)).alias("_fields"))
 
 
+def _unquoted(record: str) -> Column:
+    return F.regexp_replace(record, '"[^"]*"', "_")
+
+
 def _field_count(record: str) -> Column:
-    return F.regexp_count(F.regexp_replace(record, '"[^"]*"', ""), F.lit(",")) + 1
+    return F.regexp_count(_unquoted(record), F.lit(",")) + 1
 
 
 def _restore_empty(records: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -177,7 +216,6 @@ def _with_place(lines: DataFrame) -> DataFrame:
         "*",
         "_metadata.file_path AS _path",
         "_metadata.file_block_start AS _start",
-        "_metadata.file_size AS _file_size",
         "monotonically_increasing_id() AS _line",
     )
 
@@ -188,12 +226,8 @@ def _splits(lines: DataFrame) -> DataFrame:
     Only these few rows are sorted; the records themselves are numbered where they lie.
     """
     headers = (F.col("_start") == 0).cast("int")
-    records = F.count("*") - headers
-    is_one_long_line = (records == 0) & (F.max("_file_size") > LONGEST_HEADER_BYTES)
-    complaint = F.concat("_path", F.lit(" has no CRLF line ends; read it as a whole file"))
     splits = lines.groupBy("_path", "_start").agg(
-        F.min("_line").alias("_first_line"),
-        F.when(is_one_long_line, F.raise_error(complaint)).otherwise(records).alias("records"),
+        F.min("_line").alias("_first_line"), (F.count("*") - headers).alias("records")
     )
     order = ["file_name", "_path", "_start"]
     shift = 1 - headers - F.col("_first_line")
