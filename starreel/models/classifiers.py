@@ -1,15 +1,14 @@
 """Proposing an audience for unrated titles and a genre for facts that have none.
 
-Both are multinomial naive Bayes, which trains in one aggregation. It reads only the words whose
-use depends on the label: names and filler would drown them, and would make the model grow with
-the catalog.
+Both are multinomial naive Bayes over hashed terms, which trains in one aggregation. It reads all
+terms whose use depends on the label, and no others: names and filler would drown them.
 """
 
 from __future__ import annotations
 
 from math import sqrt
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Transformer
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame
@@ -17,16 +16,23 @@ from pyspark.sql import functions as F
 
 from starreel.functions.lists import pieces
 from starreel.functions.text import fold
-from starreel.functions.titles import audience
-from starreel.models.training import is_held_out, report_score, save_and_load
+from starreel.functions.titles import audience, minutes
+from starreel.models.training import (
+    constant_model,
+    hashed_terms,
+    is_held_out,
+    report_score,
+    save_and_load,
+)
 from starreel.schema import CONTENT, FACTS, GENRES
 from starreel.sources.scratch import materialize
 from starreel.sources.tables import literal_table, write_table
 from starreel.warehouse import Warehouse
 
-VOCABULARY_SIZE = 5000
+TERM_SLOTS = 2**18
 MIN_TERM_ROWS = 5
 SMOOTHING = 0.5
+BAND_MINUTES = 10
 
 # A term is telling if its chi-squared statistic is this many standard deviations above chance.
 TELLING_DEVIATIONS = 3
@@ -36,9 +42,12 @@ DEFAULT_AUDIENCE = "adult"
 
 
 def title_terms(*attributes: str) -> Column:
-    """What a saved model reads: the words of description and title, and one term per attribute."""
-    tags = [F.concat(F.lit(f"{name}="), F.translate(name, " ", "_")) for name in attributes]
-    return F.split(F.lower(F.concat_ws(" ", "description", "title", *tags)), " ").alias("terms")
+    """What a saved model reads: the words of description and title, the duration, and others."""
+    words = F.split(F.lower(F.concat_ws(" ", "description", "title")), r"[^\p{L}\p{M}\p{N}]+")
+    values = {name: fold(name) for name in (*attributes, "duration")}
+    values["band"] = F.floor(minutes("duration") / BAND_MINUTES).cast("string")
+    tags = F.array(*(F.concat_ws("=", F.lit(f"[{name}]"), value) for name, value in values.items()))
+    return hashed_terms(F.concat(F.array_remove(words, ""), tags), TERM_SLOTS)
 
 
 def predict_audience(warehouse: Warehouse, output_dir: str) -> DataFrame:
@@ -52,7 +61,7 @@ def predict_audience(warehouse: Warehouse, output_dir: str) -> DataFrame:
 def predict_genre(warehouse: Warehouse, output_dir: str) -> DataFrame:
     """Every fact with content, its first listed ``genre``, if any, and a ``predicted`` one."""
     label = F.get(F.array_remove(pieces(fold(GENRES.natural_key)), ""), 0).alias("label")
-    columns = {CONTENT: ["description", "title", "tipo", "rating"], GENRES: [label]}
+    columns = {CONTENT: ["description", "title", "tipo", "rating", "duration"], GENRES: [label]}
     facts = materialize(warehouse.facts_with(columns, optional=[GENRES]))
     examples = facts.select(FACTS.key, CONTENT.key, "label", title_terms("tipo", "rating"))
     return _classify(examples, FACTS.key, output_dir, None).withColumnRenamed("label", "genre")
@@ -65,11 +74,13 @@ def _classify(examples: DataFrame, key: str, output_dir: str, default: str | Non
 
     label_rows = dict(sorted(training.groupBy("label").count().collect()))
     if vocabulary := _telling_terms(training, label_rows):
-        predicted = _train(training, list(label_rows), vocabulary, output_dir).transform(examples)
+        stages = _train(training, list(label_rows), vocabulary)
     else:
         commonest = max(label_rows, key=label_rows.get, default=default)
-        predicted = examples.withColumn("predicted", F.lit(commonest).cast("string"))
+        spelled = "NULL" if commonest is None else f"X'{commonest.encode().hex()}'"
+        stages = [constant_model("predicted", f"string({spelled})")]
 
+    predicted = save_and_load(output_dir, *stages).transform(examples)
     predicted = predicted.select(key, "label", "held_out", "predicted")
     predictions = write_table(predicted, f"{output_dir}/predictions")
     report_score(_accuracy(predictions.where("held_out")), output_dir)
@@ -77,7 +88,7 @@ def _classify(examples: DataFrame, key: str, output_dir: str, default: str | Non
 
 
 def _telling_terms(training: DataFrame, label_rows: dict[str, int]) -> list[str]:
-    """The terms that are spread over the labels least like the rows are, by chi-squared."""
+    """The term slots that are not spread over the labels as the rows are, by chi-squared."""
     freedom = len(label_rows) - 1
     if freedom < 1:
         return []
@@ -98,21 +109,17 @@ def _telling_terms(training: DataFrame, label_rows: dict[str, int]) -> list[str]
         .agg(F.sum(uses).alias("uses"), statistic.alias("statistic"))
         .where(F.col("uses") >= MIN_TERM_ROWS)
         .where(F.col("statistic") > freedom + TELLING_DEVIATIONS * sqrt(2 * freedom))
-        .orderBy(F.desc("statistic"), "term")
-        .limit(VOCABULARY_SIZE)
     )
     return sorted(row.term for row in telling.collect())
 
 
-def _train(
-    training: DataFrame, labels: list[str], vocabulary: list[str], output_dir: str
-) -> PipelineModel:
+def _train(training: DataFrame, labels: list[str], vocabulary: list[str]) -> list[Transformer]:
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
     classes = StringIndexerModel.from_labels(labels, "label", "class").transform(training)
     bayes = NaiveBayes(labelCol="class", smoothing=SMOOTHING)
     model = bayes.fit(counter.transform(classes)).setRawPredictionCol("").setProbabilityCol("")
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return save_and_load(output_dir, counter, model, naming)
+    return [counter, model, naming]
 
 
 def _accuracy(held_out: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 The forecast for a month starts from the same month of the last year and corrects it twice:
 
 Seasonality
-    Small counts are noisy, so the last year is blended with the seasonal pattern of several years.
-    The more the two differ beyond counting noise, the more the last year is believed.
+    Small counts are noisy, so the last year is blended with the seasonal pattern of all years, in
+    which older ones weigh less. The more the two differ beyond counting noise, the more the last
+    year is believed.
 
 Growth
     A change in the yearly total is carried forward, damped, only if it has been sustained. A
@@ -23,7 +24,8 @@ from starreel.schema import CONTENT, DATES, FILM, SERIES
 from starreel.sources.tables import write_table
 from starreel.warehouse import Warehouse
 
-HISTORY_YEARS = 4
+# The weight of a year in the seasonal pattern, relative to the year after it.
+YEARLY_DECAY = 0.8
 
 # The last year always keeps at least half of its say.
 PATTERN_WEIGHT = 0.5
@@ -31,6 +33,7 @@ PATTERN_WEIGHT = 0.5
 # A change is sustained if it is at least this share of each of the two before it, and at least
 # this many standard deviations of counting noise.
 SUSTAINED_SHARE = 0.8
+SUSTAINED_YEARS = 3
 SUSTAINED_DEVIATIONS = 3
 GROWTH_DAMPING = 0.7
 
@@ -87,24 +90,37 @@ def _over_year(value: Column) -> Column:
     return F.sum(value).over(Window.partitionBy("tipo", "is_backtest"))
 
 
+def _decayed_history(decay: float) -> Column:
+    """This month's additions in every earlier year, the last in full and older ones decayed."""
+    return F.expr(f"""aggregate(
+        filter(
+            map_entries(added),
+            e -> e.key.tipo = tipo AND e.key.month < month AND (month - e.key.month) % 12 = 0
+        ),
+        0D,
+        (total, e) -> total + e.value * pow({decay}, (month - e.key.month) / 12 - 1)
+    )""")
+
+
 def _forecast() -> Column:
-    """``counts`` are a month's additions one, two, ... years earlier; ``totals`` their years'."""
-    counts = [_years_ago(years).cast("double") for years in range(1, HISTORY_YEARS + 1)]
+    counts = [_years_ago(years).cast("double") for years in range(1, SUSTAINED_YEARS + 2)]
     totals = [_over_year(count) for count in counts]
-    return F.greatest(_seasonal_count(counts, totals) * (1 + _growth_rate(totals)), F.lit(0.0))
+    return F.greatest(_seasonal_count(counts[0]) * (1 + _growth_rate(totals)), F.lit(0.0))
 
 
-def _seasonal_count(counts: list[Column], totals: list[Column]) -> Column:
-    latest, pooled = counts[0], sum(counts)
-    scale = F.try_divide(totals[0], sum(totals))
+def _seasonal_count(latest: Column) -> Column:
+    pooled, total = _decayed_history(YEARLY_DECAY), _over_year(latest)
+    scale = F.try_divide(total, _over_year(pooled))
     # The squared distance between the last year and the scaled pattern, expanded into plain sums.
     distance = (
         _over_year(latest * latest)
         - 2 * scale * _over_year(latest * pooled)
         + scale * scale * _over_year(pooled * pooled)
     )
-    counting_noise = totals[0] * (1 - scale)
-    share_of_noise = F.when(distance > counting_noise, counting_noise / distance).otherwise(1)
+    pattern_noise = _over_year(_decayed_history(YEARLY_DECAY**2))
+    counting_noise = total * (1 - 2 * scale) + scale * scale * pattern_noise
+    share_of_noise = F.when(distance > counting_noise, F.try_divide(counting_noise, distance))
+    share_of_noise = F.greatest(F.coalesce(share_of_noise, F.lit(1)), F.lit(0))
     return latest + PATTERN_WEIGHT * share_of_noise * (scale * pooled - latest)
 
 

@@ -72,6 +72,7 @@ def _fit(points: DataFrame, clusters: int) -> KMeansModel:
             maxIter=MAX_ITERATIONS,
             predictionCol="cluster",
         ).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model
+        is_filled = sum(size > 0 for size in model.summary.clusterSizes) == clusters
+        if is_filled and model.summary.numIter < MAX_ITERATIONS:
+            return model
+    raise RuntimeError(f"K-means did not settle on {clusters} clusters in {MAX_STARTS} starts.")

@@ -11,14 +11,20 @@ from starreel.functions.dates import decade
 from starreel.functions.lists import item_keys
 from starreel.functions.text import equals, fold
 from starreel.functions.titles import minutes
-from starreel.models.training import is_held_out, report_score, save_and_load
+from starreel.models.training import (
+    constant_model,
+    hashed_terms,
+    is_held_out,
+    report_score,
+    save_and_load,
+)
 from starreel.schema import CONTENT, COUNTRIES, FACTS, FILM, GENRES
 from starreel.sources.scratch import materialize
 from starreel.sources.tables import write_table
 from starreel.warehouse import Warehouse
 
-# The commonest terms become features. So few that the normal equations are solved in one pass.
-VOCABULARY_SIZE = 1000
+# Each slot that a term falls in is a feature. The normal equations take this many in one pass.
+TERM_SLOTS = 4096
 RIDGE_PENALTY = 0.005
 
 # The estimate when no film has a running time to learn from.
@@ -43,7 +49,7 @@ def film_examples(warehouse: Warehouse) -> DataFrame:
             _term("decade", decade("release_year")),
         ),
     )
-    return films.select(FACTS.key, CONTENT.key, "minutes", terms.alias("terms"))
+    return films.select(FACTS.key, CONTENT.key, "minutes", hashed_terms(terms, TERM_SLOTS))
 
 
 def predict_runtime(warehouse: Warehouse, output_dir: str) -> DataFrame:
@@ -58,14 +64,14 @@ def predict_runtime(warehouse: Warehouse, output_dir: str) -> DataFrame:
     training = examples.where("minutes IS NOT NULL AND NOT held_out")
 
     if training.isEmpty():
-        predicted = examples.withColumn("predicted", F.lit(DEFAULT_MINUTES))
+        stages = [constant_model("prediction", f"ln({DEFAULT_MINUTES})")]
     else:
-        counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE)
-        vocabulary = counter.fit(training)
+        vocabulary = CountVectorizer(inputCol="terms", outputCol="features").fit(training)
         learner = LinearRegression(solver="normal", regParam=RIDGE_PENALTY)
-        model = save_and_load(output_dir, vocabulary, learner.fit(vocabulary.transform(training)))
-        predicted = model.transform(examples).withColumn("predicted", F.exp("prediction"))
+        stages = [vocabulary, learner.fit(vocabulary.transform(training))]
 
+    model = save_and_load(output_dir, *stages)
+    predicted = model.transform(examples).withColumn("predicted", F.exp("prediction"))
     predicted = predicted.select(FACTS.key, "minutes", "held_out", "predicted")
     predictions = write_table(predicted, f"{output_dir}/predictions")
     training_mean = training.agg(F.avg("minutes")).scalar()

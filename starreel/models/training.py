@@ -9,6 +9,7 @@ import logging
 
 import numpy as np
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +46,17 @@ def is_held_out(labelled: DataFrame, group: str) -> Column:
     return (slot < cut) & ~slot.isin(outsized.tolist())
 
 
+def hashed_terms(terms: Column, slots: int) -> Column:
+    """Each term's slot, as ``terms``. This bounds a model's size without leaving any term out."""
+    hashed = F.transform(terms, lambda term: F.pmod(F.xxhash64(term), F.lit(slots)).cast("string"))
+    return hashed.alias("terms")
+
+
+def constant_model(name: str, value: str) -> Transformer:
+    """A model that always gives the SQL ``value``, for when the examples teach nothing more."""
+    return SQLTransformer(statement=f"SELECT *, {value} AS {name} FROM __THIS__")
+
+
 def save_and_load(output_dir: str, *stages: Transformer) -> PipelineModel:
     """Save fitted stages as one model and return the saved copy, which is what gets deployed."""
     PipelineModel(list(stages)).save(f"{output_dir}/model")

@@ -90,6 +90,25 @@ def test_one_label_is_proposed_for_all_titles(spark, tmp_path):
     warehouse = warehouse_of(spark, {CONTENT: titles})
     predictions = classifiers.predict_audience(warehouse, str(tmp_path))
     assert rows_of(predictions, "predicted") == [("children",)] * 2
+    assert PipelineModel.load(str(tmp_path / "model")).stages
+
+
+def test_the_audience_is_learned_from_durations(spark, tmp_path):
+    titles = [(n, "s", "Movie", "T", "GR"[n % 80 // 40], f"{40 + n % 80} min") for n in range(400)]
+    warehouse = warehouse_of(spark, {CONTENT: titles})
+    predictions = classifiers.predict_audience(warehouse, str(tmp_path))
+    assert predictions.where("audience != predicted").isEmpty()
+
+
+def test_every_telling_word_counts_however_many_there_are(spark, tmp_path):
+    def description(topic: int) -> str:
+        return ",\n".join(f"w{topic}x{word}" for word in range(30))
+
+    titles = [(n, "s", "Movie", "T", "GR"[n % 2], None, description(n % 300)) for n in range(6000)]
+    warehouse = warehouse_of(spark, {CONTENT: titles})
+    predictions = classifiers.predict_audience(warehouse, str(tmp_path))
+    assert len(PipelineModel.load(str(tmp_path / "model")).stages[0].vocabulary) > 8000
+    assert predictions.where("audience != predicted").isEmpty()
 
 
 @pytest.mark.parametrize("hot_group", range(8))
@@ -156,6 +175,14 @@ def test_only_sustained_growth_is_carried_forward(spark, tmp_path, added, foreca
     assert film_forecasts(spark, tmp_path, added) == pytest.approx(forecasts)
 
 
+def test_a_year_long_past_still_shapes_the_forecast(spark, tmp_path):
+    days = [(0, date(2005, 6, 1)), (1, date(2020, 12, 1))]
+    facts = [{"fact_id": n, "contenido_id": 1, "date_id": n % 2} for n in range(20)]
+    warehouse = warehouse_of(spark, {CONTENT: [(1, "s1", "Movie")], DATES: days, FACTS: facts})
+    ahead = forecast_additions(warehouse, str(tmp_path)).where("actual IS NULL AND forecast > 0")
+    assert rows_of(ahead, "month_start") == [(date(2021, 6, 1),), (date(2021, 12, 1),)]
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_every_country_is_nearest_to_its_own_market_type(request, spark, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
