@@ -30,10 +30,10 @@ from starreel.functions.lists import item_key, item_keys
 from starreel.operators.edits import one_edit_pairs
 from starreel.operators.graphs import connected_components
 from starreel.operators.groups import union_all
-from starreel.operators.joins import lookup
+from starreel.operators.joins import Lookup, lookup, lookup_each
 from starreel.plans.credits import Items
 from starreel.schema import COUNTRIES, DIRECTORS, FACTS, GENRES
-from starreel.sources.scratch import materialize
+from starreel.sources.scratch import materialize, materialize_all
 from starreel.warehouse import Warehouse
 
 # A variant of this many characters is unlikely to resemble another person's name by chance.
@@ -43,12 +43,19 @@ DISTINCTIVE_LENGTH = 12
 SHORTEST_COMPARED_NAME = 6
 
 
-def resolve_directors(warehouse: Warehouse) -> DataFrame:
+def resolve_directors(
+    warehouse: Warehouse,
+    distinctive_length: int = DISTINCTIVE_LENGTH,
+    shortest_compared: int = SHORTEST_COMPARED_NAME,
+) -> DataFrame:
     """One row per director name, with the ``person`` that it belongs to.
 
     ``works`` counts the facts under this name and ``person_works`` those under any of the
     person's ``names``, a fact counting once. A person is called by the whole name with most
     works. ``rule`` says why a name is taken for a variant, and is null for other names.
+
+    A variant of ``distinctive_length`` characters needs no related works to join its only proposal.
+    Names under ``shortest_compared`` characters are not taken for misspelled or cut ones.
     """
     listed = materialize(_listed_names(warehouse))
     names = materialize(
@@ -56,8 +63,9 @@ def resolve_directors(warehouse: Warehouse) -> DataFrame:
         .agg(F.sum("facts").alias("works"), F.bool_and("is_cut").alias("is_cut"))
         .join(Items(warehouse, DIRECTORS).spellings().toDF("name", "director"), "name")
     )
-    proposals = materialize(_proposals(names))
-    links = materialize(_links(proposals, _related(proposals, listed, warehouse)))
+    proposals = materialize(_proposals(names, shortest_compared))
+    weighed = materialize(_weighed(proposals, listed, warehouse))
+    links = materialize(_links(weighed, distinctive_length))
 
     groups = connected_components(links.selectExpr("variant AS source", "full AS target"))
     groups = groups.toDF("name", "group")
@@ -71,11 +79,8 @@ def resolve_directors(warehouse: Warehouse) -> DataFrame:
         .groupBy("group")
         .agg(F.sum("facts").alias("person_works"))
     )
-    merged = (
-        groups.join(persons, "group")
-        .join(works, "group")
-        .join(links.selectExpr("variant AS name", "rule"), "name", "left")
-    )
+    merged = lookup(groups, materialize(persons.join(works, "group")), "group", row_id="name")
+    merged = merged.join(links.selectExpr("variant AS name", "rule"), "name", "left")
     return names.join(merged, "name", "left").select(
         "director",
         F.coalesce("person", "director").alias("person"),
@@ -100,13 +105,13 @@ def _listed_names(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _proposals(names: DataFrame) -> DataFrame:
+def _proposals(names: DataFrame, shortest: int) -> DataFrame:
     whole = names.where("NOT is_cut")
     rules = {
-        "misspelled": _misspelled(whole),
+        "misspelled": _misspelled(whole, shortest),
         "double_barrelled": _double_barrelled(whole),
         "shortened": _shortened(whole),
-        "cut": _cut(names.where("is_cut"), whole),
+        "cut": _cut(names.where("is_cut"), whole, shortest),
     }
     proposed = union_all(
         pairs.select("variant", "full", F.lit(rule).alias("rule")) for rule, pairs in rules.items()
@@ -114,9 +119,9 @@ def _proposals(names: DataFrame) -> DataFrame:
     return proposed.groupBy("variant", "full").agg(F.min("rule").alias("rule"))
 
 
-def _misspelled(whole: DataFrame) -> DataFrame:
+def _misspelled(whole: DataFrame, shortest: int) -> DataFrame:
     # Names that differ in a number, such as two studios or units, are no typing errors.
-    comparable = (F.length("name") >= SHORTEST_COMPARED_NAME) & ~F.col("name").rlike("[0-9]")
+    comparable = (F.length("name") >= shortest) & ~F.col("name").rlike("[0-9]")
     standing = whole.select("name", F.struct("works", -F.length("name"), "name"))
     return (
         one_edit_pairs(whole.where(comparable).withColumn("id", F.col("name")), "id", "name")
@@ -140,18 +145,17 @@ def _shortened(whole: DataFrame) -> DataFrame:
     first, last = F.substring_index("name", " ", 1), F.substring_index("name", " ", -1)
     initial = F.substring("name", 1, 1)
     forms = [first, last, F.concat_ws(" ", first, last), F.concat_ws(". ", initial, last)]
-    return (
-        whole.withColumn("variant", F.explode(F.array_remove(F.array(*forms), F.col("name"))))
-        .join(whole.selectExpr("name AS variant", "works AS variant_works"), "variant")
-        .where("variant_works <= works")
-        .withColumnRenamed("name", "full")
-    )
+    others = F.array_remove(F.array(*forms), F.col("name"))
+    shortened = whole.withColumn("variant", F.explode(others))
+    variants = whole.selectExpr("name AS variant", "works AS variant_works")
+    found = lookup(shortened, variants, "variant", row_id="name", how="inner")
+    return found.where("variant_works <= works").withColumnRenamed("name", "full")
 
 
-def _cut(fragments: DataFrame, whole: DataFrame) -> DataFrame:
-    lengths = F.sequence(F.lit(SHORTEST_COMPARED_NAME), F.length("name") - 1)
+def _cut(fragments: DataFrame, whole: DataFrame, shortest: int) -> DataFrame:
+    lengths = F.sequence(F.lit(shortest), F.length("name") - 1)
     beginnings = (
-        whole.where(F.length("name") > SHORTEST_COMPARED_NAME)
+        whole.where(F.length("name") > shortest)
         .withColumn("length", F.explode(lengths))
         .selectExpr("left(name, length) AS variant", "name AS full")
     )
@@ -159,46 +163,49 @@ def _cut(fragments: DataFrame, whole: DataFrame) -> DataFrame:
     return lookup(beginnings, cut_names, "variant", row_id="full", how="inner")
 
 
-def _related(proposals: DataFrame, listed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The proposals whose two names have worked in the same genre in the same country."""
+def _weighed(proposals: DataFrame, listed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The proposals, ``related`` if both names have worked in the same genre in the same country.
+
+    A name's fields are one set, which the country and genre dimensions bound.
+    """
     involved = proposals.select(F.explode(F.array("variant", "full")).alias("name")).distinct()
-    their_lists = lookup(listed, involved, "name", row_id=DIRECTORS.key, how="left_semi")
-    fields = (
-        warehouse[FACTS]
-        .select(DIRECTORS.key, COUNTRIES.key, GENRES.key)
-        .distinct()
-        .join(their_lists, DIRECTORS.key)
-        .join(Items(warehouse, COUNTRIES).lists("countries"), COUNTRIES.key)
-        .join(Items(warehouse, GENRES).lists("genres"), GENRES.key)
-        .withColumn("country", F.explode("countries"))
-        .select("name", "country", F.explode("genres").alias("genre"))
-        .distinct()
+    lists = lookup(listed, materialize(involved), "name", row_id=DIRECTORS.key, how="left_semi")
+    credits = warehouse[FACTS].select(FACTS.key, DIRECTORS.key, COUNTRIES.key, GENRES.key)
+    tables = materialize_all(
+        lists.select(DIRECTORS.key, "name"),
+        Items(warehouse, COUNTRIES).lists("countries"),
+        Items(warehouse, GENRES).lists("genres"),
     )
-    return (
-        proposals.join(fields.withColumnRenamed("name", "full"), "full")
-        .join(fields.withColumnRenamed("name", "variant"), ["variant", "country", "genre"])
-        .select("variant", "full")
-        .distinct()
+    lookups = [Lookup(table, table.columns[0], "inner") for table in tables]
+    fields = materialize(
+        lookup_each(credits, lookups, row_id=FACTS.key)
+        .withColumn("country", F.explode("countries"))
+        .withColumn("genre", F.explode("genres"))
+        .groupBy("name")
+        .agg(F.collect_set(F.xxhash64("country", "genre")).alias("fields"))
     )
+    sides = [Lookup(fields.toDF(side, f"{side}_fields"), side) for side in ("full", "variant")]
+    related = "int(arrays_overlap(full_fields, variant_fields) IS TRUE) AS related"
+    numbered = proposals.withColumn("proposal", F.hash("variant", "full"))
+    return lookup_each(numbered, sides, row_id="proposal").selectExpr(*proposals.columns, related)
 
 
-def _links(proposals: DataFrame, related: DataFrame) -> DataFrame:
+def _links(weighed: DataFrame, distinctive_length: int) -> DataFrame:
     """Decide twice: two proposed names that the first decision merges are no longer rivals."""
-    marked = proposals.join(related.withColumn("related", F.lit(1)), ["variant", "full"], "left")
-    weighed = materialize(marked.fillna({"related": 0}))
-    merged_into = _accepted(weighed).selectExpr("variant AS full", "full AS target")
-    return _accepted(
-        weighed.join(merged_into, "full", "left")
+    first = _accepted(weighed, distinctive_length).selectExpr("variant AS full", "full AS target")
+    rivals = (
+        lookup(weighed, materialize(first), "full", row_id="variant")
         .groupBy("variant", F.coalesce("target", "full").alias("full"))
         .agg(F.min("rule").alias("rule"), F.max("related").alias("related"))
     )
+    return _accepted(rivals, distinctive_length)
 
 
-def _accepted(weighed: DataFrame) -> DataFrame:
+def _accepted(weighed: DataFrame, distinctive_length: int) -> DataFrame:
     per_variant = weighed.groupBy("variant").agg(
         F.count("*").alias("proposed"),
         F.sum("related").alias("related"),
         F.max_by(F.struct("full", "rule"), "related").alias("best"),
     )
-    unmistakable = (F.col("proposed") == 1) & (F.length("variant") >= DISTINCTIVE_LENGTH)
+    unmistakable = (F.col("proposed") == 1) & (F.length("variant") >= distinctive_length)
     return per_variant.where(unmistakable | (F.col("related") == 1)).select("variant", "best.*")

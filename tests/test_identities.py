@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -68,6 +69,41 @@ def test_a_fact_that_lists_two_names_of_a_person_counts_once(people):
     assert (marta.works, marta.person_works, marta.names) == (2, 19, 5)
 
 
+def test_precision_and_recall_on_generated_variants(shuffling_spark):
+    rng = random.Random(4)
+
+    def word() -> str:
+        return "".join(rng.choice("bdgklmnrstv") + rng.choice("aeiou") for _ in range(3)).title()
+
+    firsts = ["Ana"] * 20 + [word() for _ in range(40)]
+    people = {f"{rng.choice(firsts)} {word()}": rng.randrange(20) for _ in range(4500)}
+    truth = {}
+    for name in rng.sample(sorted(people), 600):
+        place, last = rng.randrange(len(name) - 5, len(name)), name.split()[1]
+        forms = [name[:place] + name[place + 1 :], f"{name}-{word()}", f"{name[0]}. {last}"]
+        truth[rng.choice(forms)] = name
+    # One variant in five has worked only in another market than its person.
+    strays = {v: (people[name] + (rng.random() < 0.2)) % 20 for v, name in truth.items()}
+    markets = {**people, **strays, "Ana": 0}
+    credits = [
+        (key, market)
+        for key, (name, market) in enumerate(markets.items())
+        for _ in range(2 if name in people else 1)
+    ]
+    tables = {
+        DIRECTORS: list(enumerate(markets)),
+        COUNTRIES: [(market, f"Country {market}") for market in range(20)],
+        GENRES: [(1, "Dramas")],
+        FACTS: [(n, n, key, market, 1) for n, (key, market) in enumerate(credits)],
+    }
+    resolved = resolve_directors(warehouse_of(shuffling_spark, tables))
+    merged = dict(resolved.where("person != director").select("director", "person").collect())
+    right = len(merged.items() & truth.items())
+    print(f"precision {right / len(merged):.3f}, recall {right / len(truth):.3f}")
+    assert "Ana" not in merged
+    assert right >= 0.9 * len(merged) and right >= 0.8 * len(truth)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_every_name_is_resolved_and_its_works_add_up(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
