@@ -120,18 +120,19 @@ def content_rows(titles: DataFrame, after: int, position: str = "src_ord") -> Da
     return number_rows(titles, position, CONTENT.key, after).withColumnsRenamed(CONTENT_NAMES)
 
 
-def missing_rows(dimension: Table, cleaned: DataFrame, stored: DataFrame, after: int) -> DataFrame:
-    """The rows that a list or date dimension lacks, each with the ``src_ord`` that supplied it."""
+def missing_rows(dimension: Table, cleaned: DataFrame, keys: DataFrame, after: int) -> DataFrame:
+    """The rows that a list or date key table lacks, each with the ``src_ord`` that supplied it."""
     key = match_column(dimension)
     values = first_per_key(_supplied_values(dimension, cleaned), [key], "src_ord")
-    missing = lookup(values, key_table(dimension, stored), key, row_id=key, how="left_anti")
+    missing = lookup(values, keys, key, row_id=key, how="left_anti")
     rows = number_rows(missing.drop(key), "src_ord", dimension.key, after)
     return rows.withColumns(calendar_attributes(DATES.natural_key)) if dimension == DATES else rows
 
 
 def extend_dimension(draft: Draft, dimension: Table, cleaned: DataFrame, after: int) -> None:
     """Append what a list or date dimension lacks, with keys that continue from ``after``."""
-    draft.append(dimension, missing_rows(dimension, cleaned, draft.read(dimension), after))
+    keys = key_table(dimension, draft.read(dimension))
+    draft.append(dimension, missing_rows(dimension, cleaned, keys, after))
 
 
 def load_dimension(store: Store, dimension: Table, staging: DataFrame) -> DataFrame:

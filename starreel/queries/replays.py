@@ -57,7 +57,7 @@ def stream_content_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each delivered title."""
     store = new_store(spark)
     _replay_feed(spark, data_dir, versions.start_current_titles, store)
-    return store.read(versions.CURRENT_TITLES).drop("show_key", "exported_at")
+    return versions.current_titles(store.snapshot()).drop("show_key", "exported_at")
 
 
 def stream_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,28 +1,31 @@
 """The steps of a load, run continuously on the feed.
 
 A record may come again however late, so no watermark could bound what these jobs must remember.
-Each therefore checks a batch against the key column of its own output table, and keeps no second
-copy of those keys in streaming state.
+They keep it in Spark's keyed state, and a batch never reads what earlier ones wrote. Dimensions are
+folded and sorted by key once per start, so that a small batch reads only the parts that it needs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starreel.operators.groups import first_per_key
-from starreel.operators.joins import lookup
+from starreel.plans import dimensions
 from starreel.plans.cleaning import clean, drop_misplaced_durations, fill_missing
 from starreel.plans.deliveries import distinct_records
-from starreel.plans.dimensions import SOURCE_COLUMN, key_tables, missing_rows, resolve_keys
 from starreel.plans.duplicates import staged_listing
 from starreel.schema import CONTENT, DIRECTORS, FACTS, FEED, Field, Table
-from starreel.sources.scratch import materialize
+from starreel.sources.scratch import materialize_all
 from starreel.sources.store import Draft, Store
-from starreel.streaming.runner import start_into_store
+from starreel.streaming.runner import new_leaders, start_into_store
 from starreel.warehouse import Warehouse
 
+# A batch with at most this many distinct keys hands them to the scan of a key table as a filter.
+PUSHED_KEYS = 200
+
 _LISTED_COLUMNS = ("feed_id", "show_id", "title", "director", "release_year")
 FIRST_LISTINGS = Table(
     "first_listings", (*map(FEED.field, _LISTED_COLUMNS), Field("listing")), key="listing"
@@ -49,47 +52,69 @@ def start_first_listings(feed: DataFrame, store: Store, every: str | None = None
     listed = clean(feed).dropna(subset=["title", "release_year"])
     records = listed.select(*_LISTED_COLUMNS, staged_listing().alias("listing"))
 
-    def append_first(batch: DataFrame, draft: Draft) -> None:
-        firsts = first_per_key(batch, ["listing"], "feed_id")
-        draft.append(FIRST_LISTINGS, _not_stored(firsts, draft.read(FIRST_LISTINGS), "listing"))
+    def append(batch: DataFrame, draft: Draft) -> None:
+        draft.append(FIRST_LISTINGS, batch)
 
-    return start_into_store(records, store, FIRST_LISTINGS.name, append_first, every)
+    firsts = _first_arrivals(records, "listing", "feed_id")
+    return start_into_store(firsts, store, FIRST_LISTINGS.name, append, every)
 
 
 def start_dimension_load(
     feed: DataFrame, store: Store, dimension: Table = DIRECTORS, every: str | None = None
 ) -> StreamingQuery:
     """Extend a list or date dimension batch by batch. A key, once given, never changes."""
-    records = clean(feed).select(F.col("feed_id").alias("src_ord"), SOURCE_COLUMN[dimension])
+    value = dimensions.match_key(dimension, dimensions.supplied_value(dimension))
+    cell, key = dimensions.SOURCE_COLUMN[dimension], dimensions.match_column(dimension)
+    records = clean(feed).select(F.col("feed_id").alias("src_ord"), cell, value)
+    standing = store.warehouse()
+    known = _sorted_by_key({dimension: dimensions.key_table(dimension, standing[dimension])})
+    after = standing.highest_ids(dimension)[dimension]
 
     def extend(batch: DataFrame, draft: Draft) -> None:
-        after = draft.warehouse().highest_ids(dimension)[dimension]
-        rows = missing_rows(dimension, batch, draft.read(dimension), after)
+        nonlocal after
+        keys = _needed_by(batch, F.col(key), dimension, known[dimension])
+        rows = dimensions.missing_rows(dimension, batch, keys, after)
         traced = rows.withColumnRenamed("src_ord", "first_feed_id")
-        draft.append(with_first_feed_id(dimension), traced)
+        after += draft.append(with_first_feed_id(dimension), traced).count()
 
-    return start_into_store(records, store, dimension.name, extend, every)
+    new_values = _first_arrivals(records, key, "src_ord")
+    return start_into_store(new_values, store, dimension.name, extend, every)
 
 
 def start_fact_lookup(
     feed: DataFrame, store: Store, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Resolve each record to the keys of ``warehouse``, and set aside those of unknown titles."""
-    keys = key_tables(warehouse)
+    known = _sorted_by_key(dimensions.key_tables(warehouse))
 
     def resolve(batch: DataFrame, draft: Draft) -> None:
-        # Feed ids mostly rise, so this lets Parquet statistics skip nearly all stored ones.
-        lowest = batch.agg(F.min(FEED.key)).first()[0]
-        recent = draft.read(RESOLVED_RECORDS).where(F.col(FEED.key) >= lowest)
-        fresh = materialize(_not_stored(distinct_records(batch), recent, FEED.key))
-        facts = resolve_keys(fill_missing(fresh), keys, FEED.key, ["release_year"])
+        cleaned = fill_missing(batch)
+        keys = known | {
+            growing: _needed_by(cleaned, dimensions.wanted_key(growing), growing, known[growing])
+            for growing in (CONTENT, DIRECTORS)
+        }
+        facts = dimensions.resolve_keys(cleaned, keys, FEED.key, ["release_year"])
         facts = draft.append(RESOLVED_RECORDS, facts.withColumn("pending", F.isnull(CONTENT.key)))
         pending = facts.where("pending").select(FEED.key)
-        draft.append(PENDING_RECORDS, fresh.join(pending, FEED.key, "left_semi"))
+        draft.append(PENDING_RECORDS, batch.join(pending, FEED.key, "left_semi"))
 
-    records = drop_misplaced_durations(feed)
+    records = distinct_records(drop_misplaced_durations(feed))
     return start_into_store(records, store, RESOLVED_RECORDS.name, resolve, every)
 
 
-def _not_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    return lookup(rows, stored.select(key), key, row_id=key, how="left_anti")
+def _first_arrivals(records: DataFrame, key: str, position: str) -> DataFrame:
+    """Each key's row of lowest ``position`` in the first batch that has the key."""
+    return new_leaders(records, [key], F.bitwise_not(position), first_only=True)
+
+
+def _sorted_by_key(key_tables: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+    ordered = (keys.orderBy(dimensions.match_column(table)) for table, keys in key_tables.items())
+    return dict(zip(key_tables, materialize_all(*ordered)))
+
+
+def _needed_by(batch: DataFrame, wanted: Column, dimension: Table, keys: DataFrame) -> DataFrame:
+    """At least the rows of a sorted key table that a batch looks up."""
+    values = [value for (value,) in batch.select(wanted).distinct().take(PUSHED_KEYS + 1)]
+    if len(values) > PUSHED_KEYS:
+        return keys
+    return keys.where(F.col(dimensions.match_column(dimension)).isin(values))

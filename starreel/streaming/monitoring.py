@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starreel.functions.bitsets import id_bit, id_word
 from starreel.plans.cleaning import has_misplaced_duration
+from starreel.plans.deliveries import distinct_records
 from starreel.schema import Field, Table
 from starreel.sources.store import Draft, Store
 from starreel.streaming.runner import start_into_store
@@ -36,21 +36,15 @@ def _conditions() -> dict[str, Column]:
 def start_daily_quality(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the daily figures current. A record counts once, on its own day, however late it comes.
 
-    A record without an export time counts on the day it arrived. The streaming state holds each
-    figure as a bit set of feed ids, 64 to a word. A record that comes again sets the same bits, so
-    there is no separate de-duplication, and copies are merged before the shuffle.
+    A record without an export time counts on the day it arrived. The streaming state remembers
+    the feed ids, and a batch adds the figures of its new records to the stored row of each day.
     """
     day = F.to_date(F.coalesce("exported_at", "received_at")).alias("export_day")
-    bit = id_bit("feed_id")
-    words = feed.groupBy(day, id_word("feed_id").alias("word")).agg(
-        *(
-            F.bit_or(F.when(condition, bit).otherwise(0)).alias(figure)
-            for figure, condition in _conditions().items()
-        )
-    )
-
-    def count(batch: DataFrame, draft: Draft) -> None:
-        counts = [F.sum(F.bit_count(figure)).alias(figure) for figure in FIGURES]
-        draft.replace(DAILY_QUALITY, batch.groupBy("export_day").agg(*counts))
-
-    return start_into_store(words, store, DAILY_QUALITY.name, count, every, "complete")
+    ones = [F.when(holds, 1).otherwise(0).alias(name) for name, holds in _conditions().items()]
+    records = distinct_records(feed.select("feed_id", day, *ones)).drop("feed_id")
+
+    def add(batch: DataFrame, draft: Draft) -> None:
+        days = draft.read(DAILY_QUALITY).unionByName(batch).groupBy("export_day")
+        draft.replace(DAILY_QUALITY, days.agg(*(F.sum(name).alias(name) for name in FIGURES)))
+
+    return start_into_store(records, store, DAILY_QUALITY.name, add, every)

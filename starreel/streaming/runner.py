@@ -7,13 +7,14 @@ on the same store resumes it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starreel.schema import FEED
+from starreel.sources.scratch import materialize
 from starreel.sources.store import Draft, Store
 
 BatchJob = Callable[[DataFrame, Draft], None]
@@ -39,18 +40,39 @@ def triggered(stream: DataFrame, checkpoint: str, every: str | None) -> DataStre
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
+def new_leaders(
+    stream: DataFrame, keys: Sequence[str], rank: Column, first_only: bool = False
+) -> DataFrame:
+    """The rows that outrank all earlier rows of their key, at most one per key and batch.
+
+    With ``first_only``, the leader of the first batch that has a key is never replaced.
+
+    Spark's keyed state holds each key's leader, so a batch costs what its own keys do. It is an
+    aggregate, so a busy key is reduced before the shuffle. A row that comes again changes nothing.
+    """
+    # In a stream the current time is that of the batch, and stays the same when it is replayed.
+    seniority = -F.unix_micros(F.current_timestamp())
+    entries = stream.select(
+        *keys, rank.alias("rank"), seniority.alias("seniority"), F.struct("*").alias("row")
+    )
+    order = ("seniority", "rank") if first_only else ("rank", "seniority")
+    leaders = entries.groupBy(*keys).agg(F.max(F.struct(*order, "row")).alias("leader"))
+    return leaders.where(F.col("leader.seniority") == seniority).select("leader.row.*")
+
+
 def start_into_store(
     stream: DataFrame,
     store: Store,
     name: str,
     job: BatchJob,
     every: str | None,
-    output_mode: str = "append",
+    tidy: Callable[[Draft], None] = Draft.compact,
 ) -> StreamingQuery:
-    """Run ``job`` on each batch in one transaction of the store.
+    """Run ``job`` on each batch in one transaction of the store, and ``tidy`` now and then.
 
     The batch's number is published with its data. If the query stops between that and its own
-    checkpoint, Spark replays the batch and the replay is recognized.
+    checkpoint, Spark replays the batch and the replay is recognized. The job gets the batch as a
+    stored table, so the stream's state is updated once however often the job reads it.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -59,13 +81,13 @@ def start_into_store(
             batch.write.format("noop").mode("append").save()
             return
         with store.transaction() as draft:
-            job(batch, draft)
+            job(materialize(batch), draft)
             draft.mark_batch(name, batch_id)
             if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-                draft.compact()
+                tidy(draft)
 
     writer = triggered(stream, f"{store.location}/streams/{name}", every)
-    return writer.outputMode(output_mode).foreachBatch(apply_once).start()
+    return writer.outputMode("update").foreachBatch(apply_once).start()
 
 
 def in_turns(rows: DataFrame, position: Column, turns: int) -> list[DataFrame]:

@@ -1,45 +1,44 @@
 """Tables that follow each title's newest version, in whatever order versions arrive.
 
-A batch is reduced to one version per title, and that replaces the stored one only if it is newer.
-So no record is too late, and one that is sent again changes nothing.
+Spark's keyed state holds the newest version of each title, and lets through only what beats it. So
+no record is too late, one that is sent again changes nothing, and a batch costs what its own titles
+do.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starreel.functions.text import fold
 from starreel.functions.titles import title_format
-from starreel.operators.joins import lookup
+from starreel.operators.groups import last_per_key
 from starreel.operators.substrings import contained_names
-from starreel.plans.cleaning import drop_misplaced_durations
-from starreel.plans.credits import single_names
-from starreel.plans.deliveries import (
-    CORRECTABLE,
-    latest_content,
-    latest_versions,
-    recency,
-    refuse_unfit_content,
+from starreel.plans.cleaning import (
+    CONTENT_REQUIRED,
+    broken_rule,
+    drop_misplaced_durations,
+    fill_missing,
 )
+from starreel.plans.credits import single_names
+from starreel.plans.deliveries import CORRECTABLE, REFUSED_RECORDS, recency
 from starreel.plans.views import COUNTRY_TOTALS, is_country
 from starreel.schema import COUNTRIES, FEED, FILM, SERIES, Field, Table
-from starreel.session import concurrently
 from starreel.sources.scratch import materialize
-from starreel.sources.store import Draft, Store
-from starreel.streaming.runner import start_into_store
+from starreel.sources.store import Draft, Snapshot, Store
+from starreel.streaming.runner import new_leaders, start_into_store
 from starreel.warehouse import Warehouse
 
 _VERSION_FIELDS = (Field("show_key"), FEED.field("exported_at"), FEED.field("feed_id"))
 
-CURRENT_TITLES = Table(
-    "current_titles", (*_VERSION_FIELDS, Field("show_id"), *map(Field, CORRECTABLE)), key="show_key"
-)
-CURRENT_COUNTRIES = Table(
-    "current_countries", (*_VERSION_FIELDS, Field("type"), Field("country")), key="show_key"
+# Each title's newest version, and the versions that it has replaced since the last folding.
+TITLE_VERSIONS = Table(
+    "title_versions", (*_VERSION_FIELDS, Field("show_id"), *map(Field, CORRECTABLE)), key=FEED.key
 )
 LIVE_COUNTRY_SUMMARY = Table(
     "live_country_summary",
@@ -47,18 +46,41 @@ LIVE_COUNTRY_SUMMARY = Table(
     key="pais",
 )
 
+# The time of export as a number, with null as the oldest.
+_EXPORTED = f"""coalesce(
+    timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', exported_at), {-(2**63)}
+) AS exported"""
+_LISTED = "exported bigint, feed_id bigint, type string, country string"
+
 
 def start_current_titles(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Merge each batch into the table of current titles, and set aside the unfit records."""
+    """Merge each batch into the table that :func:`current_titles` reads; set unfit records aside.
+
+    A batch appends its newer versions. Those that they replace are folded away now and then.
+    """
+    is_sound = F.isnull("outcome")
+    keys = {
+        "show_key": F.when(is_sound, fold("show_id")),
+        "refused_id": F.when(~is_sound, F.col(FEED.key)),
+    }
+    judged = drop_misplaced_durations(feed).withColumn("outcome", broken_rule(CONTENT_REQUIRED))
+    changes = new_leaders(judged.withColumns(keys), list(keys), recency())
 
     def merge(batch: DataFrame, draft: Draft) -> None:
-        def upsert() -> None:
-            changes = _newer_versions(latest_content(batch), draft, CURRENT_TITLES)
-            draft.upsert(CURRENT_TITLES, changes)
+        newer = fill_missing(batch.where(is_sound)).withColumnRenamed("type", "tipo")
+        draft.append(TITLE_VERSIONS, newer)
+        draft.append(REFUSED_RECORDS, batch.where(~is_sound))
+
+    def fold_in(draft: Draft) -> None:
+        draft.replace(TITLE_VERSIONS, current_titles(draft))
+        draft.compact()
+
+    return start_into_store(changes, store, TITLE_VERSIONS.name, merge, every, fold_in)
 
-        concurrently(draft.spark, [upsert, partial(refuse_unfit_content, draft, batch)])
 
-    return start_into_store(feed, store, CURRENT_TITLES.name, merge, every)
+def current_titles(snapshot: Snapshot) -> DataFrame:
+    """One row per title: its newest version."""
+    return last_per_key(snapshot.read(TITLE_VERSIONS), ["show_key"], recency())
 
 
 def start_country_summary(
@@ -68,50 +90,58 @@ def start_country_summary(
 
     The summary is never recounted: a batch adds its new versions and subtracts those they replace.
     """
-    countries = single_names(warehouse, COUNTRIES, is_country)
+    countries = materialize(single_names(warehouse, COUNTRIES, is_country))
     identified = drop_misplaced_durations(feed).dropna(subset="show_id")
-    records = identified.select("show_id", "exported_at", "feed_id", "type", "country")
+    records = identified.select(
+        fold("show_id").alias("show_key"), F.expr(_EXPORTED), "feed_id", "type", "country"
+    )
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        latest = latest_versions(batch, "type", "country")
-        changes = _newer_versions(latest, draft, CURRENT_COUNTRIES, "type", "country")
         summary = (
             draft.read(LIVE_COUNTRY_SUMMARY)
-            .unionByName(_summary_changes(changes, countries))
+            .unionByName(_summary_changes(batch, countries))
             .groupBy("pais")
             .agg(*(F.sum(total).alias(total) for total in COUNTRY_TOTALS))
             .where("total_titulos > 0")
         )
-        concurrently(
-            draft.spark,
-            [
-                partial(draft.upsert, CURRENT_COUNTRIES, changes),
-                partial(draft.replace, LIVE_COUNTRY_SUMMARY, summary),
-            ],
-        )
+        draft.replace(LIVE_COUNTRY_SUMMARY, summary)
+
+    return start_into_store(_replacements(records), store, LIVE_COUNTRY_SUMMARY.name, update, every)
+
 
-    return start_into_store(records, store, LIVE_COUNTRY_SUMMARY.name, update, every)
+def _replacements(records: DataFrame) -> DataFrame:
+    """The ``type`` and ``country`` of each newer version with ``sign`` 1, and of the old with -1.
 
+    The functions are nested so that they are shipped by value: executors need not have the package.
+    """
+
+    def newest_per_task(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in chunks:
+            yield chunk.sort_values(["exported", "feed_id"]).groupby("show_key").tail(1)
 
-def _newer_versions(latest: DataFrame, draft: Draft, table: Table, *replaced: str) -> DataFrame:
-    """The versions that beat the stored ones, with the ``replaced`` columns of those as ``old``."""
-    old = F.struct(recency().alias("recency"), *replaced).alias("old")
-    paired = lookup(latest, draft.read(table).select(table.key, old), table.key, row_id=table.key)
-    return materialize(paired.where(F.isnull("old") | (recency() > F.col("old.recency"))))
+    def replace(
+        _key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        versions = (tuple(row[1:]) for chunk in chunks for row in chunk.to_numpy().tolist())
+        new, old = max(versions, key=lambda version: version[:2]), state.getOption
+        if old is None or new[:2] > old[:2]:
+            state.update(new)
+            moves = [(sign, *version[2:]) for sign, version in ((1, new), (-1, old)) if version]
+            yield pd.DataFrame(moves, columns=["sign", "type", "country"])
+
+    titles = records.mapInPandas(newest_per_task, f"show_key string, {_LISTED}").groupBy("show_key")
+    moves = "sign int, type string, country string"
+    never = GroupStateTimeout.NoTimeout
+    return titles.applyInPandasWithState(replace, moves, _LISTED, "update", never)
 
 
 def _summary_changes(changes: DataFrame, countries: DataFrame) -> DataFrame:
     titles, films, series = COUNTRY_TOTALS
     sign, kind = F.col("sign"), title_format("type")
-    per_cell = (
-        changes.selectExpr("stack(2, 1, type, country, -1, old.type, old.country)")
-        .toDF("sign", "type", "country")
-        .groupBy(fold("country").alias("cell"))
-        .agg(
-            F.sum(sign).alias(titles),
-            F.sum(F.when(kind == FILM, sign).otherwise(0)).alias(films),
-            F.sum(F.when(kind == SERIES, sign).otherwise(0)).alias(series),
-        )
+    per_cell = changes.groupBy(fold("country").alias("cell")).agg(
+        F.sum(sign).alias(titles),
+        F.sum(F.when(kind == FILM, sign).otherwise(0)).alias(films),
+        F.sum(F.when(kind == SERIES, sign).otherwise(0)).alias(series),
     )
     credited = contained_names(per_cell, "cell", "cell", countries, "name_key")
     return credited.join(per_cell, "cell").select(F.col("name").alias("pais"), *COUNTRY_TOTALS)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import time
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -90,7 +93,7 @@ def test_an_older_version_never_replaces_a_newer_one(store, deliver):
     deliver(job, [title(1), title(2, exported_at=None), unfit], crash="after")
     deliver(job, [title(4, show_id="S1", exported_at=EARLY), title(5, show_id="S2"), unfit])
     deliver(job, [title(2, exported_at=None)])
-    current = store.read(versions.CURRENT_TITLES)
+    current = versions.current_titles(store.snapshot())
     assert sorted_rows(current, "feed_id", "show_id") == [(1, "s1"), (5, "S2")]
     assert sorted_rows(store.read(REFUSED_RECORDS), "feed_id", "outcome") == [(3, "bad_type")]
 
@@ -118,6 +121,58 @@ def test_daily_figures_count_a_record_once(store, deliver):
     ]
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (loading.start_first_listings, loading.FIRST_LISTINGS),
+        (loading.start_fact_lookup, loading.RESOLVED_RECORDS),
+        (versions.start_current_titles, versions.TITLE_VERSIONS),
+    ],
+    ids=["listings", "lookup", "titles"],
+)
+def test_a_small_batch_neither_reads_nor_rewrites_the_history(spark, store, deliver, job, table):
+    arguments = [warehouse_of(spark, {})] if job is loading.start_fact_lookup else []
+    deliver(job, [title(number) for number in range(2000)], *arguments)
+    files = [Path(file.removeprefix("file://")) for file in store.read(table).inputFiles()]
+    history = {file: file.read_bytes() for file in files}
+    for file in files:
+        file.write_bytes(b"unreadable on purpose")
+    deliver(job, [title(5), title(2000, show_id="s7", exported_at=LATE)], *arguments)
+    for file, content in history.items():
+        file.write_bytes(content)
+    assert {f"file://{file}" for file in files} < set(store.read(table).inputFiles())
+    assert store.read(table).count() == 2001
+
+
+def test_replaced_versions_are_folded_away(store, deliver, monkeypatch):
+    monkeypatch.setattr("starreel.streaming.runner.BATCHES_PER_COMPACTION", 2)
+    deliver(versions.start_current_titles, [title(1), title(2)])
+    deliver(versions.start_current_titles, [title(3, show_id="s1")])
+    assert sorted_rows(store.read(versions.TITLE_VERSIONS), "feed_id") == [(2,), (3,)]
+
+
+def test_dimension_keys_continue_across_the_batches_of_one_start(spark, store, tmp_path):
+    inbox = tmp_path / "backlog"
+    inbox.mkdir()
+    for number, name in enumerate(["Bo", "BÓ", "Li"]):
+        file = inbox / f"{number}.parquet"
+        pq.write_table(to_arrow(FEED, [title(number, director=name)]), file)
+        os.utime(file, (time.time() + number,) * 2)
+    loading.start_dimension_load(read_feed(spark, str(inbox), 1), store).awaitTermination()
+    assert sorted_rows(store.read(DIRECTORS)) == [(1, "Bo"), (2, "Li")]
+
+
+@pytest.mark.parametrize("records", [2, 500])
+def test_a_streamed_export_with_other_line_ends_is_refused_or_read_whole(spark, tmp_path, records):
+    inbox, split, whole = tmp_path / "inbox", str(tmp_path / "split"), str(tmp_path / "whole")
+    inbox.mkdir()
+    (inbox / "unix.csv").write_text(",".join(SOURCE_COLUMNS) + "\ns1,Movie" * records)
+    with pytest.raises(StreamingQueryException, match="unix.csv has no CRLF"):
+        exports.start_export_staging(spark, str(inbox), split).awaitTermination()
+    exports.start_export_staging(spark, str(inbox), whole, whole_files=True).awaitTermination()
+    assert exports.read_streamed_staging(spark, whole).count() == records
+
+
 def test_a_running_job_stages_exports_as_they_arrive_and_resumes(spark, tmp_path):
     inbox, location = tmp_path / "inbox", str(tmp_path / "staging")
     inbox.mkdir()
