@@ -107,7 +107,13 @@ def accepted_rows(screened: DataFrame) -> DataFrame:
 def quarantine(draft: Draft, screened: DataFrame, table: Table = QUARANTINE) -> None:
     """Add the refused rows to a quarantine table, except those that it already holds."""
     refused = screened.where(F.col("outcome") != ACCEPTED).select(table.columns)
-    draft.append(table, refused.subtract(draft.read(table)))
+    stored = draft.read(table)
+    if draft.locations(table.name):
+        # Another import may reuse a position, so rows with a known key are still compared whole.
+        refused = materialize(refused)
+        keys = refused.select(table.key).distinct()
+        stored = lookup(stored, keys, table.key, row_id=table.key, how="left_semi")
+    draft.append(table, refused.subtract(stored))
 
 
 def split_staging(store: Store, staging: DataFrame) -> None:

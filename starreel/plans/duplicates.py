@@ -48,13 +48,30 @@ def first_listings(titled: DataFrame) -> DataFrame:
     return titled.groupBy(*LISTING, untitled).agg(*firsts).select(FACTS.columns)
 
 
+def later_listings(titled: DataFrame) -> DataFrame:
+    """The ``fact_id`` of each fact that :func:`first_listings` leaves out."""
+    suspects = _possible_copies(titled.select(FACTS.key, *LISTING).dropna(subset="title_key"))
+    suspects = suspects.select(FACTS.key, F.struct(*LISTING).alias("listing"))
+    firsts = materialize(repeated_keys(suspects, "listing", FACTS.key, first="first"))
+    copies = lookup(suspects, firsts, "listing", row_id=FACTS.key, how="inner")
+    return copies.where(F.col(FACTS.key) > F.col("first")).select(FACTS.key)
+
+
 def duplicate_facts(warehouse: Warehouse) -> DataFrame:
     """The facts that repeat an earlier fact's listing; ``numero_fila`` says which copy each is."""
     facts = warehouse.facts_with_content("title").select("*", title_key())
-    copies = later_copies(facts, LISTING, FACTS.key, "numero_fila")
+    suspects = _possible_copies(facts.select(FACTS.key, "title", *LISTING))
+    copies = later_copies(suspects, LISTING, FACTS.key, "numero_fila")
     return copies.select("fact_id", "title", "numero_fila")
 
 
+def _possible_copies(facts: DataFrame) -> DataFrame:
+    """The few facts whose listing has the same hash as another's. Only hashes are counted."""
+    hashed = materialize(facts.withColumn("hash", F.xxhash64(*LISTING)))
+    repeated = materialize(hashed.groupBy("hash").count().where("count > 1").drop("count"))
+    return lookup(hashed, repeated, "hash", row_id=FACTS.key, how="left_semi").drop("hash")
+
+
 def remove_duplicate_facts(store: Store, content: DataFrame) -> None:
     """Keep the first stored fact of each listing. No key changes, and no dimension is written."""
     with store.transaction() as draft:

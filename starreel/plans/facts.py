@@ -11,6 +11,9 @@ from starreel.plans.dimensions import fresh_key_table, resolve_keys
 from starreel.schema import DIMENSIONS, FACTS
 from starreel.sources.scratch import materialize_all
 
+# The order in which facts are stored.
+CLUSTERING = ("release_year", "contenido_id", "fact_id")
+
 
 def facts_from_staging(staging: DataFrame) -> DataFrame:
     """One fact per cleaned row that has a show_id, keyed as if the warehouse were empty.
@@ -31,9 +34,8 @@ def write_clustered(facts: DataFrame, location: str) -> None:
     A filter on the year then skips whole folders, and a content lookup skips files and pages by
     their statistics. Ranges cut through a busy year or title, so none falls to a single task.
     """
-    order = ["release_year", "contenido_id", "fact_id"]
     writers = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    clustered = facts.repartitionByRange(writers, *order).sortWithinPartitions(*order)
+    clustered = facts.repartitionByRange(writers, *CLUSTERING).sortWithinPartitions(*CLUSTERING)
     clustered.write.partitionBy("release_year").parquet(location)
 
 

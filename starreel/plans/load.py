@@ -12,10 +12,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starreel.operators.joins import lookup
 from starreel.operators.numbering import number_rows
 from starreel.plans import dimensions
 from starreel.plans.cleaning import accepted_rows, fill_missing, quarantine, screen
-from starreel.plans.duplicates import first_listings, title_key, titled_facts
+from starreel.plans.duplicates import first_listings, later_listings, title_key, titled_facts
+from starreel.plans.facts import CLUSTERING
 from starreel.plans.integrity import audit_new_rows
 from starreel.plans.staging import import_exports
 from starreel.plans.views import define_views
@@ -48,6 +50,10 @@ LOADED_ROWS = Table(
 StepListener = Callable[[str], None]
 
 
+class EmptyImportError(RuntimeError):
+    """The exports hold no record, so loading them would wipe out a warehouse that has facts."""
+
+
 def _log_step(step: str) -> None:
     logger.info("Load step done: %s", step)
 
@@ -81,10 +87,15 @@ def incremental_load(store: Store, staging: DataFrame, on_step: StepListener = _
 def load_exports(
     spark: SparkSession, exports_dir: str, warehouse_dir: str, whole_files: bool = False
 ) -> Warehouse:
-    """Go from a folder of CSV exports to a published warehouse with both views defined."""
+    """Go from a folder of CSV exports to a published warehouse with both views defined.
+
+    Exports without records never replace a star schema that has facts.
+    """
     store = Store(spark, warehouse_dir)
     create_tables(store)
     import_exports(store, exports_dir, whole_files)
+    if store.read(STAGING).isEmpty() and not store.read(FACTS).isEmpty():
+        raise EmptyImportError(f"{exports_dir} holds no record; the star schema is left as it was.")
     full_load(store, store.read(STAGING))
     warehouse = store.warehouse()
     define_views(warehouse)
@@ -132,7 +143,20 @@ def _add_facts(draft: Draft, accepted: DataFrame, after: int) -> None:
     resolved = dimensions.resolve_keys(accepted, dimensions.key_tables(warehouse), "src_ord", keep)
     numbered = number_rows(resolved, "src_ord", FACTS.key, after, positions=accepted)
     new_facts = draft.replace(LOADED_ROWS, numbered).select(*FACTS.columns, "title_key")
+    if not draft.locations(FACTS.name):
+        draft.append(FACTS, _clustered(first_listings(new_facts)))
+        return
+
+    # Stored facts are only read, and on narrow columns. A file is rewritten if it loses a fact.
     old_facts = titled_facts(warehouse[FACTS], warehouse[CONTENT])
-    facts = first_listings(old_facts.unionByName(new_facts))
-    # Sorted files let readers skip pages by year and content, at the cost of no further shuffle.
-    draft.replace(FACTS, facts.sortWithinPartitions("release_year", CONTENT.key))
+    duplicates = materialize(later_listings(old_facts.unionByName(new_facts)))
+    if not (stored := duplicates.where(f"{FACTS.key} <= {after}")).isEmpty():
+        draft.delete(FACTS, stored)
+    survivors = lookup(new_facts, duplicates, FACTS.key, row_id=FACTS.key, how="left_anti")
+    if not survivors.isEmpty():
+        draft.append(FACTS, _clustered(survivors))
+
+
+def _clustered(facts: DataFrame) -> DataFrame:
+    """Give each file a narrow range of years and contents, so that readers can skip the others."""
+    return facts.repartitionByRange(*CLUSTERING).sortWithinPartitions(*CLUSTERING)

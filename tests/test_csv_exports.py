@@ -7,8 +7,8 @@ import random
 
 import pytest
 
-from starreel.plans import staging
-from starreel.schema import EXPORT_LINES, SOURCE_COLUMNS, STAGING
+from starreel.plans import load, staging
+from starreel.schema import EXPORT_LINES, FACTS, SOURCE_COLUMNS, STAGING
 from starreel.sources.csv_exports import read_exports, read_exports_by_header, write_exports
 from tests.support.awkward import csv_line
 from tests.support.tables import frame, sorted_rows
@@ -73,13 +73,34 @@ def test_whole_files_may_have_other_line_ends(spark, tmp_path):
     assert titles == [(1, "One"), (2, "Two"), (3, "Th\nree")]
 
 
+@pytest.mark.parametrize("records", [2, 500])
 @pytest.mark.parametrize("reader", ["by position", "by header"])
-def test_other_line_ends_are_refused_instead_of_read_as_one_header(spark, tmp_path, reader):
-    folder = export(tmp_path, "unix.csv", HEADER, *["s1,Movie,One"] * 500, end="\n")
+def test_other_line_ends_are_refused_at_any_size(spark, tmp_path, reader, records):
+    folder = export(tmp_path, "unix.csv", HEADER, *["s1,Movie,One"] * records, end="\n")
     with pytest.raises(Exception, match="unix.csv has no CRLF"):
         READERS[reader](spark, folder)
 
 
+@pytest.mark.parametrize("reader", READERS)
+def test_a_long_header_alone_gives_no_row(spark, tmp_path, reader):
+    folder = export(tmp_path, "a.csv", f'{HEADER},"two\nlines",{"x" * 5000}')
+    assert READERS[reader](spark, folder).isEmpty()
+
+
+def test_exports_without_records_do_not_replace_a_filled_warehouse(spark, store, tmp_path):
+    store.replace({FACTS: frame(spark, FACTS, [(1, 1)])})
+    with pytest.raises(load.EmptyImportError):
+        load.load_exports(spark, export(tmp_path / "in", "a.csv", HEADER), store.location)
+    assert store.read(FACTS).count() == 1
+
+
+def test_parts_are_cut_by_count_however_lines_are_numbered(spark, tmp_path):
+    lines = [(n, "a.csv", "s") for n in [*range(39), 10**15]]
+    write_exports(frame(spark, EXPORT_LINES, lines), str(tmp_path), lines_per_part=10)
+    sizes = [file.read_bytes().count(b"\r\n") for file in tmp_path.glob("export=*/part=*/part-*")]
+    assert sorted(sizes) == [10, 11, 11, 11]
+
+
 @pytest.mark.parametrize("reader", READERS)
 def test_a_large_export_is_restored_in_parts_and_read_as_one(spark, tmp_path, reader):
     lines = [(0, "big one.csv", HEADER)] + [(n * n, "big one.csv", f"s{n}") for n in range(1, 120)]

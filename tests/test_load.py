@@ -16,6 +16,7 @@ from starreel.schema import (
     STAGING,
     STAR,
 )
+from starreel.sources.store import Store
 from tests.support.tables import frame, sorted_rows, title, warehouse_of
 
 FLAWED = [
@@ -84,6 +85,30 @@ def test_an_incremental_load_keeps_keys_and_can_be_repeated(spark, store):
     assert contents(store, *STAR, QUARANTINE) == once
 
 
+def test_an_incremental_load_rewrites_only_fact_files_that_lose_a_duplicate(spark, store):
+    with store.transaction() as draft:
+        draft.append(CONTENT, frame(spark, CONTENT, [(1, "s0", "Movie", "Old", "PG")]))
+        first, copy = (
+            draft.append(FACTS, frame(spark, FACTS, [(key, 1, *[None] * 4, 1999)]).coalesce(1))
+            for key in (1, 2)
+        )
+    load.incremental_load(store, frame(spark, STAGING, [title(1)]))
+    files = set(store.read(FACTS).inputFiles())
+    assert set(first.inputFiles()) < files and files.isdisjoint(copy.inputFiles())
+    assert sorted_rows(store.read(FACTS), "fact_id") == [(1,), (3,)]
+    load.incremental_load(store, frame(spark, STAGING, [title(1)]))
+    assert set(store.read(FACTS).inputFiles()) == files
+
+
+def test_a_year_of_loaded_facts_lies_in_few_files(shuffling_spark, tmp_path):
+    store = Store(shuffling_spark, str(tmp_path))
+    rows = [title(number, release_year=1950 + number % 40) for number in range(800)]
+    load.full_load(store, frame(shuffling_spark, STAGING, rows))
+    facts = store.read(FACTS)
+    assert len(facts.inputFiles()) == 8
+    assert facts.where("release_year = 1971").select("_metadata.file_name").distinct().count() <= 2
+
+
 @pytest.mark.parametrize("dimension", DIMENSIONS, ids=lambda dimension: dimension.name)
 def test_loading_a_dimension_again_adds_nothing(spark, store, dimension):
     staging = frame(spark, STAGING, FLAWED)
