@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starreel.functions.text import fold
-from starreel.operators.groups import last_per_key
+from starreel.operators.groups import last_per_key, union_all
 from starreel.operators.joins import lookup
 from starreel.operators.periods import value_periods
 from starreel.plans.cleaning import (
@@ -46,6 +46,12 @@ PUBLISHED_RECORDS = Table("published_records", FEED.fields, key=FEED.key)
 # Feed records that were set aside, as delivered, with the rule that each one breaks, if any.
 REFUSED_RECORDS = Table("refused_records", (*FEED.fields, Field("outcome")), key=FEED.key)
 
+# The records that cleaning dropped from published deliveries.
+DROPPED_RECORDS = Table("dropped_records", (FEED.field(FEED.key),), key=FEED.key)
+
+# The outcome of a record that arrives after its delivery has been judged.
+TOO_LATE = "too_late"
+
 # The content rows that the last merge inserted or updated.
 CONTENT_CHANGES = Table("content_changes", (*CONTENT.fields, Field("action")), key=CONTENT.key)
 
@@ -80,7 +86,7 @@ def latest_content(feed: DataFrame) -> DataFrame:
     return latest_versions(sound.withColumnRenamed("type", "tipo"), "show_id", *CORRECTABLE)
 
 
-def refuse_unfit_content(draft: Draft, feed: DataFrame) -> None:
+def _refuse_unfit_content(draft: Draft, feed: DataFrame) -> None:
     """Set aside the records that :func:`latest_content` rejects."""
     judged = drop_misplaced_durations(feed).withColumn("outcome", broken_rule(CONTENT_REQUIRED))
     quarantine(draft, judged, REFUSED_RECORDS)
@@ -90,10 +96,14 @@ def publish_deliveries(store: Store, feed: DataFrame) -> None:
     """Publish each new delivery whole, or refuse it whole if any of its rows breaks a rule.
 
     Deliveries are judged alone but processed together, and one that is in the log is not judged
-    again. Rows with a misplaced duration are dropped and do not count against their delivery.
+    again: a record that joins it afterwards is refused as ``too_late``. Rows with a misplaced
+    duration are dropped and do not count against their delivery.
     """
     with store.transaction() as draft:
         logged = draft.read(DELIVERY_LOG).select("delivery_id")
+        if draft.locations(DELIVERY_LOG.name):
+            judged = lookup(feed, logged, "delivery_id", row_id=FEED.key, how="left_semi")
+            _refuse_latecomers(draft, judged)
         unjudged = lookup(feed, logged, "delivery_id", row_id=FEED.key, how="left_anti")
         records = materialize(_judged_records(distinct_records(unjudged)))
         conflicts = materialize(_conflicting_titles(records))
@@ -103,7 +113,7 @@ def publish_deliveries(store: Store, feed: DataFrame) -> None:
             chosen = deliveries.select("delivery_id")
             return lookup(records, chosen, "delivery_id", row_id=FEED.key, how="left_semi")
 
-        published = clean(records_of(log.where("published")))
+        published = records_of(log.where("published"))
         marks = conflicts.select("delivered_title", F.lit(CONFLICT).alias("conflict"))
         refused = records_of(log.where("NOT published"))
         refused = lookup(refused, marks, "delivered_title", row_id=FEED.key)
@@ -111,7 +121,8 @@ def publish_deliveries(store: Store, feed: DataFrame) -> None:
         concurrently(
             store.spark,
             [
-                partial(draft.append, PUBLISHED_RECORDS, published),
+                partial(draft.append, PUBLISHED_RECORDS, clean(published)),
+                partial(draft.append, DROPPED_RECORDS, published.where(_is_dropped())),
                 partial(draft.append, REFUSED_RECORDS, refused),
             ],
         )
@@ -127,6 +138,13 @@ def delivery_report(snapshot: Snapshot) -> DataFrame:
     )
 
 
+def _refuse_latecomers(draft: Draft, records: DataFrame) -> None:
+    outcomes = (PUBLISHED_RECORDS, DROPPED_RECORDS, REFUSED_RECORDS)
+    known = union_all(draft.read(table).select(FEED.key) for table in outcomes)
+    late = lookup(records, known, FEED.key, row_id=FEED.key, how="left_anti")
+    draft.append(REFUSED_RECORDS, distinct_records(late).withColumn("outcome", F.lit(TOO_LATE)))
+
+
 def _judged_records(records: DataFrame) -> DataFrame:
     delivered_title = F.concat(F.col("delivery_id").cast("string"), F.lit(" "), fold("show_id"))
     return records.withColumns({"outcome": broken_rule(), "delivered_title": delivered_title})
@@ -166,7 +184,7 @@ def merge_content(store: Store, feed: DataFrame) -> None:
     rewritten, and merging the same feed again changes no row.
     """
     with store.transaction() as draft:
-        jobs = [partial(_merge_latest, draft, feed), partial(refuse_unfit_content, draft, feed)]
+        jobs = [partial(job, draft, feed) for job in (_merge_latest, _refuse_unfit_content)]
         concurrently(store.spark, jobs)
 
 

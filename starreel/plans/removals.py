@@ -38,7 +38,7 @@ def remove_optional_rows(store: Store, requests: DataFrame) -> None:
 
         lookups = concurrently(store.spark, [partial(delete, d) for d in OPTIONAL_DIMENSIONS])
         facts = lookup_each(draft.read(FACTS), lookups, row_id=FACTS.key)
-        kept = {key: F.when(F.isnull(f"deleted_{key}"), F.col(key)) for _, key, _ in lookups}
+        kept = {key: F.when(F.isnull(f"deleted_{key}"), F.col(key)) for _, key, *_ in lookups}
         draft.replace(FACTS, facts.withColumns(kept))
 
 

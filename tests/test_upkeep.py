@@ -42,6 +42,15 @@ def test_a_delivery_is_published_whole_once_or_kept_whole_with_its_violations(sp
     ]
 
 
+def test_a_record_that_joins_a_judged_delivery_is_refused_once(spark, store):
+    first = [title(1), title(2, rating="74 min")]
+    for records in (first, [*first, title(3), title(3)], [title(3)]):
+        deliveries.publish_deliveries(store, frame(spark, FEED, records))
+    assert sorted_rows(store.read(deliveries.PUBLISHED_RECORDS), "feed_id") == [(1,)]
+    refused = store.read(deliveries.REFUSED_RECORDS)
+    assert sorted_rows(refused, "feed_id", "outcome") == [(3, "too_late")]
+
+
 def test_merging_a_feed_again_changes_no_row(spark, store):
     store.replace({CONTENT: frame(spark, CONTENT, TITLES)})
     records = [
