@@ -17,7 +17,7 @@ from starreel.models import classifiers, forecast, market_types, runtime
 from starreel.plans import deliveries, duplicates, integrity, load, removals, staging
 from starreel.plans.credits import Match
 from starreel.plans.report_run import country_preview, write_reports
-from starreel.plans.views import open_for_sql
+from starreel.plans.views import open_for_sql, store_definitions
 from starreel.queries.workspace import open_tables
 from starreel.schema import CONTENT, FEED, QUARANTINE, REMOVAL_REQUESTS, STAGING, STAR
 from starreel.session import build_session
@@ -174,12 +174,13 @@ def _report(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _register(spark: SparkSession, arguments: Arguments) -> None:
-    """Copy the warehouse into a new database of the session's catalog, for SQL tools."""
+    """Copy the warehouse, with its views and functions, into a new database of the catalog."""
     if spark.catalog.databaseExists(arguments.database):
         raise SystemExit(f"The database {arguments.database} exists already.")
     namespace = Namespace(spark, arguments.database, buckets=arguments.buckets)
     namespace.create()
     namespace.append_all(open_tables(spark, arguments.warehouse))
+    store_definitions(namespace)
     _show(namespace.columns())
 
 

@@ -24,14 +24,12 @@ LONGEST_STANDARD = 120
 _MINUTES = f"double('0' || regexp_extract(duration, '{LEADING_DIGITS}', 1))"
 
 _FOLD_DEFINITION = f"""
-    CREATE OR REPLACE TEMPORARY FUNCTION {FOLD_FUNCTION}(text STRING)
-    RETURNS STRING
+    (text STRING) RETURNS STRING
     RETURN {fold_sql("text")}
 """
 
 _SEGMENT_DEFINITION = f"""
-    CREATE OR REPLACE TEMPORARY FUNCTION {SEGMENT_FUNCTION}(tipo STRING, duration STRING)
-    RETURNS STRING
+    (tipo STRING, duration STRING) RETURNS STRING
     RETURN CASE
         WHEN {fold_sql("tipo")} = '{fold_value(SERIES)}' THEN '{SERIES_SEGMENT}'
         WHEN ({fold_sql("tipo")} = '{fold_value(FILM)}'
@@ -43,14 +41,15 @@ _SEGMENT_DEFINITION = f"""
 """
 
 
-def register_functions(spark: SparkSession) -> None:
-    """Define both functions in the session, replacing earlier definitions.
+def register_functions(spark: SparkSession, database: str | None = None) -> None:
+    """Define both functions in a database, or else in the session, replacing earlier definitions.
 
     ``fold_text(text)`` is the key by which the warehouse compares text, and
     ``f_clasificar_duracion(tipo, duration)`` is a title's duration segment, which is never null.
     """
-    spark.sql(_FOLD_DEFINITION)
-    spark.sql(_SEGMENT_DEFINITION)
+    where = f"FUNCTION {database}." if database else "TEMPORARY FUNCTION "
+    spark.sql(f"CREATE OR REPLACE {where}{FOLD_FUNCTION} {_FOLD_DEFINITION}")
+    spark.sql(f"CREATE OR REPLACE {where}{SEGMENT_FUNCTION} {_SEGMENT_DEFINITION}")
 
 
 def duration_segment(tipo: str | Column, duration: str | Column) -> Column:

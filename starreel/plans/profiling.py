@@ -59,7 +59,8 @@ def reload_changes(staging: DataFrame, content: DataFrame) -> DataFrame:
     """What a full load of ``staging`` would do to the titles that are now in ``content``.
 
     One row per title that would be ``added``, ``changed`` or ``dropped``. Descriptions are compared
-    by digest, so they are not shuffled.
+    by digest, so they are not shuffled. Text compares as in a load, so a title that would only be
+    respelled in case or accents is not ``changed``, although a merge of the feed would update it.
     """
     staged = _first_versions(staging.where(F.isnull(broken_rule())), STAGING.key, "staged")
     as_staged = content.withColumnsRenamed({new: old for old, new in CONTENT_NAMES.items()})

@@ -2,30 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starreel.plans import reports
 from starreel.plans.credits import Match
-from starreel.plans.views import COUNTRY_SUMMARY_VIEW, FULL_CATALOG_VIEW, define_views
-from starreel.schema import FACTS, Table
+from starreel.plans.views import COUNTRY_SUMMARY_VIEW, define_views, full_catalog
+from starreel.schema import DIMENSIONS, FACTS, Table
 from starreel.session import concurrently
 from starreel.sources.store import Store
-from starreel.sources.tables import table_like
+from starreel.sources.tables import literal_table, table_like
 from starreel.warehouse import PrejoinedWarehouse, Warehouse
 
 PREVIEW_ROWS = 5
 
+# Facts tried per previewed row. Only if too few of them have content are all facts joined.
+PREVIEW_CANDIDATES = 4
+
 # The content columns that the twelve reports read.
 REPORTED_CONTENT = ("tipo", "rating", "duration")
 
 
-def catalog_preview(spark: SparkSession, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """The first facts of the full-catalog view, which must be defined."""
-    return spark.table(FULL_CATALOG_VIEW).orderBy("fact_id").limit(rows)
+def catalog_preview(warehouse: Warehouse, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The first rows of the full-catalog view. Only their own dimension rows are looked up."""
+    facts = warehouse[FACTS]
+    first = _narrowed(warehouse, facts.orderBy(FACTS.key).take(rows * PREVIEW_CANDIDATES))
+    if first.facts_with_content().count() < rows:
+        first = _narrowed(warehouse, warehouse.facts_with_content().orderBy(FACTS.key).take(rows))
+    return full_catalog(first).orderBy(FACTS.key).limit(rows)
+
+
+def _narrowed(warehouse: Warehouse, facts: Sequence[Row]) -> Warehouse:
+    """A few facts, and filters that the scans of the dimensions can apply themselves."""
+    spark = warehouse[FACTS].sparkSession
+    tables = {FACTS: literal_table(spark, (fact.asDict() for fact in facts), FACTS.ddl)}
+    for dimension in DIMENSIONS:
+        keys = list({fact[dimension.key] for fact in facts} - {None})
+        tables[dimension] = F.broadcast(warehouse[dimension].where(F.col(dimension.key).isin(keys)))
+    return warehouse.replacing(tables)
 
 
 def country_preview(spark: SparkSession, rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -63,7 +80,7 @@ def write_reports(
 def _outputs(warehouse: Warehouse, match: Match) -> dict[str, Callable[[], DataFrame]]:
     spark = warehouse[FACTS].sparkSession
     return {
-        "view_full_catalog": partial(catalog_preview, spark),
+        "view_full_catalog": partial(catalog_preview, warehouse),
         "view_country_summary": partial(country_preview, spark),
         "q01_type_share": partial(reports.type_share, warehouse),
         "q02_top_countries": partial(reports.top_countries, warehouse, match=match),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starreel.functions.sql import register_functions
-from starreel.functions.text import fold_value, is_blank
+from starreel.functions.text import fold_sql, fold_value, is_blank
 from starreel.functions.titles import format_counts, title_format
 from starreel.operators.joins import Lookup, lookup_each
 from starreel.plans.credits import Match, NameFilter, credited_names
@@ -16,11 +16,14 @@ from starreel.schema import (
     DATES,
     DIRECTORS,
     FACTS,
+    FILM,
     GENRES,
+    SERIES,
     STAGING,
     STAR,
     UNKNOWN,
 )
+from starreel.sources.namespace import Namespace
 from starreel.warehouse import Warehouse
 
 FULL_CATALOG_VIEW = "v_catalogo_completo"
@@ -47,6 +50,43 @@ COUNTRY_TOTALS = ("total_titulos", "total_peliculas", "total_series")
 # What the value behind each optional fact key is called in readable output.
 _READABLE_NAMES = {DIRECTORS: "director", COUNTRIES: "pais", GENRES: "genero", DATES: "fecha"}
 
+# A catalog can store a view only as SQL. These give the rows of the two functions below.
+_STORED_VIEWS = {
+    FULL_CATALOG_VIEW: """
+        SELECT fact_id, title AS titulo, tipo, director_name AS director, country_name AS pais,
+               categoria_name AS genero, rating AS clasificacion, duration AS duracion,
+               fecha_real AS fecha_incorporacion
+        FROM {database}.fact_catalogo
+        JOIN {database}.dim_contenido USING (contenido_id)
+        LEFT JOIN {database}.dim_directores USING (director_id)
+        LEFT JOIN {database}.dim_paises USING (pais_id)
+        LEFT JOIN {database}.dim_categorias USING (categoria_id)
+        LEFT JOIN {database}.dim_dates USING (date_id)""",
+    COUNTRY_SUMMARY_VIEW: f"""
+        WITH cells AS (
+            SELECT *, {fold_sql("country_name")} AS name_key FROM {{database}}.dim_paises
+        ), countries AS (
+            SELECT name_key, min_by(country_name, pais_id) AS pais FROM cells
+            WHERE name_key != '{fold_value(UNKNOWN)}' AND trim(name_key) != ''
+            GROUP BY name_key
+        ), substrings AS (
+            SELECT DISTINCT pais_id, substr(piece, low, high - low + 1) AS name_key FROM cells
+            LATERAL VIEW explode(array_remove(split(name_key, ','), '')) AS piece
+            LATERAL VIEW explode(sequence(1, length(piece))) AS low
+            LATERAL VIEW explode(sequence(low, length(piece))) AS high
+        ), counts AS (
+            SELECT pais_id, count(*) AS titles,
+                   count_if({fold_sql("tipo")} = '{fold_value(FILM)}') AS films,
+                   count_if({fold_sql("tipo")} = '{fold_value(SERIES)}') AS series
+            FROM {{database}}.fact_catalogo JOIN {{database}}.dim_contenido USING (contenido_id)
+            GROUP BY pais_id
+        )
+        SELECT pais, sum(titles) AS total_titulos, sum(films) AS total_peliculas,
+               sum(series) AS total_series
+        FROM countries JOIN substrings USING (name_key) JOIN counts USING (pais_id)
+        GROUP BY pais ORDER BY total_titulos DESC, pais""",
+}
+
 
 def with_names(facts: DataFrame, warehouse: Warehouse, *content_columns: str | Column) -> DataFrame:
     """Add ``director``, ``pais``, ``genero`` and ``fecha`` to facts; null where a key finds no row.
@@ -113,6 +153,14 @@ def define_views(
         (rows.toDF(*HEADINGS[name]) if headings else rows).createOrReplaceTempView(name)
 
 
+def store_definitions(namespace: Namespace) -> None:
+    """Store both views and the SQL functions in a database, where every session can use them."""
+    register_functions(namespace.spark, namespace.name)
+    for view, query in _STORED_VIEWS.items():
+        query = query.format(database=namespace.name)
+        namespace.spark.sql(f"CREATE OR REPLACE VIEW {namespace.name}.{view} AS {query}")
+
+
 def open_for_sql(warehouse: Warehouse, headings: bool = False) -> None:
     """Make the tables, both views and the SQL functions available to ``spark.sql``.
 

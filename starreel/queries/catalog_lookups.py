@@ -14,7 +14,6 @@ from starreel.operators.groups import top_per_group
 from starreel.plans import reports, views
 from starreel.plans.credits import Match
 from starreel.plans.report_run import catalog_preview
-from starreel.queries.reporting import view_full_catalog
 from starreel.queries.workspace import open_tables
 from starreel.schema import CONTENT, DATES, FACTS, LAST_PLAUSIBLE_YEAR, SERIES
 
@@ -63,8 +62,7 @@ def childrens_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A five-row preview of the readable catalog view."""
-    view_full_catalog(spark, data_dir)
-    return catalog_preview(spark)
+    return catalog_preview(open_tables(spark, data_dir))
 
 
 def newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,15 +156,19 @@ def viewing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genres_of_leading_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre's share in the three countries that are largest now, rather than a fixed list."""
-    warehouse = open_tables(spark, data_dir)
+    """Each genre's share in the three countries that are largest now, rather than a fixed list.
+
+    Countries and genres are both counted over the facts that have content.
+    """
+    tables = open_tables(spark, data_dir)
+    warehouse = tables.replacing({FACTS: tables.facts_with_content()})
     return spark.sql(
         """
         WITH markets AS (SELECT pais, total_producciones FROM {leaders}),
              mix AS (SELECT * FROM {pairs} JOIN markets USING (pais))
         SELECT pais, genero, total_titulos, total_titulos / total_producciones AS share FROM mix
         """,
-        leaders=reports.top_countries(warehouse, count=3),
+        leaders=reports.top_countries(tables, count=3),
         pairs=reports.country_genre_counts(warehouse, Match.SUBSTRING, views.is_country),
     )
 

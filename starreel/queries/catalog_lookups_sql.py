@@ -95,6 +95,8 @@ SELECT release_year, (200 * sum(minutes) + 60) // 120 / 100 AS hours FROM {_FILM
 """
 
 GENRES_OF_LEADING_MARKETS = f"""
+WITH titled AS (SELECT f.* FROM fact_catalogo f JOIN dim_contenido USING (contenido_id))
 SELECT pais, genero, pairs.total_titulos, pairs.total_titulos / markets.total_titulos AS share
-FROM ({CREDITED_COUNTRY_GENRES}) pairs JOIN ({COUNTRY_SUMMARY} LIMIT 3) markets USING (pais)
+FROM ({CREDITED_COUNTRY_GENRES.replace("fact_catalogo", "titled")}) pairs
+JOIN ({COUNTRY_SUMMARY} LIMIT 3) markets USING (pais)
 """

@@ -59,9 +59,10 @@ def supplied_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supplied_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country cell beside the name that it supplies, without leading commas."""
+    """Each country cell beside the name that it supplies: no leading commas, Unknown if none."""
     name = dimensions.supplied_value(COUNTRIES).alias(COUNTRIES.natural_key)
-    return _per_row(spark, data_dir, "country", name)
+    staged = open_tables(spark, data_dir)[STAGING].withColumn("cell", F.col("country"))
+    return cleaning.fill_missing(staged).select("src_ord", F.col("cell").alias("country"), name)
 
 
 def durations_without_unit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def durations_without_unit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of minutes or seasons that reports will read from each duration."""
+    """The number that opens each duration, whatever its unit; 0 if it opens with none."""
     return _per_row(spark, data_dir, "duration", leading_number("duration").alias("amount"))
 
 

@@ -41,7 +41,10 @@ FROM catalog_raw
 
 SUPPLIED_GENRES = f"SELECT src_ord, listed_in, {GENRE_NAME} AS categoria_name FROM catalog_raw"
 
-SUPPLIED_COUNTRIES = f"SELECT src_ord, country, {COUNTRY_NAME} AS country_name FROM catalog_raw"
+SUPPLIED_COUNTRIES = f"""
+SELECT src_ord, country, if(country <> '', {COUNTRY_NAME}, 'Unknown') AS country_name
+FROM catalog_raw
+"""
 
 DURATIONS_WITHOUT_UNIT = """
 SELECT src_ord, duration, replace(duration, ' min', '') AS without_unit FROM catalog_raw

@@ -34,12 +34,12 @@ class Namespace:
         self, spark: SparkSession, name: str, location: str | None = None, buckets: int = 0
     ):
         self.spark = spark
-        self._name = "`" + name.replace("`", "``") + "`"
+        self.name = "`" + name.replace("`", "``") + "`"
         self._location = location
         self._buckets = buckets
 
     def qualified(self, table: Table) -> str:
-        return f"{self._name}.{table.name}"
+        return f"{self.name}.{table.name}"
 
     def warehouse(self) -> Warehouse:
         return Warehouse(lambda table: self.spark.table(self.qualified(table)))
@@ -47,7 +47,7 @@ class Namespace:
     def create(self) -> None:
         """Create the database and the tables that are missing. Existing rows stay."""
         location = f"LOCATION {_quoted(self._location)}" if self._location else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name} {location}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} {location}")
         for table in TABLES:
             self._create_table(table)
 

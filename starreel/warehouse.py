@@ -32,6 +32,10 @@ class Warehouse:
     def __getitem__(self, table: Table) -> DataFrame:
         return self._read(table)
 
+    def replacing(self, tables: Mapping[Table, DataFrame]) -> Warehouse:
+        """The same warehouse with other rows for some tables."""
+        return Warehouse(lambda table: tables[table] if table in tables else self[table])
+
     def facts_with(
         self, columns: Mapping[Table, Sequence[str | Column]], optional: Sequence[Table] = ()
     ) -> DataFrame:

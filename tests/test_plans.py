@@ -6,8 +6,9 @@ import pytest
 
 from starreel.plans import facts
 from starreel.queries import catalog_lookups, credits, quality, reporting, trends
-from starreel.schema import FACTS
+from starreel.schema import CONTENT, FACTS
 from starreel.sources.namespace import Namespace
+from starreel.sources.scratch import materialize
 from starreel.warehouse import Warehouse
 from tests.support.tables import frame, sorted_rows
 
@@ -84,3 +85,15 @@ def test_bucketed_facts_meet_their_content_unshuffled(shuffling_spark, sample_di
     joined = namespace.warehouse().facts_with_content("title")
     assert "Exchange" not in plan_of(joined)
     assert sorted_rows(joined) == sorted_rows(source.facts_with_content("title"))
+
+
+def test_a_preview_shuffles_nothing(shuffling_spark, sample_dir, plan_of):
+    plan = plan_of(catalog_lookups.first_catalog_rows(shuffling_spark, sample_dir))
+    assert "hashpartitioning" not in plan and "In(contenido_id" in plan
+
+
+def test_descriptions_are_not_broadcast_by_their_compressed_size(spark, plan_of):
+    content = spark.range(2000).selectExpr("id contenido_id", "repeat('x', 20000) description")
+    tables = {CONTENT: materialize(content), FACTS: frame(spark, FACTS, [(1, 7)])}
+    joined = Warehouse(tables.get).facts_with_content("description")
+    assert "SortMergeJoin" in plan_of(joined) and joined.count() == 1

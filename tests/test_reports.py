@@ -6,8 +6,9 @@ import pytest
 
 from starreel.plans import duplicates, integrity, load, reports, views
 from starreel.plans.credits import Match
-from starreel.plans.report_run import write_reports
+from starreel.plans.report_run import catalog_preview, write_reports
 from starreel.schema import CONTENT, FACTS, STAGING
+from starreel.sources.namespace import Namespace
 from starreel.sources.store import Store
 from tests.support.tables import frame, rows_of, sorted_rows, title, warehouse_of
 
@@ -102,6 +103,26 @@ def test_sql_users_get_tables_views_and_functions(spark, warehouse):
     assert rows_of(series) == [("T9", "Serie de TV", 2018, 6)]
 
 
+def test_another_session_finds_the_views_and_the_function_in_the_database(spark, warehouse):
+    namespace = Namespace(spark, "shared_catalog")
+    namespace.create()
+    namespace.append_all(warehouse)
+    views.store_definitions(namespace)
+    other = spark.newSession()
+    other.catalog.setCurrentDatabase("shared_catalog")
+    assert rows_of(other.table("v_resumen_paises")) == ANSWERS[views.country_summary]
+    catalog = other.table("v_catalogo_completo")
+    assert sorted_rows(catalog) == sorted_rows(views.full_catalog(warehouse))
+    segment = catalog.where("titulo = 'T9'").selectExpr("f_clasificar_duracion(tipo, duracion)")
+    assert rows_of(segment) == [("Serie de TV",)]
+
+
+def test_a_preview_looks_past_facts_without_content(spark):
+    facts = [(number, int(number >= 60)) for number in range(70)]
+    warehouse = warehouse_of(spark, {FACTS: facts, CONTENT: [(1, "s1")]})
+    assert rows_of(catalog_preview(warehouse, rows=3), "fact_id") == [(60,), (61,), (62,)]
+
+
 def test_a_second_report_run_replaces_the_first(spark, warehouse, store):
     write_reports(warehouse_of(spark, {}), store.location)
     assert write_reports(warehouse, store.location).count() == 14
