@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
 from starreel.llm.arrays import concatenated, offsets_of
-from starreel.llm.tasks import Columns, bounded_slices, ship_package
+from starreel.llm.tasks import Columns, batch_function, bounded_slices
 from starreel.llm.vocabularies import (
     encode_words,
     ids_per_text,
@@ -64,13 +64,12 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     Special tokens are spelled out. Null and unknown ids are skipped, a null list gives empty text,
     and bytes that are not UTF-8 become U+FFFD. All rows and other columns pass through.
     """
-    ship_package(encoded.sparkSession)
     pieces = encoded.sparkSession.sparkContext.broadcast(piece_table(tokenizer_path))
 
     def decode(lists: pa.Array) -> pa.Array:
         return _join_pieces(lists, pieces.value)
 
-    return encoded.withColumn("text", F.arrow_udf(decode, "string")("ids"))
+    return encoded.withColumn("text", batch_function(encoded.sparkSession, decode, "string")("ids"))
 
 
 def _join_pieces(lists: pa.ListArray, pieces: pa.Array) -> pa.Array:

@@ -11,13 +11,12 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starreel.llm.arrays import byte_sizes, list_array, offsets_of, owners_of, ranges, utf8
 from starreel.llm.spans import SPANS, cut_words, span_arrays
-from starreel.llm.tasks import bounded_slices, ship_package, unused_name
+from starreel.llm.tasks import batch_function, bounded_slices, unused_name
 from starreel.llm.words import NOT_ALPHANUMERIC, Words, split_words
 from starreel.sources.scratch import materialize
 
@@ -53,12 +52,11 @@ def find_contamination(
     empty benchmark hits nothing, and no documents give an empty result.
     """
     spark, name = docs.sparkSession, unused_name(docs, "findings")
-    ship_package(spark)
     scanned = docs.withColumn(name, F.lit(None).cast(_FINDINGS_TYPE))
     for number, items in enumerate(_bounded_portions(benchmark, broadcast_bytes)):
-        index = spark.sparkContext.broadcast(BenchmarkIndex(items, window_words))
+        index = BenchmarkIndex(items, window_words)
         scanned = materialize(scanned) if number else scanned
-        scanned = scanned.withColumn(name, _scan(index, F.col(name)))
+        scanned = scanned.withColumn(name, _scan(spark, index, F.col(name)))
     return scanned.withColumns({field: F.col(name)[field] for field in _FINDINGS}).drop(name)
 
 
@@ -184,11 +182,14 @@ def _word_ranges(words: Words, spans: pa.Array) -> Iterator[np.ndarray]:
             yield first + np.searchsorted(words.starts[first:end], bounds)
 
 
-def _scan(index: Broadcast, earlier: Column) -> Column:
+def _scan(spark: SparkSession, index: BenchmarkIndex, earlier: Column) -> Column:
+    shared = spark.sparkContext.broadcast(index)
+
     def scan(texts: pa.Array, item_ids: pa.Array, spans: pa.Array) -> pa.Array:
         blocks = bounded_slices(byte_sizes(texts), SCANNED_BYTES)
         return pa.concat_arrays(
-            [index.value.scan(texts[rows], item_ids[rows], spans[rows]) for rows in blocks]
+            [shared.value.scan(texts[rows], item_ids[rows], spans[rows]) for rows in blocks]
         )
 
-    return F.arrow_udf(scan, _FINDINGS_TYPE)("text", earlier["item_ids"], earlier["spans"])
+    scan_batch = batch_function(spark, scan, _FINDINGS_TYPE)
+    return scan_batch("text", earlier["item_ids"], earlier["spans"])

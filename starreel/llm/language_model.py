@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starreel.llm.arrays import binary_array, byte_sizes, list_array, offsets_of, utf8
 from starreel.llm.log_bilinear import START, LogBilinear
-from starreel.llm.tasks import Batches, Columns, bounded_slices, map_batches
+from starreel.llm.tasks import Batches, Columns, batch_function, bounded_slices, map_batches
 from starreel.llm.word_table import WordTable
 from starreel.llm.words import split_words
 from starreel.sources.scratch import materialize
@@ -108,6 +108,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             scores.append(np.add.reduceat(per_token, offsets_of(sizes[part])[:-1]))
         return pa.array(np.concatenate(scores))
 
+    score_of_classes = batch_function(docs.sparkSession, score_classes, "double")("classes")
     return classified.select(
         "doc_id",
         "held_out",
@@ -115,7 +116,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         "n_known",
         F.lit(classes.train_tokens).cast("long").alias("train_tokens"),
         "base_score",
-        (F.col("score_in_class") + F.arrow_udf(score_classes, "double")("classes")).alias("score"),
+        (F.col("score_in_class") + score_of_classes).alias("score"),
     )
 
 

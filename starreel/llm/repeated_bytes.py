@@ -30,6 +30,7 @@ from starreel.llm.tasks import (
     ROW_KEY,
     Batches,
     Columns,
+    batch_function,
     map_batches,
     row_key,
     text_blocks,
@@ -70,7 +71,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, part_pieces: int =
     steps = partial(_repeated_spans, docs.select(*row_key("text"), "text"), length, part_pieces)
     name = unused_name(docs, "spans")
     marked = with_spans(docs, materialize_steps(docs.sparkSession, steps), name)
-    cut = F.arrow_udf(_cut_bytes, "struct<remaining: binary, n_spans: long>")
+    cut = batch_function(docs.sparkSession, _cut_bytes, "struct<remaining: binary, n_spans: long>")
     outcome, whole = F.col(name), F.coalesce("text", F.lit("")).cast("binary")
     remaining = F.when(outcome["n_spans"] > 0, outcome["remaining"]).otherwise(whole)
     columns = {

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starreel.llm.arrays import merge_spans, offsets_of, utf8
-from starreel.llm.tasks import ROW_KEY, same_row, ship_package
+from starreel.llm.tasks import ROW_KEY, batch_function, same_row
 
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -49,8 +49,7 @@ def cut_words(docs: DataFrame, spans: str) -> DataFrame:
 
     ``n_removed`` counts the words that went. Rows without spans keep their text as it is.
     """
-    ship_package(docs.sparkSession)
-    cut = F.arrow_udf(_cut_words, "struct<text: string, n_removed: long>")
+    cut = batch_function(docs.sparkSession, _cut_words, "struct<text: string, n_removed: long>")
     outcome = cut(F.when(F.array_size(spans) > 0, F.col("text")), F.col(spans))
     columns = {
         "text": F.coalesce(F.col(spans)["text"], "text"),

@@ -63,6 +63,12 @@ def map_batches(
     return rows.mapInArrow(typed, ddl)
 
 
+def batch_function(spark: SparkSession, function: Callable, result: str) -> Callable[..., Column]:
+    """An Arrow UDF that runs once per row, even if a later filter uses its result too."""
+    ship_package(spark)
+    return F.arrow_udf(function, result).asNondeterministic()
+
+
 def typed_table(columns: Columns, schema: pa.Schema) -> pa.Table:
     count = len(next(iter(columns.values())))
     absent = {field.name: pa.nulls(count, field.type) for field in schema}

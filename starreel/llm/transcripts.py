@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starreel.llm.arrays import utf8
-from starreel.llm.tasks import Batches, Columns, map_batches, ship_package, text_blocks
+from starreel.llm.tasks import Batches, Columns, batch_function, map_batches, text_blocks
 
 ROLES = ("user", "assistant", "system")
 
@@ -132,15 +132,14 @@ def format_transcripts(transcripts: DataFrame, model: SpeakerModel) -> DataFrame
     Each row is read alone, so repeated rows get equal results. Other columns pass through unless
     they have one of the two names. An empty table gives an empty result.
     """
-    ship_package(transcripts.sparkSession)
 
     def parse(texts: pa.Array) -> pa.Array:
         turn = pa.struct({"role": pa.string(), "content": pa.string()})
         turns = [model.parse(text.decode(errors="replace")) for text in utf8(texts)]
         return pa.array(turns, pa.list_(turn))
 
-    parsed = transcripts.withColumn("turns", F.arrow_udf(parse, TURNS)("text"))
-    return parsed.withColumn("chat", render_chat("turns"))
+    turns = batch_function(transcripts.sparkSession, parse, TURNS)("text")
+    return transcripts.withColumn("turns", turns).withColumn("chat", render_chat("turns"))
 
 
 def render_chat(turns: str | Column) -> Column:
