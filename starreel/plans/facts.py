@@ -5,14 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starreel.operators.numbering import number_rows
+from starreel.operators.numbering import number_rows, running_offsets
 from starreel.plans.cleaning import clean
 from starreel.plans.dimensions import fresh_key_table, resolve_keys
 from starreel.schema import DIMENSIONS, FACTS
-from starreel.sources.scratch import materialize_all
-
-# The order in which facts are stored.
-CLUSTERING = ("release_year", "contenido_id", "fact_id")
+from starreel.sources.scratch import materialize, materialize_all
 
 
 def facts_from_staging(staging: DataFrame) -> DataFrame:
@@ -35,7 +32,8 @@ def write_clustered(facts: DataFrame, location: str) -> None:
     their statistics. Ranges cut through a busy year or title, so none falls to a single task.
     """
     writers = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    clustered = facts.repartitionByRange(writers, *CLUSTERING).sortWithinPartitions(*CLUSTERING)
+    order = FACTS.clustering
+    clustered = facts.repartitionByRange(writers, *order).sortWithinPartitions(*order)
     clustered.write.partitionBy("release_year").parquet(location)
 
 
@@ -59,3 +57,33 @@ def layout_by_year(clustered: DataFrame) -> DataFrame:
         F.count_distinct("_metadata.file_name").alias("files")
     )
     return contents.join(files, "release_year").orderBy("release_year")
+
+
+def files_per_year(stored: DataFrame) -> DataFrame:
+    """Per release year of stored facts: its ``facts``, and ``files`` out of ``total_files``.
+
+    A filter on a year must open the files whose range of years includes it. They are the ranges
+    that have begun by that year, less those that ended before it.
+    """
+    located = stored.select("release_year", F.input_file_name().alias("file"))
+    held = materialize(located.groupBy("release_year", "file").count())
+    ranges = held.groupBy("file").agg(
+        F.min("release_year").alias("low"), F.max("release_year").alias("high")
+    )
+    ends = ranges.selectExpr("stack(2, low, 1, high, -1) AS (release_year, step)")
+    years = materialize(
+        held.unionByName(ends, allowMissingColumns=True)
+        .groupBy("release_year")
+        .agg(
+            F.sum("count").alias("facts"),
+            F.count_if(F.col("step") == 1).alias("begun"),
+            F.coalesce(F.sum("step"), F.lit(0)).alias("step"),
+        )
+    )
+    still_open = running_offsets(years, "release_year", "step", "still_open", bits=32)
+    return years.join(still_open, "release_year").select(
+        "release_year",
+        "facts",
+        (F.col("still_open") + F.col("begun")).alias("files"),
+        ranges.agg(F.count("*")).scalar().alias("total_files"),
+    )

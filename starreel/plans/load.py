@@ -17,7 +17,6 @@ from starreel.operators.numbering import number_rows
 from starreel.plans import dimensions
 from starreel.plans.cleaning import accepted_rows, fill_missing, quarantine, screen
 from starreel.plans.duplicates import first_listings, later_listings, title_key, titled_facts
-from starreel.plans.facts import CLUSTERING
 from starreel.plans.integrity import audit_new_rows
 from starreel.plans.staging import import_exports
 from starreel.plans.views import define_views
@@ -51,7 +50,7 @@ StepListener = Callable[[str], None]
 
 
 class EmptyImportError(RuntimeError):
-    """The exports hold no record, so loading them would wipe out a warehouse that has facts."""
+    """The exports give no fact, so loading them would wipe out a warehouse that has some."""
 
 
 def _log_step(step: str) -> None:
@@ -68,9 +67,15 @@ def create_tables(store: Store) -> None:
 def full_load(store: Store, staging: DataFrame, on_step: StepListener = _log_step) -> None:
     """Build the warehouse anew from ``staging``. Readers keep the old one until it is whole."""
     with store.transaction() as draft:
-        for table in (*STAR, QUARANTINE):
-            draft.clear(table)
-        _load(draft, staging, on_step)
+        _rebuild(draft, staging, on_step)
+
+
+def rebuild_from_import(draft: Draft) -> None:
+    """Build the star schema anew from the draft's staging, unless that would leave it no fact."""
+    earlier_facts = draft.read(FACTS)
+    _rebuild(draft, draft.read(STAGING), _log_step)
+    if draft.read(FACTS).isEmpty() and not earlier_facts.isEmpty():
+        raise EmptyImportError("The exports give no fact; the star schema is left as it was.")
 
 
 def incremental_load(store: Store, staging: DataFrame, on_step: StepListener = _log_step) -> None:
@@ -89,14 +94,13 @@ def load_exports(
 ) -> Warehouse:
     """Go from a folder of CSV exports to a published warehouse with both views defined.
 
-    Exports without records never replace a star schema that has facts.
+    Exports that give no fact never replace a star schema that has some.
     """
     store = Store(spark, warehouse_dir)
     create_tables(store)
     import_exports(store, exports_dir, whole_files)
-    if store.read(STAGING).isEmpty() and not store.read(FACTS).isEmpty():
-        raise EmptyImportError(f"{exports_dir} holds no record; the star schema is left as it was.")
-    full_load(store, store.read(STAGING))
+    with store.transaction() as draft:
+        rebuild_from_import(draft)
     warehouse = store.warehouse()
     define_views(warehouse)
     return warehouse
@@ -115,6 +119,12 @@ def insert_rows(store: Store, table: Table, rows: DataFrame, position: str) -> D
     return inserted
 
 
+def _rebuild(draft: Draft, staging: DataFrame, on_step: StepListener) -> None:
+    for table in (*STAR, QUARANTINE):
+        draft.clear(table)
+    _load(draft, staging, on_step)
+
+
 def _load(draft: Draft, staging: DataFrame, on_step: StepListener) -> None:
     after = draft.warehouse().highest_ids(*STAR)
     screened = materialize(screen(staging))
@@ -144,7 +154,7 @@ def _add_facts(draft: Draft, accepted: DataFrame, after: int) -> None:
     numbered = number_rows(resolved, "src_ord", FACTS.key, after, positions=accepted)
     new_facts = draft.replace(LOADED_ROWS, numbered).select(*FACTS.columns, "title_key")
     if not draft.locations(FACTS.name):
-        draft.append(FACTS, _clustered(first_listings(new_facts)))
+        draft.append(FACTS, first_listings(new_facts))
         return
 
     # Stored facts are only read, and on narrow columns. A file is rewritten if it loses a fact.
@@ -154,9 +164,4 @@ def _add_facts(draft: Draft, accepted: DataFrame, after: int) -> None:
         draft.delete(FACTS, stored)
     survivors = lookup(new_facts, duplicates, FACTS.key, row_id=FACTS.key, how="left_anti")
     if not survivors.isEmpty():
-        draft.append(FACTS, _clustered(survivors))
-
-
-def _clustered(facts: DataFrame) -> DataFrame:
-    """Give each file a narrow range of years and contents, so that readers can skip the others."""
-    return facts.repartitionByRange(*CLUSTERING).sortWithinPartitions(*CLUSTERING)
+        draft.append(FACTS, survivors)

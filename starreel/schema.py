@@ -33,12 +33,16 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table. ``key`` identifies a row; ``natural_key`` is what a dimension row stands for."""
+    """A table. ``key`` identifies a row; ``natural_key`` is what a dimension row stands for.
+
+    Each write gives its files narrow ranges of ``clustering``, so that readers can skip the others.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: str | None = None
     natural_key: str | None = None
+    clustering: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -147,6 +151,7 @@ FACTS = Table(
         Field("release_year", "int", required=True),
     ),
     key="fact_id",
+    clustering=("release_year", "contenido_id", "fact_id"),
 )
 
 # A row of these three dimensions is a whole comma list, such as "Spain, France".

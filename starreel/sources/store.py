@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starreel.operators.joins import lookup
-from starreel.schema import Table
+from starreel.schema import STAR, Table
 from starreel.session import concurrently
 from starreel.sources.filesystem import Folder
 from starreel.sources.scratch import scratch_scope
@@ -38,6 +38,8 @@ _FILE_DEPTH = 4
 
 SMALL_FILE_BYTES = 16 * 2**20
 
+_CLUSTERED = {table.name: table for table in STAR if table.clustering}
+
 
 class ConcurrentPublishError(RuntimeError):
     """Another job published while this one was writing. Nothing changed; run the job again."""
@@ -136,7 +138,8 @@ class Draft(Snapshot):
             small = sorted(file for file, size in sizes.items() if size < small_bytes)
             if len(small) > 1:
                 rows = self.spark.read.parquet(*self._absolute(small), mergeSchema=True)
-                merged = self._write(table_like(name, rows), rows.hint("rebalance"))
+                table = _CLUSTERED.get(name) or table_like(name, rows)
+                merged = self._write(table, rows if table.clustering else rows.hint("rebalance"))
                 self._paths[name] = [*sorted(sizes.keys() - small), merged]
 
     def restore(self, version: int) -> None:
@@ -157,7 +160,10 @@ class Draft(Snapshot):
     def _write(self, table: Table, rows: DataFrame) -> str:
         path = f"tables/{table.name}/{uuid4().hex}"
         typed = [f"CAST(`{field.name}` AS {field.type})" for field in table.fields]
-        rows.selectExpr(*typed).write.parquet(f"{self._folder.location}/{path}")
+        rows = rows.selectExpr(*typed)
+        if order := table.clustering:
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows.write.parquet(f"{self._folder.location}/{path}")
         return path
 
     def _rewrite(self, table: Table, keys: DataFrame, additions: DataFrame | None) -> None:
