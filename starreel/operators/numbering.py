@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starreel.sources.scratch import materialize
+
 # A position is read as a place in a block, and a block as a path through levels. Positions are
 # unique, so a block has at most 2^14 rows and no window sees more than 2^17 counters.
 PLACE_BITS = 14
@@ -43,6 +45,20 @@ def running_offsets(amounts: DataFrame, key: str, amount: str, name: str, bits:
     return nested.join(above, parent).selectExpr(f"`{key}`", f"{earlier} + {within} AS `{name}`")
 
 
+def with_total_before(rows: DataFrame, amount: str, order: Sequence[str], name: str) -> DataFrame:
+    """Add the column ``name``: the sum of ``amount`` over all earlier rows, in any unique order.
+
+    Rows are summed within ranges of the order. Spark picks the ranges by sampling, so they are
+    stored before they are used twice.
+    """
+    in_ranges = rows.repartitionByRange(*order)
+    ranged = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
+    totals = ranged.groupBy("_range").agg(F.sum(amount).alias(amount))
+    offsets = running_offsets(totals, "_range", amount, "_offset", bits=LEVEL_BITS)
+    total = F.col("_offset") + total_before(amount, ["_range"], order)
+    return ranged.join(offsets, "_range").select(*rows.columns, total.alias(name))
+
+
 def number_rows(
     rows: DataFrame, position: str, name: str, after: int = 0, positions: DataFrame | None = None
 ) -> DataFrame:

@@ -5,21 +5,22 @@ line feeds and doubled quotes. An empty field is empty text; ``\\N`` and a missi
 
 Records end in CRLF while line breaks inside a field are bare line feeds. Splitting on CRLF thus
 lets many tasks share one large file, which Spark's multi-line mode cannot. A line feed outside
-quotes shows that a file is framed otherwise. Such a file is refused unless it is read whole.
+quotes shows that a file is framed otherwise. Such a file is refused unless it is read whole, or by
+:func:`read_mixed_exports`, which shares it among tasks at the cost of one shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starreel.functions.columns import computed_once
 from starreel.operators.groups import union_all
 from starreel.operators.joins import Lookup, lookup, lookup_each
-from starreel.operators.numbering import number_rows, total_before
+from starreel.operators.numbering import number_rows, total_before, with_total_before
 from starreel.schema import SOURCE_COLUMNS, SOURCE_FIELDS, STAGING, Field, Table
 from starreel.sources.scratch import materialize
 
@@ -94,7 +95,35 @@ def read_exports_by_header(spark: SparkSession, folder: str) -> tuple[DataFrame,
     return records.select(IMPORTED_STAGING.columns), headers.drop("_path").distinct()
 
 
-def write_exports(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def read_mixed_exports(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Read exports whose records end in CRLF or in a bare line feed, binding fields by position.
+
+    Returns the staging rows, and one row per ``file_name``: whether its header is the expected one
+    in any case, its ``records``, and how many of those have too few and too many fields.
+    """
+    width = len(SOURCE_COLUMNS)
+    lines = _quoted_lines_joined(spark, folder).withColumn("_width", _field_count("value"))
+    lines = _restore_empty(_parsed(lines, SOURCE_COLUMNS).drop("value"), SOURCE_COLUMNS)
+    lowered = F.array(*map(F.lower, SOURCE_COLUMNS))
+    names_columns = (F.col("_width") == width) & (lowered == F.lit(SOURCE_COLUMNS))
+    lines = materialize(_typed(lines.withColumn("_names_columns", names_columns)))
+
+    splits = _splits(lines)
+    files = _placed(lines, splits).groupBy("file_name").agg(
+        F.bool_and(_is_record() | F.col("_names_columns")).alias("header_ok"),
+        F.count_if(_is_record()).alias("records"),
+        F.count_if(_is_record() & (F.col("_width") < width)).alias("short_records"),
+        F.count_if(_is_record() & (F.col("_width") > width)).alias("long_records"),
+    )
+    return _numbered_records(lines, splits).select(IMPORTED_STAGING.columns), files
+
+
+def write_exports(
+    lines: DataFrame,
+    folder: str,
+    lines_per_part: int = LINES_PER_PART,
+    record_end: str = RECORD_END,
+) -> None:
     """Restore exports that were archived line by line, adding them to ``folder``.
 
     An export becomes ``export=<name>/part=<n>/``. A large one is cut into several parts, each a
@@ -109,7 +138,7 @@ def write_exports(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER
         .select("export", "part", "line_text")
         .write.mode("append")
         .partitionBy("export", "part")
-        .text(folder, lineSep=RECORD_END)
+        .text(folder, lineSep=record_end)
     )
 
 
@@ -146,6 +175,54 @@ def _scan_lines(reader: DataFrameReader, folder: str) -> DataFrame:
     return lines.where(F.when(_is_misframed(), _refusal()).otherwise(is_filled))
 
 
+def _quoted_lines_joined(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``value`` and place of each header and record, whichever line end follows it.
+
+    Files are cut at every line feed. A record that was cut inside quotes has an odd number of
+    quotes in its first and last piece and in no other, so counting such pieces shows where records
+    begin. The count is carried from split to split, and no task sees more than one split.
+    """
+    pieces = _with_place(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    split = F.struct("_path", "_start")
+    pieces = materialize(pieces.withColumns({"_odd": quotes % 2, "_split": split}))
+    carried = pieces.groupBy("_split").agg(F.sum("_odd").alias("_odd")).select(
+        "_split", total_before("_odd", ["_split._path"], ["_split._start"]).alias("_carried")
+    )
+    odd_before = F.col("_carried") + total_before("_odd", ["_split"], ["_line"])
+    begins = F.col("_odd_before") % 2 == 0
+    first_line = F.min("_line").over(Window.partitionBy("_split").orderBy("_line"))
+    counted = (
+        lookup(pieces, carried, "_split", row_id="_split")
+        .withColumn("_odd_before", odd_before)
+        .where(~begins | (F.trim("value", F.lit(" \t\r")) != ""))
+        .withColumn("_record", first_line + total_before(begins.cast("int"), ["_split"], ["_line"]))
+    )
+
+    is_whole = begins & (F.col("_odd") == 0)
+    in_order = F.array_sort(F.collect_list(F.struct("_start", "_line", "_record", "value")))
+    rejoined = (
+        counted.where(~is_whole)
+        .groupBy("_path", F.expr("_odd_before div 2"))
+        .agg(in_order.alias("_pieces"))
+        .select("_path", F.array_join("_pieces.value", "\n").alias("value"), "_pieces")
+        .withColumns({name: F.col("_pieces")[0][name] for name in ("_start", "_record")})
+        .withColumn("value", _without_stray_quote())
+    )
+    text = F.regexp_replace("value", "\r\\z", "").alias("value")
+    return union_all(
+        records.select(text, "_path", "_start", F.col("_record").alias("_line"))
+        for records in (counted.where(is_whole), rejoined)
+    )
+
+
+def _without_stray_quote() -> Column:
+    """A rejoined ``value``, or an error if a quote inside a field made several records into one."""
+    outside_fields = F.regexp_replace("value", '(\\A|,)("[^"]*+")++', ",")
+    complaint = F.concat("_path", F.lit(" has a stray quote that hides the ends of some records"))
+    return F.when(outside_fields.contains("\n"), F.raise_error(complaint)).otherwise(F.col("value"))
+
+
 def _is_misframed() -> Column:
     """Whether a line goes on after a line feed outside quotes."""
     return F.col("value").contains("\n") & _unquoted("value").rlike("\n[^\n]")
@@ -231,22 +308,32 @@ def _splits(lines: DataFrame) -> DataFrame:
     )
     order = ["file_name", "_path", "_start"]
     shift = 1 - headers - F.col("_first_line")
+    named = splits.withColumn("file_name", _export_name("_path"))
     return materialize(
-        splits.withColumn("file_name", _export_name("_path")).select(
+        with_total_before(named, "records", order, "_earlier").select(
             F.struct("_path", "_start").alias("_split"),
             "file_name",
             "_first_line",
             (shift + total_before("records", ["file_name"], order)).alias("_in_file"),
-            (shift + total_before("records", [], order)).alias("_in_folder"),
+            (shift + F.col("_earlier")).alias("_in_folder"),
         )
     )
 
 
+def _placed(lines: DataFrame, splits: DataFrame, *others: Lookup) -> DataFrame:
+    placed = lines.withColumn("_split", F.struct("_path", "_start"))
+    return lookup_each(placed, [Lookup(splits, "_split"), *others], row_id="_line")
+
+
+def _is_record() -> Column:
+    """Whether a line that knows its split is anything but a header."""
+    return F.expr("_start > 0 OR _line > _first_line")
+
+
 def _numbered_records(lines: DataFrame, splits: DataFrame, *others: Lookup) -> DataFrame:
     """The lines that are not headers, with ``file_name``, ``record_no`` and ``src_ord``."""
-    placed = lines.withColumn("_split", F.struct("_path", "_start"))
     return (
-        lookup_each(placed, [Lookup(splits, "_split"), *others], row_id="_line")
-        .where("_start > 0 OR _line > _first_line")
+        _placed(lines, splits, *others)
+        .where(_is_record())
         .selectExpr("*", "_line + _in_file AS record_no", "_line + _in_folder AS src_ord")
     )

@@ -9,7 +9,12 @@ import pytest
 
 from starreel.plans import load, staging
 from starreel.schema import EXPORT_LINES, FACTS, SOURCE_COLUMNS, STAGING
-from starreel.sources.csv_exports import read_exports, read_exports_by_header, write_exports
+from starreel.sources.csv_exports import (
+    read_exports,
+    read_exports_by_header,
+    read_mixed_exports,
+    write_exports,
+)
 from tests.support.awkward import csv_line
 from tests.support.tables import frame, sorted_rows
 
@@ -19,6 +24,7 @@ READERS = {
     "by position": read_exports,
     "by header": lambda spark, folder: read_exports_by_header(spark, folder)[0],
     "whole files": lambda spark, folder: read_exports(spark, folder, whole_files=True),
+    "mixed": lambda spark, folder: read_mixed_exports(spark, folder)[0],
 }
 
 
@@ -73,6 +79,25 @@ def test_whole_files_may_have_other_line_ends(spark, tmp_path):
     assert titles == [(1, "One"), (2, "Two"), (3, "Th\nree")]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_records_are_rejoined_across_splits_whatever_ends_them(shuffling_spark, tmp_path, end):
+    texts = ["plain", "a\nb", 'a\n\n"b"\r\nc\n', "spans whole splits\n" * 150, "\n"] * 4
+    lines = [csv_line([f"s{n}", text, text], csv.QUOTE_MINIMAL) for n, text in enumerate(texts)]
+    shuffling_spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    folder = export(tmp_path, "a.csv", HEADER, *lines[:7], "", *lines[7:], end=end)
+    records, files = read_mixed_exports(shuffling_spark, folder)
+    expected = [(number, text, text) for number, text in enumerate(texts, 1)]
+    assert sorted_rows(records, "record_no", "type", "title") == expected
+    assert sorted_rows(files) == [("a.csv", True, 20, 20, 0)]
+
+
+@pytest.mark.parametrize("last", ["s3,Movie,Three", 's3,Movie,7" Single'])
+def test_a_stray_quote_never_merges_records_silently(spark, tmp_path, last):
+    folder = export(tmp_path, "a.csv", HEADER, 's1,Movie,12" Mix', "s2,Movie,Two", last, end="\n")
+    with pytest.raises(Exception, match="a.csv has a stray quote"):
+        read_mixed_exports(spark, folder)
+
+
 @pytest.mark.parametrize("records", [2, 500])
 @pytest.mark.parametrize("reader", ["by position", "by header"])
 def test_other_line_ends_are_refused_at_any_size(spark, tmp_path, reader, records):
@@ -87,10 +112,11 @@ def test_a_long_header_alone_gives_no_row(spark, tmp_path, reader):
     assert READERS[reader](spark, folder).isEmpty()
 
 
-def test_exports_without_records_do_not_replace_a_filled_warehouse(spark, store, tmp_path):
+@pytest.mark.parametrize("records", [[], ["s1,Podcast,One"]])
+def test_exports_without_facts_do_not_replace_a_filled_warehouse(spark, store, tmp_path, records):
     store.replace({FACTS: frame(spark, FACTS, [(1, 1)])})
     with pytest.raises(load.EmptyImportError):
-        load.load_exports(spark, export(tmp_path / "in", "a.csv", HEADER), store.location)
+        load.load_exports(spark, export(tmp_path / "in", "a.csv", HEADER, *records), store.location)
     assert store.read(FACTS).count() == 1
 
 
