@@ -35,6 +35,7 @@ UNCUT_COLUMNS = ("show_id", "title", "rating", "duration")
 ACCEPTED = "accepted"
 CONFLICT = "conflict"
 MISPLACED_DURATION = "misplaced_duration"
+MISSING_VALUE = "missing_value"
 
 
 def has_misplaced_duration() -> Column:
@@ -62,7 +63,7 @@ def broken_rule(required: Sequence[str] = FACT_REQUIRED) -> Column:
     too_long = [F.length(name) > STAGING.field(name).width for name in UNCUT_COLUMNS]
     return (
         F.when(has_misplaced_duration(), MISPLACED_DURATION)
-        .when(reduce(operator.or_, missing), "missing_value")
+        .when(reduce(operator.or_, missing), MISSING_VALUE)
         .when(~is_one_of("type", STAGING.field("type").allowed), "bad_type")
         .when(reduce(operator.or_, too_long), "too_long")
     )

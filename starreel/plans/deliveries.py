@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -80,18 +81,31 @@ def latest_versions(records: DataFrame, *columns: str) -> DataFrame:
     return last_per_key(keyed, ["show_key"], recency())
 
 
-def latest_content(feed: DataFrame) -> DataFrame:
-    """The newest version of each title among the records that the content dimension can hold."""
-    sound = fill_missing(feed.where(F.isnull(broken_rule(CONTENT_REQUIRED))))
-    return latest_versions(sound.withColumnRenamed("type", "tipo"), "show_id", *CORRECTABLE)
+def latest_content(
+    feed: DataFrame, required: Sequence[str] = CONTENT_REQUIRED, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The newest version of each title among its sound records, with the columns to ``keep``."""
+    sound = fill_missing(feed.where(F.isnull(broken_rule(required))))
+    return latest_versions(sound.withColumnRenamed("type", "tipo"), "show_id", *CORRECTABLE, *keep)
 
 
-def _refuse_unfit_content(draft: Draft, feed: DataFrame) -> None:
+def refuse_unfit(draft: Draft, feed: DataFrame, required: Sequence[str] = CONTENT_REQUIRED) -> None:
     """Set aside the records that :func:`latest_content` rejects."""
-    judged = drop_misplaced_durations(feed).withColumn("outcome", broken_rule(CONTENT_REQUIRED))
+    judged = drop_misplaced_durations(feed).withColumn("outcome", broken_rule(required))
     quarantine(draft, judged, REFUSED_RECORDS)
 
 
+def updated_content(content: DataFrame, latest: DataFrame) -> DataFrame:
+    """The content rows that differ from their title's ``latest`` version, with its values."""
+    keyed = content.withColumn("show_key", fold(CONTENT.natural_key))
+    corrections = latest.select("show_key", F.struct(*CORRECTABLE).alias("new"))
+    return (
+        lookup(keyed, corrections, "show_key", row_id=CONTENT.key, how="inner", wide=True)
+        .where(F.col("new") != F.struct(*CORRECTABLE))
+        .select(CONTENT.key, CONTENT.natural_key, "new.*")
+    )
+
+
 def publish_deliveries(store: Store, feed: DataFrame) -> None:
     """Publish each new delivery whole, or refuse it whole if any of its rows breaks a rule.
 
@@ -184,7 +198,7 @@ def merge_content(store: Store, feed: DataFrame) -> None:
     rewritten, and merging the same feed again changes no row.
     """
     with store.transaction() as draft:
-        jobs = [partial(job, draft, feed) for job in (_merge_latest, _refuse_unfit_content)]
+        jobs = [partial(job, draft, feed) for job in (_merge_latest, refuse_unfit)]
         concurrently(store.spark, jobs)
 
 
@@ -198,14 +212,7 @@ def merged_content(snapshot: Snapshot) -> DataFrame:
 def _merge_latest(draft: Draft, feed: DataFrame) -> None:
     content = draft.read(CONTENT)
     latest = materialize(latest_content(feed))
-
-    keyed = content.withColumn("show_key", fold(CONTENT.natural_key))
-    corrections = latest.select("show_key", F.struct(*CORRECTABLE).alias("new"))
-    updated = (
-        lookup(keyed, corrections, "show_key", row_id=CONTENT.key, how="inner", wide=True)
-        .where(F.col("new") != F.struct(*CORRECTABLE))
-        .select(CONTENT.key, CONTENT.natural_key, "new.*", F.lit("updated").alias("action"))
-    )
+    updated = updated_content(content, latest).withColumn("action", F.lit("updated"))
 
     after = draft.warehouse().highest_ids(CONTENT)[CONTENT]
     inserted = content_rows(unseen_titles(latest, content, FEED.key), after, FEED.key)

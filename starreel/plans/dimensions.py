@@ -11,6 +11,7 @@ staged. A cell like ``", Spain"`` therefore supplies the name ``Spain`` and gets
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,16 @@ from starreel.operators.groups import first_per_key
 from starreel.operators.joins import Lookup, fits_broadcast, lookup, lookup_each
 from starreel.operators.numbering import number_rows
 from starreel.plans.cleaning import CONTENT_REQUIRED, clean, fill_missing, quarantine, screen
-from starreel.schema import CONTENT, COUNTRIES, DATES, DIMENSIONS, DIRECTORS, GENRES, Table
+from starreel.schema import (
+    CONTENT,
+    COUNTRIES,
+    DATES,
+    DIMENSIONS,
+    DIRECTORS,
+    GENRES,
+    OPTIONAL_DIMENSIONS,
+    Table,
+)
 from starreel.session import concurrently
 from starreel.sources.scratch import materialize
 from starreel.sources.store import Draft, Store
@@ -37,6 +47,9 @@ SOURCE_COLUMN = {
     DATES: "date_added",
 }
 
+# The staged columns that give a fact its values, its title apart.
+FACT_CELLS = (*(SOURCE_COLUMN[dimension] for dimension in OPTIONAL_DIMENSIONS), "release_year")
+
 # Staged columns that the content dimension calls by another name.
 CONTENT_NAMES = {"show_id": "show_id_original", "type": "tipo"}
 
@@ -135,6 +148,21 @@ def extend_dimension(draft: Draft, dimension: Table, cleaned: DataFrame, after:
     draft.append(dimension, missing_rows(dimension, cleaned, keys, after))
 
 
+def extend_and_resolve(
+    draft: Draft, cleaned: DataFrame, after: Mapping[Table, int], position: str, keep: Sequence[str]
+) -> DataFrame:
+    """Extend the four optional dimensions from rows in order of ``position``, and look them up.
+
+    Returns each row's ``position``, the columns to ``keep`` and its four keys.
+    """
+    rows = cleaned.withColumn("src_ord", F.col(position))
+    extend = partial(extend_dimension, draft)
+    extensions = [partial(extend, table, rows, after[table]) for table in OPTIONAL_DIMENSIONS]
+    concurrently(draft.spark, extensions)
+    keys = {table: key_table(table, draft.read(table)) for table in OPTIONAL_DIMENSIONS}
+    return resolve_keys(cleaned, keys, position, keep)
+
+
 def load_dimension(store: Store, dimension: Table, staging: DataFrame) -> DataFrame:
     """Extend one stored dimension from staging, and return it with its new rows marked ``added``.
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starreel.functions.sql import register_functions
+from starreel.functions.sql import SEGMENT_FUNCTION, register_functions
 from starreel.functions.text import fold_sql, fold_value, is_blank
 from starreel.functions.titles import format_counts, title_format
 from starreel.operators.joins import Lookup, lookup_each
@@ -49,6 +49,7 @@ COUNTRY_TOTALS = ("total_titulos", "total_peliculas", "total_series")
 
 # What the value behind each optional fact key is called in readable output.
 _READABLE_NAMES = {DIRECTORS: "director", COUNTRIES: "pais", GENRES: "genero", DATES: "fecha"}
+NAME_COLUMNS = tuple(_READABLE_NAMES.values())
 
 # A catalog can store a view only as SQL. These give the rows of the two functions below.
 _STORED_VIEWS = {
@@ -161,6 +162,29 @@ def store_definitions(namespace: Namespace) -> None:
         namespace.spark.sql(f"CREATE OR REPLACE VIEW {namespace.name}.{view} AS {query}")
 
 
+def titles_by_label(session: SparkSession, namespace: Namespace) -> DataFrame:
+    """What any session reads through the stored definitions: ``titles`` per object and label.
+
+    The labels are the types of the full catalog, its duration segments and the summary's countries.
+    A session caches the files of the tables that it has read, so these are listed anew.
+    """
+    for table in STAR:
+        session.catalog.refreshTable(namespace.qualified(table))
+    return session.sql(f"""
+        WITH segmented AS (
+            SELECT tipo, {namespace.name}.{SEGMENT_FUNCTION}(tipo, duracion) AS segment
+            FROM {namespace.name}.{FULL_CATALOG_VIEW}
+        ), labelled AS (
+            SELECT stack(2, '{FULL_CATALOG_VIEW}', tipo, '{SEGMENT_FUNCTION}', segment)
+                   AS (object_name, label)
+            FROM segmented
+        )
+        SELECT object_name, label, count(*) AS titles FROM labelled GROUP BY object_name, label
+        UNION ALL
+        SELECT '{COUNTRY_SUMMARY_VIEW}', pais, total_titulos
+        FROM {namespace.name}.{COUNTRY_SUMMARY_VIEW}""")
+
+
 def open_for_sql(warehouse: Warehouse, headings: bool = False) -> None:
     """Make the tables, both views and the SQL functions available to ``spark.sql``.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starreel.plans import dimensions
+from starreel.plans.backlog import PENDING_RECORDS
 from starreel.plans.cleaning import clean, drop_misplaced_durations, fill_missing
 from starreel.plans.deliveries import distinct_records
 from starreel.plans.duplicates import staged_listing
@@ -37,9 +38,6 @@ RESOLVED_RECORDS = Table(
     key=FEED.key,
 )
 
-# Records whose title is not in the warehouse yet, as delivered, for a later load to pick up.
-PENDING_RECORDS = Table("pending_records", FEED.fields, key=FEED.key)
-
 
 def with_first_feed_id(dimension: Table) -> Table:
     """A dimension with the record that supplied each row; null for rows that no stream added."""
