@@ -14,7 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 import starreel.queries
 from starreel.models import classifiers, forecast, market_types, runtime
-from starreel.plans import deliveries, duplicates, integrity, load, removals, staging
+from starreel.plans import (
+    backlog,
+    corrections,
+    deliveries,
+    duplicates,
+    integrity,
+    load,
+    presentation,
+    reconciliation,
+    removals,
+    staging,
+)
 from starreel.plans.credits import Match
 from starreel.plans.report_run import country_preview, write_reports
 from starreel.plans.views import open_for_sql, store_definitions
@@ -82,6 +93,12 @@ def _build(spark: SparkSession, arguments: Arguments) -> None:
     _show(country_preview(spark, rows=10))
 
 
+def _reconcile(spark: SparkSession, arguments: Arguments) -> None:
+    """Build from exports with any line ends, publishing only if every record is accounted for."""
+    store = Store(spark, arguments.warehouse)
+    _deliver(reconciliation.reconciled_load(store, arguments.exports), arguments)
+
+
 def _adopt(spark: SparkSession, arguments: Arguments) -> None:
     """Publish copies of an existing star schema, given as a folder of <table>.parquet."""
     source, store = open_tables(spark, arguments.tables), Store(spark, arguments.warehouse)
@@ -119,6 +136,22 @@ def _apply_feed(spark: SparkSession, arguments: Arguments) -> None:
     _show_sizes(store)
 
 
+def _correct(spark: SparkSession, arguments: Arguments) -> None:
+    """Carry the feed's corrections of known titles through to their facts."""
+    store = Store(spark, arguments.warehouse)
+    corrections.apply_corrections(store, spark.read.schema(FEED.ddl).parquet(arguments.feed))
+    _show_sizes(store)
+
+
+def _retry(spark: SparkSession, arguments: Arguments) -> None:
+    """Turn the records that wait for their title into facts, where it has been loaded since."""
+    store = Store(spark, arguments.warehouse)
+    if arguments.pending:
+        backlog.add_to_backlog(store, Store(spark, arguments.pending).read(backlog.PENDING_RECORDS))
+    backlog.retry_backlog(store)
+    _show(backlog.backlog_report(store.snapshot()).groupBy("outcome").count())
+
+
 def _publish_deliveries(spark: SparkSession, arguments: Arguments) -> None:
     """Publish each new delivery of the feed whole or not at all, and show the refused ones."""
     store = Store(spark, arguments.output)
@@ -166,8 +199,11 @@ def _train(spark: SparkSession, arguments: Arguments) -> None:
 
 def _report(spark: SparkSession, arguments: Arguments) -> None:
     """Write both view previews and the twelve standard reports."""
-    warehouse = open_tables(spark, arguments.warehouse)
-    _show(write_reports(warehouse, arguments.output, Match(arguments.match)))
+    warehouse, match = open_tables(spark, arguments.warehouse), Match(arguments.match)
+    if arguments.headings:
+        presentation.present_reports(warehouse, arguments.output, match)
+    else:
+        _show(write_reports(warehouse, arguments.output, match))
     published = Store(spark, arguments.output).snapshot()
     for name in published.table_names:
         print(name, *published.locations(name))
@@ -250,6 +286,9 @@ def _parser() -> argparse.ArgumentParser:
     reading.add_argument("--by-header", action="store_true", help="bind fields by header name")
     add("load", _load, "warehouse").add_argument("--incremental", action="store_true")
     add("apply-feed", _apply_feed, "feed", "warehouse")
+    add("correct", _correct, "feed", "warehouse")
+    add("retry", _retry, "warehouse").add_argument("--pending", help="the output of fact-lookup")
+    reconcile = add("reconcile", _reconcile, "exports", "warehouse")
     add("adopt", _adopt, "tables", "warehouse")
     add("publish-deliveries", _publish_deliveries, "feed", "output")
     add("remove", _remove, "requests", "warehouse")
@@ -259,11 +298,12 @@ def _parser() -> argparse.ArgumentParser:
 
     report = add("report", _report, "warehouse", "output")
     report.add_argument("--match", choices=[m.value for m in Match], default=Match.SUBSTRING.value)
+    report.add_argument("--headings", action="store_true", help="the reports only, for readers")
     register = add("register", _register, "warehouse", "database")
     register.add_argument("--buckets", type=int, default=0, help="bucket facts with their content")
     sql = add("sql", _sql, "warehouse", "statement")
     sql.add_argument("--headings", action="store_true", help="give the views Spanish headings")
-    for command in (sql, add("query", _query, "warehouse", "name")):
+    for command in (reconcile, sql, add("query", _query, "warehouse", "name")):
         command.add_argument("--output", help="a new folder to write the result to, as Parquet")
     commands.add_parser("queries", help="List the named queries.")
 

@@ -82,6 +82,13 @@ def _outputs(warehouse: Warehouse, match: Match) -> dict[str, Callable[[], DataF
     return {
         "view_full_catalog": partial(catalog_preview, warehouse),
         "view_country_summary": partial(country_preview, spark),
+        **standard_reports(warehouse, match),
+    }
+
+
+def standard_reports(warehouse: Warehouse, match: Match) -> dict[str, Callable[[], DataFrame]]:
+    """The twelve reports with their default parameters, by the name of their output."""
+    return {
         "q01_type_share": partial(reports.type_share, warehouse),
         "q02_top_countries": partial(reports.top_countries, warehouse, match=match),
         "q03_coproductions": partial(reports.coproductions, warehouse),

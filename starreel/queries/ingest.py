@@ -2,29 +2,35 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starreel.plans.duplicates import first_listings, titled_facts
 from starreel.plans.staging import import_exports, import_exports_by_header
-from starreel.queries.workspace import new_store, open_tables, restored_exports, store_with_copies
-from starreel.schema import SOURCE_COLUMNS, STAGING
+from starreel.plans.views import store_definitions, titles_by_label
+from starreel.queries.workspace import (
+    namespace_with_copies,
+    new_store,
+    open_tables,
+    restored_exports,
+    store_with_copies,
+)
+from starreel.schema import CONTENT, FACTS, SOURCE_COLUMNS, STAGING, STAR
 from starreel.sources.csv_exports import IMPORTED_STAGING
-from starreel.sources.namespace import TABLES, Namespace
-from starreel.sources.scratch import new_location
+from starreel.sources.namespace import TABLES
+from starreel.sources.scratch import materialize, new_location
 
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the tables into a new namespace; list each column with its table's row count."""
-    namespace = _filled_namespace(spark, data_dir)
+    namespace = namespace_with_copies(spark, data_dir)
     sizes = namespace.warehouse().row_counts(*TABLES, name="table_rows")
     return namespace.columns().join(sizes, "table_name")
 
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty a filled namespace for a fresh load; list each table's rows before and after."""
-    namespace = _filled_namespace(spark, data_dir)
+    namespace = namespace_with_copies(spark, data_dir)
     namespace.reset()
     widths = namespace.columns().groupBy("table_name").agg(F.max("ordinal").alias("columns_after"))
     return (
@@ -35,6 +41,27 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_semantic_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the views and the duration classifier in a new namespace; read them as another session.
+
+    Returns the titles per label before and after the namespace's facts lose their duplicates, which
+    shows that the stored definitions follow the tables.
+    """
+    namespace = namespace_with_copies(spark, data_dir, STAR)
+    store_definitions(namespace)
+    other_session = spark.newSession()
+
+    def reading(name: str) -> DataFrame:
+        location = new_location(spark, name)
+        titles_by_label(other_session, namespace).write.parquet(location)
+        return spark.read.parquet(location).withColumnRenamed("titles", name)
+
+    before, tables = reading("titles_before"), namespace.warehouse()
+    survivors = materialize(first_listings(titled_facts(tables[FACTS], tables[CONTENT])))
+    survivors.write.insertInto(namespace.qualified(FACTS), overwrite=True)
+    return before.join(reading("titles_after"), ["object_name", "label"], "left").fillna(0)
+
+
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the exports, binding fields by position; return each record with its place."""
     store = new_store(spark)
@@ -56,10 +83,3 @@ def staging_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     import_exports(store, exports)
     import_exports(store, exports)
     return store.read(STAGING).select("src_ord", "show_id", "type", "title")
-
-
-def _filled_namespace(spark: SparkSession, data_dir: str) -> Namespace:
-    namespace = Namespace(spark, f"catalog_{uuid4().hex}", new_location(spark, "namespace"))
-    namespace.create()
-    namespace.append_all(open_tables(spark, data_dir))
-    return namespace

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from starreel.queries.shared_sql import DIMENSIONS, union_all
+from starreel.queries.shared_sql import (
+    COUNTRY_MEMBERS,
+    DIMENSIONS,
+    IS_COUNTRY,
+    SEGMENT,
+    key,
+    union_all,
+)
 from starreel.schema import SOURCE_COLUMNS
 
 _TABLES = ("catalog_raw", *(table for table, _, _ in DIMENSIONS), "fact_catalogo")
@@ -33,7 +40,20 @@ SELECT table_name, table_rows AS rows_before,
 FROM ({WAREHOUSE_COLUMNS}) GROUP BY table_name, table_rows
 """
 
-_RECORDS = """(
+TITLES_BY_LABEL = f"""
+WITH titled AS (
+    SELECT *, fact_id = min(fact_id) OVER listing AS stays
+    FROM fact_catalogo JOIN dim_contenido USING (contenido_id)
+    WINDOW listing AS (PARTITION BY {key("title")}, director_id, release_year))
+SELECT object_name, label, count(*) AS titles_before, count(*) FILTER (stays) AS titles_after
+FROM (SELECT 'v_catalogo_completo' AS object_name, tipo AS label, stays FROM titled
+      UNION ALL SELECT 'f_clasificar_duracion', {SEGMENT}, stays FROM titled
+      UNION ALL SELECT 'v_resumen_paises', member, stays
+                FROM titled JOIN {COUNTRY_MEMBERS} USING (pais_id) WHERE {IS_COUNTRY})
+GROUP BY 1, 2
+"""
+
+SPLIT_LINES = """(
     SELECT file_name, fields,
            row_number() OVER file - 1 AS record_no,
            [lower(name) FOR name IN first_value(fields) OVER file] AS header
@@ -52,7 +72,7 @@ def _bound_records(position: Callable[[str], object]) -> str:
     return f"""
         SELECT * REPLACE (CASE WHEN regexp_full_match(release_year, '[+-]?[0-9]+')
                                THEN try_cast(release_year AS INT) END AS release_year)
-        FROM (SELECT file_name, record_no, {values} FROM {_RECORDS} WHERE record_no > 0)"""
+        FROM (SELECT file_name, record_no, {values} FROM {SPLIT_LINES} WHERE record_no > 0)"""
 
 
 RECORDS_BY_POSITION = _bound_records(lambda name: SOURCE_COLUMNS.index(name) + 1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starreel.plans import cleaning, dimensions, facts, load
 from starreel.plans.deliveries import as_staging
 from starreel.plans.report_run import country_preview
-from starreel.plans.views import define_views, with_names
+from starreel.plans.views import NAME_COLUMNS, define_views, with_names
 from starreel.queries.workspace import (
     new_store,
     open_tables,
@@ -33,8 +33,6 @@ from starreel.schema import (
 )
 from starreel.sources.scratch import new_location
 
-_NAMES = ("director", "pais", "genero", "fecha")
-
 
 class LoadStopped(Exception):
     """Ends a load on purpose, to rehearse recovering from it."""
@@ -48,7 +46,7 @@ def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     define_views(warehouse)
     show_id = F.col(CONTENT.natural_key).alias("show_id")
     named = with_names(warehouse[FACTS], warehouse, show_id, "title")
-    return named.select("fact_id", "release_year", "show_id", "title", *_NAMES)
+    return named.select("fact_id", "release_year", "show_id", "title", *NAME_COLUMNS)
 
 
 def csv_to_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +63,21 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = store.warehouse()
     named = with_names(warehouse[load.LOADED_ROWS], warehouse)
     return named.join(warehouse[FACTS], FACTS.key, "left_semi").select(
-        "fact_id", F.col("src_ord").alias("feed_id"), "show_id", "release_year", *_NAMES
+        "fact_id", F.col("src_ord").alias("feed_id"), "show_id", "release_year", *NAME_COLUMNS
+    )
+
+
+def published_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load staging, then the feed; show per release year how many fact files a reader must open."""
+    store, tables = new_store(spark), open_tables(spark, data_dir)
+    load.full_load(store, tables[STAGING])
+    first_load = store.warehouse().fact_counts("release_year")
+    load.incremental_load(store, as_staging(tables[FEED]))
+    return (
+        facts.files_per_year(store.read(FACTS))
+        .join(first_load.withColumnRenamed("facts", "first_load_facts"), "release_year", "left")
+        .select("release_year", "first_load_facts", "facts", "files", "total_files")
+        .fillna({"first_load_facts": 0})
     )
 
 

@@ -1,4 +1,4 @@
-"""The results of :mod:`starreel.queries.loading`, in DuckDB SQL."""
+"""The results of :mod:`starreel.queries.loading` and of upkeep that loads rows, in DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from starreel.queries.shared_sql import (
     DIRECTOR_NAME,
     DISTINCT_FEED,
     GENRE_NAME,
+    LIST_DIMENSIONS,
     MISPLACED_DURATION,
     TOO_LONG,
     UNFIT_CONTENT,
@@ -18,8 +19,10 @@ from starreel.queries.shared_sql import (
     cleaned,
     filled,
     key,
+    newest,
     union_all,
 )
+from starreel.queries.upkeep_sql import MERGED_CONTENT
 
 CLEAN_STAGING = f"SELECT * FROM {cleaned('catalog_raw')}"
 
@@ -66,7 +69,8 @@ def _extended(table: str, id_column: str, name: str, rows: str, value: str) -> s
         FROM {_numbered_names(rows, value, unseen)}"""
 
 
-def _full_load(staging: str) -> str:
+def full_load_steps(staging: str) -> str:
+    """A ``WITH`` clause that ends in the ``facts`` of a full load."""
     return f"""
 WITH accepted AS {_accepted(staging)},
 titles AS (
@@ -90,17 +94,17 @@ facts AS (
 """
 
 
-LOADED_FACTS = _full_load("catalog_raw") + "SELECT * FROM facts"
+LOADED_FACTS = full_load_steps("catalog_raw") + "SELECT * FROM facts"
 
 TOP_COUNTRIES_OF_EXPORTS = f"""
-{_full_load(STAGED_RECORDS)}
+{full_load_steps(STAGED_RECORDS)}
 SELECT name AS pais, count(*) AS total_producciones
 FROM facts JOIN countries ON contains({key("facts.pais")}, name_key)
 WHERE NOT contains(name, ',') AND name_key <> 'unknown' AND trim(name, ' ') <> ''
 GROUP BY name ORDER BY 2 DESC, 1 LIMIT 10
 """
 
-SIZES_AROUND_RESTART = _full_load("catalog_raw") + union_all(
+SIZES_AROUND_RESTART = full_load_steps("catalog_raw") + union_all(
     f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows_while_stopped,
                count(*) AS rows_after_restart, count(*) AS rows_after_rerun FROM {loaded}"""
     for table, loaded in {
@@ -120,6 +124,15 @@ def _lookup(table: str, id_column: str, name: str, value: str) -> str:
         FROM ({_extended(table, id_column, name, "accepted", value)}) GROUP BY 1)"""
 
 
+# The ``accepted`` rows, each with its rows ``d``, ``c`` and ``g`` of the extended list dimensions.
+_LOOKED_UP = f"""accepted a
+    LEFT JOIN {_lookup("dim_directores", "director_id", "director_name", DIRECTOR_NAME)} d
+           ON d.name_key = {key("a.director")}
+    LEFT JOIN {_lookup("dim_paises", "pais_id", "country_name", COUNTRY_NAME)} c
+           ON c.name_key = {key("a.country")}
+    LEFT JOIN {_lookup("dim_categorias", "categoria_id", "categoria_name", GENRE_NAME)} g
+           ON g.name_key = {key("a.listed_in")}"""
+
 _FEED_AS_STAGING = f"(SELECT feed_id AS src_ord, * FROM {DISTINCT_FEED})"
 
 _UNSEEN_RECORDS = f"""(
@@ -133,13 +146,7 @@ new_facts AS (
                + (SELECT coalesce(max(fact_id), 0) FROM fact_catalogo) AS fact_id,
            feed_id, show_id, release_year, d.name AS director, c.name AS pais, g.name AS genero,
            fecha, title, d.id AS director_id
-    FROM accepted a
-    LEFT JOIN {_lookup("dim_directores", "director_id", "director_name", DIRECTOR_NAME)} d
-           ON d.name_key = {key("a.director")}
-    LEFT JOIN {_lookup("dim_paises", "pais_id", "country_name", COUNTRY_NAME)} c
-           ON c.name_key = {key("a.country")}
-    LEFT JOIN {_lookup("dim_categorias", "categoria_id", "categoria_name", GENRE_NAME)} g
-           ON g.name_key = {key("a.listed_in")}),
+    FROM {_LOOKED_UP}),
 all_facts AS (
     SELECT fact_id, title, director_id, release_year FROM new_facts
     UNION ALL
@@ -150,6 +157,32 @@ WHERE fact_id IN (SELECT min(fact_id) FROM all_facts
                   GROUP BY {key("title")}, director_id, release_year)
 """
 
+RETRY_OUTCOMES = f"""
+WITH content AS ({MERGED_CONTENT}),
+backlog AS (
+    SELECT b.*, contenido_id, current_title FROM {cleaned(_UNSEEN_RECORDS)} b
+    LEFT JOIN (SELECT {key("show_id_original")} AS show_key, min(contenido_id) AS contenido_id,
+                      arg_min(title, contenido_id) AS current_title
+               FROM content GROUP BY 1) ON show_key = {key("show_id")}),
+accepted AS (SELECT * FROM backlog WHERE contenido_id IS NOT NULL AND release_year IS NOT NULL),
+new_facts AS (
+    SELECT feed_id, row_number() OVER (ORDER BY feed_id)
+                        + (SELECT coalesce(max(fact_id), 0) FROM fact_catalogo) AS fact_id,
+           contenido_id, release_year, d.name AS director, c.name AS pais, g.name AS genero,
+           {DATE_ADDED} AS fecha, current_title AS title, d.id AS director_id
+    FROM {_LOOKED_UP}),
+loaded AS (
+    SELECT * EXCLUDE (title, director_id) FROM new_facts WHERE fact_id IN (
+        SELECT min(fact_id)
+        FROM (FROM new_facts UNION ALL BY NAME FROM fact_catalogo JOIN content USING (contenido_id))
+        GROUP BY {key("title")}, director_id, release_year))
+SELECT feed_id,
+       CASE WHEN b.contenido_id IS NULL THEN 'pending' WHEN b.release_year IS NULL THEN 'rejected'
+            WHEN fact_id IS NULL THEN 'duplicate' ELSE 'loaded' END AS outcome,
+       loaded.* EXCLUDE (feed_id)
+FROM backlog b LEFT JOIN loaded USING (feed_id)
+"""
+
 _CLEANED = cleaned("catalog_raw")
 
 EXTENDED_CONTENT = f"""
@@ -176,18 +209,48 @@ EXTENDED_GENRES = _extended(
     "dim_categorias", "categoria_id", "categoria_name", _CLEANED, GENRE_NAME
 )
 
-EXTENDED_DATES = f"""
+
+def _extended_dates(rows: str) -> str:
+    return f"""
 SELECT *, false AS added FROM dim_dates
 UNION ALL
 SELECT row_number() OVER (ORDER BY min(src_ord))
            + (SELECT coalesce(max(date_id), 0) FROM dim_dates),
        fecha, year(fecha)::INT, month(fecha)::INT, monthname(fecha), quarter(fecha)::INT,
        dayname(fecha), true
-FROM (SELECT src_ord, {DATE_ADDED} AS fecha FROM {_CLEANED})
+FROM (SELECT src_ord, {DATE_ADDED} AS fecha FROM {rows})
 WHERE fecha IS NOT NULL AND fecha NOT IN (SELECT fecha_real FROM dim_dates)
 GROUP BY fecha
 """
 
+
+EXTENDED_DATES = _extended_dates(_CLEANED)
+
+CORRECTED_FACTS = f"""
+WITH accepted AS (
+    SELECT * FROM {newest(f"(FROM {cleaned(_FEED_AS_STAGING)} WHERE NOT {UNFIT_FACT})")}
+    SEMI JOIN dim_contenido ON {key("show_id")} = {key("show_id_original")}),
+dates AS ({_extended_dates("accepted")}),
+winners AS (
+    SELECT contenido_id, feed_id, release_year, a.title, d.id AS director_id, c.id AS pais_id,
+           g.id AS categoria_id,
+           (SELECT min(date_id) FROM dates WHERE fecha_real = {DATE_ADDED}) AS date_id
+    FROM {_LOOKED_UP} JOIN dim_contenido ON {key("show_id")} = {key("show_id_original")}),
+facts AS (
+    SELECT fact_id, winners.* FROM fact_catalogo JOIN winners USING (contenido_id)
+    UNION ALL BY NAME
+    SELECT f.*, title FROM (FROM fact_catalogo ANTI JOIN winners USING (contenido_id)) f
+    LEFT JOIN dim_contenido USING (contenido_id))
+SELECT fact_id, contenido_id, feed_id, release_year, title, director_name AS director,
+       country_name AS pais, categoria_name AS genero, fecha_real AS fecha
+FROM facts LEFT JOIN dates USING (date_id)
+LEFT JOIN ({_extended(*LIST_DIMENSIONS[0], "accepted", DIRECTOR_NAME)}) USING (director_id)
+LEFT JOIN ({_extended(*LIST_DIMENSIONS[1], "accepted", COUNTRY_NAME)}) USING (pais_id)
+LEFT JOIN ({_extended(*LIST_DIMENSIONS[2], "accepted", GENRE_NAME)}) USING (categoria_id)
+QUALIFY title IS NULL
+     OR fact_id = min(fact_id) OVER (PARTITION BY {key("title")}, director_id, release_year)
+"""
+
 KEYED_STAGING = f"""
 WITH staged AS (SELECT *, ({DATE_ADDED})::VARCHAR AS fecha FROM {_CLEANED})
 SELECT row_number() OVER (ORDER BY src_ord) AS fact_id, src_ord, t.id AS contenido_id,

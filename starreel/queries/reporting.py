@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starreel.functions.sql import SEGMENT_FUNCTION, register_functions
-from starreel.plans import reports, views
+from starreel.plans import presentation, reports, views
 from starreel.plans.report_run import write_reports
 from starreel.queries.workspace import open_tables
 from starreel.schema import CONTENT
@@ -92,6 +92,12 @@ def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_reports(open_tables(spark, data_dir), new_location(spark, "reports"))
 
 
+def present_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the twelve reports with Spanish headings, in reading order; return their cells."""
+    warehouse, output_dir = open_tables(spark, data_dir), new_location(spark, "reports")
+    return presentation.report_cells(presentation.present_reports(warehouse, output_dir))
+
+
 def classify_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title with its duration segment, through the function that SQL users call."""
     register_functions(spark)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starreel.plans import deliveries, duplicates, facts, removals
+from starreel.plans import backlog, corrections, deliveries, duplicates, facts, removals
 from starreel.queries.workspace import new_store, open_tables, saved, store_with_copies
 from starreel.schema import CONTENT, FACTS, FEED, OPTIONAL_DIMENSIONS, REMOVAL_REQUESTS, STAR
 from starreel.sources.scratch import new_location
@@ -24,6 +24,22 @@ def content_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.merged_content(store.snapshot())
 
 
+def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts with their values, after the feed's corrections have reached the whole star."""
+    store = store_with_copies(spark, data_dir, *STAR)
+    corrections.apply_corrections(store, open_tables(spark, data_dir)[FEED])
+    return corrections.corrected_facts(store.snapshot())
+
+
+def retry_pending_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the records of unknown titles, load the titles and retry; return the outcomes."""
+    store, feed = store_with_copies(spark, data_dir, *STAR), open_tables(spark, data_dir)[FEED]
+    backlog.add_to_backlog(store, backlog.untitled_records(feed, store.read(CONTENT)))
+    deliveries.merge_content(store, feed)
+    backlog.retry_backlog(store)
+    return backlog.backlog_report(store.snapshot())
+
+
 def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each delivered title carried each age rating."""
     return saved(deliveries.rating_periods(open_tables(spark, data_dir)[FEED]), "rating_history")

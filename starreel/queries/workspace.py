@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starreel.schema import EXPORT_LINES, Table
 from starreel.sources.csv_exports import write_exports
+from starreel.sources.namespace import TABLES, Namespace
 from starreel.sources.scratch import new_location
 from starreel.sources.store import Store
 from starreel.sources.tables import write_table
@@ -29,6 +33,16 @@ def store_with_copies(spark: SparkSession, data_dir: str, *tables: Table) -> Sto
     return store
 
 
+def namespace_with_copies(
+    spark: SparkSession, data_dir: str, tables: Sequence[Table] = TABLES
+) -> Namespace:
+    """A new database of the catalog that holds copies of some tables."""
+    namespace = Namespace(spark, f"catalog_{uuid4().hex}", new_location(spark, "namespace"))
+    namespace.create()
+    namespace.append_all(open_tables(spark, data_dir), tables)
+    return namespace
+
+
 def saved(rows: DataFrame, name: str) -> DataFrame:
     """Write a result as a table of its own, and return it as stored."""
     return write_table(rows, new_location(rows.sparkSession, name))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,8 +52,8 @@ class Namespace:
         for table in TABLES:
             self._create_table(table)
 
-    def append_all(self, source: Warehouse) -> None:
-        """Append every row of the seven tables of ``source``, unchanged."""
+    def append_all(self, source: Warehouse, tables: Sequence[Table] = TABLES) -> None:
+        """Append every row of some tables of ``source``, by default all seven, unchanged."""
 
         def append(table: Table) -> None:
             rows = source[table].select(table.columns)
@@ -62,7 +63,7 @@ class Namespace:
                 rows = rows.repartitionByRange(bucket, table.key)
             rows.write.insertInto(self.qualified(table))
 
-        concurrently(self.spark, [partial(append, table) for table in TABLES])
+        concurrently(self.spark, [partial(append, table) for table in tables])
 
     def reset(self) -> None:
         """Drop the fact and the dimensions, if they exist, and create them empty. Staging stays."""

@@ -62,6 +62,22 @@ def test_an_adopted_warehouse_fails_the_check_until_it_is_repaired(run, data_roo
     run("check", tmp_path, status=1)
 
 
+def test_reconcile_correct_retry_and_present(spark, run, data_root, tmp_path):
+    tables, exports, warehouse = data_root / "sf0.001", tmp_path / "exports", tmp_path / "warehouse"
+    inbox, live = tmp_path / "inbox", tmp_path / "live"
+    write_exports(read_table(spark, tables, EXPORT_LINES), str(exports), record_end="\n")
+    read_table(spark, tables, FEED).write.parquet(str(inbox))
+
+    assert "header_ok" in run("reconcile", exports, warehouse)
+    run("watch-feed", "fact-lookup", inbox, live, "--warehouse", warehouse)
+    assert "loaded" not in run("retry", warehouse, "--pending", live)
+    run("apply-feed", inbox, warehouse)
+    assert "duplicate" in run("retry", warehouse, "--pending", live)
+    run("correct", inbox, warehouse)
+    assert "broken links: 0" in run("check", warehouse)
+    assert "q06_top_directors" in run("report", warehouse, tmp_path / "reports", "--headings")
+
+
 def test_models_and_deliveries_write_to_their_output(run, data_root, tmp_path):
     tables = data_root / "sf0.001"
     run("train", "market-types", tables, tmp_path / "markets")

@@ -29,7 +29,8 @@ from starreel.queries import (
     upkeep,
     upkeep_sql,
 )
-from tests.support.duck import assert_matches_sql
+from tests.support.duck import assert_matches_sql, run_sql
+from tests.support.tables import sorted_rows
 
 STATEMENTS = {
     catalog_lookups.title_index: catalog_lookups_sql.TITLE_INDEX,
@@ -67,6 +68,9 @@ STATEMENTS = {
     credits.director_influence: credits_sql.DIRECTOR_INFLUENCE,
     ingest.create_warehouse: ingest_sql.WAREHOUSE_COLUMNS,
     ingest.reset_warehouse: ingest_sql.SIZES_AROUND_RESET,
+    ingest.publish_semantic_layer: ingest_sql.TITLES_BY_LABEL,
+    upkeep.apply_corrections: loading_sql.CORRECTED_FACTS,
+    upkeep.retry_pending_records: loading_sql.RETRY_OUTCOMES,
     ingest.csv_ingest: ingest_sql.RECORDS_BY_POSITION,
     ingest.csv_ingest_by_header: ingest_sql.RECORDS_BY_HEADER,
     ingest.staging_reload: ingest_sql.RELOADED_STAGING,
@@ -223,9 +227,38 @@ def test_clustered_facts_match_their_sql(request, spark, tables):
     assert years.where("files < 1").isEmpty()
 
 
-def test_only_estimates_lack_a_statement():
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_presented_cells_match_the_sql_of_their_reports(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    reports = [
+        f"SELECT * REPLACE (printf('%.2f', porcentaje) AS porcentaje) "
+        f"FROM ({reporting_sql.TYPE_SHARE}) ORDER BY tipo",
+        reporting_sql.TOP_COUNTRIES,
+        reporting_sql.SPANISH_COPRODUCTIONS,
+        reporting_sql.ADDED_BY_YEAR,
+        f"SELECT * EXCLUDE (mes_numero) FROM ({reporting_sql.MONTH_SEASONALITY})",
+        reporting_sql.TOP_DIRECTORS,
+        reporting_sql.TOP_GENRES,
+        f"SELECT #1, printf('%.1f', duracion_media) FROM ({reporting_sql.RUNTIME_BY_YEAR})",
+        reporting_sql.RATING_MIX,
+        reporting_sql.MARKET_FORMATS,
+        reporting_sql.DURATION_SEGMENTS,
+        f"{reporting_sql.TOP_GENRES_BY_COUNTRY} ORDER BY pais, total_titulos DESC, genero",
+    ]
+    expected = [
+        (report, row_no, column_no, None if value is None else str(value))
+        for report, sql in enumerate(reports, 1)
+        for row_no, row in enumerate(run_sql(data_dir, sql), 1)
+        for column_no, value in enumerate(row, 1)
+    ]
+    assert sorted_rows(reporting.present_reports(spark, data_dir).drop("heading")) == expected
+
+
+def test_only_estimates_and_layouts_lack_a_statement():
     unstated = {name for name, query in available_queries().items() if query not in STATEMENTS}
     assert {name for name in unstated if not name.startswith("estimation.")} == {
         "credits.resolve_director_identities",
+        "loading.published_fact_layout",
+        "reporting.present_reports",
         "upkeep.cluster_fact",
     }
