@@ -6,7 +6,8 @@ and returns one link per member.
 
 A circle that is too large for one task is dealt into parts, each with a copy of its most central
 member, the *head*. Members that connect to the head need no more comparing, which settles a large
-group of copies in linear time. Only the others then meet every part.
+group of copies in linear time. Only the others then meet every part, and by then one member stands
+for all with the same text, so exact copies never multiply that work.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from starreel.llm.arrays import utf8
 from starreel.llm.minhash import Shingles
 from starreel.llm.tasks import Batches, Columns, map_batches, whole_groups
+from starreel.operators.groups import repeated_keys, union_all
 from starreel.operators.joins import lookup
 from starreel.sources.scratch import materialize
 
@@ -59,11 +61,13 @@ def confirmed_links(entries: DataFrame, texts: DataFrame, rule: LinkRule) -> Dat
     read several times. ``texts`` gives each ``node`` its ``text``.
     """
     seated = texts.join(_seats(entries, rule), "node").withColumn("label", F.col("node"))
-    outcomes = materialize(_compare(seated, rule))
-    divided = outcomes.where("parts > 1")
+    within_parts = materialize(_compare(seated, rule))
+    outcomes = [within_parts]
+    divided = within_parts.where("parts > 1 AND text IS NOT NULL")
     if not divided.where("label != head").isEmpty():
-        outcomes = outcomes.unionByName(_compare(_across_parts(divided, rule), rule))
-    return outcomes.selectExpr("node AS source", "label AS target")
+        originals, copies = _split_off_copies(divided)
+        outcomes += [copies, _compare(_across_parts(originals, rule), rule)]
+    return union_all(rows.selectExpr("node AS source", "label AS target") for rows in outcomes)
 
 
 def _parts_for(size: Column, rule: LinkRule) -> Column:
@@ -93,16 +97,38 @@ def _seats(entries: DataFrame, rule: LinkRule) -> DataFrame:
     return placed.selectExpr("node", "circle", "parts", "head", f"explode({own}) AS part")
 
 
-def _across_parts(divided: DataFrame, rule: LinkRule) -> DataFrame:
-    """Deal the members that missed their head into bands, and seat each band with each part."""
-    unsettled = divided.where("label != head").groupBy("circle")
-    bands = unsettled.agg(_parts_for(F.octet_length("text"), rule).alias("bands"))
+def _split_off_copies(divided: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One member per circle and text, with its ``size``, and the others labelled with that one.
+
+    A member that has reached the head is preferred, since it settles all of its copies.
+    """
+    members = divided.withColumns(
+        {
+            "size": F.octet_length("text"),
+            "content": F.struct("circle", F.sha2("text", 256).alias("digest")),
+            "seat": F.expr("struct(label != head AS unsettled, node, part)"),
+        }
+    )
+    repeated = materialize(repeated_keys(members, "content", "seat", first="original"))
+    traced = lookup(members, repeated, "content", row_id="seat")
+    copies = traced.where("seat != original").selectExpr("node", "original.node AS label")
+    return traced.where("original IS NULL OR seat = original"), copies
+
+
+def _across_parts(members: DataFrame, rule: LinkRule) -> DataFrame:
+    """Deal all members into parts, and those that missed their head into bands that meet each."""
+    circles = members.groupBy("circle").agg(
+        _parts_for(F.col("size"), rule).alias("parts"),
+        _parts_for(F.expr("if(label != head, size, NULL)"), rule).alias("bands"),
+    )
+    unsettled = materialize(circles.where("bands > 0"))
     meetings = """array_union(
         sequence(part, part + (bands - 1) * parts, parts),
         if(label = head, array(), sequence(band * parts, band * parts + parts - 1))
     )"""
     return (
-        lookup(divided, materialize(bands), "circle", row_id="node", how="inner")
+        lookup(members.drop("parts"), unsettled, "circle", row_id="node", how="inner")
+        .withColumn("part", F.pmod(F.xxhash64("circle", "node"), "parts"))
         .withColumn("band", F.pmod(F.xxhash64("node"), "bands"))
         .withColumn("part", F.explode(F.expr(meetings)))
         .withColumn("parts", F.lit(1).cast("long"))
@@ -123,11 +149,11 @@ def _label_parts(rule: LinkRule, batches: Batches) -> Iterator[Columns]:
         for start, end in pairwise(offsets.tolist()):
             rows = start + np.flatnonzero(filled[start:end])
             labels[rows] = _connect(rows, labels[rows], heads[start], sets, signatures, rule)
-        is_whole = block["parts"].to_numpy() == 1
+        is_done = (block["parts"].to_numpy() == 1) | ~filled
         yield {
             **{name: block[name] for name in (*_PART, "parts", "head", "node")},
             "label": labels,
-            "text": block["text"].take(pa.array(np.arange(len(block)), mask=is_whole)),
+            "text": block["text"].take(pa.array(np.arange(len(block)), mask=is_done)),
         }
 
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from starreel.llm import linking
 from starreel.llm.minhash import Shingles
 from starreel.llm.near_duplicates import HammingIndex, drop_near_duplicates, find_near_duplicates
 from tests.llm.corpus import (
@@ -43,6 +44,23 @@ def test_components_equal_those_of_all_pairs(spark, rng, part_bytes):
     ]
 
 
+def test_groups_of_copies_that_share_a_bucket_meet_as_one_text_each(spark, rng, monkeypatch):
+    compare, compared = linking._compare, []
+
+    def counting(seated, rule):
+        compared.append(seated.count())
+        return compare(seated, rule)
+
+    monkeypatch.setattr(linking, "_compare", counting)
+    passage = prose(rng, 100)
+    texts = [f"{passage} {prose(rng, 25)}" for _ in range(2)]
+    # The blank second texts of two ids are equal, yet must not join their groups.
+    rows = [(n, texts[n % 2]) for n in range(600)] + [(0, " "), (1, " ")]
+    found = find_near_duplicates(documents(spark, rows), HammingIndex(part_bytes=100_000))
+    assert sorted_rows(found, "doc_id", "component_id") == sorted((n, n % 2) for n, _ in rows)
+    assert compared[1:] == [2]
+
+
 @pytest.mark.parametrize(
     "index", [HammingIndex(), HammingIndex(bits=1, chunks=4, chunk_places=12, chunk_errors=2)]
 )
