@@ -113,12 +113,11 @@ def drop_near_duplicates(docs: DataFrame, index: HammingIndex = HammingIndex())
     """
     dropped = find_near_duplicates(docs, index).where("NOT kept").select("doc_id")
     copy = unused_name(docs, "copy")
-    others = [f"`{name}`" for name in docs.drop("text").columns]
     # Spark applies this limit of one before the shuffle too, so repeated rows never pile up.
     same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(copy)
     return (
         docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
-        .withColumn(copy, F.to_json(F.struct(*others)))
+        .withColumn(copy, F.to_json(F.struct("*").dropFields("text")))
         .withColumn(copy, F.row_number().over(same))
         .where(F.col(copy) == 1)
         .drop(copy)

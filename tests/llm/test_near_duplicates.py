@@ -89,7 +89,7 @@ def test_signature_distances_are_those_of_independent_permutations(rng):
 
 def test_missing_and_repeated_ids(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A B"), (2, "c d"), (3, "c d"), (4, None), (None, "a b")]
-    docs = documents(spark, rows, "copy", "kept")
+    docs = documents(spark, rows, "copy", "kept", "odd``na.me")
     assert sorted_rows(find_near_duplicates(docs), "doc_id", "component_id", "kept") == [
         *[(1, 1, True)] * 2,
         *[(2, 1, False)] * 2,
@@ -97,7 +97,7 @@ def test_missing_and_repeated_ids(spark):
         (4, 4, True),
         (None, None, True),
     ]
-    kept = [(*row, "extra", "extra") for row in [(1, "a b"), (4, None), (None, "a b")]]
+    kept = [(*row, *["extra"] * 3) for row in [(1, "a b"), (4, None), (None, "a b")]]
     assert sorted_rows(drop_near_duplicates(docs)) == kept
 
 
