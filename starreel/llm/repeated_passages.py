@@ -5,7 +5,8 @@ form components, of which only the first paragraph stays.
 
 A passage pasted into the middle of unrelated paragraphs does not make them similar. The same scan
 therefore also takes *excerpts*: from every stretch of words, the run with the least hash. Equal
-stretches give equal excerpts wherever they stand, and of those too only the first stays.
+stretches give equal excerpts wherever they stand, and of those too only the first stays. The cut
+around the others is then widened to the whole passage.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from starreel.llm.arrays import list_array, offsets_of, owners_of, ranges, run_offsets, utf8
 from starreel.llm.linking import LinkRule, confirmed_links
+from starreel.llm.margins import MARGINS, agreeing_words, widen, with_margins
 from starreel.llm.minhash import Shingles
 from starreel.llm.spans import cut_words, spans_per_row, with_spans
 from starreel.llm.tasks import (
@@ -35,7 +37,6 @@ from starreel.llm.tasks import (
 )
 from starreel.llm.words import HASH_BASE, Words, minimizers, split_words, window_hashes
 from starreel.operators.graphs import connected_components
-from starreel.operators.groups import union_all
 from starreel.operators.joins import lookup
 from starreel.sources.scratch import materialize, materialize_steps
 
@@ -80,9 +81,9 @@ def remove_repeated_passages(
     """``docs`` with later copies of passages cut out of ``text``; ``n_removed`` counts the words.
 
     A paragraph is a line of at least ``min_words`` words, and nothing shorter is ever removed. A
-    word-for-word repeat of ``passage_words`` or more is found wherever it lies; up to
-    ``passage_words - min_words`` words may remain at either end of it. The copy that stays is the
-    first by ``doc_id``, nulls last, then by a hash of the text, then by position.
+    word-for-word repeat of ``passage_words`` or more is found wherever it lies, and its cut goes on
+    at both ends while the words agree with the earlier copy. The copy that stays is the first by
+    ``doc_id``, nulls last, then by a hash of the text, then by position.
 
     Every row is returned, and a text of any length is searched whole. Null and untouched texts
     stay as they are. Rows with the same id and text are one document and get the same result.
@@ -96,15 +97,16 @@ def remove_repeated_passages(
         units = map_batches(docs.select(*row_key("text"), "text"), scan, _UNIT)
         node = F.when(F.isnotnull("text"), F.monotonically_increasing_id())
         units = materialize(units.withColumn("node", node))
-        repeats = [
-            _later_paragraphs(units.where("node IS NOT NULL"), bands),
-            _later_excerpts(units.where("fingerprint IS NOT NULL")),
-            units.where("node IS NULL AND fingerprint IS NULL"),
-        ]
-        return spans_per_row(union_all(spans.select(_SPAN) for spans in repeats))
+        excerpts = _later_excerpts(units.where("fingerprint IS NOT NULL"))
+        passages = with_margins(excerpts, docs, passage_words - min_words)
+        paragraphs = _later_paragraphs(units.where("node IS NOT NULL"), bands)
+        own_repeats = units.where("node IS NULL AND fingerprint IS NULL").select(_SPAN)
+        whole = paragraphs.unionByName(own_repeats)
+        return spans_per_row(passages.unionByName(whole, allowMissingColumns=True), *MARGINS)
 
     spans = unused_name(docs, "spans")
-    return cut_words(with_spans(docs, materialize_steps(docs.sparkSession, steps), spans), spans)
+    marked = with_spans(docs, materialize_steps(docs.sparkSession, steps), spans)
+    return cut_words(marked, spans, widen)
 
 
 def _later_paragraphs(paragraphs: DataFrame, bands: ParagraphBands) -> DataFrame:
@@ -118,7 +120,7 @@ def _later_paragraphs(paragraphs: DataFrame, bands: ParagraphBands) -> DataFrame
 
 
 def _later_excerpts(excerpts: DataFrame) -> DataFrame:
-    """Excerpts are equal if their 96 bits of fingerprint and check are."""
+    """Each with the place of its ``first`` copy, by 96 bits of fingerprint and check."""
     counts = excerpts.groupBy("fingerprint").count()
     shared = materialize(counts.where("count > 1").drop("count"))
     placed = excerpts.select("fingerprint", "check", F.struct(*_SPAN).alias("place"))
@@ -129,7 +131,7 @@ def _later_excerpts(excerpts: DataFrame) -> DataFrame:
     )
     firsts = materialize(copies.groupBy("excerpt").agg(F.min("place").alias("first")))
     compared = lookup(copies, firsts, "excerpt", row_id="place")
-    return compared.where("place != first").select("place.*")
+    return compared.where("place != first").select("place.*", "first")
 
 
 def _units(
@@ -183,12 +185,20 @@ def _excerpts(
     checks = window_hashes(hashes, length, _CHECK_BASE)[chosen].view(np.int64) >> 32
 
     order = np.lexsort((checks, fingerprints, rows))
-    is_first = np.zeros(len(chosen), bool)
-    is_first[order[run_offsets(rows[order], fingerprints[order], checks[order])[:-1]]] = True
-    firsts, later = chosen[is_first], chosen[~is_first]
+    equals = run_offsets(rows[order], fingerprints[order], checks[order])
+    origins = np.empty_like(chosen)
+    origins[order] = np.repeat(chosen[order[equals[:-1]]], np.diff(equals))
+    is_first = origins == chosen
+    firsts = chosen[is_first]
     yield {
         **_spans(block, words, firsts, firsts + length),
         "fingerprint": fingerprints[is_first],
         "check": checks[is_first],
     }
-    yield _spans(block, words, *words.runs(later, later + length))
+
+    later, origins, rows = chosen[~is_first], origins[~is_first], rows[~is_first]
+    room_before = np.minimum(origins - words.offsets[rows], passage_words - length)
+    room_after = np.minimum(words.offsets[rows + 1] - later, passage_words) - length
+    before = agreeing_words(hashes, later - 1, origins - 1, -1, room_before)
+    after = agreeing_words(hashes, later + length, origins + length, 1, room_after)
+    yield _spans(block, words, *words.runs(later - before, later + length + after))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -16,10 +16,14 @@ from starreel.llm.tasks import ROW_KEY, batch_function, same_row
 
 SPANS = "array<struct<start: int, end: int>>"
 
+# From a column of texts and one of their spans to the spans that are to be cut.
+Adjustment = Callable[[pa.Array, pa.Array], pa.Array]
 
-def spans_per_row(spans: DataFrame) -> DataFrame:
+
+def spans_per_row(spans: DataFrame, *fields: str) -> DataFrame:
     """Gather rows of ``start`` and ``end`` into ``spans``, whose size the text's length bounds."""
-    return spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    span = F.struct("start", "end", *fields)
+    return spans.groupBy(*ROW_KEY).agg(F.collect_set(span).alias("spans"))
 
 
 def with_spans(docs: DataFrame, gathered: DataFrame, name: str) -> DataFrame:
@@ -44,12 +48,16 @@ def remainders(text: bytes, starts: np.ndarray, ends: np.ndarray) -> list[bytes]
     return [text[end:start] for end, start in zip([0, *ends], [*starts, len(text)])]
 
 
-def cut_words(docs: DataFrame, spans: str) -> DataFrame:
+def cut_words(docs: DataFrame, spans: str, adjust: Adjustment | None = None) -> DataFrame:
     """Cut the runs of words in the column ``spans`` out of ``text``, and drop that column.
 
     ``n_removed`` counts the words that went. Rows without spans keep their text as it is.
     """
-    cut = batch_function(docs.sparkSession, _cut_words, "struct<text: string, n_removed: long>")
+
+    def cut_batch(texts: pa.Array, bounds: pa.Array) -> pa.Array:
+        return _cut_words(texts, adjust(texts, bounds) if adjust else bounds)
+
+    cut = batch_function(docs.sparkSession, cut_batch, "struct<text: string, n_removed: long>")
     outcome = cut(F.when(F.array_size(spans) > 0, F.col("text")), F.col(spans))
     columns = {
         "text": F.coalesce(F.col(spans)["text"], "text"),

@@ -43,8 +43,26 @@ def test_a_passage_is_found_inside_unrelated_paragraphs(spark, rng):
     for (doc, text, removed), (_, before) in zip(cut[4:], rows[4:]):
         words = len(passages[doc % 4].split())
         start, end = before.lower().split(passages[doc % 4])
-        assert max(32, words - 36) <= removed <= words
-        assert text.startswith(start.strip()) and text.endswith(end)
+        assert (text, removed) == (start.strip() + end, words)
+
+
+def test_cuts_equal_the_words_of_all_later_windows(shuffling_spark, rng):
+    passages = [prose(rng, words) for words in (50, 53, 67, 140)] + [f"{prose(rng, 7)} " * 20]
+    texts = [
+        " ".join(f"{prose(rng, 200)} {rng.choice(passages)}" for _ in range(3)) for _ in range(30)
+    ]
+    texts += [f"{passage} {prose(rng, 200)}" for passage in passages]
+    seen, expected = set(), []
+    for doc, words in enumerate(map(str.split, texts)):
+        covered = set()
+        for start in range(len(words) - 49):
+            if (window := tuple(words[start : start + 50])) in seen:
+                covered.update(range(start, start + 50))
+            seen.add(window)
+        expected.append((doc, [word for place, word in enumerate(words) if place not in covered]))
+    rows = list(enumerate(texts))
+    cut = sorted_rows(remove_repeated_passages(documents(shuffling_spark, rows[:1] + rows)))
+    assert [(doc, text.split()) for doc, text, _ in cut] == expected[:1] + expected
 
 
 def test_short_repeats_and_odd_rows_stay_and_a_text_may_repeat_itself(spark, rng):
