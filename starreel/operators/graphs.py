@@ -49,7 +49,11 @@ def _components(edges: DataFrame, step: int) -> DataFrame:
     ).selectExpr("source_leader AS source", "target_leader AS target")
     merged = _components(contracted, step + 1).toDF("leader", "component")
     labelled = lookup(leaders, merged, "leader", row_id="node")
-    labelled = materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
+    labelled = labelled.selectExpr("node", "coalesce(component, leader) AS component")
+    # These few results are read only once, by the step above, so they need not be written.
+    if 0 < step < ORDERED_STEPS:
+        return labelled
+    labelled = materialize(labelled)
     return _named_by_least_node(labelled) if step == ORDERED_STEPS else labelled
 
 
