@@ -93,7 +93,7 @@ def _seats(entries: DataFrame, rule: LinkRule) -> DataFrame:
         F.max_by("node", F.struct("collisions", "node")).alias("head"),
     )
     own = "if(node = head, sequence(0L, parts - 1), array(pmod(xxhash64(circle, node), parts)))"
-    placed = lookup(members, materialize(circles), "circle", row_id="node")
+    placed = lookup(members, circles, "circle", row_id="node")
     return placed.selectExpr("node", "circle", "parts", "head", f"explode({own}) AS part")
 
 
@@ -109,10 +109,14 @@ def _split_off_copies(divided: DataFrame) -> tuple[DataFrame, DataFrame]:
             "seat": F.expr("struct(label != head AS unsettled, node, part)"),
         }
     )
-    repeated = materialize(repeated_keys(members, "content", "seat", first="original"))
-    traced = lookup(members, repeated, "content", row_id="seat")
-    copies = traced.where("seat != original").selectExpr("node", "original.node AS label")
-    return traced.where("original IS NULL OR seat = original"), copies
+    repeated = repeated_keys(members, "content", "seat", first="original")
+    as_copy = {
+        "label": F.expr("if(seat != original, original.node, label)"),
+        "text": F.expr("if(seat != original, NULL, text)"),
+    }
+    traced = lookup(members, repeated, "content", row_id="seat").withColumns(as_copy)
+    traced = materialize(traced.select(*divided.columns, "size"))
+    return traced.where("text IS NOT NULL"), traced.where("text IS NULL")
 
 
 def _across_parts(members: DataFrame, rule: LinkRule) -> DataFrame:
@@ -121,7 +125,7 @@ def _across_parts(members: DataFrame, rule: LinkRule) -> DataFrame:
         _parts_for(F.col("size"), rule).alias("parts"),
         _parts_for(F.expr("if(label != head, size, NULL)"), rule).alias("bands"),
     )
-    unsettled = materialize(circles.where("bands > 0"))
+    unsettled = circles.where("bands > 0")
     meetings = """array_union(
         sequence(part, part + (bands - 1) * parts, parts),
         if(label = head, array(), sequence(band * parts, band * parts + parts - 1))

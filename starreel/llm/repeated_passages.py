@@ -37,6 +37,7 @@ from starreel.llm.tasks import (
 )
 from starreel.llm.words import HASH_BASE, Words, minimizers, split_words, window_hashes
 from starreel.operators.graphs import connected_components
+from starreel.operators.groups import repeated_keys
 from starreel.operators.joins import lookup
 from starreel.sources.scratch import materialize, materialize_steps
 
@@ -114,23 +115,18 @@ def _later_paragraphs(paragraphs: DataFrame, bands: ParagraphBands) -> DataFrame
     links = confirmed_links(entries, paragraphs.select("node", "text"), bands)
     placed = paragraphs.select("node", F.struct(*_SPAN).alias("place"))
     clustered = materialize(placed.join(connected_components(links), "node"))
-    firsts = materialize(clustered.groupBy("component").agg(F.min("place").alias("first")))
+    firsts = clustered.groupBy("component").agg(F.min("place").alias("first"))
     compared = lookup(clustered, firsts, "component", row_id="node")
     return compared.where("place != first").select("place.*")
 
 
 def _later_excerpts(excerpts: DataFrame) -> DataFrame:
     """Each with the place of its ``first`` copy, by 96 bits of fingerprint and check."""
-    counts = excerpts.groupBy("fingerprint").count()
-    shared = materialize(counts.where("count > 1").drop("count"))
-    placed = excerpts.select("fingerprint", "check", F.struct(*_SPAN).alias("place"))
-    copies = materialize(
-        lookup(placed, shared, "fingerprint", row_id="place", how="left_semi").select(
-            F.struct("fingerprint", "check").alias("excerpt"), "place"
-        )
+    placed = excerpts.select(
+        F.struct("fingerprint", "check").alias("excerpt"), F.struct(*_SPAN).alias("place")
     )
-    firsts = materialize(copies.groupBy("excerpt").agg(F.min("place").alias("first")))
-    compared = lookup(copies, firsts, "excerpt", row_id="place")
+    firsts = materialize(repeated_keys(placed, "excerpt", "place", first="first"))
+    compared = lookup(placed, firsts, "excerpt", row_id="place", how="inner")
     return compared.where("place != first").select("place.*", "first")
 
 
