@@ -1,23 +1,20 @@
 """Tables that follow each title's newest version, in whatever order versions arrive.
 
 Spark's keyed state holds the newest version of each title, and lets through only what beats it. So
-no record is too late, one that is sent again changes nothing, and a batch costs what its own titles
-do.
+no record is too late, one that is sent again changes nothing, and a batch writes only its own
+titles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starreel.functions.text import fold
 from starreel.functions.titles import title_format
 from starreel.operators.groups import last_per_key
+from starreel.operators.joins import lookup
 from starreel.operators.substrings import contained_names
 from starreel.plans.cleaning import (
     CONTENT_REQUIRED,
@@ -40,18 +37,16 @@ _VERSION_FIELDS = (Field("show_key"), FEED.field("exported_at"), FEED.field("fee
 TITLE_VERSIONS = Table(
     "title_versions", (*_VERSION_FIELDS, Field("show_id"), *map(Field, CORRECTABLE)), key=FEED.key
 )
+# The versions that the summary has counted since the last folding. A title counts by its newest.
+COUNTED_VERSIONS = Table(
+    "counted_versions", (*_VERSION_FIELDS, Field("type"), Field("country")), key=FEED.key
+)
 LIVE_COUNTRY_SUMMARY = Table(
     "live_country_summary",
     (Field("pais"), *(Field(total, "bigint") for total in COUNTRY_TOTALS)),
     key="pais",
 )
 
-# The time of export as a number, with null as the oldest.
-_EXPORTED = f"""coalesce(
-    timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', exported_at), {-(2**63)}
-) AS exported"""
-_LISTED = "exported bigint, feed_id bigint, type string, country string"
-
 
 def start_current_titles(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Merge each batch into the table that :func:`current_titles` reads; set unfit records aside.
@@ -80,7 +75,7 @@ def start_current_titles(feed: DataFrame, store: Store, every: str | None = None
 
 def current_titles(snapshot: Snapshot) -> DataFrame:
     """One row per title: its newest version."""
-    return last_per_key(snapshot.read(TITLE_VERSIONS), ["show_key"], recency())
+    return _newest(snapshot.read(TITLE_VERSIONS))
 
 
 def start_country_summary(
@@ -89,59 +84,53 @@ def start_country_summary(
     """Keep counts of titles, films and series for the countries that ``warehouse`` knows.
 
     The summary is never recounted: a batch adds its new versions and subtracts those they replace.
+    It finds those in one scan of a narrow table that is published together with the summary.
     """
     countries = materialize(single_names(warehouse, COUNTRIES, is_country))
     identified = drop_misplaced_durations(feed).dropna(subset="show_id")
-    records = identified.select(
-        fold("show_id").alias("show_key"), F.expr(_EXPORTED), "feed_id", "type", "country"
-    )
+    records = identified.withColumn("show_key", fold("show_id")).select(COUNTED_VERSIONS.columns)
+    newer = new_leaders(records, ["show_key"], recency())
 
     def update(batch: DataFrame, draft: Draft) -> None:
+        changes = _replacements(batch, draft.read(COUNTED_VERSIONS))
         summary = (
             draft.read(LIVE_COUNTRY_SUMMARY)
-            .unionByName(_summary_changes(batch, countries))
+            .unionByName(_summary_changes(changes, countries))
             .groupBy("pais")
             .agg(*(F.sum(total).alias(total) for total in COUNTRY_TOTALS))
             .where("total_titulos > 0")
         )
         draft.replace(LIVE_COUNTRY_SUMMARY, summary)
+        draft.append(COUNTED_VERSIONS, batch)
 
-    return start_into_store(_replacements(records), store, LIVE_COUNTRY_SUMMARY.name, update, every)
-
+    def fold_in(draft: Draft) -> None:
+        draft.replace(COUNTED_VERSIONS, _newest(draft.read(COUNTED_VERSIONS)))
+        draft.compact()
 
-def _replacements(records: DataFrame) -> DataFrame:
-    """The ``type`` and ``country`` of each newer version with ``sign`` 1, and of the old with -1.
+    return start_into_store(newer, store, LIVE_COUNTRY_SUMMARY.name, update, every, fold_in)
 
-    The functions are nested so that they are shipped by value: executors need not have the package.
-    """
 
-    def newest_per_task(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in chunks:
-            yield chunk.sort_values(["exported", "feed_id"]).groupby("show_key").tail(1)
+def _newest(versions: DataFrame) -> DataFrame:
+    return last_per_key(versions, ["show_key"], recency())
 
-    def replace(
-        _key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        versions = (tuple(row[1:]) for chunk in chunks for row in chunk.to_numpy().tolist())
-        new, old = max(versions, key=lambda version: version[:2]), state.getOption
-        if old is None or new[:2] > old[:2]:
-            state.update(new)
-            moves = [(sign, *version[2:]) for sign, version in ((1, new), (-1, old)) if version]
-            yield pd.DataFrame(moves, columns=["sign", "type", "country"])
 
-    titles = records.mapInPandas(newest_per_task, f"show_key string, {_LISTED}").groupBy("show_key")
-    moves = "sign int, type string, country string"
-    never = GroupStateTimeout.NoTimeout
-    return titles.applyInPandasWithState(replace, moves, _LISTED, "update", never)
+def _replacements(newer: DataFrame, counted: DataFrame) -> DataFrame:
+    """Each newer version with ``sign`` 1, and the counted version that it replaces with -1."""
+    # A title gains at most one row per batch until the next folding, so its key needs no salt.
+    titles = newer.select("show_key")
+    earlier = lookup(counted, titles, "show_key", row_id="show_key", how="left_semi")
+    replaced = _newest(earlier).withColumn("sign", F.lit(-1))
+    return newer.withColumn("sign", F.lit(1)).unionByName(replaced)
 
 
 def _summary_changes(changes: DataFrame, countries: DataFrame) -> DataFrame:
     titles, films, series = COUNTRY_TOTALS
     sign, kind = F.col("sign"), title_format("type")
-    per_cell = changes.groupBy(fold("country").alias("cell")).agg(
+    totals = changes.groupBy(fold("country").alias("cell")).agg(
         F.sum(sign).alias(titles),
         F.sum(F.when(kind == FILM, sign).otherwise(0)).alias(films),
         F.sum(F.when(kind == SERIES, sign).otherwise(0)).alias(series),
     )
+    per_cell = materialize(totals)
     credited = contained_names(per_cell, "cell", "cell", countries, "name_key")
     return credited.join(per_cell, "cell").select(F.col("name").alias("pais"), *COUNTRY_TOTALS)

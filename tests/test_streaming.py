@@ -110,6 +110,34 @@ def test_a_correction_moves_a_title_between_countries(spark, store, deliver):
     assert sorted_rows(store.read(summary)) == [("Peru", 1, 0, 1), ("Spain", 1, 1, 0)]
 
 
+def test_the_summary_calls_no_python_per_title(spark, store, tmp_path, capsys):
+    inbox = tmp_path / "feed"
+    inbox.mkdir()
+    pq.write_table(to_arrow(FEED, [title(number) for number in range(50)]), inbox / "0.parquet")
+    warehouse = warehouse_of(spark, {COUNTRIES: [(1, "Spain")]})
+    query = versions.start_country_summary(read_feed(spark, str(inbox)), store, warehouse)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan
+    assert not any(step in plan for step in ("Pandas", "Python", "Arrow"))
+    assert sorted_rows(store.read(versions.LIVE_COUNTRY_SUMMARY)) == [("Spain", 50, 50, 0)]
+
+
+def test_each_correction_takes_back_only_the_last_version(spark, store, deliver, monkeypatch):
+    monkeypatch.setattr("starreel.streaming.runner.BATCHES_PER_COMPACTION", 3)
+    warehouse = warehouse_of(spark, {COUNTRIES: [(1, "Spain"), (2, "Chad"), (3, "Peru")]})
+    job, summary = versions.start_country_summary, versions.LIVE_COUNTRY_SUMMARY
+    deliver(job, [title(9, show_id="s1", exported_at=None), title(2, country=None)], warehouse)
+    deliver(job, [title(3, show_id="s1", country="Chad")], warehouse, crash="before")
+    deliver(job, [title(4, show_id="s1", country="Peru"), title(5, show_id="s2")], warehouse)
+    assert sorted_rows(store.read(summary)) == [("Peru", 1, 1, 0), ("Spain", 1, 1, 0)]
+    assert sorted_rows(store.read(versions.COUNTED_VERSIONS), "feed_id") == [(4,), (5,)]
+
+    deliver(job, [title(6, show_id="s1", type=None)], warehouse)
+    assert sorted_rows(store.read(summary)) == [("Spain", 2, 1, 0)]
+
+
 def test_daily_figures_count_a_record_once(store, deliver):
     job = monitoring.start_daily_quality
     deliver(job, [title(1, director=""), title(2, exported_at=None)], crash="after")
