@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starreel.functions.bitsets import id_bit, id_word
+from starreel.operators.joins import fits_broadcast
 from starreel.sources.scratch import materialize
 
 # A position is read as a place in a block, and a block as a path through levels. Positions are
@@ -59,8 +61,30 @@ def with_total_before(rows: DataFrame, amount: str, order: Sequence[str], name:
     return ranged.join(offsets, "_range").select(*rows.columns, total.alias(name))
 
 
+def position_ranks(rows: DataFrame, position: str) -> DataFrame | None:
+    """The positions as stored bit sets, each with the number of lower positions.
+
+    None if they are too many or too scattered to broadcast, or if one is null or repeats.
+    """
+    by_word = rows.groupBy(block_of(position).alias("_block"), id_word(position).alias("_word"))
+    bits = F.bit_or(id_bit(position)).alias("_bits")
+    words = materialize(by_word.agg(bits, F.count("*").alias("count")))
+    inexact = words.where("count IS DISTINCT FROM bit_count(_bits)")
+    if not fits_broadcast(words) or not inexact.isEmpty():
+        return None
+    offsets = _block_offsets(words.groupBy("_block").agg(F.sum("count").alias("count")))
+    lower = (F.col("_offset") + total_before("count", ["_block"], ["_word"])).alias("_lower")
+    ranks = materialize(words.join(offsets, "_block").select("_word", "_bits", lower))
+    return ranks if fits_broadcast(ranks) else None
+
+
 def number_rows(
-    rows: DataFrame, position: str, name: str, after: int = 0, positions: DataFrame | None = None
+    rows: DataFrame,
+    position: str,
+    name: str,
+    after: int = 0,
+    positions: DataFrame | None = None,
+    ranks: DataFrame | None = None,
 ) -> DataFrame:
     """Add the column ``name``: ``after`` + 1, + 2, ... in order of ``position``, a unique bigint.
 
@@ -68,14 +92,23 @@ def number_rows(
     The numbers depend on the positions alone, not on partitioning or on retried tasks.
 
     Counting the blocks reads the positions a second time. If ``rows`` are costly to compute, pass
-    a cheaper DataFrame with the same ``positions``.
+    a cheaper DataFrame with the same ``positions``. If they are costly to shuffle, pass their
+    :func:`position_ranks`: each row then looks up the number of its position and stays in its task.
     """
+    if ranks is not None:
+        place = f"bit_count(shiftleft(_bits, 63 - int(`{position}` & 63)))"
+        number = f"_lower + {place} + {after} AS `{name}`"
+        ranked = rows.withColumn("_word", id_word(position)).join(F.broadcast(ranks), "_word")
+        return ranked.selectExpr("* EXCEPT (_word, _bits, _lower)", number)
     block = block_of(position).alias("_block")
-    blocks = (rows if positions is None else positions).groupBy(block).count()
-    offsets = running_offsets(blocks, "_block", "count", "_offset", bits=64 - PLACE_BITS)
+    offsets = _block_offsets((rows if positions is None else positions).groupBy(block).count())
     return (
         rows.select("*", block)
         .selectExpr("*", f"row_number() OVER (PARTITION BY _block ORDER BY `{position}`) AS _place")
         .join(offsets, "_block")
         .selectExpr("* EXCEPT (_block, _offset, _place)", f"_offset + _place + {after} AS `{name}`")
     )
+
+
+def _block_offsets(blocks: DataFrame) -> DataFrame:
+    return running_offsets(blocks, "_block", "count", "_offset", bits=64 - PLACE_BITS)

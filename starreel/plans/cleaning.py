@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starreel.functions.text import contains, fingerprint, fold, is_one_of, or_default
 from starreel.functions.titles import MINUTE_UNIT
 from starreel.operators.groups import repeated_keys
-from starreel.operators.joins import lookup
+from starreel.operators.joins import fits_broadcast, lookup
 from starreel.schema import QUARANTINE, STAGING, UNKNOWN, UNRATED, Table
 from starreel.session import concurrently
 from starreel.sources.scratch import materialize
@@ -80,7 +80,7 @@ def screen(staging: DataFrame, required: Sequence[str] = FACT_REQUIRED) -> DataF
 
     The outcome is the rule that the row breaks, ``conflict`` if it describes its show_id
     differently from the first sound row with that id, or else ``accepted``. That first row is the
-    one that opens the title.
+    one that opens the title, and the later ones have its position as ``repeat_of``.
 
     Repeated ids are found on the id alone. Only their rows have their descriptions compared, and
     while they are few enough to broadcast, staging is not shuffled.
@@ -92,12 +92,22 @@ def screen(staging: DataFrame, required: Sequence[str] = FACT_REQUIRED) -> DataF
     first_versions = lookup(staging, repeated, "src_ord", row_id="src_ord", how="inner").select(
         "_show", F.col("src_ord").alias("_first"), content_version().alias("_first_version")
     )
+    first_versions = materialize(first_versions)
+    with_first = partial(lookup, table=first_versions, key="_show", row_id="src_ord")
+    if fits_broadcast(first_versions) or not fits_broadcast(ids := repeated.select("_show")):
+        compared = with_first(keyed)
+    else:
+        # The ids are far smaller than their versions, and can still set the other rows apart.
+        single = keyed.join(F.broadcast(ids), "_show", "left_anti")
+        shared = keyed.join(F.broadcast(ids), "_show", "left_semi")
+        compared = with_first(shared).unionByName(single, allowMissingColumns=True)
     is_repeat = F.coalesce(F.col("src_ord") > F.col("_first"), F.lit(False))
     conflict = F.when(is_repeat, F.when(content_version() != F.col("_first_version"), CONFLICT))
-    return lookup(keyed, materialize(first_versions), "_show", row_id="src_ord").select(
+    return compared.select(
         *staging.columns,
         F.coalesce("outcome", conflict, F.lit(ACCEPTED)).alias("outcome"),
         (F.isnull("outcome") & ~is_repeat).alias("opens_title"),
+        F.when(is_repeat, F.col("_first")).alias("repeat_of"),
     )
 
 

@@ -104,10 +104,17 @@ def fresh_key_table(dimension: Table, cleaned: DataFrame) -> DataFrame:
 def resolve_keys(
     cleaned: DataFrame, keys: Mapping[Table, DataFrame], row_id: str, keep: Sequence[str | Column]
 ) -> DataFrame:
-    """Reduce rows to ``row_id``, ``keep`` and a surrogate key per key table; null on a miss."""
+    """Reduce rows to ``row_id``, ``keep`` and a surrogate key per key table; null on a miss.
+
+    Small tables come first, so that a shuffle carries their keys instead of the staged text.
+    """
     rows = cleaned.select(row_id, *keep, *map(wanted_key, keys))
     lookups = [Lookup(table, match_column(dimension)) for dimension, table in keys.items()]
-    return lookup_each(rows, lookups, row_id=row_id).drop(*map(match_column, keys))
+    matched = set(map(match_column, keys))
+    frames = (rows, *keys.values())
+    names = [name for frame in frames for name in frame.columns if name not in matched]
+    lookups.sort(key=lambda step: not fits_broadcast(step.table))
+    return lookup_each(rows, lookups, row_id=row_id).select(names)
 
 
 def unseen_titles(rows: DataFrame, content: DataFrame, row_id: str = "src_ord") -> DataFrame:
@@ -128,9 +135,19 @@ def new_titles(screened: DataFrame, content: DataFrame) -> DataFrame:
     return unseen_titles(fill_missing(screened.where("opens_title")), content)
 
 
-def content_rows(titles: DataFrame, after: int, position: str = "src_ord") -> DataFrame:
-    """Turn one cleaned row per new title into rows of the content dimension."""
-    return number_rows(titles, position, CONTENT.key, after).withColumnsRenamed(CONTENT_NAMES)
+def content_rows(
+    titles: DataFrame,
+    after: int,
+    position: str = "src_ord",
+    positions: DataFrame | None = None,
+    ranks: DataFrame | None = None,
+) -> DataFrame:
+    """Turn one cleaned row per new title into rows of the content dimension.
+
+    ``positions`` and ``ranks`` are those of :func:`starreel.operators.numbering.number_rows`.
+    """
+    numbered = number_rows(titles, position, CONTENT.key, after, positions, ranks)
+    return numbered.withColumnsRenamed(CONTENT_NAMES)
 
 
 def missing_rows(dimension: Table, cleaned: DataFrame, keys: DataFrame, after: int) -> DataFrame:

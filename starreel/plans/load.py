@@ -7,15 +7,16 @@ a fact, removes duplicate listings, audits what it wrote, and only then publishe
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starreel.operators.joins import lookup
-from starreel.operators.numbering import number_rows
+from starreel.operators.numbering import number_rows, position_ranks
 from starreel.plans import dimensions
-from starreel.plans.cleaning import accepted_rows, fill_missing, quarantine, screen
+from starreel.plans.cleaning import ACCEPTED, accepted_rows, fill_missing, quarantine, screen
 from starreel.plans.duplicates import first_listings, later_listings, title_key, titled_facts
 from starreel.plans.integrity import audit_new_rows
 from starreel.plans.staging import import_exports
@@ -127,31 +128,63 @@ def _rebuild(draft: Draft, staging: DataFrame, on_step: StepListener) -> None:
 
 def _load(draft: Draft, staging: DataFrame, on_step: StepListener) -> None:
     after = draft.warehouse().highest_ids(*STAR)
-    screened = materialize(screen(staging))
+    judged = screen(staging)
+    # Descriptions are most of a row, so those of titles go straight from staging to their table.
+    if_refused = F.when(F.col("outcome") != ACCEPTED, F.col("description"))
+    screened = materialize(judged.withColumn("description", if_refused))
     accepted = fill_missing(accepted_rows(screened))
     on_step("screening")
 
-    titles = dimensions.content_rows(accepted.where("opens_title"), after[CONTENT])
-    writes = [partial(draft.append, CONTENT, titles), partial(quarantine, draft, screened)]
+    add_titles = partial(_add_titles, draft, judged, accepted, after[CONTENT])
+    writes = [add_titles, partial(quarantine, draft, screened)]
     writes += [
         partial(dimensions.extend_dimension, draft, dimension, accepted, after[dimension])
         for dimension in OPTIONAL_DIMENSIONS
     ]
-    concurrently(draft.spark, writes)
+    title_ranks, *_ = concurrently(draft.spark, writes)
     on_step("dimensions")
 
-    _add_facts(draft, accepted, after[FACTS])
+    _add_facts(draft, accepted, after, title_ranks)
     on_step("facts")
 
     audit_new_rows(draft.warehouse(), after)
     on_step("audit")
 
 
-def _add_facts(draft: Draft, accepted: DataFrame, after: int) -> None:
+def _add_titles(
+    draft: Draft, judged: DataFrame, accepted: DataFrame, after: int
+) -> DataFrame | None:
+    """Append the content rows; return the ranks that gave them their keys, if there are any."""
+    openers = accepted.where("opens_title")
+    ranks = position_ranks(openers, "src_ord")
+    titles = fill_missing(judged.where("opens_title"))
+    draft.append(CONTENT, dimensions.content_rows(titles, after, positions=openers, ranks=ranks))
+    return ranks
+
+
+def _with_keys(
+    warehouse: Warehouse, accepted: DataFrame, after: int, title_ranks: DataFrame | None
+) -> DataFrame:
+    """The accepted rows with their five keys.
+
+    A title's key is the number of the row that opened it, so its ranks spare a join on show_id.
+    """
+    keys, keep = dimensions.key_tables(warehouse), ["show_id", "release_year", title_key()]
+    if title_ranks is None:
+        return dimensions.resolve_keys(accepted, keys, "src_ord", keep)
+    del keys[CONTENT]
+    resolved = dimensions.resolve_keys(accepted, keys, "src_ord", [*keep, "repeat_of"])
+    opened = resolved.withColumn("opened_at", F.coalesce("repeat_of", "src_ord"))
+    return number_rows(opened, "opened_at", CONTENT.key, after, ranks=title_ranks)
+
+
+def _add_facts(
+    draft: Draft, accepted: DataFrame, after: Mapping[Table, int], title_ranks: DataFrame | None
+) -> None:
     warehouse = draft.warehouse()
-    keep = ["show_id", "release_year", title_key()]
-    resolved = dimensions.resolve_keys(accepted, dimensions.key_tables(warehouse), "src_ord", keep)
-    numbered = number_rows(resolved, "src_ord", FACTS.key, after, positions=accepted)
+    resolved = _with_keys(warehouse, accepted, after[CONTENT], title_ranks)
+    ranks = position_ranks(accepted, "src_ord")
+    numbered = number_rows(resolved, "src_ord", FACTS.key, after[FACTS], accepted, ranks)
     new_facts = draft.replace(LOADED_ROWS, numbered).select(*FACTS.columns, "title_key")
     if not draft.locations(FACTS.name):
         draft.append(FACTS, first_listings(new_facts))
@@ -160,7 +193,7 @@ def _add_facts(draft: Draft, accepted: DataFrame, after: int) -> None:
     # Stored facts are only read, and on narrow columns. A file is rewritten if it loses a fact.
     old_facts = titled_facts(warehouse[FACTS], warehouse[CONTENT])
     duplicates = materialize(later_listings(old_facts.unionByName(new_facts)))
-    if not (stored := duplicates.where(f"{FACTS.key} <= {after}")).isEmpty():
+    if not (stored := duplicates.where(f"{FACTS.key} <= {after[FACTS]}")).isEmpty():
         draft.delete(FACTS, stored)
     survivors = lookup(new_facts, duplicates, FACTS.key, row_id=FACTS.key, how="left_anti")
     if not survivors.isEmpty():

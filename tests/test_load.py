@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starreel.plans import cleaning, dimensions, load
 from starreel.plans.integrity import IntegrityError, audit_new_rows
@@ -16,6 +19,7 @@ from starreel.schema import (
     STAGING,
     STAR,
 )
+from starreel.sources.scratch import materialize
 from starreel.sources.store import Store
 from tests.support.tables import frame, sorted_rows, title, warehouse_of
 
@@ -64,6 +68,51 @@ def test_a_stopped_load_is_invisible_and_its_restart_is_whole(spark, store):
     assert sorted_rows(store.read(load.LOADED_ROWS), "fact_id", "src_ord") == [(1, 1), (2, 7)]
 
 
+def test_a_load_writes_descriptions_once_and_shuffles_only_refused_ones(
+    spark, store, monkeypatch, capsys
+):
+    staging = materialize(frame(spark, STAGING, [*FLAWED, *map(title, range(10, 50))]))
+    write, written, shuffled = DataFrameWriter.parquet, [], []
+
+    def count_descriptions(writer, path):
+        write(writer, path)
+        if "description" in writer._df.columns:
+            written.append(spark.read.parquet(path).dropna(subset="description").count())
+        if CONTENT.name in path:
+            writer._df.explain("formatted")
+            shuffled.extend(re.findall(r"\) Exchange\nInput.*description", capsys.readouterr().out))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_descriptions)
+    load.full_load(store, staging)
+    assert sorted_rows(store.read(CONTENT), "description") == [("x",)] * 41
+    assert sorted_rows(store.read(QUARANTINE), "description") == [("x",)] * len(REFUSALS)
+    assert (sorted(written), shuffled) == ([len(REFUSALS), len(REFUSALS), 41], [])
+
+
+def test_screening_shuffles_only_the_rows_of_repeated_ids(shuffling_spark):
+    rows = [title(number) for number in range(6000)]
+    rows += [title(n, src_ord=6000 + n, description="xy"[n % 2]) for n in range(2000)]
+    staging = materialize(frame(shuffling_spark, STAGING, rows).coalesce(1))
+    # Room for the 2,000 repeated ids, but not for their versions.
+    shuffling_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "60k")
+    screened = cleaning.screen(staging).selectExpr("*", "spark_partition_id() AS task")
+    found = sorted_rows(screened, "src_ord", "outcome", "opens_title", "task")
+    assert [row[:3] for row in found] == [
+        (n, "conflict" if n >= 6000 and n % 2 else "accepted", n < 6000) for n in range(8000)
+    ]
+    assert len({task for *_, task in found[2000:6000]}) == 1
+
+
+@pytest.mark.parametrize("position", [200, 70], ids=["unique", "repeated"])
+def test_every_fact_points_to_its_own_title(spark, store, position):
+    rows = [title(70), title(3), title(9, src_ord=position), title(3, src_ord=99, director="Bo")]
+    load.full_load(store, frame(spark, STAGING, rows))
+    linked = store.read(load.LOADED_ROWS).join(store.read(CONTENT), CONTENT.key)
+    assert sorted_rows(linked, "show_id", CONTENT.natural_key) == [
+        (show_id, show_id) for show_id in ("s3", "s3", "s70", "s9")
+    ]
+
+
 def test_an_incremental_load_keeps_keys_and_can_be_repeated(spark, store):
     standing = {
         CONTENT: [(10, "s0", "Movie", "T1", "PG", None, None)],

@@ -14,7 +14,7 @@ from starreel.operators.edits import one_edit_pairs
 from starreel.operators.graphs import connected_components, page_rank
 from starreel.operators.groups import later_copies, summarize_histogram
 from starreel.operators.joins import lookup
-from starreel.operators.numbering import number_rows
+from starreel.operators.numbering import number_rows, position_ranks
 from starreel.operators.periods import value_periods
 from starreel.operators.substrings import contained_names
 from starreel.sources.scratch import materialize
@@ -62,6 +62,21 @@ def test_numbers_follow_any_positions_on_any_partitioning(shuffling_spark, rng):
     assert sorted_rows(numbered, "number", "position") == list(enumerate(sorted(positions), 101))
 
 
+def test_ranks_number_any_positions(spark, rng):
+    positions = {-(2**63), 2**63 - 1, *range(-70, 70), *range(2**14 - 9, 2**14 + 9)}
+    positions |= {rng.randrange(-(2**62), 2**62) >> rng.randrange(60) for _ in range(500)}
+    rows = spark.createDataFrame([(p,) for p in positions], "position bigint").repartition(5)
+    ranks = position_ranks(rows, "position")
+    assert ranks is not None
+    numbered = number_rows(rows, "position", "number", after=100, ranks=ranks)
+    assert sorted_rows(numbered, "number", "position") == list(enumerate(sorted(positions), 101))
+
+
+@pytest.mark.parametrize("position", ["id % 9", "nullif(id, 3)"])
+def test_repeated_or_null_positions_have_no_ranks(spark, position):
+    assert position_ranks(spark.range(10).selectExpr(f"{position} AS place"), "place") is None
+
+
 def test_numbering_is_spread_over_tasks(shuffling_spark):
     numbered = number_rows(shuffling_spark.range(2_000_000), "id", "number")
     assert largest_task_share(numbered.where("number = id + 1")) < 1 / 4
