@@ -24,6 +24,7 @@ from starreel.sources.scratch import new_location
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
+PASSAGE_WORDS = 51
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -68,9 +69,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that repeat, and a digest of the rest."""
-    return remove_repeated_bytes(read_corpus(spark, data_dir)).selectExpr(
-        "doc_id", "n_bytes", "n_removed", "n_spans", "sha2(remaining, 256) AS kept_sha256"
+    """How much of each document lies in 400-byte strings that repeat, and a digest of the rest.
+
+    ``n_passage_words`` counts the words in repeated passages of over 50 words, even those that are
+    too short to be cut. ``has_repeats`` says whether the document has a repeat of either kind.
+    """
+    docs = read_corpus(spark, data_dir)
+    return remove_repeated_bytes(docs, passage_words=PASSAGE_WORDS).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "n_spans",
+        "sha2(remaining, 256) AS kept_sha256",
+        "aggregate(passages, 0L, (words, run) -> words + run.end - run.start) AS n_passage_words",
+        "n_removed > 0 OR size(passages) > 0 AS has_repeats",
     )
 
 

@@ -8,6 +8,8 @@ if they agree far enough in both orders.
 
 A core with too many pieces for one task is sorted in parts. Each part passes on one copy of every
 window that it saw, under a longer core, until all copies have met.
+
+The same sort finds repeated runs of words, in texts whose words are replaced by codes of one width.
 """
 
 from __future__ import annotations
@@ -23,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from starreel.llm.arrays import byte_sizes, merge_spans, run_offsets, utf8
-from starreel.llm.spans import remainders, span_arrays, spans_per_row, with_spans
+from starreel.llm.arrays import binary_array, byte_sizes, merge_spans, run_offsets, utf8
+from starreel.llm.spans import SPANS, remainders, span_arrays, spans_per_row, with_spans
 from starreel.llm.suffix_sort import sort_suffixes
 from starreel.llm.tasks import (
     ROW_KEY,
@@ -37,7 +39,7 @@ from starreel.llm.tasks import (
     unused_name,
     whole_groups,
 )
-from starreel.llm.words import minimizers, window_hashes
+from starreel.llm.words import minimizers, split_words, window_hashes
 from starreel.operators.groups import union_all
 from starreel.operators.joins import lookup
 from starreel.sources.scratch import materialize, materialize_steps
@@ -49,6 +51,8 @@ REACH_DIVISOR = 16
 WINDOWS_PER_SLICE = 2**15
 SORTED_BYTES = 2 * 2**20
 
+WORD_CODE = np.dtype("<u4")
+
 _SPAN = [*ROW_KEY, "start", "end"]
 # A row with a core is a piece, whose anchor lies ``lead`` bytes after its start. Any other row is
 # a span that is known to repeat.
@@ -56,7 +60,9 @@ _PIECE = "row_id long, row_hash long, start int, end int, lead int, core long"
 _CUT_PIECE = f"{_PIECE}, parts long, text binary"
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 400, part_pieces: int = 1024) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, length: int = 400, part_pieces: int = 1024, passage_words: int | None = None
+) -> DataFrame:
     """Remove each byte of ``text`` that lies in a string of ``length`` bytes that occurs twice.
 
     Texts are UTF-8. All copies go, also overlapping ones and those within one document, and no
@@ -64,13 +70,22 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, part_pieces: int =
     ``n_bytes``, ``n_removed``, ``n_spans`` (the maximal removed runs) and ``remaining``, which is
     binary because a cut may divide a character. ``part_pieces`` only bounds what a task sorts.
 
+    A passage of many short words may have too few bytes to be cut. With ``passage_words``, ``docs``
+    also gains ``passages``: the maximal stretches that repeated runs of that many words cover, cut
+    or not, as half-open spans of the input's words counted from 0. Words are split at white space
+    and compared by a 32-bit hash, with A-Z in lower case. No repeat is missed, and two different
+    words pass for equal with probability 2^-32.
+
     A null text is empty, and one of any length is searched whole. Every row is a document, so
     ids may be null or repeat, and a repeated row is a copy. Other columns pass through unless they
-    have one of the four names. An empty table gives an empty result.
+    have one of the new names. An empty table gives an empty result.
     """
-    steps = partial(_repeated_spans, docs.select(*row_key("text"), "text"), length, part_pieces)
+    texts = docs.select(*row_key("text"), "text")
+    steps = partial(_repeated_spans, texts, length, part_pieces)
     name = unused_name(docs, "spans")
     marked = with_spans(docs, materialize_steps(docs.sparkSession, steps), name)
+    if passage_words is not None:
+        marked = _with_passages(marked, texts, passage_words, part_pieces)
     cut = batch_function(docs.sparkSession, _cut_bytes, "struct<remaining: binary, n_spans: long>")
     outcome, whole = F.col(name), F.coalesce("text", F.lit("")).cast("binary")
     remaining = F.when(outcome["n_spans"] > 0, outcome["remaining"]).otherwise(whole)
@@ -84,6 +99,32 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, part_pieces: int =
     return marked.withColumns(columns).drop(name)
 
 
+def _with_passages(docs: DataFrame, texts: DataFrame, words: int, part_pieces: int) -> DataFrame:
+    coded = map_batches(texts, _code_words, "row_id long, row_hash long, text binary")
+    steps = partial(_repeated_spans, coded, words * WORD_CODE.itemsize, part_pieces)
+    name = unused_name(docs, "word_spans")
+    marked = with_spans(docs, materialize_steps(docs.sparkSession, steps), name)
+    whole_words = batch_function(docs.sparkSession, _whole_words, SPANS)
+    return marked.withColumn("passages", whole_words(F.col(name))).drop(name)
+
+
+def _code_words(batches: Batches) -> Iterator[Columns]:
+    for block in text_blocks(batches):
+        words = split_words(utf8(block["text"]))
+        codes = words.hashes().astype(WORD_CODE).tobytes()
+        keys = {name: block[name] for name in ROW_KEY}
+        yield {**keys, "text": binary_array(codes, words.offsets * WORD_CODE.itemsize)}
+
+
+def _whole_words(spans: pa.Array) -> pa.Array:
+    """Spans of codes as maximal runs of words. Codes that agree only in part do not count."""
+    passages, width = [], WORD_CODE.itemsize
+    for starts, ends in span_arrays(spans):
+        starts, ends = merge_spans(-(-starts // width), ends // width)
+        passages.append(list(zip(starts.tolist(), ends.tolist())))
+    return pa.array(passages, spans.type)
+
+
 def _repeated_spans(texts: DataFrame, length: int, part_pieces: int) -> DataFrame:
     reach = max(min(MAX_REACH, length * 2 // 3), 1)
     found = materialize(map_batches(texts, partial(_find_pieces, length, reach), _PIECE))

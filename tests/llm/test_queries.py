@@ -9,7 +9,7 @@ import zlib
 import pytest
 
 from starreel.llm import queries
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, prose
 from tests.support.tables import sorted_rows
 
 
@@ -28,7 +28,10 @@ def folder(spark, tmp_path_factory):
 
 EXPECTED = {
     queries.contamination: [(1, 2, 2, 2, sha256("10,9"), True), (2, 0, 0, 0, sha256(""), False)],
-    queries.repeated_bytes: [(1, 11, 0, 0, sha256("Hello world")), (2, 0, 0, 0, sha256(""))],
+    queries.repeated_bytes: [
+        (1, 11, 0, 0, sha256("Hello world"), 0, False),
+        (2, 0, 0, 0, sha256(""), 0, False),
+    ],
     queries.token_round_trip: [
         (1, 2, sha256("15496,995"), sha256("Hello world")),
         (2, 0, sha256(""), sha256("")),
@@ -43,3 +46,18 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_digests(spark, folder, query):
     assert sorted_rows(query(spark, folder)) == EXPECTED[query]
+
+
+def test_passages_too_short_to_cut_are_reported_from_51_words(spark, rng, tmp_path):
+    over, under, one_word = prose(rng, 51), prose(rng, 50), "x" * 401
+    texts = [f"1 {over} 2", f"3 {over} 4", f"5 {under} 6", f"7 {under} 8", one_word]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.repeated_bytes(spark, str(tmp_path))
+    columns = ("doc_id", "n_removed", "kept_sha256", "n_passage_words", "has_repeats")
+    assert sorted_rows(found, *columns) == [
+        (0, 0, sha256(texts[0]), 51, True),
+        (1, 0, sha256(texts[1]), 51, True),
+        (2, 0, sha256(texts[2]), 0, False),
+        (3, 0, sha256(texts[3]), 0, False),
+        (4, 401, sha256(""), 0, True),
+    ]

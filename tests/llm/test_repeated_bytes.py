@@ -10,7 +10,7 @@ import pytest
 from starreel.llm.repeated_bytes import remove_repeated_bytes
 from starreel.llm.suffix_sort import sort_suffixes
 from starreel.llm.words import HASH_BASE
-from tests.llm.corpus import documents, edited, in_order, prose, with_odd_rows
+from tests.llm.corpus import documents, edited, in_order, prose, with_odd_rows, words_of
 from tests.support.tables import sorted_rows
 
 RESULT = ("doc_id", "n_bytes", "n_removed", "n_spans", "remaining")
@@ -30,6 +30,19 @@ def by_counting_windows(rows, length: int) -> list[tuple]:
     return in_order(result)
 
 
+def passages_by_counting(rows, length: int) -> list[tuple]:
+    texts = [tuple(words_of(text)) for _, text in rows]
+    counts = Counter(text[i : i + length] for text in texts for i in range(len(text) - length + 1))
+    result = []
+    for (doc_id, _), text in zip(rows, texts):
+        runs = []
+        for i in range(len(text) - length + 1):
+            if counts[text[i : i + length]] > 1:
+                runs.append((runs.pop()[0] if runs and runs[-1][1] >= i else i, i + length))
+        result.append((doc_id, runs))
+    return in_order(result)
+
+
 @pytest.mark.parametrize("base", [HASH_BASE, 1, 0], ids=["sound", "colliding", "useless"])
 def test_suffixes_are_sorted_whatever_the_hash(base):
     suffixes = np.random.default_rng(3).choice([0, 255], (300, 9)).astype(np.uint8)
@@ -62,5 +75,25 @@ def test_crowded_cores_are_divided_without_losing_a_repeat(spark, rng):
     assert sorted_rows(found, *RESULT) == by_counting_windows(rows, 40)
 
 
+def test_passages_equal_counting_every_run_of_words_and_change_no_cut(spark, rng):
+    long, common, half = prose(rng, 20_000), prose(rng, 53), prose(rng, 30)
+    texts = [long, edited(rng, long[40_000:], 250), "na " * 51, "ba " * 52, half, half, half, half]
+    texts += [common.replace(" ", " \n\t"), common.replace("a", "A"), f"{common} {common}"]
+    texts += [f"{prose(rng, rng.randint(0, 40))} {common} {prose(rng, 9)}" for _ in range(20)]
+    for passage in (prose(rng, words) for words in range(48, 72)):
+        texts += [f"{prose(rng, 7)} {passage}", f"{passage} {prose(rng, 7)}"]
+    rows = with_odd_rows(texts) + [(500, prose(rng, 55))] * 2
+    docs = documents(spark, rows, "spans", "word_spans", "passages")
+    found = remove_repeated_bytes(docs, part_pieces=8, passage_words=51)
+    assert sorted_rows(found, *RESULT) == by_counting_windows(rows, 400)
+    passages = [(row.doc_id, list(map(tuple, row.passages))) for row in found.collect()]
+    assert in_order(passages) == passages_by_counting(rows, 51)
+    assert found.columns == [*docs.columns, *RESULT[1:]]
+
+
+def test_an_empty_table_has_no_passages(spark):
+    assert remove_repeated_bytes(documents(spark, []), passage_words=51).collect() == []
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_bytes(documents(spark, [])).count() == 0
